@@ -1,3 +1,10 @@
 """Fraud screening for payment cards on Apache Spark, over tables and streams."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run in Python travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

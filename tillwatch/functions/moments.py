@@ -1,69 +1,63 @@
-"""Control limits (mean plus a multiple of the population standard deviation) from exact integer sums.
+"""Control limits: the mean of some whole numbers plus a multiple of their population standard deviation.
 
 Ties with the limit are common: after nine equal amounts and a larger one, the three-sigma limit *is* the larger
-amount. Floating-point variance lands on either side of such a tie, depending on the order of the rows, so the sums
-are kept as decimals. Doubles take over only where 38 digits are not enough.
+amount. ``stddev_pop`` lands on either side of such a tie, depending on the order of the rows. So the functions here
+work from three columns: the count ``n``, the ``total``, and ``root_scatter``, the root of the whole number
+``n * sum(x * x) - total * total``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A card's limit lies this many standard deviations above the mean of this many recent genuine amounts.
 SIGMAS = 3
 RECENT_AMOUNTS = 10
 
-SUMS = ("n", "total", "squares", "rough_squares")
-_EXACT = "decimal(19,0)"
+# Doubles hold every whole number below this.
+_EXACT_IN_DOUBLES = 2**53
+WIDE = "decimal(38,0)"
 
 
-def terms(value: Column, copies: Column | None = None) -> dict[str, Column]:
-    """What ``copies`` of ``value`` add to each of the ``SUMS``. A null value adds nothing."""
-    exact, rough = value.cast(_EXACT), value.cast("double")
-    single = dict(zip(SUMS, (value.isNotNull().cast("bigint"), exact, exact * exact, rough * rough)))
-    if copies is None:
-        return single
-    weighted = {name: F.try_multiply(term, copies) for name, term in single.items()}
-    # A null term would be skipped by the sum. The largest decimal instead makes all later exact steps overflow too.
-    weighted["squares"] = F.coalesce(weighted["squares"], F.lit("9" * 38).cast("decimal(38,0)"))
-    return weighted
+def with_moments(rows: DataFrame, values: str, count: int | None = None) -> DataFrame:
+    """Add ``n``, ``total`` and ``root_scatter`` for the short array ``values``, padded with zeros to ``count``."""
+    n, total, squares = F.col("n"), F.col("total"), F.col("_squares")
+    sums = {
+        "n": F.size(values) if count is None else F.lit(count),
+        "total": F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value),
+        "_squares": F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value.cast("double") * value),
+    }
+    # Decimals are slow, so they are kept for amounts that are too large for doubles but not for 38 digits.
+    in_decimals = F.when(n * squares >= _EXACT_IN_DOUBLES, _exact_scatter(values).cast("double"))
+    scatter = F.coalesce(in_decimals, F.abs(n * squares - total * total))
+    return rows.withColumns(sums).withColumn("root_scatter", F.sqrt(scatter)).drop("_squares")
 
 
-def sums(value: Column, add: Callable[[Column], Column] = F.try_sum) -> list[Column]:
-    """Aggregates named as in ``SUMS``. The other functions of this module read those columns."""
-    return [add(term).alias(name) for name, term in terms(value).items()]
+def scatter_of(total: Column, squares: Column) -> Column:
+    """The scatter of ``n`` values from their decimal sums; null if it overflows."""
+    return F.try_subtract(F.try_multiply(squares, "n"), F.try_multiply(total, total))
 
 
 def mean() -> Column:
     """The mean, null without values."""
-    return F.try_divide(F.col("total").cast("double"), F.col("n"))
+    return F.try_divide("total", "n")
 
 
 def deviation() -> Column:
     """The population standard deviation, exactly 0 for equal values."""
-    return F.try_divide(_root_scatter(), F.col("n"))
+    return F.try_divide("root_scatter", "n")
 
 
-def upper_limit(sigmas: float | Column = SIGMAS) -> Column:
+def upper_limit(sigmas: float = SIGMAS) -> Column:
     """The control limit. Dividing last makes it exact whenever it is a whole number."""
-    return F.try_divide(F.col("total").cast("double") + _root_scatter() * sigmas, F.col("n"))
-
-
-def above_limit(value: Column, sigmas: int = SIGMAS) -> Column:
-    """Whether ``value`` is strictly above the control limit, decided without taking a root."""
-    excess = F.try_subtract(value.cast(_EXACT) * F.col("n").cast(_EXACT), F.col("total"))
-    exactly = (excess > 0) & (F.try_multiply(excess, excess) > F.try_multiply(_scatter(), F.lit(sigmas**2)))
-    return F.coalesce(exactly, value > upper_limit(sigmas), F.lit(False))
-
-
-def _scatter() -> Column:
-    """The variance times the squared count, which is a whole number; null on overflow."""
-    return F.try_subtract(F.try_multiply("squares", "n"), F.try_multiply("total", "total"))
+    return F.try_divide(F.col("total") + F.col("root_scatter") * sigmas, "n")
 
 
-def _root_scatter() -> Column:
-    rough = F.col("rough_squares") * F.col("n") - F.pow(F.col("total").cast("double"), 2)
-    return F.sqrt(F.coalesce(_scatter().cast("double"), F.abs(rough)))
+def _exact_scatter(values: str) -> Column:
+    """Measuring from the first value leaves the scatter as it is, and keeps equal values from overflowing."""
+    offsets = F.transform(values, lambda value: value.cast(WIDE) - F.get(values, 0))
+    zero = F.lit(0).cast(WIDE)
+    total = F.aggregate(offsets, zero, lambda so_far, offset: so_far + offset)
+    squares = F.aggregate(offsets, zero, lambda so_far, offset: F.try_add(so_far, F.try_multiply(offset, offset)))
+    return scatter_of(total, squares)

@@ -8,15 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The accepted spellings of numbers and times.
-WHOLE_NUMBER = r"\A *+([+-]?[0-9]++)(?:\.[0-9]*+)? *+\z"
+WHOLE_NUMBER = r"\A *+[+-]?[0-9]++(?:\.[0-9]*+)? *+\z"
 DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 BLANK_CELL = r"\A *+(?i:nan)? *+\z"
 _YEAR = r"(?!0000)[0-9]{4}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 TERMINAL_TIME = rf"\A[0-9][0-9]-[0-9][0-9]-{_YEAR} {_CLOCK}\z"
-TERMINAL_TIME_FORMAT = "dd-MM-yyyy HH:mm:ss"
 PROFILE_TIME = rf"\A{_YEAR}-[0-9][0-9]-[0-9][0-9](?:T{_CLOCK}\.[0-9][0-9][0-9]Z| {_CLOCK})\z"
-PROFILE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # One CSV field, quoted or not, with the comma that ends it.
 CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -24,7 +22,7 @@ CSV_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 def whole_number(text: Column, sql_type: str = "bigint") -> Column:
     """A signed ASCII integer. Padding is ignored and a fraction is cut off, so ``-012.7`` gives -12."""
-    return F.regexp_extract(text, WHOLE_NUMBER, 1).try_cast(sql_type)
+    return F.when(text.rlike(WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(sql_type))
 
 
 def decimal_number(text: Column) -> Column:
@@ -39,15 +37,15 @@ def is_blank(text: Column) -> Column:
 
 
 def terminal_time(text: Column) -> Column:
-    """A UTC time written exactly as terminals write it, such as ``29-02-2024 18:00:04``."""
-    return F.when(text.rlike(TERMINAL_TIME), _utc_time(text, TERMINAL_TIME_FORMAT))
+    """A UTC time written exactly as terminals write it, ``dd-MM-yyyy HH:mm:ss``."""
+    year_month_day = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
+    return F.when(text.rlike(TERMINAL_TIME), _utc_time(year_month_day, clock=F.substring(text, 12, 8)))
 
 
 def profile_time(text: Column) -> Column:
     """A UTC time written like ``2024-01-02T18:00:00.000Z`` or ``2024-01-02 18:00:00``, cut to whole seconds."""
     text = F.trim(text)
-    to_the_second = F.translate(F.substring(text, 1, len(PROFILE_TIME_FORMAT)), "T", " ")
-    return F.when(text.rlike(PROFILE_TIME), _utc_time(to_the_second, PROFILE_TIME_FORMAT))
+    return F.when(text.rlike(PROFILE_TIME), _utc_time(F.substring(text, 1, 10), clock=F.substring(text, 12, 8)))
 
 
 def csv_fields(line: Column) -> Column:
@@ -61,5 +59,11 @@ def unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _utc_time(text: Column, time_format: str) -> Column:
-    return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{time_format}X"))
+def once(costly: Column) -> Column:
+    """The same value, passed through a generator so that Spark does not copy its expression into later filters."""
+    return F.explode(F.array(costly))
+
+
+def _utc_time(date: Column, clock: Column) -> Column:
+    """A cast rejects impossible dates just as a format pattern does, in less than half the time."""
+    return F.concat(date, F.lit("T"), clock, F.lit("Z")).try_cast("timestamp")

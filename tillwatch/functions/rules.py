@@ -44,6 +44,11 @@ def is_judged() -> Column:
     return F.col("status").isin(FRAUD, GENUINE)
 
 
+def is_error() -> Column:
+    """Whether a verdict's ``status`` says that the message could not be judged."""
+    return F.col("status") == ERROR
+
+
 def total_amount(where: Column | None = None) -> Column:
     """Aggregate: the sum of ``amount`` over the rows that satisfy ``where``, 0 if there is nothing to add."""
     amount = F.col("amount") if where is None else F.when(where, F.col("amount"))

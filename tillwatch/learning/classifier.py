@@ -6,40 +6,50 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import is_fraud, is_judged
 from tillwatch.learning.features import Feature
+from tillwatch.workspace import materialize
 
+# Features move in steps of this size, which bounds the number of distinct examples.
+STEP = 0.25
 MAX_ITERATIONS = 40
 TOLERANCE = 1e-5
 # Just enough to keep the weights finite when a feature separates the classes.
 REGULARISATION = 1e-4
+# The ROC curve is drawn through this many probability levels.
+ROC_LEVELS = 10_000
 
 
 def feature_table(rows: DataFrame, features: Sequence[Feature], *keep: str) -> DataFrame:
     """The columns ``keep`` and one double per feature. A feature that cannot be computed is 0, its neutral value."""
-    values = (F.coalesce(feature.value.cast("double"), F.lit(0.0)).alias(feature.name) for feature in features)
-    return rows.select(*keep, *values)
+    stepped = ((F.rint(feature.value.cast("double") / STEP) * STEP).alias(feature.name) for feature in features)
+    return rows.select(*keep, *stepped).fillna(0.0, [feature.name for feature in features])
 
 
 def fit(table: DataFrame, features: Sequence[Feature]) -> PipelineModel:
-    """Fit the model to the rows of a ``feature_table`` that have a recorded outcome."""
+    """Fit the model to the rows of a ``feature_table`` that have a recorded outcome.
+
+    Equal examples are counted first. The fit is the same, but its iterations no longer pass over the whole ledger.
+    """
     names = [feature.name for feature in features]
     examples = table.where(is_judged()).select(is_fraud().cast("double").alias("label"), *names)
     # One neutral example of each outcome (Laplace's rule) keeps the fit defined when an outcome never occurs.
-    prior = table.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double"), *(F.lit(0.0) for _ in names))
-    regression = LogisticRegression(maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=REGULARISATION)
-    return Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), regression]).fit(examples.union(prior))
+    outcomes = table.sparkSession.range(0, 2, numPartitions=1)
+    prior = outcomes.select(F.col("id").cast("double"), *(F.lit(0.0) for _ in names))
+    counted = materialize(examples.union(prior).groupBy(*examples.columns).count(), "examples")
+    regression = LogisticRegression(weightCol="count", maxIter=MAX_ITERATIONS, tol=TOLERANCE, regParam=REGULARISATION)
+    return Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), regression]).fit(counted)
 
 
 def with_probability(model: PipelineModel, table: DataFrame) -> DataFrame:
-    """Add ``fraud_probability`` to a ``feature_table``, which may be a stream."""
-    return model.transform(table).select(*table.columns, vector_to_array("probability")[1].alias("fraud_probability"))
+    """Add ``fraud_probability`` to a ``feature_table``, which may be a stream. No vectors are built for this."""
+    terms = (F.col(name) * weight for name, weight in weights(model).items())
+    log_odds = sum(terms, F.lit(model.stages[-1].intercept))
+    return table.withColumn("fraud_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def weights(model: PipelineModel) -> dict[str, float]:
@@ -50,12 +60,29 @@ def weights(model: PipelineModel) -> dict[str, float]:
 
 def quality(scored: DataFrame) -> DataFrame:
     """One row on how well the probabilities rank and match the recorded outcomes."""
-    labelled = scored.where(is_judged()).select("fraud_probability", is_fraud().cast("double").alias("label"))
-    area = None if labelled.isEmpty() else BinaryClassificationEvaluator(rawPredictionCol="fraud_probability").evaluate(labelled)
-    return labelled.agg(
-        F.count("*").alias("labelled_txns"),
-        F.avg("label").alias("fraud_share"),
-        F.avg("fraud_probability").alias("mean_probability"),
-        F.avg(F.pow(F.col("fraud_probability") - F.col("label"), 2)).alias("brier_score"),
-        F.lit(area).cast("double").alias("area_under_roc"),
+    probability, label = F.col("fraud_probability"), is_fraud().cast("int")
+    levels = (
+        scored.where(is_judged())
+        .groupBy(F.floor(probability * ROC_LEVELS).alias("level"))
+        .agg(
+            F.sum(label).alias("frauds"),
+            F.sum(1 - label).alias("others"),
+            F.sum(probability).alias("expected"),
+            F.sum(F.pow(probability - label, 2)).alias("squared_error"),
+        )
+    )
+
+    def climb(below: Column, level: Column) -> Column:
+        wins = below["wins"] + level["frauds"] * (below["others"] + level["others"] / 2)
+        return F.struct(wins.alias("wins"), (below["others"] + level["others"]).alias("others"))
+
+    ascending = F.sort_array(F.collect_list(F.struct("level", "frauds", "others")))
+    curve = F.aggregate(ascending, F.struct(F.lit(0.0).alias("wins"), F.lit(0.0).alias("others")), climb)
+    txns = F.sum("frauds") + F.sum("others")
+    return levels.agg(
+        F.coalesce(txns, F.lit(0)).alias("labelled_txns"),
+        (F.sum("frauds") / txns).alias("fraud_share"),
+        (F.sum("expected") / txns).alias("mean_probability"),
+        (F.sum("squared_error") / txns).alias("brier_score"),
+        F.try_divide(curve["wins"], curve["others"] * F.sum("frauds")).alias("area_under_roc"),
     )

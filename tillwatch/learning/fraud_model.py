@@ -25,8 +25,8 @@ REASONS_PER_SCORE = 3
 def ledger_features(ledger: DataFrame, member_scores: DataFrame, places: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
     """The features of every transaction, from its card's earlier rows and the outcomes before ``cutoff``."""
     usable = ledger.where(present("card_id", "amount", "transaction_dt"))
-    placed = with_position(with_score_at_the_time(usable, member_scores), places)
-    rows = with_card_history(placed, RECENT_ACTIVITY, planned_on=usable).join(terminal_risks(ledger, cutoff), "pos_id", "left")
+    placed = with_position(with_score_at_the_time(usable, member_scores).drop("member_id", "scored_at"), places)
+    rows = with_card_history(placed, RECENT_ACTIVITY, derived_from=usable).join(terminal_risks(ledger, cutoff), "pos_id", "left")
     table = classifier.feature_table(rows, _features(), "txn_id", "card_id", "transaction_dt", "status")
     return materialize(table, "features")
 

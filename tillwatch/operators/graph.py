@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.workspace import materialize
 
 # Searching for long chains costs about as much as this many peels, so it is done no more often than that.
 PEELS_PER_CHAIN_SEARCH = 12
+# A task looks for components in at most this many Arrow batches of edges at a time.
+BATCHES_PER_SEARCH = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,11 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number of passes grows with the logarithm of a component's size, not with the length of its chains, and a hub is
     handled by partial aggregation rather than as a list of neighbours. Nodes that have only loops are left out.
     """
-    edges = _simplified(edges)
+    edges = _as_stars(edges, seed=0)
     merges = []
     while not edges.isEmpty():
         merges.append(materialize(_merge_step(edges, seed=len(merges)), "merges"))
-        edges = _simplified(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]))
+        edges = _as_stars(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]), seed=len(merges))
     labels = merges.pop() if merges else edges.toDF("node", "label")
     for earlier in reversed(merges):
         labels = _renamed(earlier, "label", labels)
@@ -54,9 +59,7 @@ def two_core(links: DataFrame, left: str, right: str) -> DataFrame:
 
 def _without_loose_chains(counted: DataFrame, left: str, right: str) -> DataFrame:
     """Remove at once every unbranched chain with a free end, which peeling would shorten by one link per pass."""
-    types = dict(counted.dtypes)
-    left_node = F.struct(F.col(left), F.lit(None).cast(types[right]).alias(right))
-    right_node = F.struct(F.lit(None).cast(types[left]).alias(left), F.col(right))
+    left_node, right_node = (F.concat(F.lit(f"{end}:"), F.col(end).cast("string")) for end in (left, right))
     unbranched = counted.where(F.greatest("left_links", "right_links") <= 2)
     chains = connected_components(unbranched.select(left_node.alias("a"), right_node.alias("b")))
     chained = unbranched.withColumn("node", left_node).join(chains, "node")
@@ -64,14 +67,40 @@ def _without_loose_chains(counted: DataFrame, left: str, right: str) -> DataFram
     return counted.join(chained.join(free_ends, "component", "left_semi"), [left, right], "left_anti")
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+    """An equivalent graph in which whatever one task finds connected hangs directly from its first node.
+
+    Like a combiner, this is only a shortcut: it saves the last passes, once the graph has shrunk to a few partitions.
+    """
     ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ends.distinct(), "edges")
+    ranked = ends.distinct().select("a", "b", *(_priority(end, seed).alias(f"{end}_priority") for end in "ab"))
+    return materialize(ranked.mapInArrow(_local_stars, ends.schema), "edges")
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for group in itertools.batched(batches, BATCHES_PER_SEARCH):
+        edges = pa.Table.from_batches(group)
+        ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks).combine_chunks()
+        order = np.argsort(np.concatenate([edges["a_priority"], edges["b_priority"]]))
+        # Numbering the nodes by priority lets the smallest number stand for each local component.
+        encoded = ends.take(order).dictionary_encode()
+        a, b = np.split(encoded.indices.to_numpy()[np.argsort(order)], 2)
+        root = np.arange(len(encoded.dictionary))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        leaves = np.flatnonzero(root != np.arange(len(root)))
+        yield pa.record_batch({"a": encoded.dictionary.take(root[leaves]), "b": encoded.dictionary.take(leaves)})
+
+
+def _priority(end: str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), end)
 
 
 def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
     """Point each node at the first, by priority, of itself and its neighbours; then follow that pointer once."""
-    first_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("id")) for end in "ab"))
+    first_end = F.least(*(F.struct(_priority(end, seed).alias("priority"), F.col(end).alias("id")) for end in "ab"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
     pointers = offers.groupBy("node").agg(F.min_by("offer.id", "offer.priority").alias("label"))
     return _renamed(pointers, "label", pointers)

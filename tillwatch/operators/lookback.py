@@ -12,6 +12,7 @@ from tillwatch.functions import moments
 from tillwatch.functions.rules import is_genuine, present
 from tillwatch.operators.screening import with_travel
 from tillwatch.operators.slices import Slices
+from tillwatch.workspace import materialize
 
 TIME_ORDER = ("transaction_dt", "txn_id")
 
@@ -25,12 +26,15 @@ class Memory:
     add: Callable[[DataFrame, Slices], DataFrame]
 
 
-def with_card_history(rows: DataFrame, *memories: Memory, planned_on: DataFrame | None = None) -> DataFrame:
+def with_card_history(rows: DataFrame, *memories: Memory, derived_from: DataFrame | None = None) -> DataFrame:
     """Add the columns of ``memories`` to ledger rows, taking each card's rows in ``TIME_ORDER``.
 
-    Hot cards are looked for in ``planned_on``, if the same rows can be had there more cheaply than from ``rows``.
+    If ``rows`` are costly to compute, name the plain ledger rows that they are ``derived_from``. Hot cards are then
+    looked for there, and ``rows`` are computed only once.
     """
-    slices = Slices.plan(rows if planned_on is None else planned_on, ["card_id"], TIME_ORDER)
+    slices = Slices.plan(rows if derived_from is None else derived_from, ["card_id"], TIME_ORDER)
+    if slices.any_hot and derived_from is not None:
+        rows = materialize(rows, "timelines")
 
     def add_all(sliced: DataFrame) -> DataFrame:
         for memory in memories:
@@ -55,15 +59,15 @@ def _has_genuine_amount() -> Column:
     return is_genuine() & present("amount")
 
 
-def _add_recent_sums(rows: DataFrame, slices: Slices) -> DataFrame:
+def _add_recent_amounts(rows: DataFrame, slices: Slices) -> DataFrame:
     """Counting the genuine amounts before each row turns "the last ten of them" into a range of that count."""
     counted = rows.withColumn("_amounts_before", F.count_if(_has_genuine_amount()).over(slices.earlier_rows))
     recent = Window.partitionBy(*slices.partition).orderBy("_amounts_before").rangeBetween(-moments.RECENT_AMOUNTS, -1)
-    amount = F.when(is_genuine(), F.col("amount"))
-    return counted.select(*rows.columns, *moments.sums(amount, lambda term: F.try_sum(term).over(recent)))
+    amounts = F.collect_list(F.when(is_genuine(), F.col("amount"))).over(recent)
+    return counted.select(*rows.columns, amounts.alias("recent_amounts"))
 
 
 # Adds the struct ``last_genuine``: the id, postcode and time of the last earlier row recorded as genuine.
 LAST_GENUINE = Memory(is_genuine, 1, _add_last_genuine)
-# Adds the ``moments.SUMS`` of the last earlier amounts recorded as genuine.
-RECENT_GENUINE_AMOUNTS = Memory(_has_genuine_amount, moments.RECENT_AMOUNTS, _add_recent_sums)
+# Adds the array ``recent_amounts``: the last earlier amounts recorded as genuine.
+RECENT_GENUINE_AMOUNTS = Memory(_has_genuine_amount, moments.RECENT_AMOUNTS, _add_recent_amounts)

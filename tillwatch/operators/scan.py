@@ -19,18 +19,13 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import tillwatch
 from tillwatch.operators.slices import SLICE, Slices
 
-# Folds travel with their tasks, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(tillwatch)
-
 _UNSTARTED = json.dumps(None)
 SliceName = tuple[Any, ...]
 

@@ -58,7 +58,7 @@ def with_verdict(rows: DataFrame, thresholds: Thresholds = STANDARD) -> DataFram
     judgeable = ~cannot_be_judged()
     flagged = rows.withColumns({name: F.when(judgeable, rule) for name, rule in zip(FLAGS, fired)})
     refused = F.col("over_limit") | F.col("low_score") | F.col("too_fast")
-    return flagged.withColumn("status", F.when(refused, FRAUD).when(~refused, GENUINE).otherwise(ERROR))
+    return flagged.withColumn("status", F.when(~judgeable, ERROR).when(refused, FRAUD).otherwise(GENUINE))
 
 
 def cannot_be_judged() -> Column:

@@ -23,7 +23,7 @@ SLICE = "_slice"
 _LEAD_IN = "_lead_in"
 
 MIN_SLICE_ROWS_SETTING = "spark.tillwatch.minSliceRows"
-MIN_SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 100_000
 SLICES_PER_PARTITION = 4
 # Slices grow with the data instead of multiplying, which bounds the cut points that travel with the plan.
 MAX_SLICES = 50_000

@@ -53,24 +53,36 @@ def organised_core(links: DataFrame) -> DataFrame:
 
 def propagated_risk(ledger: DataFrame, steps: int = SPREAD_STEPS, damping: float = DAMPING) -> DataFrame:
     """Each card's and terminal's own share of fraud, and its risk after mixing with its neighbours ``steps`` times."""
-    card, terminal = F.concat(F.lit("c"), "card_id"), F.concat(F.lit("t"), F.col("pos_id").cast("string"))
-    both_ways = F.array(*(F.struct(a.alias("node"), b.alias("neighbour")) for a, b in ((card, terminal), (terminal, card))))
-    edges = materialize(
+    nodes, edges = _numbered_network(ledger)
+    own_risk = F.sum("fraud_txns") / F.sum("txns")
+    mixed = (1 - damping) * own_risk + damping * F.sum(F.col("txns") * F.col("risk")) / F.sum("txns")
+    risks = nodes.select("node", F.col("own_risk").alias("risk"))
+    for _ in range(steps):
+        offered = edges.join(risks.withColumnRenamed("node", "neighbour"), "neighbour")
+        risks = materialize(offered.groupBy("node").agg(mixed.alias("risk")), "risks")
+    return nodes.join(risks, "node").select("kind", "node_id", "own_risk", "risk")
+
+
+def _numbered_network(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The cards and terminals, each with a number, and their edges both ways. Numbers make the steps' joins cheap."""
+    pairs = materialize(
         ledger.where(is_judged() & present("card_id", "pos_id"))
-        .groupBy("card_id", "pos_id")
+        .groupBy(F.col("card_id").alias("card"), "pos_id")
         .agg(F.count("*").alias("txns"), F.count_if(is_fraud()).alias("fraud_txns"))
-        .select(F.inline(both_ways), "txns", "fraud_txns"),
-        "risk-edges",
+        .select("card", F.col("pos_id").cast("string").alias("terminal"), "txns", "fraud_txns"),
+        "pairs",
     )
-    own_risk = F.sum("fraud_txns") / F.sum("txns")
-    nearby_risk = F.sum(F.col("txns") * F.col("risk")) / F.sum("txns")
-    nodes = edges.groupBy("node").agg(own_risk.alias("own_risk"), own_risk.alias("risk"))
-    for _ in range(steps):
-        offered = edges.join(nodes.select(F.col("node").alias("neighbour"), "risk"), "neighbour")
-        mixed = (1 - damping) * own_risk + damping * nearby_risk
-        nodes = materialize(offered.groupBy("node").agg(own_risk.alias("own_risk"), mixed.alias("risk")), "risks")
-    kind = F.when(F.col("node").startswith("c"), "card").otherwise("terminal")
-    return nodes.select(kind.alias("kind"), F.substr("node", F.lit(2)).alias("node_id"), "own_risk", "risk")
+    nodes = materialize(
+        pairs.unpivot(["txns", "fraud_txns"], ["card", "terminal"], "kind", "node_id")
+        .groupBy("kind", "node_id")
+        .agg((F.sum("fraud_txns") / F.sum("txns")).alias("own_risk"))
+        .withColumn("node", F.monotonically_increasing_id()),
+        "nodes",
+    )
+    for kind, end in (("card", "node"), ("terminal", "neighbour")):
+        pairs = pairs.join(nodes.where(F.col("kind") == kind).select("node_id", "node").toDF(kind, end), kind)
+    edges = materialize(pairs.select("node", "neighbour", "txns", "fraud_txns"), "edges")
+    return nodes, edges.union(edges.select("neighbour", "node", "txns", "fraud_txns"))
 
 
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:

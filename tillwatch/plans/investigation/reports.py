@@ -63,13 +63,14 @@ def busy_terminal_days(ledger: DataFrame) -> DataFrame:
         F.count("*").alias("txns"), F.count_if(is_fraud()).alias("fraud_txns")
     )
     basis = Window.partitionBy("pos_id").orderBy(F.unix_date("txn_date")).rangeBetween(-SPIKE_BASIS_DAYS, -1)
-    sums = moments.sums(F.col("txns"), lambda term: F.coalesce(F.sum(term).over(basis), F.lit(0)))
     first_judged = used.agg(F.date_add(utc_date(F.min("transaction_dt")), SPIKE_BASIS_DAYS)).scalar()
+    judged = daily.withColumn("basis", F.collect_list("txns").over(basis)).where(
+        (F.col("txn_date") >= first_judged) & (F.col("txns") >= SPIKE_MIN_TXNS)
+    )
     return (
-        daily.select("*", *sums)
-        .withColumn("n", F.lit(SPIKE_BASIS_DAYS))
-        .where((F.col("txn_date") >= first_judged) & (F.col("txns") >= SPIKE_MIN_TXNS) & moments.above_limit(F.col("txns")))
+        moments.with_moments(judged, "basis", count=SPIKE_BASIS_DAYS)
         .select(*daily.columns, moments.mean().alias("mean_txns"), moments.upper_limit().alias("ucl"))
+        .where(F.col("txns") > F.col("ucl"))
     )
 
 

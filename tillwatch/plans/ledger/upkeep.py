@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.rules import is_judged
+from tillwatch.functions.rules import is_error
 from tillwatch.operators.screening import screen_against_profiles
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.history import SHORT, history_transactions, read_history_lines, split_history
@@ -36,7 +36,7 @@ def backfill(ledger: Table, verdicts: DataFrame) -> DataFrame:
     stored = ledger.read()
     span = stored.agg(F.struct(F.min("transaction_dt").alias("first"), F.max("transaction_dt").alias("last"))).scalar()
     transactions = (
-        verdicts.where(is_judged() & F.col("transaction_dt").between(span["first"], span["last"]))
+        verdicts.where(~is_error() & F.col("transaction_dt").between(span["first"], span["last"]))
         .groupBy(*FIELDS, "status")
         .agg(F.min("msg_id").alias("msg_id"), F.count("*").alias("copies"))
     )

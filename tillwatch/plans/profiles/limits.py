@@ -9,12 +9,7 @@ from tillwatch.functions import moments
 from tillwatch.functions.rules import holds, is_genuine, present
 from tillwatch.operators.lookback import RECENT_GENUINE_AMOUNTS, TIME_ORDER, with_card_history
 from tillwatch.operators.ranking import top_rows
-from tillwatch.operators.slices import Slices
 from tillwatch.sources.dataset import Dataset
-from tillwatch.workspace import materialize
-
-# The most distinct outliers of one card that are held in one array while its trimming steps are counted.
-OUTLIERS_PER_PAGE = 100_000
 
 
 def latest_genuine(ledger: DataFrame) -> DataFrame:
@@ -25,81 +20,26 @@ def latest_genuine(ledger: DataFrame) -> DataFrame:
 
 def current_limits(ledger: DataFrame) -> DataFrame:
     """Each card's limit from its newest genuine amounts."""
-    sums = latest_genuine(ledger).groupBy("card_id").agg(*moments.sums(F.col("amount")))
-    return sums.select("card_id", *_limit_columns())
+    recent = latest_genuine(ledger).groupBy("card_id").agg(F.collect_list("amount").alias("amounts"))
+    return moments.with_moments(recent, "amounts").select("card_id", *_limit_columns())
 
 
 def limits_at_the_time(ledger: DataFrame) -> DataFrame:
     """Each transaction with the limit that its card's earlier genuine amounts implied, and whether it broke it."""
-    sums = with_card_history(ledger.where(present("card_id", "amount", "transaction_dt")), RECENT_GENUINE_AMOUNTS)
-    limits = sums.select("txn_id", "card_id", "amount", *_limit_columns())
+    rows = with_card_history(ledger.where(present("card_id", "amount", "transaction_dt")), RECENT_GENUINE_AMOUNTS)
+    limits = moments.with_moments(rows, "recent_amounts").select("txn_id", "card_id", "amount", *_limit_columns())
     return limits.withColumn("over_limit", holds(F.col("amount") > F.col("ucl"))).drop("amount")
 
 
 def _limit_columns() -> list[Column]:
     return [
-        F.coalesce("n", F.lit(0)).cast("int").alias("n_amounts"),
+        F.col("n").alias("n_amounts"),
         moments.mean().alias("mean_amount"),
         moments.deviation().alias("sd_amount"),
         moments.upper_limit().alias("ucl"),
     ]
 
 
-def trimmed_limits(ledger: DataFrame, page_size: int = OUTLIERS_PER_PAGE) -> DataFrame:
-    """Each card's limit over its whole genuine history, dropping the amounts above the limit until none is.
-
-    Trimming always leaves the card's smallest amounts, so running sums give the limit of every set it can reach.
-    It ends at the largest amount that is within the limit of the amounts up to itself: adding larger amounts never
-    pulls the limit below such an amount. The ledger is therefore read once, however many steps trimming takes.
-    """
-    prefixes = materialize(_ascending_prefixes(ledger), "prefixes")
-    stable_size = F.when(~F.col("is_outlier"), F.col("n"))
-    cards = prefixes.groupBy("card_id").agg(
-        F.max(stable_size).alias("n_kept"),
-        (F.max("n") - F.max(stable_size)).alias("n_dropped"),
-        F.max_by("ucl", stable_size).alias("ucl"),
-    )
-    steps = _count_trimming_steps(prefixes, page_size)
-    rounds = F.coalesce("walk.steps", F.lit(0)).alias("rounds")
-    return cards.join(steps, "card_id", "left").select("card_id", "n_kept", "n_dropped", rounds, "ucl")
-
-
-def _ascending_prefixes(ledger: DataFrame) -> DataFrame:
-    """Per card and distinct amount: the limit of all amounts up to it, and the largest whole number within that."""
-    usable = ledger.where(is_genuine() & present("card_id", "amount"))
-    amounts = usable.groupBy("card_id", "amount").count()
-    terms = {**moments.terms(F.col("amount"), F.col("count")), "rank": F.lit(1).cast("bigint")}
-    slices = Slices.plan(amounts, ["card_id"], ["amount"])
-    sums = slices.running(amounts.withColumns(terms), dict.fromkeys(terms, F.try_sum))
-    nearest = F.rint("ucl").try_cast("bigint")
-    allowed = nearest - moments.above_limit(nearest).cast("bigint")
-    return sums.withColumn("ucl", moments.upper_limit()).select(
-        "card_id", "amount", "rank", "n", "ucl", allowed.alias("allowed"), moments.above_limit(F.col("amount")).alias("is_outlier")
-    )
-
-
-def _count_trimming_steps(prefixes: DataFrame, page_size: int) -> DataFrame:
-    """Walk down each card's dropped amounts, a bounded page at a time. A step begins where the last one stopped."""
-    last_kept = prefixes.where(~F.col("is_outlier")).groupBy("card_id").agg(F.max("rank").alias("last_kept"))
-    dropped = prefixes.where("is_outlier").join(last_kept, "card_id").where(F.col("rank") > F.col("last_kept"))
-    page = F.floor((F.col("rank") - F.col("last_kept") - 1) / page_size)
-    dropped = materialize(dropped.select("card_id", "amount", "allowed", page.alias("page")), "outliers")
-
-    def advance(walk: Column, outlier: Column) -> Column:
-        next_step = F.struct((walk["steps"] + 1).alias("steps"), outlier["allowed"].alias("allowed"))
-        return F.when(outlier["amount"] > walk["allowed"], walk).otherwise(next_step)
-
-    start = F.struct(F.lit(0).alias("steps"), F.lit(None).cast("bigint").alias("allowed"))
-    largest_first = F.sort_array(F.collect_list(F.struct("amount", "allowed")), asc=False)
-    walks = dropped.select("card_id", start.alias("walk")).limit(0)
-    for number in range(dropped.agg(F.max("page")).first()[0] or 0, -1, -1):
-        outliers = dropped.where(F.col("page") == number).groupBy("card_id").agg(largest_first.alias("outliers"))
-        walk = F.aggregate("outliers", F.coalesce("walk", start), advance)
-        walks = outliers.join(walks, "card_id", "left").select("card_id", walk.alias("walk"))
-        walks = materialize(walks, "walks") if number else walks
-    return walks
-
-
 def control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's upper control limit from its last ten genuine amounts."""
     return current_limits(Dataset(spark, data_dir).ledger)
@@ -108,8 +48,3 @@ def control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
 def rolling_control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The control limit that applied at each ledger transaction."""
     return limits_at_the_time(Dataset(spark, data_dir).ledger)
-
-
-def trimmed_control_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each card's control limit with outliers removed, so that they cannot inflate it."""
-    return trimmed_limits(Dataset(spark, data_dir).ledger)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import moments
 from tillwatch.functions.rules import STANDARD, Thresholds, holds, is_genuine, present
+from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.screening import screen_in_order
 from tillwatch.plans.profiles.limits import latest_genuine
 from tillwatch.plans.profiles.members import holders_with_scores
-from tillwatch.operators.ranking import top_rows
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.profiles import profile_table, without_origin, write_profile_files
 from tillwatch.sources.tables import KeyedTable
@@ -20,11 +20,12 @@ from tillwatch.workspace import materialize, new_folder
 def derive_profiles(ledger: DataFrame, holders: DataFrame) -> DataFrame:
     """A profile for every card with genuine history. A card whose holder has no score gets 0, which refuses it."""
     history = latest_genuine(ledger).groupBy("card_id").agg(
-        *moments.sums(F.col("amount")),
+        F.collect_list("amount").alias("amounts"),
         F.min_by("postcode", "recency").alias("last_postcode"),
         F.max("transaction_dt").alias("last_ts"),
     )
-    return history.join(holders.select("card_id", "score"), "card_id", "left").select(
+    scored = moments.with_moments(history, "amounts").join(holders.select("card_id", "score"), "card_id", "left")
+    return scored.select(
         "card_id",
         moments.upper_limit().alias("ucl"),
         F.coalesce("score", F.lit(0.0)).alias("score"),
@@ -51,13 +52,13 @@ def merge_new_limits(profiles: KeyedTable, verdicts: DataFrame, ledger: DataFram
     past = ledger.where(is_genuine() & present(*columns)).select(*columns, F.lit(False), "txn_id")
     live = materialize(live, "genuine")
     newest_first = [F.desc("transaction_dt"), F.desc("is_live"), F.desc("id")]
-    limits = (
+    recent = (
         top_rows(live.union(past), ["card_id"], newest_first, moments.RECENT_AMOUNTS)
         .groupBy("card_id")
-        .agg(*moments.sums(F.col("amount")))
+        .agg(F.collect_list("amount").alias("amounts"))
         .join(live.select("card_id").distinct(), "card_id")
-        .select("card_id", moments.upper_limit().alias("ucl"))
     )
+    limits = moments.with_moments(recent, "amounts").select("card_id", moments.upper_limit().alias("ucl"))
     return profiles.upsert(profiles.read().drop("ucl").join(limits, "card_id"))
 
 

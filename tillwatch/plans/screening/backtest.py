@@ -25,11 +25,11 @@ class Grid:
 
 
 def rule_inputs(ledger: DataFrame, member_scores: DataFrame, places: DataFrame) -> DataFrame:
-    """Transactions with a recorded outcome, plus their ``moments.SUMS``, ``score`` and ``speed_kmh`` at the time."""
-    dated = ledger.where(present("card_id", "transaction_dt") & is_judged())
-    scored = with_score_at_the_time(dated, member_scores).fillna({"score": 0.0})
-    known = with_card_history(scored, LAST_GENUINE, RECENT_GENUINE_AMOUNTS, planned_on=dated)
-    return with_genuine_leg(known.where(present("amount")), places)
+    """Transactions with a recorded outcome, plus their card's moments, ``score`` and ``speed_kmh`` at the time."""
+    dated = ledger.where(present("card_id", "transaction_dt") & is_judged()).drop("pos_id")
+    scored = with_score_at_the_time(dated, member_scores).drop("member_id", "scored_at").fillna({"score": 0.0})
+    known = with_card_history(scored, LAST_GENUINE, RECENT_GENUINE_AMOUNTS, derived_from=dated)
+    return with_genuine_leg(moments.with_moments(known.where(present("amount")), "recent_amounts"), places)
 
 
 def rule_quality(inputs: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:

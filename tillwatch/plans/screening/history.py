@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.rules import ERROR, STANDARD, Thresholds
+from tillwatch.functions.rules import STANDARD, Thresholds, is_error
 from tillwatch.operators.screening import FLAGS, screen_in_order
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.tables import store
@@ -22,7 +22,7 @@ def rescreen(ledger: DataFrame, profiles: DataFrame, places: DataFrame, threshol
     )
     never_seen = profiles.withColumns({"last_postcode": F.lit(None).cast("int"), "last_ts": F.lit(None).cast("timestamp")})
     verdicts = screen_in_order(transactions, never_seen, places, ["transaction_dt", "txn_id"], thresholds)
-    speed = F.when(F.col("status") != ERROR, F.col("speed_kmh")).alias("speed_kmh")
+    speed = F.when(~is_error(), F.col("speed_kmh")).alias("speed_kmh")
     return verdicts.select("txn_id", "card_id", speed, *FLAGS, F.col("status").alias("verdict"), "recorded_status")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import utc_date
-from tillwatch.functions.rules import is_genuine, is_judged, total_amount
+from tillwatch.functions.rules import is_error, is_genuine, total_amount
 from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.screening import FLAGS, screen_against_profiles, screen_in_order, with_both_positions
 from tillwatch.sources.dataset import Dataset
@@ -18,7 +18,7 @@ SAMPLE_SIZE = 50
 def count_rule_hits(verdicts: DataFrame) -> DataFrame:
     """Messages, cards and amounts per transaction date and combination of fired rules."""
     return (
-        verdicts.where(is_judged())
+        verdicts.where(~is_error())
         .groupBy(utc_date("transaction_dt").alias("txn_date"), *FLAGS)
         .agg(F.count("*").alias("messages"), F.countDistinct("card_id").alias("cards"), total_amount().alias("total_amount"))
     )
@@ -34,7 +34,7 @@ def count_unchecked_speeds(verdicts: DataFrame, places: DataFrame) -> DataFrame:
         .otherwise("checked")
     )
     return (
-        with_both_positions(verdicts.where(is_judged()), places)
+        with_both_positions(verdicts.where(~is_error()), places)
         .groupBy(utc_date("received_at").alias("received_date"), cause.alias("cause"))
         .agg(
             F.count("*").alias("messages"),
@@ -65,7 +65,7 @@ def sample_verdicts(verdicts: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0)
     The draw takes the lowest hashes of the message id, so it does not depend on the order or layout of the rows.
     """
     stratum = ["received_date", "status"]
-    judged = verdicts.where(is_judged()).select("msg_id", utc_date("received_at").alias("received_date"), "status")
+    judged = verdicts.where(~is_error()).select("msg_id", utc_date("received_at").alias("received_date"), "status")
     judged = materialize(judged, "strata")
     drawn = top_rows(judged, stratum, [F.xxhash64(F.lit(seed), "msg_id"), "msg_id"], size)
     sizes = judged.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))

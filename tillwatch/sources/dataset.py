@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources import gazetteer, members
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.messages import MESSAGE_SCHEMA, TRANSACTION_SCHEMA, decode
 from tillwatch.sources.profiles import typed_cells
 
@@ -19,6 +20,10 @@ SCHEMAS = {
     "gazetteer": f"line_id bigint, {gazetteer.FILE_SCHEMA}",
     **members.SCHEMAS,
 }
+# Parsing these costs far more than a shuffle, so they are spread out when too small to give every core a split.
+RAW_TEXT = ("pos_messages", "history_lines", "profile_lines")
+# The usual size of a Parquet row group, the smallest piece of a file that a task can read.
+ROW_GROUP_BYTES = 128 * 2**20
 
 
 class Dataset:
@@ -30,7 +35,12 @@ class Dataset:
 
     def table(self, name: str) -> DataFrame:
         """One table as it was landed, read with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        cores = self.spark.sparkContext.defaultParallelism
+        in_few_files = name in RAW_TEXT and len(rows.inputFiles()) < cores
+        if in_few_files and Folder(self.spark, self.folder).size(f"{name}.parquet") < cores * ROW_GROUP_BYTES:
+            return rows.repartition(cores, rows.columns[0])
+        return rows
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -39,7 +49,7 @@ class Dataset:
 
     @cached_property
     def feed(self) -> DataFrame:
-        """Raw terminal messages in order of arrival."""
+        """Raw terminal messages."""
         return self.table("pos_messages")
 
     @cached_property

@@ -35,18 +35,17 @@ def load_gazetteer_file(spark: SparkSession, path: str, places_location: str, qu
 
 def parse_places(rows: DataFrame) -> DataFrame:
     """One validated place per postcode. The row with the lowest ``line_id`` wins, even with bad coordinates."""
-    first = (
-        rows.withColumn("postcode", _postcode())
-        .groupBy("postcode")
-        .agg(F.min_by(F.struct("latitude", "longitude", "town", "area"), "line_id").alias("first"))
+    cells = {
+        "lat": decimal_number(F.col("latitude")),
+        "lon": decimal_number(F.col("longitude")),
+        "town": F.col("town"),
+        "area": F.col("area"),
+    }
+    typed = (
+        rows.withColumns({"postcode": _postcode(), **cells})
         .where(F.col("postcode").isNotNull())
-    )
-    typed = first.select(
-        "postcode",
-        decimal_number(F.col("first.latitude")).alias("lat"),
-        decimal_number(F.col("first.longitude")).alias("lon"),
-        "first.town",
-        "first.area",
+        .groupBy("postcode")
+        .agg(*(F.min_by(name, "line_id").alias(name) for name in cells))
     )
     located = holds(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
     return typed.select("postcode", "lat", "lon", located.alias("located"), "town", "area")

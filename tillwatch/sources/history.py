@@ -7,6 +7,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.parsing import once
 from tillwatch.sources.lines import with_split
 from tillwatch.sources.messages import FIELDS, with_typed_fields
 
@@ -29,7 +30,7 @@ def split_history(lines: DataFrame) -> DataFrame:
     Exports are often several files pasted together, so a header may stand anywhere.
     """
     fields = F.split(F.btrim("raw_line", F.lit(string.whitespace)), ",", len(HISTORY_FIELDS) + 1)
-    split = lines.withColumn("_fields", fields)
+    split = lines.withColumn("_fields", once(fields))
     kind = (
         F.when(F.get("_fields", 0) == HISTORY_FIELDS[0], HEADER)
         .when(F.size("_fields") < len(HISTORY_FIELDS), SHORT)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.parsing import terminal_time, whole_number
+from tillwatch.functions.parsing import once, terminal_time, whole_number
 from tillwatch.functions.rules import present
 
 MESSAGE_SCHEMA = "msg_id bigint, received_at timestamp, payload string"
@@ -33,10 +33,13 @@ def decode(messages: DataFrame) -> DataFrame:
     payload fails the job: what cannot be read becomes null.
     """
     unescaped = F.replace(F.col("payload"), F.lit('\\"'), F.lit('"'))
-    text = F.regexp_replace(F.regexp_extract(unescaped, OBJECT_SPAN, 1), BARE_FRACTION, '$1"$2"')
-    # Going through a generator keeps Spark from copying the parse into every filter on a decoded field.
-    parsed = messages.select("*", F.inline(F.array(F.from_json(text, PAYLOAD_SCHEMA))))
-    return with_typed_fields(parsed)
+    spans = messages.withColumn("_span", F.regexp_extract(unescaped, OBJECT_SPAN, 1))
+    parsed = spans.withColumn("_parsed", F.from_json("_span", PAYLOAD_SCHEMA))
+    # Only the few messages with a point in a number pay for the second, exact reading.
+    maybe_respelled = F.concat_ws("", *(f"_parsed.{name}" for name in FIELDS)).contains(".")
+    exact = F.from_json(F.regexp_replace("_span", BARE_FRACTION, '$1"$2"'), PAYLOAD_SCHEMA)
+    fields = F.when(maybe_respelled, exact).otherwise(F.col("_parsed"))
+    return with_typed_fields(parsed.withColumn("_fields", once(fields)).select(*messages.columns, "_fields.*"))
 
 
 def with_typed_fields(rows: DataFrame) -> DataFrame:

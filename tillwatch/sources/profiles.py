@@ -62,7 +62,7 @@ def read_profile_lines(spark: SparkSession, path: str, loaded_at: datetime) -> D
 
 
 def check_profile_lines(lines: DataFrame) -> DataFrame:
-    """Give each data line its five fields, found through its own file's header, and its ``problem`` if it has one.
+    """Give each data line its card and ``CELLS``, found through its own file's header, or else its ``problem``.
 
     Spark's CSV reader applies one column order to all files, so the headers are joined in instead.
     """
@@ -85,17 +85,20 @@ def check_profile_lines(lines: DataFrame) -> DataFrame:
         .when(F.size("fields") > F.col("width"), "too_many_fields")
         .when(F.col("card_id") == "", "no_card_id")
     )
-    return (
+    checked = (
         data.withColumn("fields", csv_fields(F.col("raw_line")))
         .withColumns(texts)
         .withColumn("card_id", card_id)
-        .select(*lines.columns, *texts, problem.alias("problem"))
+        .withColumn("problem", problem)
+        .withColumn("raw_line", F.when(F.col("problem").isNotNull(), F.col("raw_line")))
+        .select(*lines.columns, "problem", "card_id", *typed_cells())
     )
+    return materialize(checked, "profile-lines")
 
 
 def accepted_profiles(checked: DataFrame) -> DataFrame:
     """The typed profile rows among the lines of ``check_profile_lines``, repeated cards included."""
-    return checked.where(F.col("problem").isNull()).select("line_id", "loaded_at", "card_id", *typed_cells())
+    return checked.where(F.col("problem").isNull()).select("line_id", "loaded_at", "card_id", *CELLS)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

@@ -26,6 +26,7 @@ _PUBLISHED = re.compile(r"([0-9]{10})\.(full|part)\.([\w-]+)")
 MAX_UPSERT_PARTS = 20
 # Key hashes take 8 bytes each, which bounds the broadcast of a keyed lookup.
 MAX_BROADCAST_KEYS = 1_000_000
+SMALL_TABLE_BYTES = 10 * 2**20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -33,7 +34,7 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class _Write(NamedTuple):
-    location: str
+    name: str
     number: int
     is_full: bool
     label: str
@@ -54,15 +55,18 @@ class Table:
     def read(self) -> DataFrame:
         """The content as it is now; later writes do not change the returned rows. A missing table is empty."""
         full, parts = self._current()
-        return self._read(full).unionByName(self._read(parts))
+        # Read apart, because only a full write may be partitioned.
+        return self._read(full).unionByName(self._read(parts)) if full and parts else self._read(full + parts)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The table narrowed, before any shuffle, to about the rows that match ``keys``; no match is left out.
 
-        This keeps a small micro-batch from shuffling a large table. With more keys than may be broadcast, the
-        whole table is returned and the caller's join does the work.
+        This keeps a small micro-batch from shuffling a large table. If the table is small, or there are more keys
+        than may be broadcast, it is returned whole and the caller's join does the work.
         """
-        if keys.count() > MAX_BROADCAST_KEYS:
+        full, parts = self._current()
+        stored_bytes = sum(self.folder.size(write.name) for write in full + parts)
+        if stored_bytes <= SMALL_TABLE_BYTES or keys.count() > MAX_BROADCAST_KEYS:
             return self.read()
         wanted = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted")))
         return self.read().join(wanted, F.xxhash64(*keys.columns) == F.col("_wanted"), "left_semi")
@@ -83,11 +87,11 @@ class Table:
     def superseded(self) -> list[str]:
         """Folders that no longer belong to the content, for a retention job to expire once their readers are done."""
         full, _ = self._current()
-        return [write.location for write in self._writes() if full and write.number < full[0].number]
+        return [self.folder / write.name for write in self._writes() if full and write.number < full[0].number]
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_PUBLISHED.fullmatch, self.folder.names()))
-        return [_Write(self.folder / match[0], int(match[1]), match[2] == "full", match[3]) for match in matches]
+        return [_Write(match[0], int(match[1]), match[2] == "full", match[3]) for match in matches]
 
     def _current(self) -> tuple[list[_Write], list[_Write]]:
         """The newest full write, if there is one, and the parts after it."""
@@ -97,7 +101,7 @@ class Table:
 
     def _read(self, writes: Sequence[_Write]) -> DataFrame:
         if writes:
-            return self.spark.read.schema(self.schema).parquet(*(write.location for write in writes))
+            return self.spark.read.schema(self.schema).parquet(*(self.folder / write.name for write in writes))
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls).limit(0)
 
