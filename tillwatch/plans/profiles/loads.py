@@ -42,17 +42,13 @@ class ProfileStore:
         self.current = profile_table(spark, location)
         self.versions = KeyedTable(spark, f"{location}/versions", f"{VERSION_SCHEMA}, version_no int", ["card_id"])
 
-    def create_if_missing(self, profiles: DataFrame) -> None:
-        """Start from ``profiles``, unless the store exists."""
-        self.current.create_if_missing(without_origin(profiles))
-        self.versions.create_if_missing(self.current.read().withColumn("version_no", F.lit(1)))
-
     def upsert(self, rows: DataFrame) -> None:
         """Let each card's last row in ``LOAD_ORDER`` replace its whole profile. Other cards are not touched.
 
         A row that is not newer than the card's profile changes nothing, so a load can safely be repeated, even
         after screening has moved the card on.
         """
+        self.versions.create_if_missing(self.current.read().withColumn("version_no", F.lit(1)))
         earlier = self.versions.read().join(rows.select("card_id").distinct(), "card_id", "left_semi")
         candidates = earlier.select(*VERSION_COLUMNS).union(rows.select(*VERSION_COLUMNS)).distinct()
         newest_first = [F.desc(name) for name in LOAD_ORDER]
@@ -111,7 +107,7 @@ def _landed_rows(data: Dataset) -> DataFrame:
 
 def _loaded_store(data: Dataset) -> ProfileStore:
     store = ProfileStore(data.spark, new_folder(data.spark, "profiles"))
-    store.create_if_missing(data.profiles)
+    store.current.create_if_missing(without_origin(data.profiles))
     store.upsert(_landed_rows(data))
     return store
 

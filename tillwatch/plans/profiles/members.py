@@ -12,7 +12,7 @@ from tillwatch.operators.asof import as_of_join
 from tillwatch.operators.ranking import top_rows
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.members import SCHEMAS, read_member_table
-from tillwatch.sources.tables import store
+from tillwatch.sources.tables import Table, store
 from tillwatch.workspace import new_folder
 
 
@@ -33,10 +33,15 @@ def holders_with_scores(card_members: DataFrame, member_scores: DataFrame) -> Da
     return scored.select("card_id", "member_id", "score", "scored_at")
 
 
+def holder_table(spark: SparkSession, target: str) -> Table:
+    """The current holders and scores that ``ingest`` stored in ``target``."""
+    return Table(spark, f"{target}/holders", "card_id string, member_id bigint, score double, scored_at timestamp")
+
+
 def ingest(spark: SparkSession, source: str, target: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Copy both member tables from a database or an export into ``target``, and store ``holders`` beside them."""
     copies = {name: store(read_member_table(spark, source, name, options), f"{target}/{name}") for name in SCHEMAS}
-    return store(holders_with_scores(**copies), f"{target}/holders")
+    return holder_table(spark, target).replace(holders_with_scores(**copies))
 
 
 def with_score_at_the_time(transactions: DataFrame, member_scores: DataFrame) -> DataFrame:

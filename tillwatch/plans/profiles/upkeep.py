@@ -35,9 +35,9 @@ def derive_profiles(ledger: DataFrame, holders: DataFrame) -> DataFrame:
     )
 
 
-def export_profiles(ledger: DataFrame, card_members: DataFrame, member_scores: DataFrame, path: str) -> DataFrame:
+def export_profiles(ledger: DataFrame, holders: DataFrame, path: str) -> DataFrame:
     """Derive the profiles, write them to the new folder ``path`` as loadable CSV files, and return them."""
-    profiles = materialize(derive_profiles(ledger, holders_with_scores(card_members, member_scores)), "profiles")
+    profiles = materialize(derive_profiles(ledger, holders), "profiles")
     write_profile_files(profiles, path)
     return profiles
 
@@ -106,8 +106,7 @@ def _holders(data: Dataset) -> DataFrame:
 def build_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each card's limit, score and last genuine place and time, and export them as profile files."""
     data = Dataset(spark, data_dir)
-    members, scores = data.table("card_members"), data.table("member_scores")
-    return export_profiles(data.ledger, members, scores, new_folder(spark, "profile-files")).drop("bad_profile")
+    return export_profiles(data.ledger, _holders(data), new_folder(spark, "profile-files")).drop("bad_profile")
 
 
 def refresh_limits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import utc_text
 from tillwatch.functions.parsing import csv_fields, decimal_number, is_blank, profile_time, unquote, whole_number
 from tillwatch.sources.lines import numbered, with_split
-from tillwatch.sources.tables import KeyedTable
+from tillwatch.sources.tables import KeyedTable, Table
 from tillwatch.workspace import materialize
 
 # The header names that a profile file must have, in any order.
@@ -31,6 +31,11 @@ def profile_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, PROFILE_SCHEMA, ["card_id"])
 
 
+def load_table(spark: SparkSession, location: str) -> Table:
+    """Accepted profile rows that wait for a running stream to take them up."""
+    return Table(spark, location, VERSION_SCHEMA)
+
+
 def without_origin(profiles: DataFrame) -> DataFrame:
     """Complete profiles that no file line or message produced, so that they fit ``PROFILE_SCHEMA``."""
     origin = {"loaded_at": "timestamp", "line_id": "bigint", "last_msg_id": "bigint"}

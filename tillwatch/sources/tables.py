@@ -45,13 +45,24 @@ class Table:
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str) -> None:
         self.spark = spark
-        self.folder = Folder(spark, location)
+        self.location = location
+        self._folder = Folder(spark, location)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def exists(self) -> bool:
         """Whether anything has been published."""
         return bool(self._writes())
 
+    def check_exists(self) -> None:
+        """Fail unless the table exists."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been stored at {self.location}")
+
+    def require(self) -> DataFrame:
+        """The content of a table that must exist."""
+        self.check_exists()
+        return self.read()
+
     def read(self) -> DataFrame:
         """The content as it is now; later writes do not change the returned rows. A missing table is empty."""
         full, parts = self._current()
@@ -65,7 +76,7 @@ class Table:
         than may be broadcast, it is returned whole and the caller's join does the work.
         """
         full, parts = self._current()
-        stored_bytes = sum(self.folder.size(write.name) for write in full + parts)
+        stored_bytes = sum(self._folder.size(write.name) for write in full + parts)
         if stored_bytes <= SMALL_TABLE_BYTES or keys.count() > MAX_BROADCAST_KEYS:
             return self.read()
         wanted = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted")))
@@ -87,10 +98,10 @@ class Table:
     def superseded(self) -> list[str]:
         """Folders that no longer belong to the content, for a retention job to expire once their readers are done."""
         full, _ = self._current()
-        return [self.folder / write.name for write in self._writes() if full and write.number < full[0].number]
+        return [self._folder / write.name for write in self._writes() if full and write.number < full[0].number]
 
     def _writes(self) -> list[_Write]:
-        matches = filter(None, map(_PUBLISHED.fullmatch, self.folder.names()))
+        matches = filter(None, map(_PUBLISHED.fullmatch, self._folder.names()))
         return [_Write(match[0], int(match[1]), match[2] == "full", match[3]) for match in matches]
 
     def _current(self) -> tuple[list[_Write], list[_Write]]:
@@ -101,7 +112,7 @@ class Table:
 
     def _read(self, writes: Sequence[_Write]) -> DataFrame:
         if writes:
-            return self.spark.read.schema(self.schema).parquet(*(self.folder / write.name for write in writes))
+            return self.spark.read.schema(self.schema).parquet(*(self._folder / write.name for write in writes))
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls).limit(0)
 
@@ -116,12 +127,12 @@ class Table:
         if not _PUBLISHED.fullmatch(name):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-', not {label!r}")
         rows.select(*self.schema.names).to(self.schema).write.partitionBy(*partition_by).parquet(
-            self.folder / f"_unpublished-{attempt}"
+            self._folder / f"_unpublished-{attempt}"
         )
         if self._writes()[-1:] != before[-1:]:
-            raise ConcurrentWriteError(self.folder.location)
-        self.folder.rename(f"_unpublished-{attempt}", name)
-        return self.spark.read.schema(self.schema).parquet(self.folder / name)
+            raise ConcurrentWriteError(self.location)
+        self._folder.rename(f"_unpublished-{attempt}", name)
+        return self.spark.read.schema(self.schema).parquet(self._folder / name)
 
 
 class KeyedTable(Table):

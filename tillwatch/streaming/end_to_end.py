@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.rules import STANDARD, Thresholds
 from tillwatch.plans.ledger.upkeep import load_history_file
 from tillwatch.plans.profiles.members import ingest
 from tillwatch.plans.profiles.upkeep import derive_profiles
-from tillwatch.sources.gazetteer import load_gazetteer_file, place_table
-from tillwatch.sources.ledger import as_transactions, ledger_table
-from tillwatch.sources.profiles import profile_table, without_origin
-from tillwatch.streaming.schedule import BatchHandler, Schedule
-from tillwatch.streaming.screening import ScreeningJob, verdict_table
+from tillwatch.sources.gazetteer import load_gazetteer_file
+from tillwatch.sources.ledger import as_transactions
+from tillwatch.sources.profiles import without_origin
+from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming.schedule import Schedule
+from tillwatch.streaming.screening import ScreeningJob
 
 
 @dataclass(frozen=True)
@@ -26,48 +26,27 @@ class RawInputs:
     history: str
     gazetteer: str
     members: str
-    member_options: Mapping[str, str] = field(default_factory=dict)
+    member_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
 
-class Warehouse:
-    """The stored tables of one screening installation, under a common folder."""
-
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark = spark
-        self.location = location
-        self.ledger = ledger_table(spark, f"{location}/ledger")
-        self.places = place_table(spark, f"{location}/places")
-        self.profiles = profile_table(spark, f"{location}/profiles")
-        self.verdicts = verdict_table(spark, f"{location}/verdicts")
-
-    def prepare(self, inputs: RawInputs) -> None:
-        """Build the tables that are still missing. Each appears whole or not at all, so a rerun just carries on."""
-        quarantine = f"{self.location}/quarantine"
-        if not self.ledger.exists():
-            load_history_file(self.spark, inputs.history, self.ledger.folder.location, f"{quarantine}/history")
-        if not self.places.exists():
-            load_gazetteer_file(self.spark, inputs.gazetteer, self.places.folder.location, f"{quarantine}/gazetteer")
-        if not self.profiles.exists():
-            holders = ingest(self.spark, inputs.members, f"{self.location}/members", inputs.member_options)
-            self.profiles.replace(without_origin(derive_profiles(as_transactions(self.ledger.read()), holders)))
+def prepare(warehouse: Warehouse, inputs: RawInputs) -> None:
+    """Build the tables that are still missing. Each appears whole or not at all, so a rerun just carries on."""
+    spark = warehouse.spark
+    if not warehouse.ledger.exists():
+        load_history_file(spark, inputs.history, warehouse.ledger.location, warehouse.quarantine("history"))
+    if not warehouse.places.exists():
+        load_gazetteer_file(spark, inputs.gazetteer, warehouse.places.location, warehouse.quarantine("gazetteer"))
+    if not warehouse.profiles.exists():
+        holders = ingest(spark, inputs.members, warehouse.members, inputs.member_options)
+        warehouse.profiles.replace(without_origin(derive_profiles(as_transactions(warehouse.ledger.read()), holders)))
 
 
 def start_end_to_end(
-    feed: DataFrame,
-    schedule: Schedule,
-    inputs: RawInputs,
-    warehouse: Warehouse,
-    thresholds: Thresholds = STANDARD,
-    outputs: Sequence[BatchHandler] = (),
+    feed: DataFrame, schedule: Schedule, inputs: RawInputs, warehouse: Warehouse, **options: object
 ) -> StreamingQuery:
-    """Prepare the warehouse, then screen ``feed`` into it. Calling it again resumes from wherever it stopped."""
-    warehouse.prepare(inputs)
-    job = ScreeningJob(
-        profiles=warehouse.profiles,
-        places=warehouse.places.read(),
-        verdicts=warehouse.verdicts,
-        ledger=warehouse.ledger,
-        thresholds=thresholds,
-        outputs=outputs,
-    )
-    return job.start(feed, schedule)
+    """Prepare the warehouse, then screen ``feed`` into it. Calling it again resumes from wherever it stopped.
+
+    ``options`` go to the ``ScreeningJob``.
+    """
+    prepare(warehouse, inputs)
+    return ScreeningJob.in_warehouse(warehouse, **options).start(feed, schedule)

@@ -13,7 +13,7 @@ from tillwatch.operators.screening import judge_in_order, with_defaults
 from tillwatch.operators.slices import Slices
 from tillwatch.plans.profiles.loads import LOAD_ORDER, accept_lines, newer_than_profile
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.profiles import VERSION_SCHEMA
+from tillwatch.sources.profiles import load_table
 from tillwatch.sources.tables import Table
 from tillwatch.streaming.replay import Replay
 from tillwatch.streaming.schedule import Schedule
@@ -21,11 +21,6 @@ from tillwatch.streaming.screening import ScreeningJob, profile_after
 from tillwatch.workspace import materialize, new_folder
 
 
-def load_table(spark: SparkSession, location: str) -> Table:
-    """Accepted profile rows, appended by the loader for a running ``ReloadingJob`` to take up."""
-    return Table(spark, location, VERSION_SCHEMA)
-
-
 @dataclass(kw_only=True)
 class ReloadingJob(ScreeningJob):
     """Screening in which a row of ``loads`` replaces its card's profile for the messages received from then on.

@@ -23,24 +23,14 @@ from tillwatch.plans.ledger.upkeep import stored_ledger
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.gazetteer import with_area
 from tillwatch.sources.ledger import ledger_table, stream_entries
-from tillwatch.sources.messages import FIELDS, TRANSACTION_SCHEMA, decode
-from tillwatch.sources.profiles import CELLS, PROFILE_SCHEMA, profile_table, without_origin
+from tillwatch.sources.messages import FIELDS, decode
+from tillwatch.sources.profiles import CELLS, profile_table, without_origin
 from tillwatch.sources.tables import KeyedTable, Table
+from tillwatch.sources.warehouse import Warehouse, verdict_table
 from tillwatch.streaming.replay import Replay
 from tillwatch.streaming.schedule import BatchHandler, Schedule, cached
 from tillwatch.workspace import materialize, new_folder
 
-# A verdict records the message, the card's whole profile just before it, and the outcome.
-VERDICT_SCHEMA = (
-    f"msg_id bigint, received_at timestamp, {TRANSACTION_SCHEMA}, {PROFILE_SCHEMA.removeprefix('card_id string, ')}, "
-    "known_card boolean, speed_kmh double, over_limit boolean, low_score boolean, too_fast boolean, status string"
-)
-
-
-def verdict_table(spark: SparkSession, location: str) -> Table:
-    """The stored verdicts, one row per message."""
-    return Table(spark, location, VERDICT_SCHEMA)
-
 
 @dataclass(kw_only=True)
 class ScreeningJob:
@@ -53,6 +43,12 @@ class ScreeningJob:
     outputs: Sequence[BatchHandler] = ()
     thresholds: Thresholds = STANDARD
 
+    @classmethod
+    def in_warehouse(cls, warehouse: Warehouse, **options: object) -> Self:
+        """A job on the tables of a warehouse, whose places and profiles must have been loaded."""
+        tables = {"profiles": warehouse.profiles, "verdicts": warehouse.verdicts, "ledger": warehouse.ledger}
+        return cls(places=warehouse.places.require(), **tables, **options)
+
     @classmethod
     def from_dataset(cls, data: Dataset, **options: object) -> Self:
         """A job on new tables, starting from the profiles and places of a data folder."""
@@ -71,6 +67,8 @@ class ScreeningJob:
         The verdicts are stored before the state moves, and every later step reads the stored ones. A repeated batch
         is therefore never judged against the state that it moved itself.
         """
+        # A profile table that has gone missing must stop the stream, not make every card look unknown.
+        self.profiles.check_exists()
         with cached(batch) as messages:
             verdicts = self.verdicts.append(self.judge(messages), label)
         if self.ledger:
