@@ -80,7 +80,8 @@ def test_profile_files_are_read_by_their_own_headers_and_upserted(spark, tmp_pat
     versions = ProfileStore(spark, location).versions.read().where("card_id = '3'")
     assert tuples(versions, "version_no", "ucl") == [(1, 6), (2, 5), (3, 4), (4, 3), (5, 2)]
     problems = tuples(Table(spark, quarantine, "problem string, raw_line string").read())
-    assert problems == [("missing_column", "2,,1,1,1"), ("no_card_id", ""), ("too_many_fields", "1,2,3,4,5,6,7")]
+    whole_file = [("missing_column", line) for line in sorted(files["first/c.csv"].splitlines())]
+    assert problems == [*whole_file, ("no_card_id", ""), ("too_many_fields", "1,2,3,4,5,6,7")]
 
 
 def test_loading_in_stages_and_then_again_equals_loading_once(spark, tmp_path, awkward):

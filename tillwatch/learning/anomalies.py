@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import hour_of_day
 from tillwatch.functions.rules import present
 from tillwatch.learning.features import log_amount
+from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.gazetteer import UNKNOWN_AREA, with_area
 from tillwatch.workspace import materialize
@@ -39,7 +40,7 @@ def anomaly_scores(transactions: DataFrame, places: DataFrame) -> DataFrame:
     counts.update(txns=F.count("*"), total=F.sum("size"), squares=F.sum(F.col("size") * F.col("size")))
     cells = materialize(rows.groupBy("card_id", "area").agg(*(value.alias(name) for name, value in counts.items())), "habits")
     areas = cells.groupBy("area").agg(*(F.sum(name).alias(name) for name in counts))
-    modelled = rows.join(cells.groupBy("card_id").agg(_model().alias("card")), "card_id")
+    modelled = lookup_join(rows, cells.groupBy("card_id").agg(_model().alias("card")), "card_id")
     modelled = modelled.withColumn("everyone", areas.agg(_model()).scalar())
     place = F.when(F.col("area") == UNKNOWN_AREA, 0.0).otherwise(_frequency_surprise("areas", "area"))
     score = _amount_surprise() + place + _frequency_surprise("quarters", "quarter")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.rules import present
 from tillwatch.learning import classifier
 from tillwatch.learning.features import CUTOFF, RECENT_ACTIVITY, Feature, basic_features, before, terminal_risks, timeline_features
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.lookback import with_card_history
 from tillwatch.plans.profiles.members import with_score_at_the_time
 from tillwatch.sources.dataset import Dataset
@@ -26,7 +27,8 @@ def ledger_features(ledger: DataFrame, member_scores: DataFrame, places: DataFra
     """The features of every transaction, from its card's earlier rows and the outcomes before ``cutoff``."""
     usable = ledger.where(present("card_id", "amount", "transaction_dt"))
     placed = with_position(with_score_at_the_time(usable, member_scores).drop("member_id", "scored_at"), places)
-    rows = with_card_history(placed, RECENT_ACTIVITY, derived_from=usable).join(terminal_risks(ledger, cutoff), "pos_id", "left")
+    rows = with_card_history(placed, RECENT_ACTIVITY, derived_from=usable)
+    rows = lookup_join(rows, terminal_risks(ledger, cutoff), "pos_id")
     table = classifier.feature_table(rows, _features(), "txn_id", "card_id", "transaction_dt", "status")
     return materialize(table, "features")
 

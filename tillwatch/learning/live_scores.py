@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.learning import classifier
 from tillwatch.learning.features import CUTOFF, Feature, basic_features, before, card_habits, profile_features, terminal_risks
+from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.gazetteer import positions
 from tillwatch.sources.messages import decode, is_complete
@@ -41,7 +42,7 @@ def score_messages(feed: DataFrame, location: str) -> DataFrame:
 
 def _feature_table(transactions: DataFrame, location: str, *keep: str) -> DataFrame:
     for name, key in CONTEXT_KEYS.items():
-        transactions = transactions.join(transactions.sparkSession.read.parquet(f"{location}/{name}"), key, "left")
+        transactions = lookup_join(transactions, transactions.sparkSession.read.parquet(f"{location}/{name}"), key)
     return classifier.feature_table(transactions, _features(), *keep)
 
 

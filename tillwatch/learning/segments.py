@@ -13,8 +13,6 @@ from tillwatch.workspace import materialize
 
 SEGMENTS = 4
 TRAITS = ("log_txns", "mean_log_amount", "postcode_ratio")
-# k-means can settle on a poor split, so it is started from several seeds and the tightest result is kept.
-SEEDS = (1, 2, 3)
 MAX_ITERATIONS = 60
 # The search stops once no centre moves by more than this many standard deviations.
 TOLERANCE = 0.005
@@ -32,7 +30,7 @@ def spending_traits(ledger: DataFrame) -> DataFrame:
     )
 
 
-def with_segment(traits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+def with_segment(traits: DataFrame, segments: int = SEGMENTS, seed: int = 1) -> DataFrame:
     """Add ``segment``, by k-means over the standardised traits."""
     cards = materialize(traits, "traits")
     scales = cards.agg(*(F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in TRAITS)).first().asDict()
@@ -41,9 +39,8 @@ def with_segment(traits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         return cards.withColumn("segment", F.lit(0))
     standardised = F.array(*((F.col(name) - mean) / spread for name, (mean, spread) in varying.items()))
     points = cards.withColumn("features", array_to_vector(standardised))
-    search = KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="segment")
-    best = min((search.setSeed(seed).fit(points) for seed in SEEDS), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    search = KMeans(k=segments, maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed, predictionCol="segment")
+    return search.fit(points).transform(points).drop("features")
 
 
 def learn_card_segments(spark: SparkSession, data_dir: str) -> DataFrame:

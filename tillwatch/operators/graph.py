@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import lookup_join
 from tillwatch.workspace import materialize
 
 # Searching for long chains costs about as much as this many peels, so it is done no more often than that.
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for earlier in reversed(merges):
         labels = _renamed(earlier, "label", labels)
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return labels.join(smallest, "label").select("node", "component")
+    return materialize(lookup_join(labels, smallest, "label").select("node", "component"), "components")
 
 
 def two_core(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -48,7 +49,7 @@ def two_core(links: DataFrame, left: str, right: str) -> DataFrame:
     for peels in itertools.count(1):
         counted = links
         for end, name in ((left, "left_links"), (right, "right_links")):
-            counted = counted.join(links.groupBy(end).agg(F.count("*").alias(name)), end)
+            counted = lookup_join(counted, links.groupBy(end).agg(F.count("*").alias(name)), end)
         counted = materialize(counted, "links")
         if counted.where(loose).isEmpty():
             return counted
@@ -109,4 +110,4 @@ def _merge_step(edges: DataFrame, seed: int) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     mapping = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))
-    return rows.join(mapping, column, "left").withColumn(column, F.coalesce("_new", column)).drop("_new")
+    return lookup_join(rows, mapping, column).withColumn(column, F.coalesce("_new", column)).drop("_new")

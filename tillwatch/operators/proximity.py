@@ -23,7 +23,8 @@ def pairs_within(sites: DataFrame, radius_km: float) -> DataFrame:
     side = math.radians(radius_km / KM_PER_DEGREE) + _SLACK
     vector = unit_vector(F.col("position"))
     placed = sites.select(F.struct("*").alias("site"), *(F.floor(vector[axis] / side).alias(axis) for axis in _AXES))
-    searching = placed.withColumnRenamed("site", "here")
+    # Few rows can have many neighbours, so the search is spread out by count rather than by size in bytes.
+    searching = placed.withColumnRenamed("site", "here").repartition(sites.sparkSession.sparkContext.defaultParallelism)
     for axis in _AXES:
         searching = searching.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
     candidates = searching.join(placed.withColumnRenamed("site", "there"), list(_AXES))

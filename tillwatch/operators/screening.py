@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions import travel
 from tillwatch.functions.rules import ERROR, FRAUD, GENUINE, STANDARD, Thresholds, holds
 from tillwatch.operators.card_state import LastGenuineSighting, SightingAndRecentAmounts
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.scan import scan
 from tillwatch.operators.slices import SLICE, Slices
 from tillwatch.sources.gazetteer import with_position
@@ -23,9 +24,9 @@ FLAGS = ("over_limit", "low_score", "too_fast")
 
 
 def with_profile(transactions: DataFrame, profiles: DataFrame, slices: Slices | None = None) -> DataFrame:
-    """Add ``known_card`` and the card's profile. A hot card is split by ``slices``, or else by Spark's skew join."""
+    """Add ``known_card`` and the card's profile. With ``slices``, the rows come back sliced."""
     known = profiles.withColumn("known_card", F.lit(True))
-    joined = slices.lookup(transactions, known) if slices else transactions.join(known, "card_id", "left")
+    joined = slices.lookup(transactions, known) if slices else lookup_join(transactions, known, "card_id")
     return with_defaults(joined)
 
 

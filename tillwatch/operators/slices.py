@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import is_small
 from tillwatch.operators.ranking import top_rows
 
 SLICE = "_slice"
@@ -92,7 +93,9 @@ class Slices:
         return rows.where(self.cuts.isNotNull())
 
     def lookup(self, rows: DataFrame, table: DataFrame) -> DataFrame:
-        """Left-join ``rows`` to ``table`` on the keys, salted by slice. The result keeps ``SLICE``."""
+        """Left-join ``rows`` to ``table`` on the keys, salted by slice unless the table is small. Adds ``SLICE``."""
+        if is_small(table):
+            return self.assign(rows.join(F.broadcast(table), list(self.keys), "left"))
         if not self.any_hot:
             return self.assign(rows.join(table, list(self.keys), "left"))
         per_slice = table.withColumn(SLICE, F.explode(F.sequence(F.lit(0), self._last_slice())))

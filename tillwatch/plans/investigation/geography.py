@@ -11,7 +11,7 @@ from tillwatch.operators.graph import connected_components
 from tillwatch.operators.proximity import pairs_within, with_diameter
 from tillwatch.operators.ranking import top_rows
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.gazetteer import positions
+from tillwatch.sources.gazetteer import located
 from tillwatch.workspace import materialize
 
 NEIGHBOURHOOD_KM = 50.0
@@ -21,11 +21,13 @@ TOUCHING_KM = 25.0
 def simultaneous_uses(ledger: DataFrame, places: DataFrame) -> DataFrame:
     """The seconds in which a card was used at several located postcodes, and how far apart those lie."""
     second = F.timestamp_seconds(F.unix_seconds("transaction_dt")).alias("transaction_dt")
-    seconds = (
+    uses = (
         ledger.where(present("card_id", "transaction_dt"))
         .groupBy("card_id", second, "postcode")
         .agg(F.count("*").alias("txns"), F.count_if(is_genuine()).alias("genuine_txns"))
-        .join(positions(places), "postcode")
+    )
+    seconds = (
+        located(uses, places)
         .groupBy("card_id", "transaction_dt")
         .agg(
             F.sum("txns").alias("txns"),
@@ -41,12 +43,12 @@ def simultaneous_uses(ledger: DataFrame, places: DataFrame) -> DataFrame:
 
 def home_distances(ledger: DataFrame, places: DataFrame) -> DataFrame:
     """Each card's most usual postcode, and how far from it the card was used genuinely and fraudulently."""
-    visited = (
+    visits = (
         ledger.where(present("card_id") & is_judged())
         .groupBy("card_id", "postcode")
         .agg(F.count_if(is_genuine()).alias("genuine"), F.count_if(is_fraud()).alias("fraud"))
-        .join(positions(places), "postcode")
     )
+    visited = located(visits, places)
     homes = top_rows(visited.where(F.col("genuine") > 0), ["card_id"], [F.desc("genuine"), "postcode"], 1).select(
         "card_id", F.col("postcode").alias("home_postcode"), F.col("position").alias("home")
     )
@@ -106,7 +108,7 @@ def risk_zones(ledger: DataFrame, places: DataFrame, touching_km: float = TOUCHI
 def _outcomes_by_postcode(ledger: DataFrame, places: DataFrame) -> DataFrame:
     """Reduce the ledger to one row per located postcode, so that the spatial work does not grow with it."""
     counts = ledger.where(is_judged()).groupBy("postcode").agg(F.count("*").alias("txns"), F.count_if(is_fraud()).alias("fraud_txns"))
-    return materialize(counts.join(positions(places), "postcode"), "postcodes")
+    return materialize(located(counts, places), "postcodes")
 
 
 def same_second_uses(spark: SparkSession, data_dir: str) -> DataFrame:

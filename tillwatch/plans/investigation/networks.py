@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import is_fraud, is_judged, present, total_amount
 from tillwatch.operators.graph import connected_components, two_core
+from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.dataset import Dataset
 from tillwatch.workspace import materialize
 
@@ -29,9 +30,9 @@ def rings(links: DataFrame) -> DataFrame:
     card's smallest one.
     """
     cards = links.groupBy("card_id").agg(F.min("pos_id").alias("node"), F.sum("amount").alias("amount"))
-    ties = links.join(cards, "card_id").select(F.col("pos_id").alias("a"), F.col("node").alias("b"))
+    ties = lookup_join(links, cards, "card_id").select(F.col("pos_id").alias("a"), F.col("node").alias("b"))
     components = connected_components(ties)
-    members = cards.join(components, "node", "left").withColumn("ring_id", F.coalesce("component", "node"))
+    members = lookup_join(cards, components, "node").withColumn("ring_id", F.coalesce("component", "node"))
     terminals = components.groupBy(F.col("component").alias("ring_id")).agg(F.count("*").alias("ring_terminals"))
     totals = (
         members.groupBy("ring_id")
@@ -39,7 +40,7 @@ def rings(links: DataFrame) -> DataFrame:
         .join(terminals, "ring_id", "left")
         .fillna({"ring_terminals": 1})
     )
-    return members.join(materialize(totals, "rings"), "ring_id").select(
+    return lookup_join(members, totals, "ring_id").select(
         "card_id", "ring_id", "ring_cards", "ring_terminals", "ring_amount"
     )
 
@@ -58,7 +59,7 @@ def propagated_risk(ledger: DataFrame, steps: int = SPREAD_STEPS, damping: float
     mixed = (1 - damping) * own_risk + damping * F.sum(F.col("txns") * F.col("risk")) / F.sum("txns")
     risks = nodes.select("node", F.col("own_risk").alias("risk"))
     for _ in range(steps):
-        offered = edges.join(risks.withColumnRenamed("node", "neighbour"), "neighbour")
+        offered = lookup_join(edges, risks.withColumnRenamed("node", "neighbour"), "neighbour")
         risks = materialize(offered.groupBy("node").agg(mixed.alias("risk")), "risks")
     return nodes.join(risks, "node").select("kind", "node_id", "own_risk", "risk")
 
@@ -80,7 +81,7 @@ def _numbered_network(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
         "nodes",
     )
     for kind, end in (("card", "node"), ("terminal", "neighbour")):
-        pairs = pairs.join(nodes.where(F.col("kind") == kind).select("node_id", "node").toDF(kind, end), kind)
+        pairs = lookup_join(pairs, nodes.where(F.col("kind") == kind).select("node_id", "node").toDF(kind, end), kind)
     edges = materialize(pairs.select("node", "neighbour", "txns", "fraud_txns"), "edges")
     return nodes, edges.union(edges.select("neighbour", "node", "txns", "fraud_txns"))
 

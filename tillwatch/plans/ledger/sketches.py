@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import utc_date
 from tillwatch.functions.rules import is_genuine, is_judged, present
+from tillwatch.operators.joins import lookup_join
 from tillwatch.plans.ledger.activity import travel_since_last_genuine
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.gazetteer import with_area
@@ -91,7 +92,7 @@ def flag_new_pairs(messages: DataFrame, pair_filter: DataFrame) -> DataFrame:
     size = pair_filter.select("words").first()
     probes = messages.where(present("card_id", "pos_id")).withColumn("word", _word(size.words if size else 1))
     unset = _pair_bits().bitwiseAND(F.bitwise_not(F.coalesce("bits", F.lit(0))))
-    return probes.join(pair_filter, "word", "left").select(*messages.columns, (unset != 0).alias("is_new"))
+    return lookup_join(probes, pair_filter, "word").select(*messages.columns, (unset != 0).alias("is_new"))
 
 
 def _word(words: int) -> Column:

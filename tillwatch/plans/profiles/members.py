@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import STANDARD, is_fraud, present, total_amount
 from tillwatch.operators.asof import as_of_join
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranking import top_rows
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.members import SCHEMAS, read_member_table
@@ -29,7 +30,7 @@ def current_scores(member_scores: DataFrame) -> DataFrame:
 
 def holders_with_scores(card_members: DataFrame, member_scores: DataFrame) -> DataFrame:
     """Each card's current holder with that holder's current score."""
-    scored = current_holders(card_members).join(current_scores(member_scores), "member_id", "left")
+    scored = lookup_join(current_holders(card_members), current_scores(member_scores), "member_id")
     return scored.select("card_id", "member_id", "score", "scored_at")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions import moments
 from tillwatch.functions.rules import holds, is_genuine, present
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.slices import Slices
 from tillwatch.sources.dataset import Dataset
 from tillwatch.workspace import materialize
@@ -37,7 +38,7 @@ def trimmed_limits(ledger: DataFrame, page_size: int = OUTLIERS_PER_PAGE) -> Dat
     )
     cards = materialize(cards, "trimmed")
     above_kept = F.col("rank") - F.col("last_kept") - 1
-    dropped = prefixes.where("is_outlier").join(cards, "card_id").where(above_kept >= 0)
+    dropped = lookup_join(prefixes.where("is_outlier"), cards, "card_id").where(above_kept >= 0)
     paged = dropped.select("card_id", "amount", "allowed", F.floor(above_kept / page_size).alias("page"))
     steps = F.coalesce("walk.steps", F.lit(0)).alias("rounds")
     walked = cards.join(_walk_down(materialize(paged, "outliers")), "card_id", "left")

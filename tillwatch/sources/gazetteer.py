@@ -1,8 +1,4 @@
-"""The gazetteer: where each postcode lies, and the joins that look it up.
-
-The joins carry no hint. Spark broadcasts the places when their measured size allows it, as it does for any national
-postcode list, and otherwise splits hot postcodes adaptively.
-"""
+"""The gazetteer: where each postcode lies, and the joins that look it up."""
 
 from __future__ import annotations
 
@@ -11,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.parsing import decimal_number, whole_number
 from tillwatch.functions.rules import holds
+from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.lines import with_split
 from tillwatch.sources.tables import Table, store
 
@@ -47,8 +44,8 @@ def parse_places(rows: DataFrame) -> DataFrame:
         .groupBy("postcode")
         .agg(*(F.min_by(name, "line_id").alias(name) for name in cells))
     )
-    located = holds(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
-    return typed.select("postcode", "lat", "lon", located.alias("located"), "town", "area")
+    in_range = holds(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+    return typed.select("postcode", "lat", "lon", in_range.alias("located"), "town", "area")
 
 
 def positions(places: DataFrame) -> DataFrame:
@@ -58,12 +55,17 @@ def positions(places: DataFrame) -> DataFrame:
 
 def with_position(rows: DataFrame, places: DataFrame, postcode: str = "postcode", name: str = "position") -> DataFrame:
     """Add the position of the column ``postcode`` as ``name``; null unless the postcode is located."""
-    return rows.join(positions(places).toDF(postcode, name), postcode, "left")
+    return lookup_join(rows, positions(places).toDF(postcode, name), postcode)
+
+
+def located(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The rows whose postcode is located, with its ``position``."""
+    return lookup_join(rows, positions(places), "postcode", "inner")
 
 
 def with_area(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Add the ``area`` of each row's postcode, located or not, with ``UNKNOWN_AREA`` where there is none."""
-    return rows.join(places.select("postcode", "area"), "postcode", "left").fillna({"area": UNKNOWN_AREA})
+    return lookup_join(rows, places.select("postcode", "area"), "postcode").fillna({"area": UNKNOWN_AREA})
 
 
 def _postcode() -> Column:

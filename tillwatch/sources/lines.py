@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.slices import Slices
 from tillwatch.workspace import materialize
 
@@ -25,4 +26,4 @@ def numbered(rows: DataFrame, column: str) -> DataFrame:
     splits = stored.groupBy("_split").agg(F.max("_read_order").alias("_last"), F.count("*").alias("_through"))
     splits = materialize(Slices.plan(splits, [], ["_split"]).running(splits, {"_through": F.sum}), "splits")
     number = F.col("_through") - 1 - (F.col("_last") - F.col("_read_order"))
-    return stored.join(splits, "_split").select(number.alias(column), *rows.drop("_split").columns)
+    return lookup_join(stored, splits, "_split").select(number.alias(column), *rows.drop("_split").columns)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import utc_text
 from tillwatch.functions.parsing import csv_fields, decimal_number, is_blank, profile_time, unquote, whole_number
+from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.lines import numbered, with_split
 from tillwatch.sources.tables import KeyedTable, Table
 from tillwatch.workspace import materialize
@@ -81,12 +82,14 @@ def check_profile_lines(lines: DataFrame) -> DataFrame:
         F.size(names).alias("width"),
         F.transform(F.lit(list(FILE_COLUMNS)), lambda name: F.array_position(names, name).cast("int")).alias("places"),
     )
-    data = lines.join(materialize(layouts, "layouts"), "file_name").where(F.col("line_id") != F.col("header_id"))
+    # A file that lacks a column is set aside whole, so it keeps its header.
+    lacks_column, is_header = F.array_contains("places", 0), F.col("line_id") == F.col("header_id")
+    data = lookup_join(lines, materialize(layouts, "layouts"), "file_name").where(lacks_column | ~is_header)
     texts = {name.lower(): unquote(F.get("fields", F.col("places")[at] - 1)) for at, name in enumerate(FILE_COLUMNS)}
     # Exports that passed through floating-point columns spell card ids with a ".0" at the end.
     card_id = F.regexp_replace(F.trim(F.coalesce("card_id", F.lit(""))), r"\.0\z", "")
     problem = (
-        F.when(F.array_contains("places", 0), "missing_column")
+        F.when(lacks_column, "missing_column")
         .when(F.size("fields") > F.col("width"), "too_many_fields")
         .when(F.col("card_id") == "", "no_card_id")
     )

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import STANDARD, Thresholds, is_fraud
-from tillwatch.operators.screening import FLAGS, cannot_be_judged, screen_against_profiles, with_profile
+from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.screening import FLAGS, cannot_be_judged, with_defaults, with_profile, with_travel, with_verdict
 from tillwatch.plans.profiles.members import current_holders
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.messages import FIELDS, decode
 from tillwatch.streaming.replay import Replay
+from tillwatch.workspace import materialize
 
 
 def refusal_alerts(
@@ -19,13 +21,14 @@ def refusal_alerts(
     """An alert for each message refused against fixed profiles: why, where, and which member to notify."""
     fired = F.array_compact(F.array(*(F.when(F.col(flag), flag) for flag in FLAGS)))
     reasons = F.when(F.col("known_card"), fired).otherwise(F.lit(["unknown_card"]))
-    return (
-        screen_against_profiles(decode(feed), profiles, places, thresholds)
-        .where(is_fraud())
-        .join(holders.select("card_id", F.col("member_id").alias("holder_id")), "card_id", "left")
-        .join(places.select("postcode", "town"), "postcode", "left")
-        .select("msg_id", "card_id", "holder_id", "amount", "transaction_dt", "town", reasons.alias("reasons"))
+    # Profiles and holders are joined first: two joins of the feed on one key could not be split for a hot card.
+    cards = profiles.withColumn("known_card", F.lit(True)).join(
+        holders.select("card_id", F.col("member_id").alias("holder_id")), "card_id", "full"
     )
+    profiled = with_defaults(lookup_join(decode(feed), materialize(cards, "cards"), "card_id"))
+    refused = with_verdict(with_travel(profiled, places), thresholds).where(is_fraud())
+    alerts = lookup_join(refused, places.select("postcode", "town"), "postcode")
+    return alerts.select("msg_id", "card_id", "holder_id", "amount", "transaction_dt", "town", reasons.alias("reasons"))
 
 
 def dead_letters(feed: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -43,8 +46,8 @@ def dead_letters(feed: DataFrame, profiles: DataFrame) -> DataFrame:
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored alerts for the feed's refused transactions."""
     data = Dataset(spark, data_dir)
-    holders = current_holders(data.table("card_members"))
-    return Replay(data.feed).appended(lambda feed: refusal_alerts(feed, data.profiles, data.places, holders))
+    holders, places = current_holders(data.table("card_members")), materialize(data.places, "places")
+    return Replay(data.feed).appended(lambda feed: refusal_alerts(feed, data.profiles, places, holders))
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
