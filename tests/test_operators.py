@@ -89,7 +89,7 @@ def test_a_fold_that_never_forgets_still_settles_on_the_sequential_result(spark,
         expected.append((number, before))
     slices = Slices.plan(events, ["key"], ["time", "id"])
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        folded = scan(slices.assign(events), slices, Checksum(), moves_state=F.col("value") < 20)
+        folded = scan(slices.assign(events), slices, Checksum())
         assert tuples(folded, "id", "before") == sorted(expected)
 
 

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, equator, frame, records, tuples
+from tests.support import assert_same_rows, at, equator, frame, records, run_sql, settings, tuples
+from tillwatch.definitions import definition
 from tillwatch.functions.rules import Thresholds
 from tillwatch.functions.travel import distance_km
+from tillwatch.operators import slices
 from tillwatch.operators.screening import screen_against_profiles, screen_in_order, with_travel, with_verdict
 from tillwatch.sources.dataset import SCHEMAS, Dataset
 from tillwatch.sources.gazetteer import parse_places
@@ -92,3 +94,26 @@ def test_the_fold_and_the_column_expression_agree_on_speed(spark, data_dir):
     verdicts = screen_in_order(data.messages, data.profiles, data.places).withColumnRenamed("speed_kmh", "folded")
     folded = verdicts.select("msg_id", F.col("folded").alias("speed_kmh"))
     assert_same_rows(records(folded), records(with_travel(verdicts, data.places).select("msg_id", "speed_kmh")))
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_hot_card_that_alternates_between_two_far_places_keeps_to_the_first(judge):
+    # Started from either place, the state stays there, so a slice cannot guess which one its predecessor ends on.
+    assert judge(screen_in_order, [(9 * (number % 2), 600 + number) for number in range(300)]) == "GF" * 150
+
+
+@pytest.mark.parametrize("adapted_broadcast", ["10m", "-1"], ids=["join becomes a broadcast", "join is split"])
+def test_verdicts_survive_the_adapting_of_a_shuffled_profile_join(spark, data_dir, monkeypatch, adapted_broadcast):
+    monkeypatch.setattr(slices, "is_small", lambda _: False)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": adapted_broadcast,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+    }
+    data = Dataset(spark, data_dir)
+    with settings(spark, as_if_large):
+        verdicts = records(screen_in_order(data.messages, data.profiles, data.places).select("msg_id", "speed_kmh"))
+    assert_same_rows(verdicts, run_sql(data_dir, f"SELECT msg_id, speed_kmh FROM ({definition('arrival_verdicts')})"))

@@ -4,10 +4,10 @@ No window can express such a fold, so it runs in Python, over Arrow batches of p
 sorted. A task holds one batch and one state at a time.
 
 A hot key is folded in parallel by speculation (compare Mytkowicz, Musuvathi and Schulte, "Data-parallel finite-state
-machines", 2014). Every slice is first folded as if it opened the timeline. Then each is given its predecessor's final
-state, and those whose entry state changed are folded again, until none changes. That fixed point is the sequential
-result. Folds that forget their past, as the card state does at each genuine transaction, settle in two passes; one
-that never forgets settles one slice per pass.
+machines", 2014). Every slice is first folded as if it opened the timeline. Each is then handed its predecessor's final
+state, and folded again unless it has been tried from that state before. When none is left to try, the chain of states
+is the sequential one. Folds that forget their past, as the card state does at each genuine transaction, settle in two
+passes; one that never forgets settles one slice per pass.
 """
 
 from __future__ import annotations
@@ -26,8 +26,12 @@ from pyspark.sql.types import StructType
 
 from tillwatch.operators.slices import SLICE, Slices
 
+_OPENS = "_opens"
 _UNSTARTED = json.dumps(None)
-SliceName = tuple[Any, ...]
+# The key as JSON, and the slice number.
+SliceName = tuple[str, int]
+# For each slice, the exit state that each entry state led to. States are compared as JSON.
+Trials = dict[SliceName, dict[str, str]]
 
 
 class Fold(Protocol):
@@ -40,93 +44,86 @@ class Fold(Protocol):
         """The next state, and the values of ``outputs`` (a DDL string) for a row of ``inputs``."""
 
 
-def scan(sliced: DataFrame, slices: Slices, fold: Fold, moves_state: Column) -> DataFrame:
-    """Append the fold's outputs to rows that carry ``SLICE``.
-
-    ``moves_state`` must hold for every row that can change the state; other rows are left out of the speculation.
-    """
-    entries = _settle(slices.hot_rows(sliced).where(moves_state), slices, fold) if slices.any_hot else {}
+def scan(sliced: DataFrame, slices: Slices, fold: Fold) -> DataFrame:
+    """Append the fold's outputs to rows that carry ``SLICE``."""
+    entries = _settle(slices.hot_rows(sliced), slices, fold) if slices.any_hot else {}
     added = StructType.fromDDL(fold.outputs)
     added_arrow = to_arrow_schema(added)
-    partition = slices.partition
 
     def append_outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, outputs, _ in _walk(batches, partition, fold, entries):
+        for batch, outputs, _ in _walk(batches, fold, entries):
             for field, values in zip(added_arrow, zip(*outputs)):
                 batch = batch.append_column(field, pa.array(values, field.type))
-            yield batch
+            yield batch.drop_columns(_OPENS)
 
     return _in_order(sliced, slices).mapInArrow(append_outputs, StructType(sliced.schema.fields + added.fields))
 
 
 def _in_order(sliced: DataFrame, slices: Slices) -> DataFrame:
-    spread_by = slices.partition if slices.any_hot else slices.keys
-    return sliced.repartition(*spread_by).sortWithinPartitions(*slices.partition, *slices.order)
+    """Bring each slice's rows together in order, and put the key on its first row.
+
+    A window obliges Spark to keep them so. It may drop a plain ``repartition`` after a join on the same key, and then
+    scatter the rows when it adapts that join.
+    """
+    is_first = F.row_number().over(slices.window) == 1
+    return sliced.withColumn(_OPENS, F.when(is_first, F.to_json(F.struct(*slices.keys))))
 
 
 def _settle(hot: DataFrame, slices: Slices, fold: Fold) -> dict[SliceName, str]:
     """The true entry state of every slice of the hot keys. There are at most about ``MAX_SLICES`` of them."""
-    needed = dict.fromkeys([*slices.partition, *slices.order, *fold.inputs])
-    ordered = _in_order(hot.select(*needed), slices).persist()
+    ordered = _in_order(hot, slices).select(_OPENS, SLICE, *fold.inputs).persist()
     entries: dict[SliceName, str] = {}
-    exits: dict[SliceName, str] = {}
+    tried: Trials = defaultdict(dict)
     try:
         pending = ordered
         while True:
-            exits.update(_exit_states(pending, slices.partition, fold, entries))
-            assumed, entries = entries, _hand_on(exits, slices.most_cuts)
-            stale = {name[-1] for name in exits if entries[name] != assumed.get(name, _UNSTARTED)}
-            if not stale:
+            for name, state in _exit_states(pending, fold, entries).items():
+                tried[name][entries.get(name, _UNSTARTED)] = state
+            entries = _hand_on(tried)
+            untried = {number for (key, number), exits in tried.items() if entries[key, number] not in exits}
+            if not untried:
                 return entries
-            pending = ordered.where(F.col(SLICE).isin(*stale))
+            pending = ordered.where(F.col(SLICE).isin(*untried))
     finally:
         ordered.unpersist()
 
 
-def _exit_states(
-    ordered: DataFrame, partition: Sequence[str], fold: Fold, entries: dict[SliceName, str]
-) -> dict[SliceName, str]:
+def _exit_states(ordered: DataFrame, fold: Fold, entries: dict[SliceName, str]) -> dict[SliceName, str]:
     """Fold the slices in ``ordered`` and fetch one final state for each."""
 
     def last_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reached = {}
-        for _, _, states in _walk(batches, partition, fold, entries):
+        for _, _, states in _walk(batches, fold, entries):
             reached.update(states)
-        if reached:
-            names, states = map(json.dumps, reached), map(json.dumps, reached.values())
-            yield pa.record_batch({"name": list(names), "state": list(states)})
-
-    found = ordered.mapInArrow(last_states, "name string, state string").collect()
-    return {tuple(json.loads(name)): state for name, state in found}
-
-
-def _hand_on(exits: dict[SliceName, str], most_cuts: int) -> dict[SliceName, str]:
-    """Give each slice the exit state of the nearest earlier slice that has one."""
-    by_key = defaultdict(dict)
-    for (*key, number), state in exits.items():
-        by_key[tuple(key)][number] = state
-    entries = {}
-    for key, states in by_key.items():
-        carried = _UNSTARTED
-        for number in range(most_cuts + 1):
-            entries[(*key, number)] = carried
-            carried = states.get(number, carried)
+        for (key, number), state in reached.items():
+            yield pa.record_batch({"key": [key], "number": [number], "state": [json.dumps(state)]})
+
+    found = ordered.mapInArrow(last_states, "key string, number bigint, state string").collect()
+    return {(key, number): state for key, number, state in found}
+
+
+def _hand_on(tried: Trials) -> dict[SliceName, str]:
+    """Pass the state along each key's slices. A slice not yet tried from its entry state guesses its latest exit."""
+    entries, carried = {}, {}
+    for (key, number), exits in sorted(tried.items()):
+        entries[key, number] = carried.get(key, _UNSTARTED)
+        carried[key] = exits.get(entries[key, number], next(reversed(exits.values())))
     return entries
 
 
 def _walk(
-    batches: Iterator[pa.RecordBatch], partition: Sequence[str], fold: Fold, entries: dict[SliceName, str]
+    batches: Iterator[pa.RecordBatch], fold: Fold, entries: dict[SliceName, str]
 ) -> Iterator[tuple[pa.RecordBatch, list[tuple], dict[SliceName, Any]]]:
     """Yield each batch with its rows' outputs and the state that each of its slices has reached."""
     step, current, state = fold.step, None, None
     for batch in filter(len, batches):
         outputs, reached = [], {}
-        for name, row in zip(_tuples(batch, partition), _tuples(batch, fold.inputs)):
-            if name != current:
+        for name, row in zip(_tuples(batch, (_OPENS, SLICE)), _tuples(batch, fold.inputs)):
+            if name[0] is not None:
                 current, state = name, json.loads(entries[name]) if name in entries else None
             state, output = step(state, row)
             outputs.append(output)
-            reached[name] = state
+            reached[current] = state
         yield batch, outputs, reached
 
 
