@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import is_fraud, is_genuine, is_judged, present, total_amount
-from tillwatch.operators.lookback import LAST_GENUINE, Memory, with_card_history
+from tillwatch.operators.lookback import LAST_GENUINE, TIME_ORDER, Memory, with_card_history
 from tillwatch.operators.slices import Slices
 from tillwatch.sources.dataset import Dataset
 
@@ -30,7 +30,7 @@ def consecutive_frauds(ledger: DataFrame) -> DataFrame:
         .where(is_fraud() | F.col("after_fraud"))
         .groupBy("card_id", F.col("last_genuine.txn_id").alias("opened_after"))
         .agg(
-            F.min_by("txn_id", F.struct("transaction_dt", "txn_id")).alias("first_txn_id"),
+            F.min_by("txn_id", F.struct(*TIME_ORDER)).alias("first_txn_id"),
             F.min(fraud_time).alias("started_at"),
             F.max(fraud_time).alias("ended_at"),
             F.count(fraud_time).alias("txns"),
@@ -66,6 +66,16 @@ def suspect_terminals(ledger: DataFrame, exposure: timedelta = EXPOSURE, min_vic
     )
 
 
+def refunds_beyond_purchases(ledger: DataFrame) -> DataFrame:
+    """The refunds that exceed ``net_paid``, what the card had paid at that terminal less its earlier refunds."""
+    rows = ledger.where(present("card_id", "pos_id", "amount", "transaction_dt")).select(
+        "txn_id", "card_id", "pos_id", "amount", "transaction_dt", "status", F.col("amount").alias("balance")
+    )
+    balances = Slices.plan(rows, ["card_id", "pos_id"], TIME_ORDER).running(rows, {"balance": F.sum})
+    overdrawn = balances.where((F.col("amount") < 0) & (F.col("balance") < 0))
+    return overdrawn.withColumn("net_paid", F.col("balance") - F.col("amount")).drop("balance")
+
+
 def fraud_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's consecutive fraudulent transactions, grouped into cases."""
     return consecutive_frauds(Dataset(spark, data_dir).ledger)
@@ -74,3 +84,8 @@ def fraud_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def points_of_compromise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terminals where cards may have been copied."""
     return suspect_terminals(Dataset(spark, data_dir).ledger)
+
+
+def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds that no earlier purchases cover. Being negative, they can never fire the limit rule."""
+    return refunds_beyond_purchases(Dataset(spark, data_dir).ledger)

@@ -13,7 +13,7 @@ from tillwatch.sources.ledger import as_transactions, history_entries, ledger_ta
 from tillwatch.sources.lines import numbered
 from tillwatch.sources.messages import FIELDS
 from tillwatch.sources.tables import Table, store
-from tillwatch.workspace import new_folder
+from tillwatch.workspace import materialize, new_folder
 
 
 def load_history_file(spark: SparkSession, path: str, ledger_location: str, quarantine_location: str) -> DataFrame:
@@ -35,15 +35,16 @@ def backfill(ledger: Table, verdicts: DataFrame) -> DataFrame:
     """
     stored = ledger.read()
     span = stored.agg(F.struct(F.min("transaction_dt").alias("first"), F.max("transaction_dt").alias("last"))).scalar()
-    transactions = (
+    transactions = materialize(
         verdicts.where(~is_error() & F.col("transaction_dt").between(span["first"], span["last"]))
         .groupBy(*FIELDS, "status")
-        .agg(F.min("msg_id").alias("msg_id"), F.count("*").alias("copies"))
+        .agg(F.min("msg_id").alias("msg_id"), F.count("*").alias("copies")),
+        "feed-transactions",
     )
     # Ledger rows older than the feed cannot match, and they are nearly all of it.
     feed_start = transactions.agg(F.min("transaction_dt")).scalar()
-    recorded = stored.where(F.col("transaction_dt") >= feed_start).select(F.struct(*FIELDS).alias("recorded")).distinct()
-    missing = transactions.join(recorded, F.struct(*FIELDS) == F.col("recorded"), "left_anti")
+    recorded = stored.where(F.col("transaction_dt") >= feed_start).select(F.struct(*FIELDS).alias("recorded"))
+    missing = transactions.join(recorded.distinct(), F.struct(*FIELDS) == F.col("recorded"), "left_anti")
     return ledger.append(stream_entries(missing, copies=F.col("copies")))
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.rules import STANDARD, Thresholds, holds, present
 from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.slices import Slices
 from tillwatch.sources import profiles as files
@@ -101,6 +102,31 @@ def _with_validity(changes: DataFrame) -> DataFrame:
     return changes.withColumnRenamed("loaded_at", "valid_from").join(ends, ["card_id", "change_no"], "left")
 
 
+def load_effects(versions: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
+    """Per load time, how many cards the load added, blocked, released, spoiled or gave another limit."""
+    cells = F.struct(*CELLS, holds(F.col("score") < thresholds.min_score).alias("low"))
+    winners = top_rows(versions, ["card_id", "loaded_at"], [F.desc("line_id")], 1).withColumn("new", cells)
+    # A card now has one row per load, so its timeline is short however often the files repeat it.
+    compared = winners.withColumn("old", F.lag("new").over(Window.partitionBy("card_id").orderBy("loaded_at")))
+    new, old = F.col("new"), F.col("old")
+    effects = {
+        "added": old.isNull(),
+        "blocked": new["low"] & ~old["low"],
+        "released": old["low"] & ~new["low"],
+        "limit_raised": new["ucl"] > old["ucl"],
+        "limit_lowered": new["ucl"] < old["ucl"],
+        "limit_lost": new["ucl"].isNull() & old["ucl"].isNotNull(),
+        "spoiled": new["bad_profile"] & ~old["bad_profile"],
+        "set_back": new["last_ts"] < old["last_ts"],
+    }
+    counts = (F.count_if(effect).alias(name) for name, effect in effects.items())
+    return compared.where(present("loaded_at")).groupBy("loaded_at").agg(F.count("*").alias("cards"), *counts)
+
+
+def _all_versions(data: Dataset) -> DataFrame:
+    return data.profiles.unionByName(_landed_rows(data), allowMissingColumns=True)
+
+
 def _landed_rows(data: Dataset) -> DataFrame:
     return accept_lines(data.table("profile_lines"), new_folder(data.spark, "profile-quarantine"))
 
@@ -130,7 +156,11 @@ def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which limit and score held for each card from when to when."""
-    data = Dataset(spark, data_dir)
     log = change_log_table(spark, new_folder(spark, "profile-changes"))
-    extend_change_log(log, without_origin(data.profiles).unionByName(_landed_rows(data), allowMissingColumns=True))
+    extend_change_log(log, _all_versions(Dataset(spark, data_dir)))
     return log.read().drop("line_id")
+
+
+def profile_load_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each profile load does to the cards, so that a faulty export stands out before it is applied."""
+    return load_effects(_all_versions(Dataset(spark, data_dir)))
