@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_dataset
 from tests.support import settings, write_dataset
-from tillwatch.operators.slices import MIN_SLICE_ROWS_SETTING
+from tillwatch.operators.slices import HOT_ROWS_SETTING
 from tillwatch.session import build_session
 
 
@@ -34,8 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
-    """Make keys with a handful of rows count as hot, so that small inputs take the paths of large ones."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "2"}):
+    """Make keys with two dozen rows count as hot, so that small inputs take the paths of large ones."""
+    with settings(spark, {HOT_ROWS_SETTING: "24"}):
         yield
 
 

@@ -26,7 +26,9 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
-def payload(card: str | None, amount: object, postcode: object, time: datetime, member: int = 1, terminal: int = 7) -> str:
+def payload(
+    card: str | None, amount: object, postcode: object, time: datetime, member: int = 1, terminal: int = 7
+) -> str:
     """A well-formed terminal message."""
     fields = {"card_id": card, "member_id": member, "amount": amount, "postcode": postcode, "pos_id": terminal}
     return json.dumps({**fields, "transaction_dt": time.strftime("%d-%m-%Y %H:%M:%S")})
@@ -108,8 +110,8 @@ def area_under_roc(scores: Sequence[float], is_positive: Sequence[bool]) -> floa
 
 
 def _sort_key(row: Mapping) -> str:
-    plain = (value.timestamp() if isinstance(value, datetime) else value for value in row.values() if not _is_loose(value))
-    return repr(list(plain))
+    exact = (value for value in row.values() if not _is_loose(value))
+    return repr([value.timestamp() if isinstance(value, datetime) else value for value in exact])
 
 
 def _is_loose(value: object) -> bool:

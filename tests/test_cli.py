@@ -8,7 +8,12 @@ from tillwatch.cli import main
 from tillwatch.sources.messages import MESSAGE_SCHEMA
 from tillwatch.sources.warehouse import Warehouse
 
-MESSAGES = [payload("1", 100, 8, at(hours=1)), payload("1", 100, 0, at(minutes=61)), payload("1", 101, 8, at(hours=9)), "junk"]
+MESSAGES = [
+    payload("1", 100, 8, at(hours=1)),
+    payload("1", 100, 0, at(minutes=61)),
+    payload("1", 101, 8, at(hours=9)),
+    "junk",
+]
 VERDICTS = [(0, "GENUINE"), (1, "FRAUD"), (2, "FRAUD"), (3, "error")]
 
 
@@ -50,7 +55,8 @@ def test_the_whole_run_carries_on_after_a_failed_stage_and_can_be_repeated(run,
     for _ in range(2):
         run("end-to-end ~/warehouse ~/inbox ~/history.csv ~/places.csv ~/members --quiet")
     assert tuples(warehouse.verdicts.read(), "msg_id", "status") == VERDICTS
-    assert tuples(warehouse.ledger.read(), "origin", "source_id") == [("history", 0), ("stream", 0), ("stream", 1), ("stream", 2)]
+    entries = tuples(warehouse.ledger.read(), "origin", "source_id")
+    assert entries == [("history", 0), ("stream", 0), ("stream", 1), ("stream", 2)]
     assert tuples(warehouse.profiles.read(), "ucl", "score", "last_postcode", "last_msg_id") == [(100, 640, 8, 0)]
 
 

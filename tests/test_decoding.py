@@ -43,18 +43,24 @@ def test_unreadable_payloads_keep_their_row(spark):
 
 
 def test_bare_fractions_keep_every_digit(spark):
-    payloads = ['{"card_id": 9007199254740993.0, "amount": 123456789012345678.9}', '{"card_id": ": 1.5,", "amount": 1e3}']
-    assert decoded(spark, payloads, "card_id", "amount") == [("9007199254740993.0", 123456789012345678), (": 1.5,", None)]
+    payloads = [
+        '{"card_id": 9007199254740993.0, "amount": 123456789012345678.9}',
+        '{"card_id": ": 1.5,", "amount": 1e3}',
+    ]
+    expected = [("9007199254740993.0", 123456789012345678), (": 1.5,", None)]
+    assert decoded(spark, payloads, "card_id", "amount") == expected
 
 
 def test_numbers_must_fit_their_column(spark):
-    payloads = [payload("1", 2**63 - 1, 2**31 - 1, at()), payload("1", 2**63, 2**31, at()), payload("1", "-12.7", "01001", at())]
+    numbers = [(2**63 - 1, 2**31 - 1), (2**63, 2**31), ("-12.7", "01001")]
+    payloads = [payload("1", amount, postcode, at()) for amount, postcode in numbers]
     assert decoded(spark, payloads, "amount", "postcode") == [(2**63 - 1, 2**31 - 1), (None, None), (-12, 1001)]
 
 
 def test_only_real_times_in_the_exact_format_are_read(spark):
-    unreadable = ["31-02-2024 10:00:00", "1-2-2024 10:00:00", "01-02-2024 24:00:00", "01-02-2024 10:00:60", "01-02-0000 10:00:00"]
-    texts = ["29-02-2024 23:59:59", " 29-02-2024 23:59:59", "29-02-2024 23:59:59\n", "2024-02-29 10:00:00", *unreadable]
+    impossible = ["31-02-2024 10:00:00", "01-02-2024 24:00:00", "01-02-2024 10:00:60", "01-02-0000 10:00:00"]
+    misspelled = ["1-2-2024 10:00:00", " 29-02-2024 23:59:59", "29-02-2024 23:59:59\n", "2024-02-29 10:00:00"]
+    texts = ["29-02-2024 23:59:59", *impossible, *misspelled]
     times = decoded(spark, [json.dumps({"transaction_dt": text}) for text in texts], "transaction_dt")
     assert times == [(at(seconds=-1),)] + [(None,)] * (len(texts) - 1)
 
@@ -87,7 +93,8 @@ def test_blank_profile_cells_turn_a_rule_off_and_unreadable_ones_spoil_the_profi
 def test_csv_fields_honour_quotes_of_any_length(spark):
     long_field = 'say "hi", ' * 20_000
     line = 'a,,"b,c","","' + long_field.replace('"', '""') + '",'
-    fields = frame(spark, [(line,)], "line string").select(F.transform(csv_fields(F.col("line")), unquote).alias("fields"))
+    unquoted = F.transform(csv_fields(F.col("line")), unquote).alias("fields")
+    fields = frame(spark, [(line,)], "line string").select(unquoted)
     assert records(fields) == [{"fields": ["a", "", "b,c", "", long_field, ""]}]
 
 
@@ -98,4 +105,5 @@ def test_broker_records_get_stable_ids_that_rise_within_a_partition(spark):
         "partition int, offset bigint, timestamp timestamp, value binary",
     )
     messages = decode(from_broker_records(broker))
-    assert tuples(messages, "msg_id", "payload", "amount") == [(3, PLAIN, 12), (65536, "�" * 2, None), (65539, None, None)]
+    expected = [(3, PLAIN, 12), (65536, "\N{REPLACEMENT CHARACTER}" * 2, None), (65539, None, None)]
+    assert tuples(messages, "msg_id", "payload", "amount") == expected

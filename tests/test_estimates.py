@@ -1,5 +1,6 @@
 """Estimates and samples, against exact answers."""
 
+import itertools
 import statistics
 from collections import Counter
 
@@ -69,7 +70,7 @@ def test_speed_percentiles(spark, folder):
     )
     speeds = {row["status"]: row["speeds"] for row in exact}
     estimates = tuples(sketches.approx_speed_percentiles(spark, folder))
-    assert [row[:2] for row in estimates] == [(status, pct) for status in sorted(speeds) for pct in (50, 75, 90, 95, 99)]
+    assert [row[:2] for row in estimates] == list(itertools.product(sorted(speeds), (50, 75, 90, 95, 99)))
     for status, pct, count, speed in estimates:
         allowed = values_near(speeds[status], pct / 100, 0.001)
         assert count == len(speeds[status])
@@ -80,7 +81,8 @@ def test_a_familiar_terminal_is_never_new_and_a_new_one_rarely_missed(spark, fol
     exact = run_sql(
         folder,
         f"""SELECT msg_id, EXISTS (
-              SELECT 1 FROM card_transactions t WHERE t.card_id = m.card_id AND t.pos_id = m.pos_id AND status = 'GENUINE'
+              SELECT 1 FROM card_transactions t
+              WHERE t.card_id = m.card_id AND t.pos_id = m.pos_id AND status = 'GENUINE'
             ) AS familiar
             FROM ({definition("messages")}) m WHERE card_id IS NOT NULL AND pos_id IS NOT NULL""",
     )
@@ -107,7 +109,8 @@ def test_the_sample_is_full_even_and_independent_of_layout(spark, data_dir):
     strata = run_sql(
         data_dir,
         f"""SELECT received_at::DATE AS day, status, list(msg_id ORDER BY msg_id) AS ids
-            FROM ({definition("screen_snapshot")}) JOIN pos_messages USING (msg_id) WHERE status <> 'error' GROUP BY ALL""",
+            FROM ({definition("screen_snapshot")}) JOIN pos_messages USING (msg_id)
+            WHERE status <> 'error' GROUP BY ALL""",
     )
     sample, places = tuples(review_sample(spark, data_dir)), []
     for stratum in strata:

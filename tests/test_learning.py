@@ -1,5 +1,6 @@
 """The learned models: accuracy on held-out rows, and no use of what they must not know."""
 
+import itertools
 import math
 import shutil
 import statistics
@@ -51,7 +52,8 @@ def labelled(scores, outcomes):
 
 def test_the_fraud_model_ranks_and_matches_later_outcomes(spark, data_dir, trained, outcomes):
     _, scores, location = trained
-    later = f"SELECT txn_id FROM card_transactions WHERE transaction_dt >= '{CUTOFF}' AND card_id IS NOT NULL AND amount IS NOT NULL"
+    later = f"""SELECT txn_id FROM card_transactions
+                WHERE transaction_dt >= '{CUTOFF}' AND card_id IS NOT NULL AND amount IS NOT NULL"""
     assert set(scores) == {row["txn_id"] for row in run_sql(data_dir, later)}
     probabilities, frauds = labelled(scores, outcomes)
     assert area_under_roc(probabilities, frauds) >= 0.8
@@ -73,9 +75,11 @@ def test_reasons_are_the_largest_terms_of_every_high_score(trained):
     for row in records(features):
         terms = sorted(((weight * row[name], name) for name, weight in weights.items()), reverse=True)
         if scores[row["txn_id"]] >= fraud_model.HIGH_PROBABILITY:
-            expected += [(row["txn_id"], rank, name, term) for rank, (term, name) in enumerate(terms[:3], 1) if term > 0]
+            raising = [(name, term) for term, name in terms[:3] if term > 0]
+            expected += [(row["txn_id"], rank, *reason) for rank, reason in enumerate(raising, 1)]
     assert len(expected) > 100
-    assert tuples(fraud_model.main_reasons(model, features), "txn_id", "reason_rank", "feature", "log_odds") == sorted(expected)
+    reasons = fraud_model.main_reasons(model, features)
+    assert tuples(reasons, "txn_id", "reason_rank", "feature", "log_odds") == sorted(expected)
 
 
 @pytest.mark.parametrize("query", [fraud_model.learn_fraud_model, stream_model_scores, learn_spending_limits])
@@ -91,12 +95,15 @@ def test_live_scores_rank_the_messages_that_the_ledger_labels(spark, data_dir):
     labels = run_sql(
         data_dir,
         f"""SELECT msg_id, bool_or(status = 'FRAUD') AS fraud FROM ({definition("messages")})
-            JOIN card_transactions USING (card_id, amount, transaction_dt) WHERE status IN ('FRAUD', 'GENUINE') GROUP BY msg_id""",
+            JOIN card_transactions USING (card_id, amount, transaction_dt)
+            WHERE status IN ('FRAUD', 'GENUINE') GROUP BY msg_id""",
     )
     assert area_under_roc(*labelled(scores, {row["msg_id"]: row["fraud"] for row in labels})) >= 0.7
 
 
-def test_anomaly_scores_single_out_fraud_without_reading_any_status(spark, data_dir, awkward_dir, later_outcomes_changed, outcomes):
+def test_anomaly_scores_single_out_fraud_without_reading_any_status(
+    spark, data_dir, awkward_dir, later_outcomes_changed, outcomes
+):
     scores = dict(tuples(learn_anomaly_scores(spark, data_dir), "txn_id", "anomaly_score"))
     assert area_under_roc(*labelled(scores, outcomes)) >= 0.75
     awkward = tuples(learn_anomaly_scores(spark, awkward_dir))
@@ -114,7 +121,7 @@ def test_segments_are_tight_and_settled(spark, data_dir):
 
 
 def test_cards_that_are_all_alike_form_one_segment(spark):
-    traits = frame(spark, [(str(card), 0.1, 0.7, 1.0) for card in range(9)], f"card_id string, {' double, '.join(TRAITS)} double")
+    traits = frame(spark, [(0.1, 0.7, 1.0)] * 9, ", ".join(f"{name} double" for name in TRAITS))
     assert set(tuples(with_segment(traits), "segment")) == {(0,)}
 
 
@@ -132,8 +139,9 @@ def test_fitted_thresholds_beat_the_sweep_and_report_their_true_f1(spark, data_d
         return 2 * hits / (2 * hits + mistakes)
 
     [(*chosen, train_f1, test_f1, present_f1)] = tuples(learn_rule_thresholds(spark, data_dir))
-    assert (train_f1, test_f1, present_f1) == pytest.approx((f1(True, *chosen), f1(False, *chosen), f1(False, 3, 200, 900)))
-    swept = [(sigmas, score, speed) for sigmas in (2, 3, 4, 5) for score in (150, 200, 250, 300) for speed in (300, 600, 900, 1200)]
+    assert (train_f1, test_f1) == pytest.approx((f1(True, *chosen), f1(False, *chosen)))
+    assert present_f1 == pytest.approx(f1(False, 3, 200, 900))
+    swept = itertools.product((2, 3, 4, 5), (150, 200, 250, 300), (300, 600, 900, 1200))
     assert train_f1 >= max(f1(True, *setting) for setting in swept)
 
 
@@ -145,7 +153,8 @@ def test_spending_limits_cover_later_amounts_and_differ_by_card(spark, data_dir)
         """SELECT card_id, amount, transaction_dt FROM card_transactions
            WHERE status = 'GENUINE' AND card_id IS NOT NULL AND amount IS NOT NULL AND transaction_dt IS NOT NULL""",
     )
-    tested = [(row["amount"], limits[row["card_id"]]) for row in rows if row["transaction_dt"] >= CUTOFF and row["card_id"] in limits]
+    later = [row for row in rows if row["transaction_dt"] >= CUTOFF and row["card_id"] in limits]
+    tested = [(row["amount"], limits[row["card_id"]]) for row in later]
     assert 0.92 <= statistics.mean(amount <= limit for amount, limit in tested) <= 0.97
     one_for_all = np.percentile([row["amount"] for row in rows if row["transaction_dt"] < CUTOFF], 95)
     assert statistics.median(limit for _, limit in tested) <= 0.7 * one_for_all

@@ -50,7 +50,8 @@ def test_an_amount_that_ties_with_its_limit_passes(spark, usual, larger):
 @pytest.mark.parametrize("page_size", [100_000, 25])
 def test_trimming_in_one_pass_equals_trimming_step_by_step(spark, page_size):
     dice = random.Random(11)
-    cards = {f"random{size:04d}": [int(dice.lognormvariate(7, 1.5)) - 50 for _ in range(size)] for size in (1, 12, 60, 500)}
+    sizes = (1, 12, 60, 500)
+    cards = {f"random{size:04d}": [int(dice.lognormvariate(7, 1.5)) - 50 for _ in range(size)] for size in sizes}
     cards.update(
         doubling=[1] * 30 + [2**power for power in range(1, 40)],
         huge=[5] * 40 + [2**63 - 1] * 3,

@@ -8,7 +8,13 @@ from tillwatch.definitions import definition
 from tillwatch.operators.screening import screen_against_profiles, screen_in_order
 from tillwatch.plans.ledger.quality import history_report
 from tillwatch.plans.ledger.upkeep import backfill, compact, load_history_file, stored_ledger
-from tillwatch.plans.profiles.loads import ProfileStore, accept_lines, change_log_table, extend_change_log, load_profile_files
+from tillwatch.plans.profiles.loads import (
+    ProfileStore,
+    accept_lines,
+    change_log_table,
+    extend_change_log,
+    load_profile_files,
+)
 from tillwatch.plans.profiles.members import holders_with_scores, ingest
 from tillwatch.plans.profiles.upkeep import export_profiles, merge_new_limits, merge_new_scores
 from tillwatch.sources import members
@@ -35,7 +41,9 @@ def holders(awkward):
 def test_history_is_numbered_in_file_order_across_splits_and_replaces_the_ledger(spark, tmp_path):
     lines = [HEADER]
     for number in range(900):
-        lines += [f" 9000,1,{number},01001,7,01-03-2024 00:00:00,GENUINE,extra\r", *([HEADER, "a,b"] if number % 400 == 0 else [])]
+        lines.append(f" 9000,1,{number},01001,7,01-03-2024 00:00:00,GENUINE,extra\r")
+        if number % 400 == 0:
+            lines += [HEADER, "a,b"]
     (tmp_path / "history.csv").write_text("\n".join([*lines, "", ",x,y,z,,never,"]))
     paths = [str(tmp_path / name) for name in ("history.csv", "ledger", "quarantine")]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
@@ -54,12 +62,17 @@ def test_the_history_report_counts_header_and_short_lines(spark):
 
 
 def test_the_first_row_of_a_postcode_wins_across_splits(spark, tmp_path):
-    lines = ['01001,NaN,1,"Añ, ""Old""",A1', *["1001.0,2,2,Later,A2"] * 200, '7,-90,180,"",', "8,90.5,0, Far ,A3", "Q9,1,1,Nowhere,A4"]
+    repeated = ['01001,NaN,1,"Añ, ""Old""",A1', *["1001.0,2,2,Later,A2"] * 200]
+    lines = [*repeated, '7,-90,180,"",', "8,90.5,0, Far ,A3", "Q9,1,1,Nowhere,A4"]
     (tmp_path / "places.csv").write_text("\n".join(lines), encoding="utf-8")
     paths = [str(tmp_path / name) for name in ("places.csv", "places", "quarantine")]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         places = load_gazetteer_file(spark, *paths)
-    assert tuples(places) == [(7, -90, 180, True, "", None), (8, 90.5, 0, False, " Far ", "A3"), (1001, None, 1, False, 'Añ, "Old"', "A1")]
+    assert tuples(places) == [
+        (7, -90, 180, True, "", None),
+        (8, 90.5, 0, False, " Far ", "A3"),
+        (1001, None, 1, False, 'Añ, "Old"', "A1"),
+    ]
     assert tuples(Table(spark, paths[2], "postcode string, town string").read()) == [("Q9", "Nowhere")]
 
 
@@ -68,7 +81,7 @@ def test_profile_files_are_read_by_their_own_headers_and_upserted(spark, tmp_pat
         "first/a.csv": "card_id,transaction_dt,score,postcode,UCL\r\n9007199254740993.0,,500,1,10\r\n2,,600,1,20\r\n",
         "first/b.csv": 'UCL,note,"card_id",score,postcode,transaction_dt\n21,"x,y",2\n1,2,3,4,5,6,7\n\n',
         "first/c.csv": "card_id,transaction_dt,score,postcode,limit\n2,,1,1,1\n",
-        "second/a.csv": "card_id,transaction_dt,score,postcode,UCL\n" + "".join(f"3,,700,1,{ucl}\n" for ucl in range(7)),
+        "second/a.csv": "card_id,transaction_dt,score,postcode,UCL\n" + "".join(f"3,,700,1,{n}\n" for n in range(7)),
     }
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
@@ -76,7 +89,8 @@ def test_profile_files_are_read_by_their_own_headers_and_upserted(spark, tmp_pat
     location, quarantine = str(tmp_path / "profiles"), str(tmp_path / "quarantine")
     load_profile_files(spark, str(tmp_path / "first"), location, quarantine)
     profiles = load_profile_files(spark, str(tmp_path / "second"), location, quarantine)
-    assert tuples(profiles, "card_id", "ucl", "score") == [("2", 21, None), ("3", 6, 700), ("9007199254740993", 10, 500)]
+    expected = [("2", 21, None), ("3", 6, 700), ("9007199254740993", 10, 500)]
+    assert tuples(profiles, "card_id", "ucl", "score") == expected
     versions = ProfileStore(spark, location).versions.read().where("card_id = '3'")
     assert tuples(versions, "version_no", "ucl") == [(1, 6), (2, 5), (3, 4), (4, 3), (5, 2)]
     problems = tuples(Table(spark, quarantine, "problem string, raw_line string").read())
@@ -93,7 +107,8 @@ def test_loading_in_stages_and_then_again_equals_loading_once(spark, tmp_path, a
     for stage in (rows.where(early), rows.where(~early), rows):
         store.upsert(stage)
         extend_change_log(log, stage)
-    for name, table in (("load_profiles", store.current), ("profile_versions", store.versions), ("profile_change_log", log)):
+    stored = {"load_profiles": store.current, "profile_versions": store.versions, "profile_change_log": log}
+    for name, table in stored.items():
         expected = run_sql(awkward.folder, definition(name))
         assert_same_rows(records(table.read().select(*expected[0])), expected)
 
@@ -114,9 +129,11 @@ def test_members_come_the_same_from_a_database_as_from_exports(spark, tmp_path,
     for name in members.SCHEMAS:
         table = awkward.table(name).replace(float("nan"), None)
         table.toDF(*map(str.upper, table.columns)).write.jdbc(address, name)
-    assert members.read_member_table(spark, address, "card_members").select(F.spark_partition_id()).distinct().count() > 1
+    connections = members.read_member_table(spark, address, "card_members").select(F.spark_partition_id())
+    assert connections.distinct().count() > 1
     ingest(spark, awkward.folder, str(tmp_path))
-    assert_same_rows(records(ingest(spark, address, str(tmp_path))), run_sql(awkward.folder, definition("ingest_members")))
+    from_database = ingest(spark, address, str(tmp_path))
+    assert_same_rows(records(from_database), run_sql(awkward.folder, definition("ingest_members")))
     copy = Table(spark, str(tmp_path / "card_members"), members.SCHEMAS["card_members"])
     assert tuples(copy.read()) == tuples(awkward.table("card_members"))
 

@@ -14,7 +14,7 @@ from tillwatch.operators.asof import as_of_join
 from tillwatch.operators.graph import connected_components, two_core
 from tillwatch.operators.proximity import pairs_within, with_diameter
 from tillwatch.operators.scan import scan
-from tillwatch.operators.slices import MIN_SLICE_ROWS_SETTING, SLICE, Slices
+from tillwatch.operators.slices import HOT_ROWS_SETTING, SLICE, Slices
 
 POSITION = "struct<lat: double, lon: double>"
 
@@ -24,14 +24,15 @@ def events(spark):
     """Two hot keys, one of them null, with tied and null times."""
     dice = random.Random(3)
     keys = ["hot"] * 6 + [None] * 3 + ["a", "b"]
-    rows = [(dice.choice(keys), dice.choice([None, 1, 1, 1, 2, 3]), number, dice.randrange(100)) for number in range(300)]
+    times = [None, 1, 1, 1, 2, 3]
+    rows = [(dice.choice(keys), dice.choice(times), number, dice.randrange(100)) for number in range(300)]
     return frame(spark, rows, "key string, time int, id int, value bigint")
 
 
 def test_a_hot_key_is_cut_evenly_even_when_all_its_times_tie(spark):
     key = F.when(F.col("id") < 100_000, -1).otherwise(F.col("id") / 20).cast("int")
     rows = spark.range(300_000).select(key.alias("key"), F.lit(at()).alias("time"), "id")
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "1000"}):
+    with settings(spark, {HOT_ROWS_SETTING: "75000"}):
         slices = Slices.plan(rows, ["key"], ["time", "id"])
     sizes = slices.assign(rows).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 30_000
@@ -94,10 +95,10 @@ def test_a_fold_that_never_forgets_still_settles_on_the_sequential_result(spark,
 
 
 def test_as_of_join_includes_the_bound_and_counts_null_as_oldest(spark):
-    facts = frame(spark, [(1, "a", at()), (2, "a", at(days=1)), (3, "b", at()), (4, None, at())], "id bigint, key string, time timestamp")
+    facts = [(1, "a", at()), (2, "a", at(days=1)), (3, "b", at()), (4, None, at())]
     versions = [("a", None, 1), ("a", at(days=1), 3), ("a", at(days=1), 2), ("b", at(seconds=1), 4), (None, None, 5)]
     joined = as_of_join(
-        facts,
+        frame(spark, facts, "id bigint, key string, time timestamp"),
         frame(spark, versions * 2, "key string, since timestamp, value int"),
         key="key",
         fact_time="time",
@@ -152,7 +153,9 @@ def test_nearby_pairs_are_found_at_the_pole_and_across_the_180th_meridian(spark)
 def test_the_diameter_equals_the_farthest_of_all_pairs(spark):
     dice = random.Random(9)
     spreads = [(size, spread) for size in (1, 2, 3, 5, 40) for spread in (0, 0.5, 20, 90)] * 5
-    groups = [[(dice.uniform(-1, 1) * spread, dice.uniform(-2, 2) * spread) for _ in range(size)] for size, spread in spreads]
+    groups = [
+        [(dice.uniform(-1, 1) * spread, dice.uniform(-2, 2) * spread) for _ in range(size)] for size, spread in spreads
+    ]
     measured = with_diameter(frame(spark, enumerate(groups), f"id int, points array<{POSITION}>"), "points", "km")
     expected = [max(haversine_km(one, other) for one in group for other in group) for group in groups]
     assert [km for _, km in tuples(measured, "id", "km")] == pytest.approx(expected)

@@ -59,7 +59,8 @@ def test_distances(spark):
     ]
     position = "struct<lat: double, lon: double>"
     pairs = frame(spark, cases, f"a {position}, b {position}, km double")
-    both_ways = pairs.select("km", distance_km(F.col("a"), F.col("b")).alias("there"), distance_km(F.col("b"), F.col("a")))
+    a, b = F.col("a"), F.col("b")
+    both_ways = pairs.select("km", distance_km(a, b).alias("there"), distance_km(b, a).alias("back"))
     for expected, there, back in tuples(both_ways):
         assert there == back == (pytest.approx(expected, abs=1e-3) if expected else expected)
 

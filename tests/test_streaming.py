@@ -6,7 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_same_rows, at, equator, frame, payload, records, run_sql, settings, tuples, write_dataset
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    equator,
+    frame,
+    payload,
+    records,
+    run_sql,
+    settings,
+    tuples,
+    write_dataset,
+)
 from tillwatch.catalog import ready_made_queries
 from tillwatch.definitions import definition
 from tillwatch.sources import tables
@@ -57,7 +69,9 @@ def one_card(spark, tmp_path):
 
 
 @pytest.mark.parametrize("failing_step", ["ledger", "profiles", "output"])
-def test_a_batch_that_fails_midway_is_finished_exactly_once(spark, tmp_path, inbox, one_card, monkeypatch, failing_step):
+def test_a_batch_that_fails_midway_is_finished_exactly_once(
+    spark, tmp_path, inbox, one_card, monkeypatch, failing_step
+):
     def fail(*_):
         raise OSError("storage is down")
 
@@ -67,7 +81,11 @@ def test_a_batch_that_fails_midway_is_finished_exactly_once(spark, tmp_path, inb
     job.outputs = [totals, lambda verdicts, _: emitted.extend(tuples(verdicts, "msg_id", "status"))]
     # Judged against the state that they leave behind, the first of these would wrongly pass.
     inbox.send(payload("1", 10, 9, at(hours=1)), payload("1", 10, 8, at(hours=1)), "junk")
-    breakages = {"ledger": (job.ledger, "append", fail), "profiles": (job.profiles, "upsert", fail), "output": (job, "outputs", [totals, fail])}
+    breakages = {
+        "ledger": (job.ledger, "append", fail),
+        "profiles": (job.profiles, "upsert", fail),
+        "output": (job, "outputs", [totals, fail]),
+    }
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="storage is down"):
         broken.setattr(*breakages[failing_step])
         inbox.drain(job.start)
@@ -75,7 +93,8 @@ def test_a_batch_that_fails_midway_is_finished_exactly_once(spark, tmp_path, inb
 
     inbox.send(payload("1", 10, 0, at(minutes=90)))
     inbox.drain(job.start)
-    assert emitted == tuples(job.verdicts.read(), "msg_id", "status") == [(0, "FRAUD"), (1, "GENUINE"), (2, "error"), (3, "FRAUD")]
+    assert emitted == [(0, "FRAUD"), (1, "GENUINE"), (2, "error"), (3, "FRAUD")]
+    assert tuples(job.verdicts.read(), "msg_id", "status") == emitted
     keys = [key for (key,) in tuples(job.ledger.read(), "row_key")]
     assert keys == ["1.1.2024-03-01 01:00:00.0", "1.1.2024-03-01 01:00:00.1", "1.1.2024-03-01 01:30:00.3"]
     assert tuples(job.profiles.read(), "last_postcode", "last_ts", "last_msg_id") == [(8, at(hours=1), 1)]
@@ -113,13 +132,17 @@ def test_a_late_message_joins_two_stored_sessions(spark, tmp_path, inbox):
     assert sessions.read().count() == 3
     inbox.send(payload("1", 5, 0, at(minutes=30)), payload("1", 40, 0, at(minutes=-30)))
     inbox.drain(sessions.start)
-    assert tuples(sessions.read()) == [("1", at(minutes=-30), at(minutes=60), 4, 65, 40), ("1", at(minutes=91), at(minutes=91), 1, 10, 10)]
+    assert tuples(sessions.read()) == [
+        ("1", at(minutes=-30), at(minutes=60), 4, 65, 40),
+        ("1", at(minutes=91), at(minutes=91), 1, 10, 10),
+    ]
 
 
 def test_the_item_summary_stays_bounded_and_keeps_its_guarantees(spark, tmp_path, inbox):
     counters, truth = health.counter_table(spark, str(tmp_path / "counters")), Counter()
     for batch in range(3):
-        cards = [f"once-{batch}-{number}" for number in range(2000)] + ["steady"] * 5 + [f"burst-{batch}"] * 6 * (batch + 1)
+        cards = [f"once-{batch}-{number}" for number in range(2000)]
+        cards += ["steady"] * 5 + [f"burst-{batch}"] * 6 * (batch + 1)
         truth.update(cards)
         inbox.send(*(payload(card, 1, 0, at()) for card in cards))
         inbox.drain(health.start_counting_items, counters=counters)
@@ -132,10 +155,17 @@ def test_the_item_summary_stays_bounded_and_keeps_its_guarantees(spark, tmp_path
 
 
 @pytest.mark.parametrize(
-    "name", ["screen_stream_profiles", "stream_adaptive_limits", "stream_probe_then_spend", "stream_velocity_alerts", "stream_drop_resends"]
+    "name",
+    [
+        "screen_stream_profiles",
+        "stream_adaptive_limits",
+        "stream_probe_then_spend",
+        "stream_velocity_alerts",
+        "stream_drop_resends",
+    ],
 )
 def test_more_restarts_and_narrowed_lookups_change_nothing(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(tables, "is_small", lambda _: False)
     monkeypatch.setattr(tables, "MAX_UPSERT_PARTS", 3)
     with settings(spark, {SEGMENTS_SETTING: "5"}):
         result = ready_made_queries()[name](spark, awkward_dir)
@@ -148,4 +178,5 @@ def test_every_message_gets_its_verdict_and_a_delay(spark, awkward_dir):
     assert_same_rows(records(result.select("msg_id", "status")), expected)
     timings = set(tuples(result, "arrived_at", "stored_at", "delay_ms"))
     assert len(timings) > 1
-    assert all(0 < delay == pytest.approx((stored - arrived).total_seconds() * 1000, abs=1) for arrived, stored, delay in timings)
+    for arrived, stored, delay in timings:
+        assert 0 < delay == pytest.approx((stored - arrived).total_seconds() * 1000, abs=1)

@@ -44,7 +44,8 @@ def test_a_label_is_written_once(spark, tmp_path, rows):
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA)
     table.replace(rows(a=1))
-    failing = spark.range(4).select(F.lit("b").alias("key"), F.when(F.col("id") < 3, 1).otherwise(F.raise_error("lost")).alias("value"))
+    value = F.when(F.col("id") < 3, 1).otherwise(F.raise_error("lost"))
+    failing = spark.range(4).select(F.lit("b").alias("key"), value.alias("value"))
     with pytest.raises(PySparkException, match="lost"):
         table.replace(failing)
     assert tuples(table.read()) == [("a", 1)]
@@ -73,7 +74,7 @@ def test_upserts_survive_compaction_and_repeats(spark, tmp_path, rows, monkeypat
 
 
 def test_a_lookup_narrows_a_large_table_only_for_few_keys(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(tables, "is_small", lambda _: False)
     monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 2)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(rows(a=0, b=0, c=0, d=0))

@@ -38,7 +38,8 @@ def anomaly_scores(transactions: DataFrame, places: DataFrame) -> DataFrame:
     )
     counts = {f"quarter_{number}": F.count_if(F.col("quarter") == number) for number in range(QUARTERS)}
     counts.update(txns=F.count("*"), total=F.sum("size"), squares=F.sum(F.col("size") * F.col("size")))
-    cells = materialize(rows.groupBy("card_id", "area").agg(*(value.alias(name) for name, value in counts.items())), "habits")
+    per_card_and_area = rows.groupBy("card_id", "area").agg(*(value.alias(name) for name, value in counts.items()))
+    cells = materialize(per_card_and_area, "habits")
     areas = cells.groupBy("area").agg(*(F.sum(name).alias(name) for name in counts))
     modelled = lookup_join(rows, cells.groupBy("card_id").agg(_model().alias("card")), "card_id")
     modelled = modelled.withColumn("everyone", areas.agg(_model()).scalar())

@@ -14,7 +14,7 @@ from tillwatch.functions.rules import STANDARD, is_fraud, is_judged, present
 from tillwatch.operators.lookback import Memory
 from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.slices import Slices
-from tillwatch.sources.gazetteer import positions
+from tillwatch.sources.gazetteer import located
 
 # Models learn from the rows dated before this time and are tested on the rest.
 CUTOFF = datetime(2024, 2, 15, tzinfo=UTC)
@@ -70,8 +70,9 @@ def terminal_risks(ledger: DataFrame, cutoff: datetime) -> DataFrame:
 def card_habits(ledger: DataFrame, places: DataFrame, cutoff: datetime) -> DataFrame:
     """Per card, from its rows before ``cutoff``: its ``usual_log_amount`` and the position of its ``home`` postcode."""
     earlier = ledger.where(before(cutoff) & present("card_id"))
-    visits = earlier.groupBy("card_id", "postcode").count().join(positions(places), "postcode")
-    homes = top_rows(visits, ["card_id"], [F.desc("count"), "postcode"], 1).select("card_id", F.col("position").alias("home"))
+    visits = located(earlier.groupBy("card_id", "postcode").count(), places)
+    most_visited = top_rows(visits, ["card_id"], [F.desc("count"), "postcode"], 1)
+    homes = most_visited.select("card_id", F.col("position").alias("home"))
     return earlier.groupBy("card_id").agg(F.avg(log_amount()).alias("usual_log_amount")).join(homes, "card_id", "left")
 
 
@@ -95,12 +96,14 @@ def timeline_features() -> list[Feature]:
     """Features of rows that have a ``position`` and the columns of ``RECENT_ACTIVITY``."""
     km = travel.distance_km(F.col("previous_position"), F.col("position"))
     hours = travel.gap_hours("previous_time", "transaction_dt")
+    used_lately = F.array_contains("recent_postcodes", F.col("postcode"))
+    hours_for_recent_rows = travel.gap_hours("recent_since", "transaction_dt")
     return [
         Feature("far_from_previous", "far from the card's previous use", km > FAR_KM),
         Feature("too_fast", "impossibly fast travel", travel.speed_kmh(km, hours) > STANDARD.max_speed_kmh),
         Feature("in_burst", "minutes after the card's previous use", F.exp(-hours / BURST_HOURS)),
-        Feature("new_postcode", "postcode the card has not used lately", ~F.array_contains("recent_postcodes", F.col("postcode"))),
-        Feature("rarely_used", "card is otherwise rarely used", F.log1p(travel.gap_hours("recent_since", "transaction_dt"))),
+        Feature("new_postcode", "postcode the card has not used lately", ~used_lately),
+        Feature("rarely_used", "card is otherwise rarely used", F.log1p(hours_for_recent_rows)),
     ]
 
 

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import present
 from tillwatch.learning import classifier
-from tillwatch.learning.features import CUTOFF, RECENT_ACTIVITY, Feature, basic_features, before, terminal_risks, timeline_features
+from tillwatch.learning.features import (
+    CUTOFF,
+    RECENT_ACTIVITY,
+    Feature,
+    basic_features,
+    before,
+    terminal_risks,
+    timeline_features,
+)
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.lookback import with_card_history
 from tillwatch.plans.profiles.members import with_score_at_the_time
@@ -23,7 +31,9 @@ HIGH_PROBABILITY = 0.25
 REASONS_PER_SCORE = 3
 
 
-def ledger_features(ledger: DataFrame, member_scores: DataFrame, places: DataFrame, cutoff: datetime = CUTOFF) -> DataFrame:
+def ledger_features(
+    ledger: DataFrame, member_scores: DataFrame, places: DataFrame, cutoff: datetime = CUTOFF
+) -> DataFrame:
     """The features of every transaction, from its card's earlier rows and the outcomes before ``cutoff``."""
     usable = ledger.where(present("card_id", "amount", "transaction_dt"))
     placed = with_position(with_score_at_the_time(usable, member_scores).drop("member_id", "scored_at"), places)

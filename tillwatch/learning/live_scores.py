@@ -8,7 +8,15 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.learning import classifier
-from tillwatch.learning.features import CUTOFF, Feature, basic_features, before, card_habits, profile_features, terminal_risks
+from tillwatch.learning.features import (
+    CUTOFF,
+    Feature,
+    basic_features,
+    before,
+    card_habits,
+    profile_features,
+    terminal_risks,
+)
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.gazetteer import positions
@@ -20,10 +28,13 @@ from tillwatch.workspace import new_folder
 CONTEXT_KEYS = {"cards": "card_id", "terminals": "pos_id", "postcodes": "postcode"}
 
 
-def train_live_model(ledger: DataFrame, profiles: DataFrame, places: DataFrame, location: str, cutoff: datetime = CUTOFF) -> None:
+def train_live_model(
+    ledger: DataFrame, profiles: DataFrame, places: DataFrame, location: str, cutoff: datetime = CUTOFF
+) -> None:
     """Train on the outcomes before ``cutoff``, and save the model with the tables that it needs in a new folder."""
+    limits_and_scores = profiles.select("card_id", "ucl", "score")
     context = {
-        "cards": card_habits(ledger, places, cutoff).join(profiles.select("card_id", "ucl", "score"), "card_id", "full"),
+        "cards": card_habits(ledger, places, cutoff).join(limits_and_scores, "card_id", "full"),
         "terminals": terminal_risks(ledger, cutoff),
         "postcodes": positions(places),
     }

@@ -51,7 +51,9 @@ def best_thresholds(inputs: DataFrame, cutoff: datetime = CUTOFF, grid: Grid = S
     ).select("best.*", "present_test_f1")
 
 
-def spending_limits(ledger: DataFrame, cards: DataFrame, cutoff: datetime = CUTOFF, coverage: float = COVERAGE) -> DataFrame:
+def spending_limits(
+    ledger: DataFrame, cards: DataFrame, cutoff: datetime = CUTOFF, coverage: float = COVERAGE
+) -> DataFrame:
     """For each of ``cards``, the amount that ``coverage`` of its genuine amounts from ``cutoff`` on should stay within.
 
     Purchases are taken as log-normal around a level of the card's own. By empirical Bayes, a card's level and
@@ -60,7 +62,10 @@ def spending_limits(ledger: DataFrame, cards: DataFrame, cutoff: datetime = CUTO
     size = F.log(F.when(F.col("amount") > 0, F.col("amount")))
     training = ledger.where(is_genuine() & present("card_id", "amount") & before(cutoff))
     histories = training.groupBy("card_id").agg(
-        F.count("*").alias("n_train"), F.count(size).alias("n"), F.avg(size).alias("level"), F.var_samp(size).alias("variance")
+        F.count("*").alias("n_train"),
+        F.count(size).alias("n"),
+        F.avg(size).alias("level"),
+        F.var_samp(size).alias("variance"),
     )
     histories = materialize(histories, "spending")
     level, between, within = histories.agg(F.avg("level"), F.var_samp("level"), F.avg("variance")).first()

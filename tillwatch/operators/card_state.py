@@ -67,6 +67,7 @@ class SightingAndRecentAmounts:
             scatter = RECENT_AMOUNTS * sum(value * value for value in amounts) - total * total
             limit = (total + SIGMAS * sqrt(scatter)) / RECENT_AMOUNTS
         speed = _speed_kmh(last, now)
-        genuine = candidate and (limit is None or float(amount) <= limit) and (speed is None or speed <= self.max_speed_kmh)
+        slow_enough = speed is None or speed <= self.max_speed_kmh
+        genuine = candidate and slow_enough and (limit is None or float(amount) <= limit)
         state = (now, [*amounts, amount][-RECENT_AMOUNTS:]) if genuine else (last, amounts)
         return state, (speed, last[0], last[1], limit)

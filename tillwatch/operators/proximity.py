@@ -59,5 +59,5 @@ def _chord(start: Column, end: Column) -> Column:
 
 
 def _farthest(origin: Column) -> Column:
-    by_chord = F.transform("_points", lambda point: F.struct(_chord(origin, point).alias("chord"), point.alias("point")))
+    by_chord = F.transform("_points", lambda point: F.struct(_chord(origin, point), point.alias("point")))
     return F.array_max(by_chord)["point"]

@@ -19,12 +19,12 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.slices import SLICE, Slices
+from tillwatch.operators.slices import SLICE, Slices, is_among
 
 _OPENS = "_opens"
 _UNSTARTED = json.dumps(None)
@@ -83,7 +83,7 @@ def _settle(hot: DataFrame, slices: Slices, fold: Fold) -> dict[SliceName, str]:
             untried = {number for (key, number), exits in tried.items() if entries[key, number] not in exits}
             if not untried:
                 return entries
-            pending = ordered.where(F.col(SLICE).isin(*untried))
+            pending = ordered.where(is_among(SLICE, untried))
     finally:
         ordered.unpersist()
 

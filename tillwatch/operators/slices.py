@@ -10,7 +10,7 @@ Ordinary keys form one slice, and when no key is hot the plan is that of a plain
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,9 +23,12 @@ from tillwatch.operators.ranking import top_rows
 SLICE = "_slice"
 _LEAD_IN = "_lead_in"
 
-MIN_SLICE_ROWS_SETTING = "spark.tillwatch.minSliceRows"
-MIN_SLICE_ROWS = 100_000
-SLICES_PER_PARTITION = 4
+# A key is hot when it outweighs an average shuffle partition and has at least this many rows; below that, cutting
+# costs more than it saves. The setting replaces both conditions by a plain number of rows.
+MIN_HOT_ROWS = 100_000
+HOT_ROWS_SETTING = "spark.tillwatch.hotKeyRows"
+# A key that is only just hot is cut into this many slices.
+SLICES_PER_HOT_KEY = 4
 # Slices grow with the data instead of multiplying, which bounds the cut points that travel with the plan.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 100
@@ -49,11 +52,12 @@ class Slices:
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Find the hot keys of ``rows`` and choose their cuts. With no ``keys``, all rows form one timeline."""
         spark = rows.sparkSession
-        sample, weight = _sample(rows.select(*keys, *order), order[-1], _min_slice_rows(spark))
-        total, largest = sample.groupBy(*keys).count().agg(F.sum("count"), F.max("count")).first()
-        slice_rows = _slice_rows(spark, (total or 0) * weight)
-        if (largest or 0) * weight <= slice_rows:
+        sample, weight = _sample(rows.select(*keys, *order), order[-1], _hot_rows(spark, total_rows=0))
+        sizes = sample.groupBy(*keys).agg((F.count("*") * weight).alias("rows"))
+        total, largest = sizes.agg(F.sum("rows"), F.max("rows")).first()
+        if not total or largest <= _hot_rows(spark, total):
             return cls(keys, order)
+        slice_rows = max(_hot_rows(spark, total) // SLICES_PER_HOT_KEY, total // MAX_SLICES, 1)
         return cls(keys, order, *_choose_cuts(rows, keys, order, slice_rows))
 
     @property
@@ -80,13 +84,17 @@ class Slices:
         """Add ``SLICE``: how many of its key's cuts a row has passed, found by binary search."""
         if not self.any_hot:
             return rows.withColumn(SLICE, F.lit(0))
-        place = F.struct(*self.order)
         strides = F.lit([1 << bit for bit in reversed(range(self.most_cuts.bit_length()))])
 
-        def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(self.cuts, passed + stride) <= place, passed + stride).otherwise(passed)
+        def search(cuts: Column) -> Column:
+            def advance(passed: Column, stride: Column) -> Column:
+                further = passed + stride
+                return F.when(self._has_passed(F.try_element_at(cuts, further)), further).otherwise(passed)
 
-        return rows.withColumn(SLICE, F.when(self.cuts.isNull(), 0).otherwise(F.aggregate(strides, F.lit(0), advance)))
+            return F.when(cuts.isNull(), 0).otherwise(F.aggregate(strides, F.lit(0), advance))
+
+        # The one-element array binds the key's cuts to a name, so that they are looked up once per row.
+        return rows.withColumn(SLICE, F.transform(F.array(self.cuts), search)[0])
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of the keys that are cut."""
@@ -133,6 +141,11 @@ class Slices:
         )
         return self._with_lead_in(sliced, carried).withColumns(running).where(~F.col(_LEAD_IN)).drop(SLICE, _LEAD_IN)
 
+    def _has_passed(self, cut: Column) -> Column:
+        """Comparing whole structs is slow, so that is left for ties and nulls in the first column of the order."""
+        first_of_cut, first = cut[self.order[0]], F.col(self.order[0])
+        return F.when(first_of_cut != first, first_of_cut < first).otherwise(cut <= F.struct(*self.order))
+
     def _last_slice(self) -> Column:
         return F.coalesce(F.array_size(self.cuts), F.lit(0))
 
@@ -153,39 +166,47 @@ class Slices:
         return own.unionByName(lead_in.withColumn(_LEAD_IN, F.lit(True)), allowMissingColumns=True)
 
 
-def _min_slice_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-
+def _hot_rows(spark: SparkSession, total_rows: int) -> int:
+    average_partition = total_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(HOT_ROWS_SETTING, None) or max(MIN_HOT_ROWS, average_partition))
 
-def _slice_rows(spark: SparkSession, total_rows: int) -> int:
-    """A slice is a fraction of an average shuffle partition, unless that is too small to be worth the effort."""
-    slices = min(MAX_SLICES, SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(_min_slice_rows(spark), total_rows // slices)
 
-
-def _sample(rows: DataFrame, row_id: str, slice_rows: int) -> tuple[DataFrame, int]:
-    """A repeatable sample fine enough to measure slices, and the number of rows that each sampled row stands for.
+def _sample(rows: DataFrame, row_id: str, group_rows: int) -> tuple[DataFrame, int]:
+    """A repeatable sample fine enough to measure groups of ``group_rows``, and how many rows each row stands for.
 
     It is drawn by the hash of the row id alone, so Spark applies it at the scan, ahead of any parsing.
     """
-    weight = max(1, slice_rows // SAMPLES_PER_SLICE)
+    weight = max(1, group_rows // SAMPLES_PER_SLICE)
     return rows.where(F.xxhash64(row_id) <= 2**64 // weight - 2**63 - 1), weight
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int) -> tuple[Column, int]:
-    """Take evenly spaced sample rows of each key as its cuts, and pin them in the plan as one literal map."""
+def _choose_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: int
+) -> tuple[Column | None, int]:
+    """Take evenly spaced sample rows of each hot key as its cuts, and pin them in the plan as one literal map."""
     sample, weight = _sample(rows.select(*keys, *order), order[-1], slice_rows)
-    key_hash = F.xxhash64(F.lit(0), *keys)
+    key_hash = f"xxhash64({', '.join(['0', *keys])})"
     rank = F.row_number().over(Window.partitionBy("key_hash").orderBy("cut"))
     per_key = (
-        sample.select(key_hash.alias("key_hash"), F.struct(*order).alias("cut"))
+        sample.select(F.expr(key_hash).alias("key_hash"), F.struct(*order).alias("cut"))
         .withColumn("closes_slice", rank % (slice_rows // weight) == 0)
         .where("closes_slice")
         .groupBy("key_hash")
-        .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+        .agg(F.count("*").alias("size"), F.sort_array(F.collect_list("cut")).alias("cuts"))
+        .where(F.col("size") >= SLICES_PER_HOT_KEY - 1)
     )
-    table = per_key.agg(F.collect_list(F.struct("key_hash", "cuts")).alias("entries"), F.max(F.size("cuts")))
+    # A map is searched from its start, so the heaviest keys go first and ordinary keys are turned away by a set.
+    heaviest_first = F.sort_array(F.collect_list(F.struct("size", "key_hash", "cuts")), asc=False)
+    table = per_key.agg(heaviest_first.alias("keys"))
     to_the_microsecond = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX", "timeZone": "UTC"}
-    entries, most_cuts = table.withColumn("entries", F.to_json("entries", to_the_microsecond)).first()
-    literal = F.from_json(F.lit(entries), table.schema["entries"].dataType, to_the_microsecond)
-    return F.try_element_at(F.map_from_entries(literal), key_hash), most_cuts or 1
+    text, hashes, sizes = table.select(F.to_json("keys", to_the_microsecond), "keys.key_hash", "keys.size").first()
+    if not hashes:
+        return None, 0
+    literal = F.from_json(F.lit(text), table.schema["keys"].dataType, to_the_microsecond)
+    cuts = F.map_from_arrays(literal["key_hash"], literal["cuts"])[F.expr(key_hash)]
+    return F.when(is_among(key_hash, hashes), cuts), sizes[0]
+
+
+def is_among(expression: str, numbers: Iterable[int]) -> Column:
+    """``isin`` for a long list of numbers, which would otherwise cost a call into the JVM for each."""
+    return F.expr(f"{expression} IN ({', '.join(map(str, numbers))})")

@@ -15,7 +15,9 @@ from tillwatch.sources.dataset import Dataset
 EXPOSURE = timedelta(days=14)
 MIN_VICTIMS = 2
 
-_AFTER_FRAUD = Memory(is_judged, 1, lambda rows, slices: rows.withColumn("after_fraud", F.lag(is_fraud()).over(slices.window)))
+
+def _add_after_fraud(rows: DataFrame, slices: Slices) -> DataFrame:
+    return rows.withColumn("after_fraud", F.lag(is_fraud()).over(slices.window))
 
 
 def consecutive_frauds(ledger: DataFrame) -> DataFrame:
@@ -25,8 +27,8 @@ def consecutive_frauds(ledger: DataFrame) -> DataFrame:
     """
     judged = ledger.where(present("card_id", "transaction_dt") & is_judged())
     fraud_time = F.when(is_fraud(), F.col("transaction_dt"))
-    return (
-        with_card_history(judged, LAST_GENUINE, _AFTER_FRAUD)
+    runs = (
+        with_card_history(judged, LAST_GENUINE, Memory(is_judged, 1, _add_after_fraud))
         .where(is_fraud() | F.col("after_fraud"))
         .groupBy("card_id", F.col("last_genuine.txn_id").alias("opened_after"))
         .agg(
@@ -38,8 +40,9 @@ def consecutive_frauds(ledger: DataFrame) -> DataFrame:
             total_amount(is_fraud()).alias("total_amount"),
             F.max(F.when(is_genuine(), F.col("transaction_dt"))).alias("next_genuine_at"),
         )
-        .select("first_txn_id", "card_id", "started_at", "ended_at", "txns", "terminals", "total_amount", "next_genuine_at")
+        .drop("opened_after")
     )
+    return runs.select("first_txn_id", *runs.drop("first_txn_id").columns)
 
 
 def suspect_terminals(ledger: DataFrame, exposure: timedelta = EXPOSURE, min_victims: int = MIN_VICTIMS) -> DataFrame:

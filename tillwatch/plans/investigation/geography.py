@@ -100,14 +100,17 @@ def risk_zones(ledger: DataFrame, places: DataFrame, touching_km: float = TOUCHI
         .withColumn("zone_id", F.coalesce("component", "node"))
     )
     zones = zoned.groupBy("zone_id").agg(
-        F.count("*").alias("zone_postcodes"), F.sum("txns").alias("zone_txns"), F.sum("fraud_txns").alias("zone_fraud_txns")
+        F.count("*").alias("zone_postcodes"),
+        F.sum("txns").alias("zone_txns"),
+        F.sum("fraud_txns").alias("zone_fraud_txns"),
     )
     return zoned.join(zones, "zone_id").select("postcode", *zones.columns)
 
 
 def _outcomes_by_postcode(ledger: DataFrame, places: DataFrame) -> DataFrame:
     """Reduce the ledger to one row per located postcode, so that the spatial work does not grow with it."""
-    counts = ledger.where(is_judged()).groupBy("postcode").agg(F.count("*").alias("txns"), F.count_if(is_fraud()).alias("fraud_txns"))
+    judged = ledger.where(is_judged())
+    counts = judged.groupBy("postcode").agg(F.count("*").alias("txns"), F.count_if(is_fraud()).alias("fraud_txns"))
     return materialize(located(counts, places), "postcodes")
 
 

@@ -63,7 +63,11 @@ def _terminal_moments(dated: DataFrame) -> DataFrame:
     daily = (
         dated.where(present("pos_id"))
         .groupBy("card_id", "pos_id", period_number("transaction_dt", DAY).alias("day"))
-        .agg(F.min("at").alias("enters"), _just_after(F.max("at"), DAY).alias("leaves"), F.min("txn_id").alias("txn_id"))
+        .agg(
+            F.min("at").alias("enters"),
+            _just_after(F.max("at"), DAY).alias("leaves"),
+            F.min("txn_id").alias("txn_id"),
+        )
     )
     counted_until = F.lag("leaves").over(Window.partitionBy("card_id", "pos_id").orderBy("day"))
     stay = F.array(_moment(F.col("enters"), terminals_24h=1), _moment(F.col("leaves"), terminals_24h=-1))

@@ -1,6 +1,7 @@
 -- uses: messages, places
 WITH sorted AS (SELECT list(amount ORDER BY amount) AS amounts FROM card_transactions WHERE amount IS NOT NULL),
-cuts AS (SELECT unnest(list_transform(range(1, 10), lambda k: amounts[(k * len(amounts) + 9) // 10])) AS cut FROM sorted),
+cuts AS (
+  SELECT unnest(list_transform(range(1, 10), lambda k: amounts[(k * len(amounts) + 9) // 10])) AS cut FROM sorted),
 binned AS (
   SELECT coalesce(area, 'unknown') AS area, live, (SELECT count(*) FROM cuts WHERE cut < amount) AS bin
   FROM (

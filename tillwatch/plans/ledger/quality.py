@@ -40,7 +40,9 @@ def _field_counts(name: str, valid: Column) -> Column:
     )
 
 
-def cards_without_profile(messages: DataFrame, profiles: DataFrame, card_members: DataFrame, ledger: DataFrame) -> DataFrame:
+def cards_without_profile(
+    messages: DataFrame, profiles: DataFrame, card_members: DataFrame, ledger: DataFrame
+) -> DataFrame:
     """The cards in the feed that have no profile, with their traffic and whether they were ever issued or used."""
     seen = messages.where(present("card_id")).groupBy("card_id").agg(
         F.count("*").alias("messages"),
@@ -87,7 +89,9 @@ def drift_by_area(ledger: DataFrame, messages: DataFrame, places: DataFrame) ->
     live, past = F.col("is_live"), ~F.col("is_live")
     shares = [(share(past, number), share(live, number)) for number in range(DRIFT_BINS)]
     psi = sum((now - then) * F.log(now / then) for then, now in shares)
-    areas = cells.groupBy("area").agg(rows_where(past).alias("txns"), rows_where(live).alias("messages"), psi.alias("psi"))
+    areas = cells.groupBy("area").agg(
+        rows_where(past).alias("txns"), rows_where(live).alias("messages"), psi.alias("psi")
+    )
     return areas.where((F.col("txns") > 0) & (F.col("messages") > 0))
 
 

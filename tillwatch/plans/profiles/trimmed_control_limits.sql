@@ -4,7 +4,8 @@ WITH RECURSIVE trimming AS (
   UNION ALL
   SELECT card_id, remaining, all_amounts, steps + 1
   FROM (
-    SELECT *, list_filter(kept, lambda x: n * x <= total OR (n * x - total) * (n * x - total) <= 9 * scatter) AS remaining
+    SELECT *,
+           list_filter(kept, lambda x: n * x <= total OR (n * x - total) * (n * x - total) <= 9 * scatter) AS remaining
     FROM (
       SELECT *, len(kept) AS n, list_sum(kept) AS total,
              n * list_sum(list_transform(kept, lambda x: x * x)) - total * total AS scatter

@@ -89,7 +89,8 @@ def audit(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         .when(F.col("stored.last_ts") >= F.col("rebuilt.last_ts"), "current")
         .otherwise("stale")
     )
-    pairs = (F.col(side)[cell].alias(f"{side}_{name}") for cell, name in names.items() for side in ("stored", "rebuilt"))
+    sides = ("stored", "rebuilt")
+    pairs = (F.col(side)[cell].alias(f"{side}_{name}") for cell, name in names.items() for side in sides)
     return both.select("card_id", finding.alias("finding"), *pairs)
 
 

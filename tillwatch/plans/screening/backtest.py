@@ -9,7 +9,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions import moments
-from tillwatch.functions.rules import STANDARD, Thresholds, holds, is_fraud, is_genuine, is_judged, present, total_amount
+from tillwatch.functions.rules import (
+    STANDARD,
+    Thresholds,
+    holds,
+    is_fraud,
+    is_genuine,
+    is_judged,
+    present,
+    total_amount,
+)
 from tillwatch.operators.lookback import LAST_GENUINE, RECENT_GENUINE_AMOUNTS, with_card_history, with_genuine_leg
 from tillwatch.plans.profiles.members import with_score_at_the_time
 from tillwatch.sources.dataset import Dataset
@@ -42,7 +51,8 @@ def rule_quality(inputs: DataFrame, thresholds: Thresholds = STANDARD) -> DataFr
     flagged = inputs.select("status", "amount", *(rule.alias(name) for name, rule in rules.items()))
     flagged = flagged.withColumn("any", F.col("limit") | F.col("score") | F.col("speed"))
     true_pos = F.col("true_pos")
-    return flagged.agg(F.array(*map(_outcomes, [*rules, "any"])).alias("rules")).select(F.inline("rules")).select(
+    outcomes = flagged.agg(F.array(*map(_outcomes, [*rules, "any"])).alias("rules")).select(F.inline("rules"))
+    return outcomes.select(
         "rule_name",
         "true_pos",
         "false_pos",
@@ -84,7 +94,9 @@ def sweep(inputs: DataFrame, grid: Grid = Grid(), by: Sequence[str] = ()) -> Dat
     for name, values in vars(grid).items():
         cells = cells.withColumn(name, F.explode(F.lit(list(values))))
     flagged = holds(
-        (F.col("sigmas") <= F.col("over")) | (F.col("min_score") >= F.col("under")) | (F.col("max_speed_kmh") <= F.col("faster"))
+        (F.col("sigmas") <= F.col("over"))
+        | (F.col("min_score") >= F.col("under"))
+        | (F.col("max_speed_kmh") <= F.col("faster"))
     )
     outcomes = {
         "true_pos": flagged & is_fraud(),

@@ -20,7 +20,8 @@ def rescreen(ledger: DataFrame, profiles: DataFrame, places: DataFrame, threshol
     transactions = ledger.select(
         "txn_id", "card_id", "amount", "postcode", "transaction_dt", F.col("status").alias("recorded_status")
     )
-    never_seen = profiles.withColumns({"last_postcode": F.lit(None).cast("int"), "last_ts": F.lit(None).cast("timestamp")})
+    no_state = {"last_postcode": F.lit(None).cast("int"), "last_ts": F.lit(None).cast("timestamp")}
+    never_seen = profiles.withColumns(no_state)
     verdicts = screen_in_order(transactions, never_seen, places, ["transaction_dt", "txn_id"], thresholds)
     speed = F.when(~is_error(), F.col("speed_kmh")).alias("speed_kmh")
     return verdicts.select("txn_id", "card_id", speed, *FLAGS, F.col("status").alias("verdict"), "recorded_status")

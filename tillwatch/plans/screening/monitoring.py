@@ -20,7 +20,11 @@ def count_rule_hits(verdicts: DataFrame) -> DataFrame:
     return (
         verdicts.where(~is_error())
         .groupBy(utc_date("transaction_dt").alias("txn_date"), *FLAGS)
-        .agg(F.count("*").alias("messages"), F.countDistinct("card_id").alias("cards"), total_amount().alias("total_amount"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.countDistinct("card_id").alias("cards"),
+            total_amount().alias("total_amount"),
+        )
     )
 
 
@@ -50,10 +54,11 @@ def order_dependent_verdicts(messages: DataFrame, profiles: DataFrame, places: D
     status = F.col("status")
     fixed = screen_against_profiles(messages, profiles, places)
     # Errors and refusals by limit or score are the same in any order and move no state, so they can be left out.
-    undecided = fixed.where(~F.col("over_limit") & ~F.col("low_score")).select(*carried, status.alias("snapshot_status"))
-    by_arrival = screen_in_order(materialize(undecided, "undecided"), profiles, places, ["msg_id"])
-    by_arrival = materialize(by_arrival.select(*carried, "snapshot_status", status.alias("arrival_status")), "by-arrival")
-    by_time = screen_in_order(by_arrival, profiles, places, ["transaction_dt", "msg_id"])
+    undecided = fixed.where(~F.col("over_limit") & ~F.col("low_score"))
+    undecided = materialize(undecided.select(*carried, status.alias("snapshot_status")), "undecided")
+    by_arrival = screen_in_order(undecided, profiles, places, ["msg_id"])
+    compared = materialize(by_arrival.select(*undecided.columns, status.alias("arrival_status")), "by-arrival")
+    by_time = screen_in_order(compared, profiles, places, ["transaction_dt", "msg_id"])
     return by_time.where((status != F.col("snapshot_status")) | (status != F.col("arrival_status"))).select(
         "msg_id", "card_id", "transaction_dt", "snapshot_status", "arrival_status", status.alias("event_status")
     )

@@ -12,7 +12,8 @@ from tillwatch.sources.tables import Table
 
 # ``source_id`` is unique within its ``origin``. ``copies`` is how many written rows a row stands for.
 LEDGER_SCHEMA = (
-    f"origin string, source_id bigint, row_key string, {TRANSACTION_SCHEMA}, status string, copies bigint, txn_date date"
+    f"origin string, source_id bigint, row_key string, {TRANSACTION_SCHEMA}, status string, "
+    "copies bigint, txn_date date"
 )
 HISTORY = "history"
 STREAM = "stream"

@@ -34,4 +34,5 @@ def _read_in_ranges(spark: SparkSession, table: str, options: Mapping[str, str])
     bounds = f"(SELECT MIN(member_id) AS low_id, MAX(member_id) AS high_id FROM {table}) id_bounds"
     low, high = spark.read.format("jdbc").options(**options, dbtable=bounds).load().first()
     ranges = {"partitionColumn": "member_id", "lowerBound": low or 0, "upperBound": high or 0}
-    return spark.read.format("jdbc").options(**{"numPartitions": CONNECTIONS, **ranges, **options}, dbtable=table).load()
+    partitioned = {"numPartitions": CONNECTIONS, **ranges, **options}
+    return spark.read.format("jdbc").options(**partitioned, dbtable=table).load()

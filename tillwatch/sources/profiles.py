@@ -111,7 +111,8 @@ def accepted_profiles(checked: DataFrame) -> DataFrame:
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines of ``check_profile_lines`` that cannot be loaded, unchanged, with the reason."""
-    return checked.where(F.col("problem").isNotNull()).select("file_name", "line_id", "loaded_at", "problem", "raw_line")
+    rejected = checked.where(F.col("problem").isNotNull())
+    return rejected.select("file_name", "line_id", "loaded_at", "problem", "raw_line")
 
 
 def write_profile_files(profiles: DataFrame, path: str) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.joins import is_small
 from tillwatch.sources.folders import Folder
 
 _PUBLISHED = re.compile(r"([0-9]{10})\.(full|part)\.([\w-]+)")
@@ -26,7 +27,6 @@ _PUBLISHED = re.compile(r"([0-9]{10})\.(full|part)\.([\w-]+)")
 MAX_UPSERT_PARTS = 20
 # Key hashes take 8 bytes each, which bounds the broadcast of a keyed lookup.
 MAX_BROADCAST_KEYS = 1_000_000
-SMALL_TABLE_BYTES = 10 * 2**20
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -75,12 +75,11 @@ class Table:
         This keeps a small micro-batch from shuffling a large table. If the table is small, or there are more keys
         than may be broadcast, it is returned whole and the caller's join does the work.
         """
-        full, parts = self._current()
-        stored_bytes = sum(self._folder.size(write.name) for write in full + parts)
-        if stored_bytes <= SMALL_TABLE_BYTES or keys.count() > MAX_BROADCAST_KEYS:
-            return self.read()
+        rows = self.read()
+        if is_small(rows) or keys.count() > MAX_BROADCAST_KEYS:
+            return rows
         wanted = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted")))
-        return self.read().join(wanted, F.xxhash64(*keys.columns) == F.col("_wanted"), "left_semi")
+        return rows.join(wanted, F.xxhash64(*keys.columns) == F.col("_wanted"), "left_semi")
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""
@@ -96,7 +95,10 @@ class Table:
         return self._publish(rows, "part", label)
 
     def superseded(self) -> list[str]:
-        """Folders that no longer belong to the content, for a retention job to expire once their readers are done."""
+        """Folders that no longer belong to the content, for a retention job to expire.
+
+        Leave them until their readers are done and the stream that wrote them has finished a later batch.
+        """
         full, _ = self._current()
         return [self._folder / write.name for write in self._writes() if full and write.number < full[0].number]
 

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import STANDARD, Thresholds, is_fraud
 from tillwatch.operators.joins import lookup_join
-from tillwatch.operators.screening import FLAGS, cannot_be_judged, with_defaults, with_profile, with_travel, with_verdict
+from tillwatch.operators.screening import (
+    FLAGS,
+    cannot_be_judged,
+    with_defaults,
+    with_profile,
+    with_travel,
+    with_verdict,
+)
 from tillwatch.plans.profiles.members import current_holders
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.messages import FIELDS, decode

@@ -19,7 +19,9 @@ from tillwatch.streaming.schedule import Schedule, cached
 from tillwatch.workspace import new_folder
 
 LATE_SECONDS = HOUR
-HEALTH_SCHEMA = "hour_start timestamp, messages bigint, incomplete bigint, late bigint, ahead bigint, max_lag_seconds bigint"
+HEALTH_SCHEMA = (
+    "hour_start timestamp, messages bigint, incomplete bigint, late bigint, ahead bigint, max_lag_seconds bigint"
+)
 FIRST_MESSAGE_SCHEMA = f"msg_id bigint, received_at timestamp, {TRANSACTION_SCHEMA}"
 
 # With this many counters per kind, a count is short by at most one in this many messages.
@@ -93,14 +95,19 @@ def start_counting_items(feed: DataFrame, schedule: Schedule, counters: KeyedTab
 
 
 def _merged_summary(summary: DataFrame, counts: DataFrame) -> DataFrame:
-    earlier_totals = summary.select("kind", "kind_total").distinct()
-    totals = counts.select("kind", "messages").union(earlier_totals).groupBy("kind").agg(F.sum("messages").alias("kind_total"))
-    added = counts.union(summary.select(*counts.columns)).groupBy("kind", "item").agg(F.sum("messages").alias("messages"))
+    earlier_totals = summary.select("kind", F.col("kind_total").alias("messages")).distinct()
+    totals = _added(counts, earlier_totals, "kind").withColumnRenamed("messages", "kind_total")
+    added = _added(counts, summary, "kind", "item")
     kept = top_rows(added, ["kind"], [F.desc("messages"), "item"], COUNTERS, rank="rank")
     floor = F.max(F.when(F.col("rank") == COUNTERS, F.col("messages")).otherwise(0)).over(Window.partitionBy("kind"))
     return kept.withColumn("messages", F.col("messages") - floor).join(totals, "kind")
 
 
+def _added(new: DataFrame, earlier: DataFrame, *keys: str) -> DataFrame:
+    both = new.select(*keys, "messages").union(earlier.select(*keys, "messages"))
+    return both.groupBy(*keys).agg(F.sum("messages").alias("messages"))
+
+
 def heavy_hitters(summary: DataFrame) -> DataFrame:
     """Every item with two or more in ``COUNTERS`` of its kind's messages, and none with less than one."""
     return summary.where(F.col("messages") * COUNTERS >= F.col("kind_total"))

@@ -46,7 +46,8 @@ def stream_decision_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     log = DecisionLog(spark, new_folder(spark, "decisions"))
     replay = Replay(data.feed, segments=DELIVERIES)
     arrivals = [data.feed.limit(0).select("msg_id", F.col("received_at").alias("arrived_at"))]
-    query = ScreeningJob.from_dataset(data, outputs=[log]).start(replay.stream, Schedule(replay.checkpoint, BACK_TO_BACK))
+    job = ScreeningJob.from_dataset(data, outputs=[log])
+    query = job.start(replay.stream, Schedule(replay.checkpoint, BACK_TO_BACK))
     try:
         for delivered in replay.deliveries():
             arrivals.append(delivered.select("msg_id", F.lit(datetime.now(UTC))))

@@ -38,7 +38,9 @@ SESSION_SCHEMA = (
 MAX_PROBE_AMOUNT = 100
 PROBE_GAP_SECONDS = 30 * MINUTE
 PROBE_SCHEMA = "card_id string, msg_id bigint, amount bigint, transaction_dt timestamp"
-PROBED_SPEND_SCHEMA = "msg_id bigint, card_id string, amount bigint, probe_msg_id bigint, probe_amount bigint, gap_seconds bigint"
+PROBED_SPEND_SCHEMA = (
+    "msg_id bigint, card_id string, amount bigint, probe_msg_id bigint, probe_amount bigint, gap_seconds bigint"
+)
 
 
 def burst_table(spark: SparkSession, location: str) -> KeyedTable:
@@ -84,7 +86,8 @@ class Sessions:
 
     def start(self, feed: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start following a stream of raw messages."""
-        return schedule.each_batch(decode(feed).where(is_complete()).select("card_id", "amount", "transaction_dt"), self.add)
+        messages = decode(feed).where(is_complete()).select("card_id", "amount", "transaction_dt")
+        return schedule.each_batch(messages, self.add)
 
     def add(self, messages: DataFrame, label: str) -> None:
         """Merge a micro-batch into the stored sessions.

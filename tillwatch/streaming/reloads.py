@@ -60,7 +60,8 @@ class ReloadingJob(ScreeningJob):
             since="since",
             prefer=[F.desc(name) for name in LOAD_ORDER],
         )
-        return with_defaults(joined.select(*messages.columns, "version.*", F.col("version").isNotNull().alias("known_card")))
+        known_card = F.col("version").isNotNull().alias("known_card")
+        return with_defaults(joined.select(*messages.columns, "version.*", known_card))
 
 
 def screen_stream_reloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ class ScreeningJob:
 def profile_after(verdicts: DataFrame) -> DataFrame:
     """Turn the profile that each verdict was judged against into the profile that it leaves behind."""
     moves = {"last_postcode": "postcode", "last_ts": "transaction_dt", "last_msg_id": "msg_id"}
-    return verdicts.withColumns({cell: F.when(is_genuine(), F.col(new)).otherwise(F.col(cell)) for cell, new in moves.items()})
+    moved = {cell: F.when(is_genuine(), F.col(new)).otherwise(F.col(cell)) for cell, new in moves.items()}
+    return verdicts.withColumns(moved)
 
 
 def print_verdicts(verdicts: DataFrame, label: str) -> None:
@@ -105,7 +106,10 @@ class HourlyTotals:
 
     KEY = ("hour_start", "area")
     SUMS = ("genuine_txns", "fraud_txns", "fraud_amount")
-    SCHEMA = "hour_start timestamp, area string, genuine_txns bigint, fraud_txns bigint, fraud_amount bigint, fraud_rate double"
+    SCHEMA = (
+        "hour_start timestamp, area string, "
+        "genuine_txns bigint, fraud_txns bigint, fraud_amount bigint, fraud_rate double"
+    )
 
     def __init__(self, location: str, places: DataFrame) -> None:
         self.table = KeyedTable(places.sparkSession, location, self.SCHEMA, self.KEY)
