@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_dataset
-from tests.support import settings, write_dataset
-from tillwatch.operators.slices import HOT_ROWS_SETTING
+from tests.support import TINY_SLICES, settings, write_dataset
 from tillwatch.session import build_session
 
 
@@ -18,9 +17,11 @@ from tillwatch.session import build_session
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "4",
+            "spark.driver.memory": "4g",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.sql.codegen.cache.maxEntries": "1000",
@@ -34,8 +35,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def tiny_slices(spark: SparkSession) -> Iterator[None]:
-    """Make keys with two dozen rows count as hot, so that small inputs take the paths of large ones."""
-    with settings(spark, {HOT_ROWS_SETTING: "24"}):
+    with settings(spark, TINY_SLICES):
         yield
 
 

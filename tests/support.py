@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.slices import HOT_ROWS_SETTING
 from tillwatch.sources.dataset import SCHEMAS
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
+# Makes keys with two dozen rows count as hot, so that small inputs take the paths of large ones.
+TINY_SLICES = {HOT_ROWS_SETTING: "24"}
 
 
 def at(**offset: float) -> datetime:

@@ -20,5 +20,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
 
 
 def is_small(table: DataFrame) -> bool:
-    """Whether the files that ``table`` is computed from are small enough to broadcast. No job is run to find out."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
+    """Whether ``table`` may be broadcast."""
+    return source_bytes(table) <= MAX_BROADCAST_BYTES
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of ``rows`` going by the files that they are computed from. No job is run to find out.
+
+    Spark gives no credit for filters or aggregations and multiplies the sides of a join, so this errs on the high side.
+    """
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

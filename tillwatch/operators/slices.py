@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import is_small
+from tillwatch.operators.joins import is_small, source_bytes
 from tillwatch.operators.ranking import top_rows
 
 SLICE = "_slice"
@@ -32,6 +32,8 @@ SLICES_PER_HOT_KEY = 4
 # Slices grow with the data instead of multiplying, which bounds the cut points that travel with the plan.
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 100
+# An input below this size is light work for a single task, so it is not even sampled.
+MIN_SAMPLED_BYTES = 3 * 2**20
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,8 @@ class Slices:
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
         """Find the hot keys of ``rows`` and choose their cuts. With no ``keys``, all rows form one timeline."""
         spark = rows.sparkSession
+        if not spark.conf.get(HOT_ROWS_SETTING, None) and source_bytes(rows.select(*keys, *order)) < MIN_SAMPLED_BYTES:
+            return cls(keys, order)
         sample, weight = _sample(rows.select(*keys, *order), order[-1], _hot_rows(spark, total_rows=0))
         sizes = sample.groupBy(*keys).agg((F.count("*") * weight).alias("rows"))
         total, largest = sizes.agg(F.sum("rows"), F.max("rows")).first()
