@@ -7,6 +7,7 @@ from tests.support import arrow_table, at, payload, tuples, write_dataset
 from tillwatch.cli import main
 from tillwatch.sources.messages import MESSAGE_SCHEMA
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming.watchers import WATCHERS
 
 MESSAGES = [
     payload("1", 100, 8, at(hours=1)),
@@ -34,6 +35,8 @@ def warehouse(spark, tmp_path):
 
 
 def test_step_by_step(run, warehouse, capsys):
+    run("check-history ~/history.csv")
+    assert "|1|1|1|" in capsys.readouterr().out.replace(" ", "")
     run("load-history ~/warehouse ~/history.csv")
     run("load-gazetteer ~/warehouse ~/places.csv")
     run("ingest-members ~/warehouse ~/members")
@@ -60,6 +63,28 @@ def test_the_whole_run_carries_on_after_a_failed_stage_and_can_be_repeated(run,
     assert tuples(warehouse.profiles.read(), "ucl", "score", "last_postcode", "last_msg_id") == [(100, 640, 8, 0)]
 
 
+def test_every_watcher_follows_the_feed_into_its_own_folder(run, tmp_path):
+    run("end-to-end ~/warehouse ~/inbox ~/history.csv ~/places.csv ~/members --quiet")
+    run("train-model ~/warehouse 2025-01-01")
+    written = {}
+    for name in WATCHERS:
+        run(f"watch {name} ~/warehouse ~/inbox")
+        files = (tmp_path / "warehouse" / name).rglob("*.parquet")
+        written[name] = sum(pq.read_metadata(file).num_rows for file in files)
+    assert written == {
+        # One message is over the limit, and one too far from where screening has left the card.
+        "alerts": 2,
+        "dead-letters": 1,
+        "model-scores": 3,
+        "feed-health": 4,
+        "first-messages": 3,
+        "frequent-items": 4,
+        "bursts": 0,
+        "sessions": 2,
+        "probes": 1,
+    }
+
+
 def test_a_scheduled_load_and_other_thresholds(run, warehouse, tmp_path):
     for name, limit in (("now", 100), ("later", 500)):
         (tmp_path / f"{name}.csv").write_text(f"card_id,transaction_dt,score,postcode,UCL\n1,,150,,{limit}\n")

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.catalog import ready_made_queries
 from tillwatch.functions.rules import STANDARD, Thresholds
+from tillwatch.learning.live_scores import train_live_model
+from tillwatch.plans.ledger.quality import history_report
 from tillwatch.plans.ledger.upkeep import compact, load_history_file
 from tillwatch.plans.profiles.loads import accept_lines, load_profile_files
 from tillwatch.plans.profiles.members import holder_table, ingest
 from tillwatch.plans.profiles.upkeep import export_profiles, merge_new_scores
 from tillwatch.session import build_session
 from tillwatch.sources.gazetteer import load_gazetteer_file
+from tillwatch.sources.history import read_history_lines
 from tillwatch.sources.ledger import as_transactions
 from tillwatch.sources.profiles import read_profile_lines
 from tillwatch.sources.warehouse import Warehouse
@@ -24,10 +30,19 @@ from tillwatch.streaming.feed import open_feed
 from tillwatch.streaming.reloads import ReloadingJob
 from tillwatch.streaming.schedule import Schedule
 from tillwatch.streaming.screening import ScreeningJob, print_verdicts
+from tillwatch.streaming.watchers import WATCHERS, start_watcher
+from tillwatch.workspace import materialize
 
 Arguments = argparse.Namespace
 
 
+def check_history(args: Arguments) -> None:
+    """Count a history CSV file's odd lines and unreadable values, before it replaces the ledger."""
+    report = materialize(history_report(read_history_lines(build_session(), args.file)), "history-report")
+    report.drop("fields").show()
+    report.select(F.inline("fields")).show()
+
+
 def load_history(args: Arguments) -> None:
     """Replace the ledger by a history CSV file."""
     warehouse = _warehouse(args)
@@ -49,8 +64,7 @@ def load_profiles(args: Arguments) -> None:
 def schedule_profiles(args: Arguments) -> None:
     """Hand profile CSV files to a running "screen --reloads", to apply from an ISO time on (UTC unless stated)."""
     warehouse = _warehouse(args)
-    time = datetime.fromisoformat(args.time)
-    lines = read_profile_lines(warehouse.spark, args.files, time if time.tzinfo else time.replace(tzinfo=UTC))
+    lines = read_profile_lines(warehouse.spark, args.files, _time(args.time))
     warehouse.profile_loads.append(accept_lines(lines, warehouse.quarantine("profiles")))
 
 
@@ -94,6 +108,19 @@ def end_to_end(args: Arguments) -> None:
     start_end_to_end(*_feed_and_schedule(warehouse, args), inputs, warehouse, **_job_options(args)).awaitTermination()
 
 
+def train_model(args: Arguments) -> None:
+    """Train the model for "watch model-scores" on the ledger's outcomes before an ISO time (UTC unless stated)."""
+    warehouse = _warehouse(args)
+    tables = (table.require() for table in (warehouse.ledger, warehouse.profiles, warehouse.places))
+    warehouse.add_model(partial(train_live_model, *tables, cutoff=_time(args.time)))
+
+
+def watch(args: Arguments) -> None:
+    """Run one of the streams that follow the feed beside screening."""
+    warehouse = _warehouse(args)
+    start_watcher(args.watcher, *_feed_and_schedule(warehouse, args, args.watcher), warehouse).awaitTermination()
+
+
 def show_card(args: Arguments) -> None:
     """Print one card's stored profile."""
     profiles = _warehouse(args).profiles.require()
@@ -121,6 +148,8 @@ def list_queries(_: Arguments) -> None:
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillwatch").setLevel(logging.INFO)
     args.run(args)
 
 
@@ -132,9 +161,10 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         for name in positionals:
-            added.add_argument(name)
+            added.add_argument(name, choices=WATCHERS if name == "watcher" else None)
         return added
 
+    command(check_history, "file")
     command(load_history, "warehouse", "file")
     command(load_gazetteer, "warehouse", "file")
     command(load_profiles, "warehouse", "files")
@@ -145,6 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     command(compact_ledger, "warehouse")
     screening = command(screen, "warehouse", "source")
     whole_run = command(end_to_end, "warehouse", "source", "history", "gazetteer", "members")
+    command(train_model, "warehouse", "time")
+    watching = command(watch, "watcher", "warehouse", "source")
     command(show_card, "warehouse", "card")
     command(query, "name", "data_dir").add_argument("--output")
     command(list_queries)
@@ -153,12 +185,13 @@ def _parser() -> argparse.ArgumentParser:
     screening.add_argument("--reloads", action="store_true", help="take up the files given to schedule-profiles")
     for reads_members in (ingesting, whole_run):
         reads_members.add_argument("--jdbc-option", **pairs, help="option for the JDBC reader")
-    for streams in (screening, whole_run):
+    for streams in (screening, whole_run, watching):
         streams.add_argument("--source-option", **pairs, help="option for the stream reader")
         streams.add_argument("--interval", help='keep running, with a batch every "5 seconds" or so')
-        streams.add_argument("--min-score", type=float, default=STANDARD.min_score)
-        streams.add_argument("--max-speed-kmh", type=float, default=STANDARD.max_speed_kmh)
-        streams.add_argument("--quiet", action="store_true", help="do not print the verdicts")
+    for judges in (screening, whole_run):
+        judges.add_argument("--min-score", type=float, default=STANDARD.min_score)
+        judges.add_argument("--max-speed-kmh", type=float, default=STANDARD.max_speed_kmh)
+        judges.add_argument("--quiet", action="store_true", help="do not print the verdicts")
     return parser
 
 
@@ -166,13 +199,18 @@ def _warehouse(args: Arguments) -> Warehouse:
     return Warehouse(build_session(), args.warehouse)
 
 
+def _time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _holders(warehouse: Warehouse) -> DataFrame:
     return holder_table(warehouse.spark, warehouse.members).require()
 
 
-def _feed_and_schedule(warehouse: Warehouse, args: Arguments) -> tuple[DataFrame, Schedule]:
+def _feed_and_schedule(warehouse: Warehouse, args: Arguments, stream: str = "screening") -> tuple[DataFrame, Schedule]:
     feed = open_feed(warehouse.spark, args.source, dict(args.source_option))
-    return feed, Schedule(warehouse.checkpoint("screening"), args.interval)
+    return feed, Schedule(warehouse.checkpoint(stream), args.interval)
 
 
 def _job_options(args: Arguments) -> dict[str, object]:

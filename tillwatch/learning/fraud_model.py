@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
@@ -27,6 +28,8 @@ from tillwatch.sources.gazetteer import with_position
 from tillwatch.sources.tables import store
 from tillwatch.workspace import materialize, new_folder
 
+_log = logging.getLogger(__name__)
+
 HIGH_PROBABILITY = 0.25
 REASONS_PER_SCORE = 3
 
@@ -53,7 +56,8 @@ def train_and_score(features: DataFrame, location: str, cutoff: datetime = CUTOF
     model = train(features, cutoff)
     model.save(f"{location}/model")
     scored = classifier.with_probability(model, features.where(~before(cutoff)))
-    store(classifier.quality(scored), f"{location}/quality")
+    report = store(classifier.quality(scored), f"{location}/quality")
+    _log.info("Saved the model in %s. On the later rows: %s", location, report.first().asDict())
     return scored.select("txn_id", "card_id", "fraud_probability")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from tillwatch.sources.messages import with_typed_fields
 from tillwatch.sources.tables import store
 from tillwatch.workspace import new_folder
 
+_log = logging.getLogger(__name__)
+
 DRIFT_BINS = 10
 # Added to every bin, so that an empty one does not make the drift infinite.
 DRIFT_SMOOTHING = 0.5
@@ -109,9 +113,11 @@ def _both_sources(ledger: DataFrame, messages: DataFrame, *columns: str) -> Data
 
 
 def history_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, empty and invalid values per field of the history file. The stored report also counts its odd lines."""
+    """Valid, empty and invalid values per field of the history file. Its header and short lines are logged."""
     report = history_report(Dataset(spark, data_dir).table("history_lines"))
-    return store(report, new_folder(spark, "history-report")).select(F.inline("fields"))
+    stored = store(report, new_folder(spark, "history-report"))
+    _log.info("History file: %s", stored.drop("fields").first().asDict())
+    return stored.select(F.inline("fields"))
 
 
 def unknown_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.gazetteer import place_table
 from tillwatch.sources.ledger import ledger_table
 from tillwatch.sources.messages import TRANSACTION_SCHEMA
@@ -34,6 +38,7 @@ class Warehouse:
         self.profile_loads = load_table(spark, f"{location}/profile-loads")
         self.verdicts = verdict_table(spark, f"{location}/verdicts")
         self.members = f"{location}/members"
+        self._models = Folder(spark, f"{location}/models")
 
     def quarantine(self, source: str) -> str:
         """The location for what had to be set aside while loading ``source``."""
@@ -42,3 +47,16 @@ class Warehouse:
     def checkpoint(self, stream: str) -> str:
         """The location where ``stream`` keeps its progress."""
         return f"{self.location}/checkpoints/{stream}"
+
+    def add_model(self, save: Callable[[str], None]) -> None:
+        """Let ``save`` write a model to a hidden folder, then publish that under the present time."""
+        stamp = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
+        save(self._models / f"_{stamp}")
+        self._models.rename(f"_{stamp}", stamp)
+
+    def newest_model(self) -> str:
+        """The location of the model that was added last."""
+        published = [name for name in self._models.names() if not name.startswith("_")]
+        if not published:
+            raise FileNotFoundError(f"No model has been stored in {self._models.location}")
+        return self._models / published[-1]

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.operators.joins import source_bytes
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.messages import MESSAGE_SCHEMA
 from tillwatch.streaming.feed import open_feed
@@ -16,6 +17,8 @@ from tillwatch.workspace import new_folder
 
 SEGMENTS_SETTING = "spark.tillwatch.replaySegments"
 SEGMENTS = 2
+ARCHIVE_BYTES_PER_PARTITION = 16 * 2**20
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 class Replay:
@@ -35,7 +38,7 @@ class Replay:
         numbered = archive.withColumn("segment", F.lpad(segment.cast("string"), 6, "0"))
         numbered.write.partitionBy("segment").parquet(self._folder / "waiting")
         Folder(self._spark, self._folder / "arrived").create()
-        self.stream = open_feed(self._spark, self._folder / "arrived")
+        self.stream = open_feed(_session_sized_for(archive), self._folder / "arrived")
         self.checkpoint = self._folder / "checkpoint"
 
     def deliveries(self) -> Iterator[DataFrame]:
@@ -56,3 +59,19 @@ class Replay:
         self.run(lambda _, schedule: schedule.append_files(rows, path))
         Folder(self._spark, path).create()
         return self._spark.read.schema(rows.schema).parquet(path)
+
+
+def _session_sized_for(archive: DataFrame) -> SparkSession:
+    """The archive's session, or a copy of it with fewer shuffle partitions if the archive is too small to fill them.
+
+    Spark cannot merge the partitions of a stateful stream, and each one costs several files in every micro-batch.
+    """
+    spark = archive.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, source_bytes(archive) // ARCHIVE_BYTES_PER_PARTITION)
+    if partitions >= int(spark.conf.get(_PARTITIONS_SETTING)):
+        return spark
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    copy.conf.set(_PARTITIONS_SETTING, str(partitions))
+    return copy
