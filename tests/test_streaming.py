@@ -172,6 +172,37 @@ def test_more_restarts_and_narrowed_lookups_change_nothing(spark, awkward_dir, m
     assert_same_rows(records(result), run_sql(awkward_dir, definition(name)))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_feed_health",
+        "stream_drop_resends",
+        "stream_velocity_alerts",
+        "stream_card_sessions",
+        "stream_probe_then_spend",
+        "stream_adaptive_limits",
+        "screen_stream_reloads",
+    ],
+)
+def test_a_crash_between_a_batch_and_its_commit_changes_nothing(spark, awkward_dir, monkeypatch, name):
+    start, crashed = Schedule.each_batch, set()
+
+    def crash_then_restart(schedule, stream, handle, **options):
+        def handle_then_crash(batch, label):
+            handle(batch, label)
+            crashed.add(label)
+            raise OSError("power cut")
+
+        if not crashed:
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                start(schedule, stream, handle_then_crash, **options).awaitTermination()
+        return start(schedule, stream, handle, **options)
+
+    monkeypatch.setattr(Schedule, "each_batch", crash_then_restart)
+    assert_same_rows(records(ready_made_queries()[name](spark, awkward_dir)), run_sql(awkward_dir, definition(name)))
+    assert crashed
+
+
 def test_every_message_gets_its_verdict_and_a_delay(spark, awkward_dir):
     result = stream_decision_latency(spark, awkward_dir)
     expected = run_sql(awkward_dir, f"SELECT msg_id, status FROM ({definition('screen_stream')})")

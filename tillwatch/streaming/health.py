@@ -45,7 +45,7 @@ def start_feed_health(feed: DataFrame, schedule: Schedule, health: KeyedTable) -
         F.count_if(lag < 0).alias("ahead"),
         F.max(lag).alias("max_lag_seconds"),
     )
-    return schedule.each_batch(hours, health.upsert, output_mode="update")
+    return schedule.each_update(hours, health.upsert)
 
 
 def first_message_table(spark: SparkSession, location: str) -> Table:
@@ -70,7 +70,7 @@ def start_dropping_resends(feed: DataFrame, schedule: Schedule, first_messages:
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
     )
-    return schedule.each_batch(transactions.where("is_new"), first_messages.append, output_mode="update")
+    return schedule.each_update(transactions.where("is_new"), first_messages.append)
 
 
 def counter_table(spark: SparkSession, location: str) -> KeyedTable:

@@ -67,7 +67,7 @@ def start_burst_alerts(feed: DataFrame, schedule: Schedule, bursts: KeyedTable)
         .where(F.col("txns") >= BURST_TXNS)
         .withColumn("window_start", F.col("window.start"))
     )
-    return schedule.each_batch(windows, bursts.upsert, output_mode="update")
+    return schedule.each_update(windows, bursts.upsert)
 
 
 class Sessions:

@@ -1,4 +1,4 @@
-"""How a stream is run: where it keeps its progress, how often it fires, and its two exactly-once outputs."""
+"""How a stream is run: where it keeps its progress, how often it fires, and its exactly-once outputs."""
 
 from __future__ import annotations
 
@@ -31,6 +31,17 @@ class Schedule:
 
         return self._writer(stream).outputMode(output_mode).foreachBatch(labelled).start()
 
+    def each_update(self, aggregated: DataFrame, handle: BatchHandler) -> StreamingQuery:
+        """Start a stateful stream, giving the rows that each micro-batch changed to ``handle``."""
+
+        def computed_first(changes: DataFrame, label: str) -> None:
+            # Spark saves its state only while the batch is computed, and ``handle`` skips a batch that it has seen.
+            with cached(changes):
+                changes.count()
+                handle(changes, label)
+
+        return self.each_batch(aggregated, computed_first, output_mode="update")
+
     def append_files(self, stream: DataFrame, path: str) -> StreamingQuery:
         """Start the stream, appending its rows to the Parquet folder ``path``."""
         return self._writer(stream).format("parquet").start(path)
