@@ -61,7 +61,9 @@ def test_a_write_that_was_overtaken_is_not_published(spark, tmp_path, rows, monk
     assert tuples(slow.read()) == [("b", 2)]
 
 
-def test_upserts_survive_compaction_and_repeats(spark, tmp_path, rows, monkeypatch):
+@pytest.mark.parametrize("share, superseded", [(0, 4), (100, 6)], ids=["rewritten in full", "only parts merged"])
+def test_upserts_survive_compaction_and_repeats(spark, tmp_path, rows, monkeypatch, share, superseded):
+    monkeypatch.setattr(tables, "REWRITE_SHARE", share)
     monkeypatch.setattr(tables, "MAX_UPSERT_PARTS", 3)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(rows(a=0, b=0, c=0))
@@ -70,7 +72,7 @@ def test_upserts_survive_compaction_and_repeats(spark, tmp_path, rows, monkeypat
         assert dict(tuples(table.read()))["a"] == number
     table.upsert(rows(a=1), "batch-1")
     assert tuples(table.read()) == [("a", 5), ("b", 0), ("c", 0), *((f"new{number}", None) for number in range(1, 6))]
-    assert len(table.superseded()) == 4
+    assert len(table.superseded()) == superseded
 
 
 def test_a_lookup_narrows_a_large_table_only_for_few_keys(spark, tmp_path, rows, monkeypatch):

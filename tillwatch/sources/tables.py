@@ -1,9 +1,9 @@
 """Stored Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-A write goes to a hidden folder and is published by renaming it to ``<number>.<full|part>.<label>``. The table's
-content is its newest ``full`` folder plus the ``part`` folders after it. Nothing is overwritten or removed, so a job
-may replace a table that it is reading, and a failed job leaves the previous content as it was. A label that has been
-published is not written again, which is what makes a replayed micro-batch harmless.
+A write goes to a hidden folder and is published by renaming it to ``<number>.<kind>.<label>``. The table's content is
+its newest ``full`` folder plus the ``part`` folders after it; a ``merged`` folder stands for the parts before it.
+Nothing is overwritten or removed, so a job may replace a table that it is reading, and a failed job leaves the previous
+content as it was. A label that has been published is not written again, which makes a replayed micro-batch harmless.
 
 A table takes one writer at a time and needs an atomic folder rename, as streaming checkpoints do.
 """
@@ -19,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.joins import is_small
+from tillwatch.operators.joins import is_small, source_bytes
 from tillwatch.sources.folders import Folder
 
-_PUBLISHED = re.compile(r"([0-9]{10})\.(full|part)\.([\w-]+)")
-# A keyed table is rewritten in full once this many upserts have piled up on top of it.
+_PUBLISHED = re.compile(r"([0-9]{10})\.(full|part|merged)\.([\w-]+)")
+# Once this many upserts have piled up they are merged, and rewritten with the rest if they reach this share of it.
 MAX_UPSERT_PARTS = 20
+REWRITE_SHARE = 0.25
 # Key hashes take 8 bytes each, which bounds the broadcast of a keyed lookup.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -36,7 +37,7 @@ class ConcurrentWriteError(RuntimeError):
 class _Write(NamedTuple):
     name: str
     number: int
-    is_full: bool
+    kind: str
     label: str
 
 
@@ -99,18 +100,20 @@ class Table:
 
         Leave them until their readers are done and the stream that wrote them has finished a later batch.
         """
-        full, _ = self._current()
-        return [self._folder / write.name for write in self._writes() if full and write.number < full[0].number]
+        writes = self._writes()
+        full, parts = self._current()
+        return [self._folder / write.name for write in sorted(set(writes) - {*full, *parts})]
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_PUBLISHED.fullmatch, self._folder.names()))
-        return [_Write(match[0], int(match[1]), match[2] == "full", match[3]) for match in matches]
+        return [_Write(match[0], int(match[1]), match[2], match[3]) for match in matches]
 
     def _current(self) -> tuple[list[_Write], list[_Write]]:
         """The newest full write, if there is one, and the parts after it."""
         writes = self._writes()
-        full = [write for write in writes if write.is_full][-1:]
-        return full, [write for write in writes if not full or write.number > full[0].number]
+        full = [write for write in writes if write.kind == "full"][-1:]
+        start = max((write.number for write in writes if write.kind != "part"), default=0)
+        return full, [write for write in writes if write.number >= start and write.kind != "full"]
 
     def _read(self, writes: Sequence[_Write]) -> DataFrame:
         if writes:
@@ -152,22 +155,29 @@ class KeyedTable(Table):
         full, parts = self._current()
         if not parts:
             return self._read(full)
-        changes = self._read(parts)
-        if len(parts) > 1:
-            folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-            age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_folder")))
-            changes = changes.withColumn("_folder", folder).withColumn("_age", age).where("_age = 1")
-        changes = changes.select(*self.schema.names)
         unchanged = self._read(full).join(self._read(parts), self.key, "left_anti")
-        return changes.unionByName(unchanged)
+        return self._newest(parts).unionByName(unchanged)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace or add the keys in ``rows``, unless ``label`` was published before. Returns as ``append`` does."""
         stored = self.append(rows, label)
-        if len(self._current()[1]) >= MAX_UPSERT_PARTS:
-            self.replace(self.read())
+        full, parts = self._current()
+        if len(parts) >= MAX_UPSERT_PARTS:
+            if source_bytes(self._read(parts)) < REWRITE_SHARE * source_bytes(self._read(full)):
+                self._publish(self._newest(parts), "merged", None)
+            else:
+                self.replace(self.read())
         return stored
 
+    def _newest(self, parts: Sequence[_Write]) -> DataFrame:
+        """Each key's rows from the last of ``parts`` that has it."""
+        rows = self._read(parts)
+        if len(parts) == 1:
+            return rows
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_folder")))
+        return rows.withColumn("_folder", folder).withColumn("_age", age).where("_age = 1").select(*self.schema.names)
+
 
 def store(rows: DataFrame, location: str) -> DataFrame:
     """Replace the table at ``location`` by ``rows``, and return them as stored."""
