@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tillwatch.sources.tables import Table
 from tillwatch.streaming.replay import Replay
 from tillwatch.streaming.schedule import Schedule
 from tillwatch.streaming.screening import ScreeningJob, profile_after
-from tillwatch.workspace import materialize, new_folder
+from tillwatch.workspace import new_folder
 
 
 @dataclass(kw_only=True)
@@ -33,24 +33,22 @@ class ReloadingJob(ScreeningJob):
 
     def judge(self, messages: DataFrame) -> DataFrame:
         """A load resets the state, so the messages under each version of a profile form a timeline of their own."""
-        profiled = materialize(self._with_profile_in_force(messages), "profiled")
-        timelines = profiled.withColumn("load_micros", F.unix_micros("loaded_at"))
-        slices = Slices.plan(timelines, ["card_id", "load_micros", "line_id"], ["msg_id"])
-        return judge_in_order(slices.assign(timelines), slices, self.places, self.thresholds)
+        by_card = Slices.plan(messages, ["card_id"], ["msg_id"])
+        by_version = replace(by_card, keys=["card_id", "load_micros", "line_id"])
+        profiled = self._with_profile_in_force(messages, by_card).withColumn("load_micros", F.unix_micros("loaded_at"))
+        return judge_in_order(by_version.assign(profiled), by_version, self.places, self.thresholds)
 
     def move_state(self, verdicts: DataFrame, label: str) -> None:
         """Write back the profile that each card's last message left, since even a refused one may apply a load."""
         last = top_rows(verdicts.where("known_card"), ["card_id"], [F.desc("msg_id")], 1)
         self.profiles.upsert(profile_after(last), label)
 
-    def _with_profile_in_force(self, messages: DataFrame) -> DataFrame:
+    def _with_profile_in_force(self, messages: DataFrame, by_card: Slices) -> DataFrame:
         cards = messages.select("card_id")
         stored = self.profiles.lookup(cards)
         pending = newer_than_profile(self.loads.lookup(cards), stored).withColumn("since", F.col("loaded_at"))
         # A load stays applied even if the broker's clock steps back, so loads are matched to the latest time so far.
-        clocked = Slices.plan(messages, ["card_id"], ["msg_id"]).running(
-            messages.withColumn("clock", F.col("received_at")), {"clock": F.max}
-        )
+        clocked = by_card.running(messages.withColumn("clock", F.col("received_at")), {"clock": F.max})
         joined = as_of_join(
             clocked,
             stored.unionByName(pending, allowMissingColumns=True),

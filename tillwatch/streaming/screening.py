@@ -98,7 +98,7 @@ def profile_after(verdicts: DataFrame) -> DataFrame:
 def print_verdicts(verdicts: DataFrame, label: str) -> None:
     """An output that shows the first verdicts of each micro-batch on the console."""
     print(f"Batch {label}")
-    verdicts.select(*FIELDS, "status").show(truncate=False)
+    verdicts.orderBy("msg_id").select(*FIELDS, "status").show(truncate=False)
 
 
 class HourlyTotals:
