@@ -33,6 +33,10 @@ def test_equal_amounts_give_exactly_that_amount_at_any_size(spark):
     assert tuples(current_limits(ledger), "card_id", "n_amounts", "sd_amount", "ucl") == expected
 
 
+def test_the_number_of_amounts_and_of_sigmas_can_be_set(spark):
+    assert tuples(current_limits(ledger_of(spark, a=[999, 10, 30]), count=2, sigmas=1.5)) == [("a", 2, 20, 10, 35)]
+
+
 def test_extreme_amounts_do_not_overflow(spark):
     amounts = [-(2**63), 2**63 - 1] * 5
     assert tuples(current_limits(ledger_of(spark, a=amounts)), "sd_amount") == [(pytest.approx(2.0**63),)]

@@ -21,6 +21,7 @@ from tests.support import (
 )
 from tillwatch.catalog import ready_made_queries
 from tillwatch.definitions import definition
+from tillwatch.operators import joins
 from tillwatch.sources import tables
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.ledger import ledger_table
@@ -165,7 +166,7 @@ def test_the_item_summary_stays_bounded_and_keeps_its_guarantees(spark, tmp_path
     ],
 )
 def test_more_restarts_and_narrowed_lookups_change_nothing(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(tables, "is_small", lambda _: False)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(tables, "MAX_UPSERT_PARTS", 3)
     with settings(spark, {SEGMENTS_SETTING: "5"}):
         result = ready_made_queries()[name](spark, awkward_dir)

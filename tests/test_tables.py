@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import frame, tuples
+from tillwatch.operators import joins
 from tillwatch.sources import tables
 from tillwatch.sources.tables import KeyedTable, Table
 from tillwatch.workspace import materialize, shared_folder
@@ -76,8 +77,8 @@ def test_upserts_survive_compaction_and_repeats(spark, tmp_path, rows, monkeypat
 
 
 def test_a_lookup_narrows_a_large_table_only_for_few_keys(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "is_small", lambda _: False)
-    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", 2)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(rows(a=0, b=0, c=0, d=0))
     table.upsert(rows(a=1))

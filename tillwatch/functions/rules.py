@@ -1,4 +1,4 @@
-"""The three screening rules and the vocabulary of verdicts."""
+"""The thresholds of the rules, the vocabulary of verdicts, and the conditions that most jobs share."""
 
 from __future__ import annotations
 

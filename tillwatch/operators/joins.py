@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # In stored bytes. A table may take about ten times as much once it is decompressed and hashed.
 MAX_BROADCAST_BYTES = 16 * 2**20
+# Key hashes take 8 bytes each.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -19,6 +21,18 @@ def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left")
     return rows.join(F.broadcast(table) if is_small(table) else table.hint("rebalance"), key, how)
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Thin ``table`` out, before any shuffle, to about the rows that match ``keys``; no match is left out.
+
+    This keeps a small micro-batch from shuffling a large table. If the table is small, or there are more keys than
+    may be broadcast, it is returned whole and the caller's join does the work.
+    """
+    if is_small(table) or keys.count() > MAX_BROADCAST_KEYS:
+        return table
+    wanted = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted")))
+    return table.join(wanted, F.xxhash64(*keys.columns) == F.col("_wanted"), "left_semi")
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether ``table`` may be broadcast."""
     return source_bytes(table) <= MAX_BROADCAST_BYTES

@@ -12,16 +12,16 @@ from tillwatch.operators.ranking import top_rows
 from tillwatch.sources.dataset import Dataset
 
 
-def latest_genuine(ledger: DataFrame) -> DataFrame:
+def latest_genuine(ledger: DataFrame, count: int = moments.RECENT_AMOUNTS) -> DataFrame:
     """The rows that a card's limit rests on: its newest genuine amounts, numbered from 1 by ``recency``."""
     usable = ledger.where(is_genuine() & present("card_id", "amount", "transaction_dt"))
-    return top_rows(usable, ["card_id"], [F.desc(name) for name in TIME_ORDER], moments.RECENT_AMOUNTS, rank="recency")
+    return top_rows(usable, ["card_id"], [F.desc(name) for name in TIME_ORDER], count, rank="recency")
 
 
-def current_limits(ledger: DataFrame) -> DataFrame:
-    """Each card's limit from its newest genuine amounts."""
-    recent = latest_genuine(ledger).groupBy("card_id").agg(F.collect_list("amount").alias("amounts"))
-    return moments.with_moments(recent, "amounts").select("card_id", *_limit_columns())
+def current_limits(ledger: DataFrame, count: int = moments.RECENT_AMOUNTS, sigmas: float = moments.SIGMAS) -> DataFrame:
+    """Each card's limit: ``sigmas`` standard deviations above the mean of its newest ``count`` genuine amounts."""
+    recent = latest_genuine(ledger, count).groupBy("card_id").agg(F.collect_list("amount").alias("amounts"))
+    return moments.with_moments(recent, "amounts").select("card_id", *_limit_columns(sigmas))
 
 
 def limits_at_the_time(ledger: DataFrame) -> DataFrame:
@@ -31,12 +31,12 @@ def limits_at_the_time(ledger: DataFrame) -> DataFrame:
     return limits.withColumn("over_limit", holds(F.col("amount") > F.col("ucl"))).drop("amount")
 
 
-def _limit_columns() -> list[Column]:
+def _limit_columns(sigmas: float = moments.SIGMAS) -> list[Column]:
     return [
         F.col("n").alias("n_amounts"),
         moments.mean().alias("mean_amount"),
         moments.deviation().alias("sd_amount"),
-        moments.upper_limit().alias("ucl"),
+        moments.upper_limit(sigmas).alias("ucl"),
     ]
 
 

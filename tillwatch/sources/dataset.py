@@ -6,8 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.operators.joins import source_bytes
 from tillwatch.sources import gazetteer, members
-from tillwatch.sources.folders import Folder
 from tillwatch.sources.messages import MESSAGE_SCHEMA, TRANSACTION_SCHEMA, decode
 from tillwatch.sources.profiles import typed_cells
 
@@ -37,8 +37,7 @@ class Dataset:
         """One table as it was landed, read with its declared schema."""
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         cores = self.spark.sparkContext.defaultParallelism
-        in_few_files = name in RAW_TEXT and len(rows.inputFiles()) < cores
-        if in_few_files and Folder(self.spark, self.folder).size(f"{name}.parquet") < cores * ROW_GROUP_BYTES:
+        if name in RAW_TEXT and source_bytes(rows) < cores * ROW_GROUP_BYTES and len(rows.inputFiles()) < cores:
             return rows.repartition(cores, rows.columns[0])
         return rows
 

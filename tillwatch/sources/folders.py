@@ -22,10 +22,6 @@ class Folder:
         """Create the folder and its parents, unless they exist."""
         self._system.mkdirs(self._path)
 
-    def size(self, name: str) -> int:
-        """The bytes stored in one entry, be it a file or a folder."""
-        return self._system.getContentSummary(self._path_type(self / name)).getLength()
-
     def names(self) -> list[str]:
         """The sorted names of the entries, none if the folder does not exist."""
         if not self._system.exists(self._path):

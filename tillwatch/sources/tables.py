@@ -19,15 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.joins import is_small, source_bytes
+from tillwatch.operators.joins import narrowed, source_bytes
 from tillwatch.sources.folders import Folder
 
 _PUBLISHED = re.compile(r"([0-9]{10})\.(full|part|merged)\.([\w-]+)")
 # Once this many upserts have piled up they are merged, and rewritten with the rest if they reach this share of it.
 MAX_UPSERT_PARTS = 20
 REWRITE_SHARE = 0.25
-# Key hashes take 8 bytes each, which bounds the broadcast of a keyed lookup.
-MAX_BROADCAST_KEYS = 1_000_000
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -71,16 +69,8 @@ class Table:
         return self._read(full).unionByName(self._read(parts)) if full and parts else self._read(full + parts)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The table narrowed, before any shuffle, to about the rows that match ``keys``; no match is left out.
-
-        This keeps a small micro-batch from shuffling a large table. If the table is small, or there are more keys
-        than may be broadcast, it is returned whole and the caller's join does the work.
-        """
-        rows = self.read()
-        if is_small(rows) or keys.count() > MAX_BROADCAST_KEYS:
-            return rows
-        wanted = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted")))
-        return rows.join(wanted, F.xxhash64(*keys.columns) == F.col("_wanted"), "left_semi")
+        """The content, ``narrowed`` to about the rows that match ``keys``."""
+        return narrowed(self.read(), keys)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content, and return them as stored."""

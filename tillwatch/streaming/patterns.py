@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, period_number, seconds_between
+from tillwatch.operators.joins import narrowed
 from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.screening import with_profile
 from tillwatch.operators.slices import Slices
@@ -146,23 +147,28 @@ class ProbeDetector:
 
     def add(self, batch: DataFrame, label: str) -> None:
         """Pair a micro-batch's spends with their probes, then remember each card's last probe for later batches."""
-        is_probe = F.col("amount").between(1, MAX_PROBE_AMOUNT)
         with cached(batch) as messages:
-            slices = Slices.plan(messages, ["card_id"], ["msg_id"])
-            relevant = with_profile(messages, self.profiles, slices).where(
-                is_probe | ((F.col("amount") > MAX_PROBE_AMOUNT) & (F.col("amount") > F.col("ucl")))
-            )
-            timeline = relevant.select(*messages.columns).union(self.last_probes.lookup(messages.select("card_id")))
-            probe = F.last(F.when(is_probe, F.struct(*messages.columns)), ignorenulls=True).over(slices.earlier_rows)
-            paired = slices.look_back(timeline, [(is_probe, 1)], lambda rows: rows.withColumn("probe", probe))
-            details = {
-                "probe_msg_id": F.col("probe.msg_id"),
-                "probe_amount": F.col("probe.amount"),
-                "gap_seconds": seconds_between("probe.transaction_dt", "transaction_dt"),
-            }
-            in_time = ~is_probe & F.col("gap_seconds").between(0, PROBE_GAP_SECONDS)
-            self.spends.append(paired.withColumns(details).where(in_time), label)
-            self.last_probes.upsert(top_rows(messages.where(is_probe), ["card_id"], [F.desc("msg_id")], 1), label)
+            self.spends.append(self._probed_spends(messages), label)
+            self.last_probes.upsert(top_rows(messages.where(_is_probe()), ["card_id"], [F.desc("msg_id")], 1), label)
+
+    def _probed_spends(self, messages: DataFrame) -> DataFrame:
+        cards = messages.select("card_id")
+        slices = Slices.plan(messages, ["card_id"], ["msg_id"])
+        is_spend = (F.col("amount") > MAX_PROBE_AMOUNT) & (F.col("amount") > F.col("ucl"))
+        relevant = with_profile(messages, narrowed(self.profiles, cards), slices).where(_is_probe() | is_spend)
+        timeline = relevant.select(*messages.columns).unionByName(self.last_probes.lookup(cards))
+        probe = F.last(F.when(_is_probe(), F.struct(*messages.columns)), ignorenulls=True).over(slices.earlier_rows)
+        paired = slices.look_back(timeline, [(_is_probe(), 1)], lambda rows: rows.withColumn("probe", probe))
+        details = {
+            "probe_msg_id": F.col("probe.msg_id"),
+            "probe_amount": F.col("probe.amount"),
+            "gap_seconds": seconds_between("probe.transaction_dt", "transaction_dt"),
+        }
+        return paired.withColumns(details).where(~_is_probe() & F.col("gap_seconds").between(0, PROBE_GAP_SECONDS))
+
+
+def _is_probe() -> Column:
+    return F.col("amount").between(1, MAX_PROBE_AMOUNT)
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
