@@ -1,5 +1,7 @@
 """The rules and the card state, on cases worked out by hand."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tests.support import assert_same_rows, at, equator, frame, records, run_sql
 from tillwatch.definitions import definition
 from tillwatch.functions.rules import Thresholds
 from tillwatch.functions.travel import distance_km
-from tillwatch.operators import slices
+from tillwatch.operators import scan, slices
 from tillwatch.operators.screening import screen_against_profiles, screen_in_order, with_travel, with_verdict
 from tillwatch.sources.dataset import SCHEMAS, Dataset
 from tillwatch.sources.gazetteer import parse_places
@@ -103,6 +105,15 @@ def test_a_hot_card_that_alternates_between_two_far_places_keeps_to_the_first(ju
     assert judge(screen_in_order, [(9 * (number % 2), 600 + number) for number in range(300)]) == "GF" * 150
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_a_flood_of_refused_copies_does_not_cost_a_pass_per_slice(judge, monkeypatch):
+    each_pass = Mock(wraps=scan._hand_on)
+    monkeypatch.setattr(scan, "_hand_on", each_pass)
+    assert judge(screen_in_order, [(0, 1), *[(9, 2)] * 300, (0, 3)]) == "G" + "F" * 300 + "G"
+    [slices_tried] = each_pass.call_args.args
+    assert len(slices_tried) > 40 and each_pass.call_count <= 3
+
+
 @pytest.mark.parametrize("adapted_broadcast", ["10m", "-1"], ids=["join becomes a broadcast", "join is split"])
 def test_verdicts_survive_the_adapting_of_a_shuffled_profile_join(spark, data_dir, monkeypatch, adapted_broadcast):
     monkeypatch.setattr(slices, "is_small", lambda _: False)

@@ -103,11 +103,16 @@ def _exit_states(ordered: DataFrame, fold: Fold, entries: dict[SliceName, str])
 
 
 def _hand_on(tried: Trials) -> dict[SliceName, str]:
-    """Pass the state along each key's slices. A slice not yet tried from its entry state guesses its latest exit."""
+    """Pass the state along each key's slices.
+
+    A slice not yet tried from its entry state is guessed to do as it did last time: to end in the same state again,
+    or, if it changed nothing, as in a flood of refused messages, to change nothing again.
+    """
     entries, carried = {}, {}
     for (key, number), exits in sorted(tried.items()):
-        entries[key, number] = carried.get(key, _UNSTARTED)
-        carried[key] = exits.get(entries[key, number], next(reversed(exits.values())))
+        entry = entries[key, number] = carried.get(key, _UNSTARTED)
+        last_entry, last_exit = next(reversed(exits.items()))
+        carried[key] = exits.get(entry, entry if last_exit == last_entry else last_exit)
     return entries
 
 
