@@ -42,6 +42,19 @@ def test_unreadable_payloads_keep_their_row(spark):
     assert decoded(spark, broken) == [NOTHING] * len(broken)
 
 
+def test_hostile_payloads_do_not_fail_the_job(spark):
+    hostile = [
+        '{"extra": ' + "[" * 20_000 + "]" * 20_000 + "}",
+        '{"amount": ' + '{"a": ' * 5_000 + "1" + "}" * 5_001,
+        '{"amount": 1e999999999999}',
+        '{"amount": ' + "9" * 30_000 + "}",
+        '{"amount": "' + " " * 30_000 + 'x"}',
+        '{"card_id": "\\ud800", "amount": "\\u0000"}',
+        '{"card_id": "$1\\x", "amount": 1.5}',
+    ]
+    assert decoded(spark, hostile, "amount") == [(None,)] * len(hostile)
+
+
 def test_bare_fractions_keep_every_digit(spark):
     payloads = [
         '{"card_id": 9007199254740993.0, "amount": 123456789012345678.9}',
