@@ -7,6 +7,8 @@ from tests.support import arrow_table, at, payload, tuples, write_dataset
 from tillwatch.cli import main
 from tillwatch.sources.messages import MESSAGE_SCHEMA
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming.latency import DecisionLog, with_delay
+from tillwatch.streaming.screening import HourlyTotals
 from tillwatch.streaming.watchers import WATCHERS
 
 MESSAGES = [
@@ -85,6 +87,17 @@ def test_every_watcher_follows_the_feed_into_its_own_folder(run, tmp_path):
     }
 
 
+def test_screening_can_resume_with_adaptive_limits_and_further_outputs(spark, run, warehouse, tmp_path):
+    run("end-to-end ~/warehouse ~/inbox ~/history.csv ~/places.csv ~/members --quiet")
+    small_amounts = [(10 + number, at(days=1), payload("1", 5 + number // 10, 8, at(days=1))) for number in range(11)]
+    pq.write_table(arrow_table(small_amounts, MESSAGE_SCHEMA), tmp_path / "inbox" / "1.parquet")
+    run("screen ~/warehouse ~/inbox --adaptive-limits --hourly-totals --log-decisions --quiet")
+    totals = HourlyTotals(f"{warehouse.location}/hourly-totals", warehouse.places.read()).table.read()
+    assert tuples(totals, "hour_start", "genuine_txns", "fraud_txns", "fraud_amount") == [(at(days=1), 10, 1, 6)]
+    decisions = DecisionLog(spark, f"{warehouse.location}/decisions").table.read()
+    assert with_delay(decisions).where("delay_ms > 0").count() == 11
+
+
 def test_a_scheduled_load_and_other_thresholds(run, warehouse, tmp_path):
     for name, limit in (("now", 100), ("later", 500)):
         (tmp_path / f"{name}.csv").write_text(f"card_id,transaction_dt,score,postcode,UCL\n1,,150,,{limit}\n")

@@ -25,11 +25,13 @@ from tillwatch.sources.history import read_history_lines
 from tillwatch.sources.ledger import as_transactions
 from tillwatch.sources.profiles import read_profile_lines
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming.adaptive import AdaptiveLimitJob, recent_amount_table
 from tillwatch.streaming.end_to_end import RawInputs, start_end_to_end
 from tillwatch.streaming.feed import open_feed
+from tillwatch.streaming.latency import DecisionLog
 from tillwatch.streaming.reloads import ReloadingJob
 from tillwatch.streaming.schedule import Schedule
-from tillwatch.streaming.screening import ScreeningJob, print_verdicts
+from tillwatch.streaming.screening import HourlyTotals, ScreeningJob, print_verdicts
 from tillwatch.streaming.watchers import WATCHERS, start_watcher
 from tillwatch.workspace import materialize
 
@@ -94,10 +96,15 @@ def compact_ledger(args: Arguments) -> None:
 def screen(args: Arguments) -> None:
     """Screen the messages from a folder or from kafka://host:port/topic."""
     warehouse = _warehouse(args)
+    options = _job_options(warehouse, args)
     if args.reloads:
-        job = ReloadingJob.in_warehouse(warehouse, loads=warehouse.profile_loads, **_job_options(args))
+        job = ReloadingJob.in_warehouse(warehouse, loads=warehouse.profile_loads, **options)
+    elif args.adaptive_limits:
+        history = as_transactions(warehouse.ledger.read())
+        amounts = recent_amount_table(f"{warehouse.location}/recent-amounts", history)
+        job = AdaptiveLimitJob.in_warehouse(warehouse, amounts=amounts, **options)
     else:
-        job = ScreeningJob.in_warehouse(warehouse, **_job_options(args))
+        job = ScreeningJob.in_warehouse(warehouse, **options)
     job.start(*_feed_and_schedule(warehouse, args)).awaitTermination()
 
 
@@ -105,7 +112,8 @@ def end_to_end(args: Arguments) -> None:
     """Build whatever tables are missing from the raw inputs, then screen the messages."""
     warehouse = _warehouse(args)
     inputs = RawInputs(args.history, args.gazetteer, args.members, dict(args.jdbc_option))
-    start_end_to_end(*_feed_and_schedule(warehouse, args), inputs, warehouse, **_job_options(args)).awaitTermination()
+    options = _job_options(warehouse, args)
+    start_end_to_end(*_feed_and_schedule(warehouse, args), inputs, warehouse, **options).awaitTermination()
 
 
 def train_model(args: Arguments) -> None:
@@ -182,7 +190,12 @@ def _parser() -> argparse.ArgumentParser:
     command(list_queries)
 
     pairs = {"nargs": 2, "action": "append", "default": [], "metavar": ("KEY", "VALUE")}
-    screening.add_argument("--reloads", action="store_true", help="take up the files given to schedule-profiles")
+    variants = screening.add_mutually_exclusive_group()
+    variants.add_argument("--reloads", action="store_true", help="take up the files given to schedule-profiles")
+    variants.add_argument("--adaptive-limits", action="store_true", help="let limits follow the last genuine amounts")
+    screening.add_argument("--hourly-totals", action="store_true", help="keep verdict totals per hour and area")
+    screening.add_argument("--log-decisions", action="store_true", help="note when each verdict was stored")
+    whole_run.set_defaults(hourly_totals=False, log_decisions=False)
     for reads_members in (ingesting, whole_run):
         reads_members.add_argument("--jdbc-option", **pairs, help="option for the JDBC reader")
     for streams in (screening, whole_run, watching):
@@ -213,6 +226,12 @@ def _feed_and_schedule(warehouse: Warehouse, args: Arguments, stream: str = "scr
     return feed, Schedule(warehouse.checkpoint(stream), args.interval)
 
 
-def _job_options(args: Arguments) -> dict[str, object]:
-    outputs = [] if args.quiet else [print_verdicts]
+def _job_options(warehouse: Warehouse, args: Arguments) -> dict[str, object]:
+    outputs = []
+    if args.log_decisions:
+        outputs.append(DecisionLog(warehouse.spark, f"{warehouse.location}/decisions"))
+    if args.hourly_totals:
+        outputs.append(HourlyTotals(f"{warehouse.location}/hourly-totals", warehouse.places.require()))
+    if not args.quiet:
+        outputs.append(print_verdicts)
     return {"thresholds": Thresholds(args.min_score, args.max_speed_kmh), "outputs": outputs}
