@@ -58,6 +58,16 @@ def two_core(links: DataFrame, left: str, right: str) -> DataFrame:
         links = counted.where(~loose).select(*columns)
 
 
+def local_roots(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes ``0`` to ``nodes - 1``, the smallest one that a task's edges ``(a, b)`` connect it to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _without_loose_chains(counted: DataFrame, left: str, right: str) -> DataFrame:
     """Remove at once every unbranched chain with a free end, which peeling would shorten by one link per pass."""
     left_node, right_node = (F.concat(F.lit(f"{end}:"), F.col(end).cast("string")) for end in (left, right))
@@ -86,11 +96,7 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Numbering the nodes by priority lets the smallest number stand for each local component.
         encoded = ends.take(order).dictionary_encode()
         a, b = np.split(encoded.indices.to_numpy()[np.argsort(order)], 2)
-        root = np.arange(len(encoded.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = local_roots(a, b, len(encoded.dictionary))
         leaves = np.flatnonzero(root != np.arange(len(root)))
         yield pa.record_batch({"a": encoded.dictionary.take(root[leaves]), "b": encoded.dictionary.take(leaves)})
 

@@ -11,7 +11,7 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup_join(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table``: by broadcast if the table is small, else by a shuffle that splits hot keys.
 
     Spark splits a skewed join only if both sides come straight from a shuffle. A table that was aggregated by the key
