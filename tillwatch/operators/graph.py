@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import lookup_join
-from tillwatch.workspace import materialize
+from tillwatch.workspace import materialize, release
 
 # Searching for long chains costs about as much as this many peels, so it is done no more often than that.
 PEELS_PER_CHAIN_SEARCH = 12
@@ -31,12 +31,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not edges.isEmpty():
         merges.append(materialize(_merge_step(edges, seed=len(merges)), "merges"))
-        edges = _as_stars(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]), seed=len(merges))
-    labels = merges.pop() if merges else edges.toDF("node", "label")
-    for earlier in reversed(merges):
+        contracted = _as_stars(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]), seed=len(merges))
+        release(edges)
+        edges = contracted
+    labels = merges[-1] if merges else edges.toDF("node", "label")
+    for earlier in reversed(merges[:-1]):
         labels = _renamed(earlier, "label", labels)
     smallest = labels.groupBy("label").agg(F.min("node").alias("component"))
-    return materialize(lookup_join(labels, smallest, "label").select("node", "component"), "components")
+    components = materialize(lookup_join(labels, smallest, "label").select("node", "component"), "components")
+    release(edges, *merges)
+    return components
 
 
 def two_core(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -46,11 +50,14 @@ def two_core(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     columns = links.columns
     loose = F.least("left_links", "right_links") < 2
+    earlier = []
     for peels in itertools.count(1):
         counted = links
         for end, name in ((left, "left_links"), (right, "right_links")):
             counted = lookup_join(counted, links.groupBy(end).agg(F.count("*").alias(name)), end)
         counted = materialize(counted, "links")
+        release(*earlier)
+        earlier = [counted]
         if counted.where(loose).isEmpty():
             return counted
         if peels % PEELS_PER_CHAIN_SEARCH == 0:

@@ -9,7 +9,7 @@ from tillwatch.functions.rules import is_fraud, is_judged, present, total_amount
 from tillwatch.operators.graph import connected_components, two_core
 from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.dataset import Dataset
-from tillwatch.workspace import materialize
+from tillwatch.workspace import materialize, release
 
 SPREAD_STEPS = 10
 # The part of a node's risk that it takes from its neighbours; the rest stays its own.
@@ -60,7 +60,9 @@ def propagated_risk(ledger: DataFrame, steps: int = SPREAD_STEPS, damping: float
     risks = nodes.select("node", F.col("own_risk").alias("risk"))
     for _ in range(steps):
         offered = lookup_join(edges, risks.withColumnRenamed("node", "neighbour"), "neighbour")
-        risks = materialize(offered.groupBy("node").agg(mixed.alias("risk")), "risks")
+        spread = materialize(offered.groupBy("node").agg(mixed.alias("risk")), "risks")
+        release(risks)
+        risks = spread
     return nodes.join(risks, "node").select("kind", "node_id", "own_risk", "risk")
 
 

@@ -39,3 +39,7 @@ class Folder:
             raise FileExistsError(self / target)
         if not self._system.rename(self._path_type(self / source), target_path):
             raise OSError(f"Could not rename {self / source} to {target}")
+
+    def remove(self, name: str) -> None:
+        """Delete an entry with all that it holds. Callers pass only names that they made up and wrote themselves."""
+        self._system.delete(self._path_type(self / name), True)

@@ -7,7 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_OWN_FOLDER = "_materialized_at"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,4 +39,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     location = new_folder(spark, purpose)
     rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+    stored = spark.read.schema(rows.schema).parquet(location)
+    vars(stored)[_OWN_FOLDER] = location
+    return stored
+
+
+def release(*finished: DataFrame) -> None:
+    """Delete the folders behind results of ``materialize`` that nothing will read again. Others are left alone."""
+    for rows in finished:
+        if location := vars(rows).pop(_OWN_FOLDER, None):
+            parent, _, name = location.rpartition("/")
+            Folder(rows.sparkSession, parent).remove(name)
