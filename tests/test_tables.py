@@ -1,17 +1,21 @@
 """Stored tables and the shared working folder."""
 
+import itertools
 import os
+import re
 from types import SimpleNamespace
+from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 from tillwatch.operators import joins
 from tillwatch.sources import tables
 from tillwatch.sources.tables import KeyedTable, Table
-from tillwatch.workspace import materialize, shared_folder
+from tillwatch.workspace import materialize, release, shared_folder
 
 SCHEMA = "key string, value int"
 
@@ -65,13 +69,14 @@ def test_a_write_that_was_overtaken_is_not_published(spark, tmp_path, rows, monk
 @pytest.mark.parametrize("share, superseded", [(0, 4), (100, 6)], ids=["rewritten in full", "only parts merged"])
 def test_upserts_survive_compaction_and_repeats(spark, tmp_path, rows, monkeypatch, share, superseded):
     monkeypatch.setattr(tables, "REWRITE_SHARE", share)
-    monkeypatch.setattr(tables, "MAX_UPSERT_PARTS", 3)
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(rows(a=0, b=0, c=0))
     for number in range(1, 6):
         table.upsert(rows(a=number, **{f"new{number}": None}), f"batch-{number}")
         assert dict(tuples(table.read()))["a"] == number
     table.upsert(rows(a=1), "batch-1")
+    table.upsert(rows())
     assert tuples(table.read()) == [("a", 5), ("b", 0), ("c", 0), *((f"new{number}", None) for number in range(1, 6))]
     assert len(table.superseded()) == superseded
 
@@ -86,6 +91,44 @@ def test_a_lookup_narrows_a_large_table_only_for_few_keys(spark, tmp_path, rows,
     assert table.lookup(rows(a=9, b=9, c=9).select("key")).count() == 4
 
 
+def test_a_lookup_filters_every_scan_before_it_is_shuffled(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(rows(a=0, b=0, c=0, d=0))
+    table.upsert(rows(a=1, c=1))
+    table.upsert(rows(a=2, d=2))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}):
+        found = table.lookup(rows(a=9, b=9, z=9).select("key"))
+        plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+        assert tuples(found) == [("a", 2), ("b", 0)]
+    steps = [line for line in plan if re.search("Exchange hash|LeftSemi|FileScan", line)]
+    scans = [(above, step) for above, step in itertools.pairwise(steps) if "FileScan" in step]
+    assert len(scans) == 3 and all("LeftSemi" in above and "In(key, [" in scan for above, scan in scans)
+
+
+def test_a_long_running_writer_keeps_few_folders_and_deletes_only_its_own(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PARTS", 4)
+    monkeypatch.setattr(tables, "RETENTION_SECONDS", 0)
+    Table(spark, str(tmp_path), SCHEMA).append(rows(a=-1), "earlier-run")
+    table = Table(spark, str(tmp_path), SCHEMA)
+    listings = Mock(wraps=table._folder.names)
+    monkeypatch.setattr(table._folder, "names", listings)
+    for number in range(30):
+        listings.reset_mock()
+        table.append(rows(a=number), f"batch-{number}")
+        assert listings.call_count <= 3 and len(os.listdir(tmp_path)) <= 7
+    assert tuples(table.append(rows(a=0), "batch-29")) == [("a", 29)]
+    assert tuples(table.read()) == [("a", number) for number in range(-1, 30)]
+    assert table.has_label("earlier-run")
+
+
+def test_only_materialized_rows_can_be_released(spark, tmp_path, rows):
+    scratch, kept = materialize(rows(a=1), "test"), Table(spark, str(tmp_path), SCHEMA).replace(rows(a=1))
+    files = [urlsplit(stored.inputFiles()[0]).path for stored in (scratch, kept)]
+    release(scratch, kept)
+    assert [os.path.exists(file) for file in files] == [False, True]
+
+
 def test_intermediate_rows_go_to_the_configured_folder(spark, rows):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in file for file in materialize(rows(a=1), "test").inputFiles())

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 16 * 2**20
 # Key hashes take 8 bytes each.
 MAX_BROADCAST_KEYS = 1_000_000
+# So few keys are also spelled out in a filter, which lets the scan skip row groups and pages.
+MAX_PUSHED_KEYS = 256
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
@@ -27,10 +31,20 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     This keeps a small micro-batch from shuffling a large table. If the table is small, or there are more keys than
     may be broadcast, it is returned whole and the caller's join does the work.
     """
-    if is_small(table) or keys.count() > MAX_BROADCAST_KEYS:
-        return table
+    return table if is_small(table) else narrowing(keys)(table)
+
+
+def narrowing(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """What ``narrowed`` does to a large table, for use on several scans."""
+    count = keys.count()
+    if count > MAX_BROADCAST_KEYS:
+        return lambda table: table
+    name, sql_type = keys.dtypes[0]
+    listed = F.lit(True)
+    if count <= MAX_PUSHED_KEYS and sql_type in ("string", "bigint", "int"):
+        listed = F.col(name).isin({key for (key,) in keys.select(name).dropna().collect()})
     wanted = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted")))
-    return table.join(wanted, F.xxhash64(*keys.columns) == F.col("_wanted"), "left_semi")
+    return lambda table: table.where(listed).join(wanted, F.xxhash64(*keys.columns) == F.col("_wanted"), "left_semi")
 
 
 def is_small(table: DataFrame) -> bool:

@@ -1,9 +1,12 @@
 """Stored Parquet tables whose writes are all-or-nothing and safe to repeat.
 
 A write goes to a hidden folder and is published by renaming it to ``<number>.<kind>.<label>``. The table's content is
-its newest ``full`` folder plus the ``part`` folders after it; a ``merged`` folder stands for the parts before it.
-Nothing is overwritten or removed, so a job may replace a table that it is reading, and a failed job leaves the previous
-content as it was. A label that has been published is not written again, which makes a replayed micro-batch harmless.
+its newest ``full`` folder plus the ``part`` folders after it; a ``merged`` folder stands for some parts before it.
+Nothing is overwritten, so a job may replace a table that it is reading, and a failed job leaves the previous content as
+it was. A label that has been published is not written again, which makes a replayed micro-batch harmless.
+
+A long-running writer keeps the folders few: it merges parts, and deletes the folders that it wrote itself once they
+have been superseded for ``RETENTION_SECONDS``. Those of earlier runs are never deleted.
 
 A table takes one writer at a time and needs an atomic folder rename, as streaming checkpoints do.
 """
@@ -11,21 +14,24 @@ A table takes one writer at a time and needs an atomic folder rename, as streami
 from __future__ import annotations
 
 import re
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.joins import narrowed, source_bytes
+from tillwatch.operators.joins import is_small, narrowed, narrowing, source_bytes
 from tillwatch.sources.folders import Folder
 
 _PUBLISHED = re.compile(r"([0-9]{10})\.(full|part|merged)\.([\w-]+)")
-# Once this many upserts have piled up they are merged, and rewritten with the rest if they reach this share of it.
-MAX_UPSERT_PARTS = 20
+# Once this many parts have piled up they are merged. Upserts of this share of the rest are rewritten with it.
+MAX_PARTS = 20
 REWRITE_SHARE = 0.25
+# How long a reader may go on with what it read before a write superseded it.
+RETENTION_SECONDS = 3600
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -38,15 +44,26 @@ class _Write(NamedTuple):
     kind: str
     label: str
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest write that this one stands for."""
+        if self.kind == "part":
+            return self.number
+        start, to, _ = self.label.partition("-to-")
+        return int(start) if self.kind == "merged" and to else 0
+
 
 class Table:
-    """A table that is replaced whole or appended to."""
+    """A table that is replaced whole or appended to. One that a file stream follows must not ``merge_parts``."""
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType | str) -> None:
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | str, merge_parts: bool = True) -> None:
         self.spark = spark
         self.location = location
-        self._folder = Folder(spark, location)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._merge_parts = merge_parts
+        self._folder = Folder(spark, location)
+        # The folders written through this object, and when each was last seen to be part of the content.
+        self._own: dict[_Write, float] = {}
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -64,7 +81,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The content as it is now; later writes do not change the returned rows. A missing table is empty."""
-        full, parts = self._current()
+        full, parts = _current(self._writes())
         # Read apart, because only a full write may be partitioned.
         return self._read(full).unionByName(self._read(parts)) if full and parts else self._read(full + parts)
 
@@ -72,9 +89,9 @@ class Table:
         """The content, ``narrowed`` to about the rows that match ``keys``."""
         return narrowed(self.read(), keys)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole content, and return them as stored."""
-        return self._publish(rows, "full", None, partition_by)
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), label: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content, unless ``label`` was published before, and return them as stored."""
+        return self._write(rows, "full", label, partition_by)
 
     def create_if_missing(self, rows: DataFrame) -> None:
         """Store ``rows`` unless the table exists."""
@@ -83,7 +100,15 @@ class Table:
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored. If ``label`` was published before, return what it stored then."""
-        return self._publish(rows, "part", label)
+        return self._write(rows, "part", label)
+
+    def has_label(self, label: str) -> bool:
+        """Whether ``label`` has been published."""
+        return any(write.label == label for write in self._writes())
+
+    def edition(self) -> int:
+        """A number that changes whenever the table is replaced, and only then."""
+        return max((write.number for write in self._writes() if write.kind == "full"), default=0)
 
     def superseded(self) -> list[str]:
         """Folders that no longer belong to the content, for a retention job to expire.
@@ -91,43 +116,62 @@ class Table:
         Leave them until their readers are done and the stream that wrote them has finished a later batch.
         """
         writes = self._writes()
-        full, parts = self._current()
+        full, parts = _current(writes)
         return [self._folder / write.name for write in sorted(set(writes) - {*full, *parts})]
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_PUBLISHED.fullmatch, self._folder.names()))
         return [_Write(match[0], int(match[1]), match[2], match[3]) for match in matches]
 
-    def _current(self) -> tuple[list[_Write], list[_Write]]:
-        """The newest full write, if there is one, and the parts after it."""
-        writes = self._writes()
-        full = [write for write in writes if write.kind == "full"][-1:]
-        start = max((write.number for write in writes if write.kind != "part"), default=0)
-        return full, [write for write in writes if write.number >= start and write.kind != "full"]
-
     def _read(self, writes: Sequence[_Write]) -> DataFrame:
         if writes:
             return self.spark.read.schema(self.schema).parquet(*(self._folder / write.name for write in writes))
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
         return self.spark.range(0).select(*nulls).limit(0)
 
-    def _publish(self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
-        before = self._writes()
-        repeated = [write for write in before if write.label == label]
-        if repeated:
+    def _write(self, rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
+        writes = self._writes()
+        if repeated := [write for write in writes if write.label == label]:
             return self._read(repeated)
+        self._expire(writes)
+        full, parts = _current(writes)
+        # Merging comes first, so that the newest part, which a replayed batch asks for again, is never superseded.
+        if kind == "part" and self._merge_parts and len(parts) >= MAX_PARTS:
+            writes.append(self._merge(writes, full, parts))
+        return self._read([self._publish(writes, rows, kind, label, partition_by)])
+
+    def _merge(self, writes: list[_Write], full: list[_Write], parts: list[_Write]) -> _Write:
+        """Leave out the older merges that outweigh everything after them, so a row is rewritten only log n times."""
+        while len(parts) > 2 and parts[0].number - parts[0].first > parts[-1].number - parts[0].number:
+            parts = parts[1:]
+        return self._publish(writes, self._read(parts), "merged", _span(parts))
+
+    def _publish(
+        self, before: list[_Write], rows: DataFrame, kind: str, label: str | None, partition_by: Sequence[str] = ()
+    ) -> _Write:
         attempt = uuid.uuid4().hex
-        number = before[-1].number + 1 if before else 1
-        name = f"{number:010d}.{kind}.{label or attempt}"
-        if not _PUBLISHED.fullmatch(name):
+        number, label = before[-1].number + 1 if before else 1, label or attempt
+        write = _Write(f"{number:010d}.{kind}.{label}", number, kind, label)
+        if not _PUBLISHED.fullmatch(write.name):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-', not {label!r}")
-        rows.select(*self.schema.names).to(self.schema).write.partitionBy(*partition_by).parquet(
-            self._folder / f"_unpublished-{attempt}"
-        )
+        arranged = self._arranged(rows.select(*self.schema.names).to(self.schema))
+        arranged.write.partitionBy(*partition_by).parquet(self._folder / f"_unpublished-{attempt}")
         if self._writes()[-1:] != before[-1:]:
             raise ConcurrentWriteError(self.location)
-        self._folder.rename(f"_unpublished-{attempt}", name)
-        return self.spark.read.schema(self.schema).parquet(self._folder / name)
+        self._folder.rename(f"_unpublished-{attempt}", write.name)
+        full, parts = _current(before)
+        self._own.update(dict.fromkeys({write} | self._own.keys() & {*full, *parts}, time.monotonic()))
+        return write
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _expire(self, writes: list[_Write]) -> None:
+        full, parts = _current(writes)
+        for write in self._own.keys() - {*full, *parts}:
+            if time.monotonic() - self._own[write] >= RETENTION_SECONDS:
+                self._folder.remove(write.name)
+                del self._own[write]
 
 
 class KeyedTable(Table):
@@ -142,33 +186,64 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The newest rows of every key."""
-        full, parts = self._current()
-        if not parts:
-            return self._read(full)
-        unchanged = self._read(full).join(self._read(parts), self.key, "left_anti")
-        return self._newest(parts).unionByName(unchanged)
+        return self._overlaid(*_current(self._writes()), _whole)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """About the rows that match ``keys``, which name some of the key columns.
+
+        Every scan is narrowed before the upserts are laid over the rest, so only the matching rows are shuffled.
+        """
+        full, parts = _current(self._writes())
+        return self._overlaid(full, parts, _whole if is_small(self._read(full + parts)) else narrowing(keys))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Replace or add the keys in ``rows``, unless ``label`` was published before. Returns as ``append`` does."""
-        stored = self.append(rows, label)
-        full, parts = self._current()
-        if len(parts) >= MAX_UPSERT_PARTS:
-            if source_bytes(self._read(parts)) < REWRITE_SHARE * source_bytes(self._read(full)):
-                self._publish(self._newest(parts), "merged", None)
-            else:
-                self.replace(self.read())
-        return stored
-
-    def _newest(self, parts: Sequence[_Write]) -> DataFrame:
+        return self.append(rows, label)
+
+    def _merge(self, writes: list[_Write], full: list[_Write], parts: list[_Write]) -> _Write:
+        if source_bytes(self._read(parts)) < REWRITE_SHARE * source_bytes(self._read(full)):
+            return self._publish(writes, self._newest(parts, _whole), "merged", _span(parts))
+        return self._publish(writes, self._overlaid(full, parts, _whole), "full", None)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """Sorted files let a lookup of a few keys skip most row groups and pages."""
+        return rows.sortWithinPartitions(*self.key)
+
+    def _overlaid(self, full: list[_Write], parts: list[_Write], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        base = narrow(self._read(full))
+        if not parts:
+            return base
+        return self._newest(parts, narrow).unionByName(base.join(narrow(self._read(parts)), self.key, "left_anti"))
+
+    def _newest(self, parts: Sequence[_Write], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Each key's rows from the last of ``parts`` that has it."""
-        rows = self._read(parts)
         if len(parts) == 1:
-            return rows
+            return narrow(self._read(parts))
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
         age = F.rank().over(Window.partitionBy(*self.key).orderBy(F.desc("_folder")))
-        return rows.withColumn("_folder", folder).withColumn("_age", age).where("_age = 1").select(*self.schema.names)
+        rows = narrow(self._read(parts).withColumn("_folder", folder))
+        return rows.withColumn("_age", age).where("_age = 1").select(*self.schema.names)
 
 
 def store(rows: DataFrame, location: str) -> DataFrame:
     """Replace the table at ``location`` by ``rows``, and return them as stored."""
     return Table(rows.sparkSession, location, rows.schema).replace(rows)
+
+
+def _current(writes: Sequence[_Write]) -> tuple[list[_Write], list[_Write]]:
+    """The newest full write, if there is one, and the parts after it that no merge stands for."""
+    parts: list[_Write] = []
+    for write in reversed(writes):
+        if write.kind == "full":
+            return [write], parts[::-1]
+        if not parts or write.number < parts[-1].first:
+            parts.append(write)
+    return [], parts[::-1]
+
+
+def _span(parts: Sequence[_Write]) -> str:
+    return f"{parts[0].first}-to-{parts[-1].number}"
+
+
+def _whole(rows: DataFrame) -> DataFrame:
+    return rows
