@@ -13,7 +13,7 @@ from tests.support import at, frame, settings, tuples
 from tillwatch.operators.asof import as_of_join
 from tillwatch.operators.graph import connected_components, two_core
 from tillwatch.operators.proximity import pairs_within, with_diameter
-from tillwatch.operators.scan import scan
+from tillwatch.operators.scan import RowByRow, scan
 from tillwatch.operators.slices import HOT_ROWS_SETTING, SLICE, Slices
 
 POSITION = "struct<lat: double, lon: double>"
@@ -77,7 +77,7 @@ def test_a_salted_lookup_equals_a_left_join(spark, events):
 
 @pytest.mark.usefixtures("tiny_slices")
 def test_a_fold_that_never_forgets_still_settles_on_the_sequential_result(spark, events):
-    class Checksum:
+    class Checksum(RowByRow):
         inputs = ("value",)
         outputs = "before bigint"
 

@@ -2,6 +2,8 @@
 
 from unittest.mock import Mock
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from tests.support import assert_same_rows, at, equator, frame, records, run_sql
 from tillwatch.definitions import definition
 from tillwatch.functions.rules import Thresholds
 from tillwatch.functions.travel import distance_km
-from tillwatch.operators import scan, slices
+from tillwatch.operators import card_state, scan, slices
 from tillwatch.operators.screening import screen_against_profiles, screen_in_order, with_travel, with_verdict
 from tillwatch.sources.dataset import SCHEMAS, Dataset
 from tillwatch.sources.gazetteer import parse_places
@@ -21,7 +23,7 @@ PROFILES = "card_id string, ucl double, score double, bad_profile boolean, last_
 @pytest.fixture
 def judge(spark):
     """Screen (postcode, minutes) uses of one sound card that was last seen at postcode 0 at minute 0."""
-    places = parse_places(frame(spark, equator(0, 8, 9), SCHEMAS["gazetteer"]))
+    places = parse_places(frame(spark, equator(0, 8, 9, *range(10, 100, 10)), SCHEMAS["gazetteer"]))
     profiles = frame(spark, [("1", 1000.0, 500.0, False, 0, at())], PROFILES)
 
     def run(screen, uses, card="1", **options):
@@ -114,6 +116,26 @@ def test_a_flood_of_refused_copies_does_not_cost_a_pass_per_slice(judge, monkeyp
     assert len(slices_tried) > 40 and each_pass.call_count <= 3
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("laps", [12, 60])
+def test_a_card_cloned_to_ten_places_takes_the_same_few_passes_at_any_length(judge, monkeypatch, laps):
+    each_pass = Mock(wraps=scan._try_slices)
+    monkeypatch.setattr(scan, "_try_slices", each_pass)
+    uses = [(10 * (second % 10), 1 + second / 60) for second in range(10 * laps)]
+    assert judge(screen_in_order, uses) == ("G" + "F" * 9) * laps
+    assert each_pass.call_count <= scan.MAX_SPECULATIONS + 1
+
+
+@pytest.mark.parametrize("longitudes, walked", [([0, 1, 2, 3, 4, 5], 0), ([0, 1, 90, 91, 2, 3], 2)])
+def test_rows_are_walked_only_from_a_refusal_to_the_next_acceptance(monkeypatch, longitudes, walked):
+    single_speed = Mock(wraps=card_state._speed_kmh)
+    monkeypatch.setattr(card_state, "_speed_kmh", single_speed)
+    fold = card_state.LastGenuineSighting(max_speed_kmh=900)
+    rows = [(True, east, 3600 * hour, 0.0, float(east), 0, 0, 0.0, 0.0) for hour, east in enumerate(longitudes)]
+    _, state = fold.run(pa.record_batch(list(zip(*rows)), names=fold.inputs), np.array([0]), {})
+    assert single_speed.call_count == walked and state == rows[-1][1:5]
+
+
 @pytest.mark.parametrize("adapted_broadcast", ["10m", "-1"], ids=["join becomes a broadcast", "join is split"])
 def test_verdicts_survive_the_adapting_of_a_shuffled_profile_join(spark, data_dir, monkeypatch, adapted_broadcast):
     monkeypatch.setattr(slices, "is_small", lambda _: False)

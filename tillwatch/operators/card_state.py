@@ -1,13 +1,18 @@
-"""The step that carries a card's state from one transaction to the next; see ``scan`` for how it is run."""
+"""The fold that carries a card's state from one transaction to the next; see ``scan`` for how it is run."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import acos, cos, degrees, radians, sin, sqrt
+from math import acos, cos, degrees, isnan, radians, sin, sqrt
+
+import numpy as np
+import pyarrow as pa
 
 from tillwatch.functions.clock import HOUR
 from tillwatch.functions.moments import RECENT_AMOUNTS, SIGMAS
 from tillwatch.functions.travel import KM_PER_DEGREE, NO_SPEED
+from tillwatch.operators.scan import RowByRow
 
 # A sighting is where and when a card was seen. Every row brings its own, and the one in its card's profile.
 OWN_SIGHTING = ("postcode", "_seconds", "_lat", "_lon")
@@ -29,6 +34,31 @@ def _speed_kmh(last: tuple, now: tuple) -> float | None:
     return degrees(acos(max(-1.0, min(1.0, cosine)))) * KM_PER_DEGREE / (abs(seconds - last_seconds) / HOUR)
 
 
+def _speeds_kmh(last: np.ndarray, now: np.ndarray) -> np.ndarray:
+    """The same for many pairs, with a sighting in each row and NaN for null."""
+    _, last_seconds, last_lat, last_lon = last.T
+    _, seconds, lat, lon = now.T
+    start, end = np.radians(last_lat), np.radians(lat)
+    cosine = np.sin(start) * np.sin(end) + np.cos(start) * np.cos(end) * np.cos(np.radians(last_lon - lon))
+    km = np.where((lat == last_lat) & (lon == last_lon), 0, np.degrees(np.arccos(cosine.clip(-1, 1))) * KM_PER_DEGREE)
+    hours = np.abs(seconds - last_seconds) / HOUR
+    return np.divide(km, hours, out=np.full(len(km), NO_SPEED, float), where=hours > 0)
+
+
+def _sightings(rows: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
+    return np.column_stack([rows[name].to_numpy(zero_copy_only=False) for name in names])
+
+
+def _with_nulls(sighting: np.ndarray) -> tuple:
+    return tuple(None if isnan(value) else value for value in sighting.tolist())
+
+
+def _measured_from(accepted: np.ndarray, starts: np.ndarray, timelines: np.ndarray) -> np.ndarray:
+    """For each row, the last accepted one before it in its timeline, or else the row count plus its timeline."""
+    last = np.maximum.accumulate(np.append(-1, np.where(accepted, np.arange(len(accepted)), -1)))[:-1]
+    return np.where(last >= starts[timelines], last, len(accepted) + timelines)
+
+
 @dataclass(frozen=True)
 class LastGenuineSighting:
     """State: the sighting of the last row that was a candidate and not too fast.
@@ -41,16 +71,38 @@ class LastGenuineSighting:
     inputs = ("_candidate", *OWN_SIGHTING, *STORED_SIGHTING)
     outputs = "speed_kmh double, _from_postcode int, _from_seconds bigint"
 
-    def step(self, state: tuple | None, row: tuple) -> tuple[tuple, tuple]:
-        """See ``scan.Fold``."""
-        candidate, now, last = row[0], row[1:5], state or row[5:9]
-        speed = _speed_kmh(last, now)
-        genuine = candidate and (speed is None or speed <= self.max_speed_kmh)
-        return now if genuine else last, (speed, last[0], last[1])
+    def run(self, rows: pa.RecordBatch, starts: np.ndarray, states: Mapping[int, tuple]) -> tuple[Sequence, tuple]:
+        """See ``scan.Fold``.
+
+        Only a refusal for speed makes the state differ from the previous candidate. So all speeds are computed at once
+        on that assumption, and single rows are walked only from each refusal up to the next accepted candidate.
+        """
+        own, entries = _sightings(rows, OWN_SIGHTING), _sightings(rows, STORED_SIGHTING)[starts]
+        for start, state in states.items():
+            if state:
+                entries[np.searchsorted(starts, start)] = state
+        sightings, ends = np.vstack([own, entries]), np.append(starts[1:], len(own))
+        timelines = np.repeat(np.arange(len(starts)), ends - starts)
+        accepted = rows["_candidate"].to_numpy(zero_copy_only=False, writable=True)
+        sources = _measured_from(accepted, starts, timelines)
+        speeds = _speeds_kmh(sightings[sources], own)
+
+        walked = -1
+        for refused in np.flatnonzero(accepted & (speeds > self.max_speed_kmh)).tolist():
+            if refused <= walked:
+                continue
+            accepted[refused], last = False, _with_nulls(sightings[sources[refused]])
+            for walked in range(refused + 1, ends[timelines[refused]]):
+                sources[walked], speeds[walked] = sources[refused], _speed_kmh(last, _with_nulls(own[walked]))
+                if accepted[walked] and not speeds[walked] > self.max_speed_kmh:
+                    break
+                accepted[walked] = False
+        final = own[-1] if accepted[-1] else sightings[sources[-1]]
+        return (speeds, sightings[sources, 0], sightings[sources, 1]), _with_nulls(final)
 
 
 @dataclass(frozen=True)
-class SightingAndRecentAmounts:
+class SightingAndRecentAmounts(RowByRow):
     """State: the last genuine sighting and the recent genuine amounts, which set the limit once there are enough."""
 
     max_speed_kmh: float
@@ -59,7 +111,7 @@ class SightingAndRecentAmounts:
     outputs = f"{LastGenuineSighting.outputs}, _limit double"
 
     def step(self, state: tuple | None, row: tuple) -> tuple[tuple, tuple]:
-        """See ``scan.Fold``."""
+        """See ``scan.RowByRow``."""
         candidate, now, (amount, limit, stored_amounts) = row[0], row[1:5], row[9:]
         last, amounts = state or (row[5:9], [] if stored_amounts is None else stored_amounts.tolist())
         if len(amounts) == RECENT_AMOUNTS:

@@ -7,25 +7,29 @@ A hot key is folded in parallel by speculation (compare Mytkowicz, Musuvathi and
 machines", 2014). Every slice is first folded as if it opened the timeline. Each is then handed its predecessor's final
 state, and folded again unless it has been tried from that state before. When none is left to try, the chain of states
 is the sequential one. Folds that forget their past, as the card state does at each genuine transaction, settle in two
-passes; one that never forgets settles one slice per pass.
+passes. One that never forgets would settle a slice per pass, so after ``MAX_SPECULATIONS`` the rest of such a key is
+streamed through once, from its last settled slice.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwatch.operators.slices import SLICE, Slices, is_among
 
+MAX_SPECULATIONS = 3
 _OPENS = "_opens"
 _UNSTARTED = json.dumps(None)
 # The key as JSON, and the slice number.
@@ -35,71 +39,124 @@ Trials = dict[SliceName, dict[str, str]]
 
 
 class Fold(Protocol):
-    """One step of a fold. The state is ``None`` before a key's first row and must be expressible as JSON."""
+    """A fold over the columns ``inputs``. Its state is ``None`` before a key's first row, and expressible as JSON."""
 
     inputs: Sequence[str]
     outputs: str
 
+    def run(self, rows: pa.RecordBatch, starts: np.ndarray, states: Mapping[int, Any]) -> tuple[Sequence, Any]:
+        """The columns of ``outputs`` (a DDL string), and the state after the last row.
+
+        A timeline begins at each of the row numbers ``starts``, from the state that ``states`` has for it, if any.
+        """
+
+
+class RowByRow(ABC):
+    """A ``Fold`` that has no shortcut past stepping through every row."""
+
+    inputs: Sequence[str]
+
+    @abstractmethod
     def step(self, state: Any, row: tuple) -> tuple[Any, tuple]:
-        """The next state, and the values of ``outputs`` (a DDL string) for a row of ``inputs``."""
+        """The next state, and the values of ``outputs`` for a row of ``inputs``."""
+
+    def run(self, rows: pa.RecordBatch, starts: np.ndarray, states: Mapping[int, Any]) -> tuple[Sequence, Any]:
+        """See ``Fold``."""
+        values, outputs, state = zip(*(_plain(rows[name]) for name in self.inputs)), [], None
+        for start, end in itertools.pairwise([*starts.tolist(), len(rows)]):
+            state = states.get(start)
+            for row in itertools.islice(values, end - start):
+                state, output = self.step(state, row)
+                outputs.append(output)
+        return list(zip(*outputs)), state
 
 
-def scan(sliced: DataFrame, slices: Slices, fold: Fold) -> DataFrame:
-    """Append the fold's outputs to rows that carry ``SLICE``."""
+def scan(sliced: DataFrame, slices: Slices, fold: Fold, spent: Sequence[str] = ()) -> DataFrame:
+    """Append the fold's outputs to rows that carry ``SLICE``. The ``spent`` inputs are not sent back from Python."""
     entries = _settle(slices.hot_rows(sliced), slices, fold) if slices.any_hot else {}
     added = StructType.fromDDL(fold.outputs)
     added_arrow = to_arrow_schema(added)
 
     def append_outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, outputs, _ in _walk(batches, fold, entries):
-            for field, values in zip(added_arrow, zip(*outputs)):
-                batch = batch.append_column(field, pa.array(values, field.type))
-            yield batch.drop_columns(_OPENS)
+        state = None
+        for batch in filter(len, batches):
+            starts = _starts(batch)
+            states = {} if batch[_OPENS][0].is_valid else {0: state}
+            for start in starts[batch[SLICE].to_numpy()[starts] > 0].tolist():
+                states.setdefault(start, json.loads(entries.get(_name(batch, start), _UNSTARTED)))
+            outputs, state = fold.run(batch, starts, states)
+            for field, values in zip(added_arrow, outputs):
+                batch = batch.append_column(field, pa.array(values, field.type, from_pandas=True))
+            yield batch.drop_columns([_OPENS, *spent])
+
+    schema = StructType(sliced.drop(*spent).schema.fields + added.fields)
+    return _in_order(sliced, slices, slices.window).mapInArrow(append_outputs, schema)
+
 
-    return _in_order(sliced, slices).mapInArrow(append_outputs, StructType(sliced.schema.fields + added.fields))
+def _key(slices: Slices) -> Column:
+    return F.to_json(F.struct(*slices.keys))
 
 
-def _in_order(sliced: DataFrame, slices: Slices) -> DataFrame:
-    """Bring each slice's rows together in order, and put the key on its first row.
+def _in_order(sliced: DataFrame, slices: Slices, window: WindowSpec) -> DataFrame:
+    """Bring the rows of each ``window`` together in order, and put the key on the first row of each slice.
 
     A window obliges Spark to keep them so. It may drop a plain ``repartition`` after a join on the same key, and then
     scatter the rows when it adapts that join.
     """
-    is_first = F.row_number().over(slices.window) == 1
-    return sliced.withColumn(_OPENS, F.when(is_first, F.to_json(F.struct(*slices.keys))))
+    continues = F.lag(SLICE).over(window).eqNullSafe(F.col(SLICE))
+    return sliced.withColumn(_OPENS, F.when(~continues, _key(slices)))
 
 
 def _settle(hot: DataFrame, slices: Slices, fold: Fold) -> dict[SliceName, str]:
     """The true entry state of every slice of the hot keys. There are at most about ``MAX_SLICES`` of them."""
-    ordered = _in_order(hot, slices).select(_OPENS, SLICE, *fold.inputs).persist()
+    ordered = _in_order(hot, slices, slices.window).select(_OPENS, SLICE, *fold.inputs).persist()
     entries: dict[SliceName, str] = {}
     tried: Trials = defaultdict(dict)
     try:
         pending = ordered
-        while True:
-            for name, state in _exit_states(pending, fold, entries).items():
-                tried[name][entries.get(name, _UNSTARTED)] = state
+        for _ in range(MAX_SPECULATIONS):
+            for key, number, entry, reached in _try_slices(pending, fold, entries):
+                tried[key, number][entry] = reached
             entries = _hand_on(tried)
-            untried = {number for (key, number), exits in tried.items() if entries[key, number] not in exits}
+            untried = [name for name, exits in tried.items() if entries[name] not in exits]
             if not untried:
                 return entries
-            pending = ordered.where(is_among(SLICE, untried))
+            pending = ordered.where(is_among(SLICE, {number for _, number in untried}))
     finally:
         ordered.unpersist()
+    return entries | _fold_forward(hot, slices, fold, {name: entries[name] for name in untried})
 
 
-def _exit_states(ordered: DataFrame, fold: Fold, entries: dict[SliceName, str]) -> dict[SliceName, str]:
-    """Fold the slices in ``ordered`` and fetch one final state for each."""
+def _fold_forward(hot: DataFrame, slices: Slices, fold: Fold, untried: dict[SliceName, str]) -> dict[SliceName, str]:
+    """The entry states from each key's first untried slice on. That one's is true, as all before it have settled."""
+    firsts = dict(sorted(untried, reverse=True))
+    first_slice = F.map_from_arrays(F.lit(list(firsts)), F.lit(list(firsts.values())))[_key(slices)]
+    whole_key = Window.partitionBy(*slices.keys).orderBy(SLICE, *slices.order)
+    rest = _in_order(hot.where(F.col(SLICE) >= first_slice), slices, whole_key).select(_OPENS, SLICE, *fold.inputs)
+    trials = _try_slices(rest, fold, {name: untried[name] for name in firsts.items()}, chained=True)
+    return {(key, number): entry for key, number, entry, _ in trials}
 
-    def last_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reached = {}
-        for _, _, states in _walk(batches, fold, entries):
-            reached.update(states)
-        for (key, number), state in reached.items():
-            yield pa.record_batch({"key": [key], "number": [number], "state": [json.dumps(state)]})
 
-    found = ordered.mapInArrow(last_states, "key string, number bigint, state string").collect()
-    return {(key, number): state for key, number, state in found}
+def _try_slices(ordered: DataFrame, fold: Fold, entries: dict[SliceName, str], chained: bool = False) -> list[tuple]:
+    """Fold the slices in ``ordered``, and fetch the name, entry state and exit state of each.
+
+    A slice that is not in ``entries`` starts afresh, or, if ``chained``, where the one before it ended.
+    """
+
+    def fold_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trials, reached = [], _UNSTARTED
+        for batch in filter(len, batches):
+            for start, end in itertools.pairwise([*_starts(batch).tolist(), len(batch)]):
+                key, number = _name(batch, start)
+                if key is not None:
+                    reached = entries.get((key, number), reached if chained else _UNSTARTED)
+                    trials.append({"key": key, "number": number, "entry": reached})
+                _, state = fold.run(batch[start:end], np.zeros(1, int), {0: json.loads(reached)})
+                trials[-1]["reached"] = reached = json.dumps(state)
+        if trials:
+            yield pa.RecordBatch.from_pylist(trials)
+
+    return ordered.mapInArrow(fold_slices, "key string, number bigint, entry string, reached string").collect()
 
 
 def _hand_on(tried: Trials) -> dict[SliceName, str]:
@@ -116,28 +173,17 @@ def _hand_on(tried: Trials) -> dict[SliceName, str]:
     return entries
 
 
-def _walk(
-    batches: Iterator[pa.RecordBatch], fold: Fold, entries: dict[SliceName, str]
-) -> Iterator[tuple[pa.RecordBatch, list[tuple], dict[SliceName, Any]]]:
-    """Yield each batch with its rows' outputs and the state that each of its slices has reached."""
-    step, current, state = fold.step, None, None
-    for batch in filter(len, batches):
-        outputs, reached = [], {}
-        for name, row in zip(_tuples(batch, (_OPENS, SLICE)), _tuples(batch, fold.inputs)):
-            if name[0] is not None:
-                current, state = name, json.loads(entries[name]) if name in entries else None
-            state, output = step(state, row)
-            outputs.append(output)
-            reached[current] = state
-        yield batch, outputs, reached
-
-
-def _tuples(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple]:
-    """Rows of plain Python values. Going through NumPy is several times faster than ``to_pylist``."""
-    columns = []
-    for name in names:
-        column = batch.column(name)
-        values = np.full(len(column), None, dtype=object)
-        values[column.is_valid().to_numpy(zero_copy_only=False)] = column.drop_null().to_numpy(zero_copy_only=False)
-        columns.append(values.tolist())
-    return zip(*columns)
+def _starts(batch: pa.RecordBatch) -> np.ndarray:
+    """The rows that open a slice, and the first row in any case."""
+    return np.append(0, np.flatnonzero(batch[_OPENS][1:].is_valid().to_numpy(zero_copy_only=False)) + 1)
+
+
+def _name(batch: pa.RecordBatch, row: int) -> SliceName:
+    return batch[_OPENS][row].as_py(), batch[SLICE][row].as_py()
+
+
+def _plain(column: pa.Array) -> list:
+    """Python values. Going through NumPy is several times faster than ``to_pylist``."""
+    values = np.full(len(column), None, dtype=object)
+    values[column.is_valid().to_numpy(zero_copy_only=False)] = column.drop_null().to_numpy(zero_copy_only=False)
+    return values.tolist()

@@ -117,7 +117,7 @@ def judge_in_order(
         "last_ts": F.timestamp_seconds("_from_seconds"),
         "ucl": F.col("_limit" if adaptive_limits else "ucl"),
     }
-    walked = scan(rows, slices, fold).withColumns(state_before)
+    walked = scan(rows, slices, fold, spent=list(fold_inputs)).withColumns(state_before)
     return with_verdict(walked.select(*profiled.drop(SLICE).columns, "speed_kmh"), thresholds)
 
 
