@@ -64,6 +64,17 @@ def test_bare_fractions_keep_every_digit(spark):
     assert decoded(spark, payloads, "card_id", "amount") == expected
 
 
+def test_bare_not_a_number_is_broken_json(spark):
+    payloads = [PLAIN.replace("}", f', "rate": {word}}}') for word in ("NaN", "Infinity", "-Infinity")]
+    assert decoded(spark, payloads) == [NOTHING] * 3
+
+
+def test_a_card_id_keeps_its_text_unless_it_is_nested(spark):
+    cards = {"-0": "-0", "0": "0", "-0.50": "-0.50", '"[1]"': "[1]", '"{}"': "{}", '{"a":1}': None, "[1]": None}
+    payloads = [f'{{"card_id" : {card}, "amount": -0}}' for card in cards]
+    assert decoded(spark, payloads, "card_id", "amount") == [(card, 0) for card in cards.values()]
+
+
 def test_numbers_must_fit_their_column(spark):
     numbers = [(2**63 - 1, 2**31 - 1), (2**63, 2**31), ("-12.7", "01001")]
     payloads = [payload("1", amount, postcode, at()) for amount, postcode in numbers]

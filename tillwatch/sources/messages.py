@@ -19,11 +19,14 @@ PAYLOAD_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
 
 # From the first "{" to the last "}" of the first line that has both. Anchoring keeps the search linear.
 OBJECT_SPAN = r"(?:\A|[\r\n])[^{\r\n]*+(\{[^\r\n]*\})"
-# A bare number with a fraction or exponent. The JSON reader would respell it through a double and lose digits.
-BARE_FRACTION = (
+# A bare number with a fraction or exponent, or minus zero. The JSON reader would respell it, and might lose digits.
+RESPELLED_NUMBER = (
     r'("(?:card_id|member_id|amount|postcode|pos_id)"\s*+:\s*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+    r"((?:-0(?![0-9])|-?(?:0|[1-9][0-9]*+)(?=[.eE]))(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
 )
+# The name of a card id that is an object or an array. The JSON reader would take its source text for the id.
+NESTED_CARD = r'"card_id"(?=\s*+:\s*+[\[{])'
+STRICT_JSON = {"allowNonNumericNumbers": "false"}
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -34,11 +37,12 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     unescaped = F.replace(F.col("payload"), F.lit('\\"'), F.lit('"'))
     spans = messages.withColumn("_span", F.regexp_extract(unescaped, OBJECT_SPAN, 1))
-    parsed = spans.withColumn("_parsed", F.from_json("_span", PAYLOAD_SCHEMA))
-    # Only the few messages with a point in a number pay for the second, exact reading.
-    maybe_respelled = F.concat_ws("", *(f"_parsed.{name}" for name in FIELDS)).contains(".")
-    exact = F.from_json(F.regexp_replace("_span", BARE_FRACTION, '$1"$2"'), PAYLOAD_SCHEMA)
-    fields = F.when(maybe_respelled, exact).otherwise(F.col("_parsed"))
+    parsed = spans.withColumn("_parsed", F.from_json("_span", PAYLOAD_SCHEMA, STRICT_JSON))
+    # Only the few messages that may have been misread pay for the second, exact reading.
+    has_point = F.concat_ws("", *(f"_parsed.{name}" for name in FIELDS)).contains(".")
+    doubtful = has_point | F.substring("_parsed.card_id", 1, 1).isin("0", "{", "[")
+    guarded = F.regexp_replace(F.regexp_replace("_span", RESPELLED_NUMBER, '$1"$2"'), NESTED_CARD, '""')
+    fields = F.when(doubtful, F.from_json(guarded, PAYLOAD_SCHEMA, STRICT_JSON)).otherwise(F.col("_parsed"))
     return with_typed_fields(parsed.withColumn("_fields", once(fields)).select(*messages.columns, "_fields.*"))
 
 
