@@ -3,25 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, records, run_sql, settings, tuples
+from tests.support import assert_same_rows, at, frame, payload, records, run_sql, settings, tuples, write_dataset
 from tillwatch.definitions import definition
 from tillwatch.operators.screening import screen_against_profiles, screen_in_order
 from tillwatch.plans.ledger.quality import history_report
 from tillwatch.plans.ledger.upkeep import backfill, compact, load_history_file, stored_ledger
-from tillwatch.plans.profiles.loads import (
-    ProfileStore,
-    accept_lines,
-    change_log_table,
-    extend_change_log,
-    load_profile_files,
-)
+from tillwatch.plans.profiles.loads import accept_lines, change_log_table, extend_change_log, load_profile_files
 from tillwatch.plans.profiles.members import holders_with_scores, ingest
 from tillwatch.plans.profiles.upkeep import export_profiles, merge_new_limits, merge_new_scores
 from tillwatch.sources import members
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.gazetteer import load_gazetteer_file
 from tillwatch.sources.ledger import ledger_table
-from tillwatch.sources.profiles import CELLS, profile_table, without_origin
+from tillwatch.sources.profile_store import ProfileStore
+from tillwatch.sources.profiles import CELLS, FAULTS, profile_table, without_origin
 from tillwatch.sources.tables import Table
 
 HEADER = "card_id,member_id,amount,postcode,pos_id,transaction_dt,status"
@@ -51,6 +46,7 @@ def test_history_is_numbered_in_file_order_across_splits_and_replaces_the_ledger
     first = tuples(ledger_table(spark, paths[1]).read())
     loaded = load_history_file(spark, *paths)
     expected = [(number, "9000", 1, number, 1001, 7, at(), "GENUINE") for number in range(900)]
+    assert any("/txn_date=2024-03-01/" in file for file in loaded.inputFiles())
     assert tuples(loaded) == [*expected, (900, *[None] * 7)]
     assert tuples(ledger_table(spark, paths[1]).read()) == first
     assert tuples(Table(spark, paths[2], "raw_line string").read()) == [("",), ("a,b",), ("a,b",), ("a,b",)]
@@ -98,6 +94,21 @@ def test_profile_files_are_read_by_their_own_headers_and_upserted(spark, tmp_pat
     assert problems == [*whole_file, ("no_card_id", ""), ("too_many_fields", "1,2,3,4,5,6,7")]
 
 
+@pytest.mark.parametrize("paths", [["a.csv", "b.csv", "."], ["b.csv", "a.csv"], [".", "."]])
+def test_files_of_one_load_time_give_the_same_profiles_however_they_are_grouped(spark, tmp_path, paths):
+    (tmp_path / "files").mkdir()
+    for name, lines in (("a.csv", "2,,500,1,20\n1,,500,1,100\n"), ("b.csv", "1,,500,1,999\n")):
+        (tmp_path / "files" / name).write_text(f"card_id,transaction_dt,score,postcode,UCL\n{lines}")
+    location = str(tmp_path / "profiles")
+    for path in paths:
+        profiles = load_profile_files(
+            spark, str(tmp_path / "files" / path), location, str(tmp_path / "quarantine"), at()
+        )
+    assert tuples(profiles, "card_id", "ucl") == [("1", 999), ("2", 20)]
+    versions = tuples(ProfileStore(spark, location).versions.read(), "card_id", "version_no", "ucl")
+    assert versions == [("1", 1, 999), ("1", 2, 100), ("2", 1, 20)]
+
+
 def test_loading_in_stages_and_then_again_equals_loading_once(spark, tmp_path, awkward):
     rows = accept_lines(awkward.table("profile_lines"), str(tmp_path / "quarantine"))
     store, log = ProfileStore(spark, str(tmp_path / "profiles")), change_log_table(spark, str(tmp_path / "changes"))
@@ -148,11 +159,25 @@ def test_refreshes_touch_only_their_own_cell_and_can_be_repeated(spark, tmp_path
         merge_new_scores(profiles, holders)
         states.append(tuples(profiles.read()))
     assert states[0] == states[1] != tuples(original)
-    assert tuples(profiles.read().drop("ucl", "score")) == tuples(original.drop("ucl", "score"))
+    refreshed = (*FAULTS, *FAULTS.values(), "bad_profile")
+    assert tuples(profiles.read().drop(*refreshed)) == tuples(original.drop(*refreshed))
     scores = run_sql(awkward.folder, f"SELECT card_id, score FROM ({definition('refresh_scores')})")
     assert_same_rows(records(profiles.read().select("card_id", "score")), scores)
 
 
+def test_a_new_score_repairs_a_profile_only_if_the_score_was_its_fault(spark, tmp_path):
+    cells = {"1": ("oops", "100"), "2": ("oops", ""), "3": ("oops", "oops"), "4": ("", "oops"), "5": ("oops", "100")}
+    tables = {
+        "card_profiles": [(card, None, score, None, ucl) for card, (score, ucl) in cells.items()],
+        "pos_messages": [(int(card), at(), payload(card, 10, 0, at())) for card in cells],
+    }
+    data, profiles = Dataset(spark, write_dataset(tmp_path, **tables)), profile_table(spark, str(tmp_path / "profiles"))
+    profiles.replace(without_origin(data.profiles))
+    merge_new_scores(profiles, frame(spark, [(card, 500.0) for card in "1234"], "card_id string, score double"))
+    verdicts = tuples(screen_against_profiles(data.messages, profiles.read(), data.places), "card_id", "status")
+    assert [status for _, status in verdicts] == ["GENUINE", "GENUINE", "error", "error", "error"]
+
+
 def test_a_second_backfill_inserts_nothing(awkward):
     ledger = stored_ledger(awkward)
     history = tuples(ledger.read())

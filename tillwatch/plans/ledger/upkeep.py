@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.clock import utc_date
 from tillwatch.functions.rules import is_error
 from tillwatch.operators.screening import screen_against_profiles
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.history import SHORT, history_transactions, read_history_lines, split_history
+from tillwatch.sources.history import HEADER, SHORT, read_history_lines, split_history, with_typed_history
 from tillwatch.sources.ledger import as_transactions, history_entries, ledger_table, stream_entries
 from tillwatch.sources.lines import numbered
 from tillwatch.sources.messages import FIELDS
@@ -21,44 +22,49 @@ def load_history_file(spark: SparkSession, path: str, ledger_location: str, quar
 
     Lines with too few fields go to the quarantine unchanged. The old ledger stays readable until the new one is whole.
     """
-    lines = split_history(read_history_lines(spark, path))
-    store(lines.where(F.col("kind") == SHORT).select("_split.file_path", "raw_line"), quarantine_location)
-    transactions = numbered(history_transactions(lines), "txn_id")
-    stored = ledger_table(spark, ledger_location).replace(history_entries(transactions))
+    lines = split_history(read_history_lines(spark, path)).where(F.col("kind") != HEADER)
+    short = F.when(F.col("kind") == SHORT, F.struct("_split.file_path", "raw_line"))
+    is_data = F.col("short").isNull()
+    rows = numbered(with_typed_history(lines.withColumn("short", short)), "txn_id", counted=is_data)
+    store(rows.where(~is_data).select("short.*"), quarantine_location)
+    stored = _replace_by_date(ledger_table(spark, ledger_location), history_entries(rows.where(is_data)))
     return stored.select(F.col("source_id").alias("row_key"), *FIELDS, "status")
 
 
 def backfill(ledger: Table, verdicts: DataFrame) -> DataFrame:
-    """Append the judged transactions that fall within the ledger's time span but are not in it; return those rows.
+    """Append the judged transactions that the ledger lacks, and return those rows.
 
     Messages equal in all six fields are one transaction, stored under the first of them.
     """
-    stored = ledger.read()
-    span = stored.agg(F.struct(F.min("transaction_dt").alias("first"), F.max("transaction_dt").alias("last"))).scalar()
     transactions = materialize(
-        verdicts.where(~is_error() & F.col("transaction_dt").between(span["first"], span["last"]))
+        verdicts.where(~is_error())
         .groupBy(*FIELDS, "status")
         .agg(F.min("msg_id").alias("msg_id"), F.count("*").alias("copies")),
         "feed-transactions",
     )
-    # Ledger rows older than the feed cannot match, and they are nearly all of it.
-    feed_start = transactions.agg(F.min("transaction_dt")).scalar()
-    recorded = stored.where(F.col("transaction_dt") >= feed_start).select(F.struct(*FIELDS).alias("recorded"))
+    # Ledger days before the feed cannot match, and they are nearly all of it.
+    first_day = transactions.agg(F.min(utc_date("transaction_dt"))).scalar()
+    recorded = ledger.read().where(F.col("txn_date") >= first_day).select(F.struct(*FIELDS).alias("recorded"))
     missing = transactions.join(recorded.distinct(), F.struct(*FIELDS) == F.col("recorded"), "left_anti")
     return ledger.append(stream_entries(missing, copies=F.col("copies")))
 
 
+def last_writes(transactions: DataFrame) -> DataFrame:
+    """Of the rows that are equal in all six fields, the one with the greatest ``txn_id``, and their ``copies``."""
+    rest = transactions.drop(*FIELDS, "copies").columns
+    copies = F.sum("copies") if "copies" in transactions.columns else F.count("*")
+    last = F.max_by(F.struct(*rest), "txn_id").alias("last")
+    return transactions.groupBy(*FIELDS).agg(last, copies.alias("copies")).select(*FIELDS, "last.*", "copies")
+
+
 def compact(ledger: Table) -> DataFrame:
     """Rewrite the ledger with a folder per date and one row per transaction, that of its last write; return it."""
-    last_write = F.max_by(F.struct("origin", "source_id", "row_key", "status"), "txn_id")
-    merged = (
-        as_transactions(ledger.read())
-        .groupBy(*FIELDS, "txn_date")
-        .agg(last_write.alias("last_write"), F.sum("copies").alias("copies"))
-        .select("*", "last_write.*")
-    )
-    # Rebalancing gives each date few files, yet splits a date that is too large for one task.
-    return ledger.replace(merged.hint("rebalance", "txn_date"), partition_by=["txn_date"])
+    return _replace_by_date(ledger, last_writes(as_transactions(ledger.read())))
+
+
+def _replace_by_date(ledger: Table, entries: DataFrame) -> DataFrame:
+    """Rebalancing gives each date few files, yet splits a date that is too large for one task."""
+    return ledger.replace(entries.hint("rebalance", "txn_date"), partition_by=["txn_date"])
 
 
 def stored_ledger(data: Dataset) -> Table:
@@ -69,9 +75,12 @@ def stored_ledger(data: Dataset) -> Table:
 
 
 def backfill_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the feed with the ledger, and return the transactions that had to be inserted."""
+    """Reconcile the feed with the ledger over the ledger's time span, and return what had to be inserted."""
     data = Dataset(spark, data_dir)
-    inserted = backfill(stored_ledger(data), screen_against_profiles(data.messages, data.profiles, data.places))
+    time = F.col("transaction_dt")
+    span = data.ledger.agg(F.struct(F.min(time).alias("first"), F.max(time).alias("last"))).scalar()
+    verdicts = screen_against_profiles(data.messages, data.profiles, data.places)
+    inserted = backfill(stored_ledger(data), verdicts.where(time.between(span["first"], span["last"])))
     return inserted.select(F.col("source_id").alias("msg_id"), *FIELDS, "status", "copies")
 
 

@@ -12,19 +12,16 @@ from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.slices import Slices
 from tillwatch.sources import profiles as files
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.profiles import CELLS, VERSION_SCHEMA, profile_table, without_origin
+from tillwatch.sources.profile_store import ProfileStore, newer_than_profile
+from tillwatch.sources.profiles import CELLS, LOAD_ORDER, without_origin
 from tillwatch.sources.tables import KeyedTable, Table
 from tillwatch.workspace import materialize, new_folder
 
-KEPT_VERSIONS = 5
-LOAD_ORDER = ("loaded_at", "line_id")
-VERSION_COLUMNS = ("card_id", *LOAD_ORDER, *CELLS)
-
 # The cells that decide verdicts regardless of travel; a version that alters none of them is not a change.
 TERMS = ("ucl", "score", "bad_profile")
 CHANGE_SCHEMA = (
     "card_id string, change_no int, ucl double, score double, bad_profile boolean, "
-    "valid_from timestamp, valid_to timestamp, line_id bigint"
+    "valid_from timestamp, valid_to timestamp, source_file string, line_id bigint"
 )
 
 
@@ -36,35 +33,6 @@ def accept_lines(lines: DataFrame, quarantine_location: str) -> DataFrame:
     return files.accepted_profiles(checked)
 
 
-class ProfileStore:
-    """The profile table and, in a subfolder, the newest ``KEPT_VERSIONS`` loaded versions of each card."""
-
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self.current = profile_table(spark, location)
-        self.versions = KeyedTable(spark, f"{location}/versions", f"{VERSION_SCHEMA}, version_no int", ["card_id"])
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Let each card's last row in ``LOAD_ORDER`` replace its whole profile. Other cards are not touched.
-
-        A row that is not newer than the card's profile changes nothing, so a load can safely be repeated, even
-        after screening has moved the card on.
-        """
-        self.versions.create_if_missing(self.current.read().withColumn("version_no", F.lit(1)))
-        earlier = self.versions.read().join(rows.select("card_id").distinct(), "card_id", "left_semi")
-        candidates = earlier.select(*VERSION_COLUMNS).union(rows.select(*VERSION_COLUMNS)).distinct()
-        newest_first = [F.desc(name) for name in LOAD_ORDER]
-        kept = self.versions.upsert(top_rows(candidates, ["card_id"], newest_first, KEPT_VERSIONS, rank="version_no"))
-        winners = newer_than_profile(kept.where(F.col("version_no") == 1), self.current.read())
-        self.current.upsert(winners.withColumn("last_msg_id", F.lit(None).cast("bigint")))
-
-
-def newer_than_profile(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The loaded rows that come later in ``LOAD_ORDER`` than their card's row in ``profiles``, if it has one."""
-    held = profiles.select("card_id", F.struct(*LOAD_ORDER).alias("_held"))
-    is_newer = F.col("_held").isNull() | (F.struct(*LOAD_ORDER) > F.col("_held"))
-    return rows.join(held, "card_id", "left").where(is_newer).drop("_held")
-
-
 def load_profile_files(
     spark: SparkSession, path: str, location: str, quarantine_location: str, loaded_at: datetime | None = None
 ) -> DataFrame:
@@ -131,7 +99,8 @@ def _landed_rows(data: Dataset) -> DataFrame:
     return accept_lines(data.table("profile_lines"), new_folder(data.spark, "profile-quarantine"))
 
 
-def _loaded_store(data: Dataset) -> ProfileStore:
+def loaded_store(data: Dataset) -> ProfileStore:
+    """A new store that holds the data folder's profiles with all its landed profile files loaded."""
     store = ProfileStore(data.spark, new_folder(data.spark, "profiles"))
     store.current.create_if_missing(without_origin(data.profiles))
     store.upsert(_landed_rows(data))
@@ -140,17 +109,17 @@ def _loaded_store(data: Dataset) -> ProfileStore:
 
 def read_profile_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the landed profile files; unusable files and lines go to a quarantine."""
-    return _landed_rows(Dataset(spark, data_dir))
+    return _landed_rows(Dataset(spark, data_dir)).select("line_id", "loaded_at", "card_id", *CELLS)
 
 
 def load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profile table after the landed profile files have been upserted into it."""
-    return _loaded_store(Dataset(spark, data_dir)).current.read().select("card_id", *CELLS, "line_id")
+    return loaded_store(Dataset(spark, data_dir)).current.read().select("card_id", *CELLS, "line_id")
 
 
 def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest stored versions of each card's profile after those loads, the newest numbered 1."""
-    versions = _loaded_store(Dataset(spark, data_dir)).versions.read()
+    versions = loaded_store(Dataset(spark, data_dir)).versions.read()
     return versions.select("card_id", "version_no", "line_id", "loaded_at", *CELLS)
 
 
@@ -158,7 +127,7 @@ def profile_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which limit and score held for each card from when to when."""
     log = change_log_table(spark, new_folder(spark, "profile-changes"))
     extend_change_log(log, _all_versions(Dataset(spark, data_dir)))
-    return log.read().drop("line_id")
+    return log.read().drop("source_file", "line_id")
 
 
 def profile_load_effects(spark: SparkSession, data_dir: str) -> DataFrame:

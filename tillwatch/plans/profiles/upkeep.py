@@ -12,7 +12,7 @@ from tillwatch.operators.screening import screen_in_order
 from tillwatch.plans.profiles.limits import latest_genuine
 from tillwatch.plans.profiles.members import holders_with_scores
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.profiles import profile_table, without_origin, write_profile_files
+from tillwatch.sources.profiles import profile_table, with_new_cell, without_origin, write_profile_files
 from tillwatch.sources.tables import KeyedTable
 from tillwatch.workspace import materialize, new_folder
 
@@ -51,25 +51,21 @@ def merge_new_limits(profiles: KeyedTable, verdicts: DataFrame, ledger: DataFram
     live = verdicts.where(is_genuine()).select(*columns, F.lit(True).alias("is_live"), F.col("msg_id").alias("id"))
     past = ledger.where(is_genuine() & present(*columns)).select(*columns, F.lit(False), "txn_id")
     live = materialize(live, "genuine")
+    active = live.select("card_id").distinct()
     newest_first = [F.desc("transaction_dt"), F.desc("is_live"), F.desc("id")]
     recent = (
         top_rows(live.union(past), ["card_id"], newest_first, moments.RECENT_AMOUNTS)
         .groupBy("card_id")
         .agg(F.collect_list("amount").alias("amounts"))
-        .join(live.select("card_id").distinct(), "card_id")
+        .join(active, "card_id")
     )
     limits = moments.with_moments(recent, "amounts").select("card_id", moments.upper_limit().alias("ucl"))
-    return profiles.upsert(profiles.read().drop("ucl").join(limits, "card_id"))
+    return profiles.upsert(with_new_cell(profiles.read(), limits, "ucl").join(active, "card_id"))
 
 
 def merge_new_scores(profiles: KeyedTable, holders: DataFrame, thresholds: Thresholds = STANDARD) -> DataFrame:
     """Upsert the holders' scores into the profiles, and report for every card what that does to the score rule."""
-    compared = (
-        profiles.read()
-        .withColumnRenamed("score", "old_score")
-        .join(holders.select("card_id", "score"), "card_id", "left")
-        .withColumn("score", F.coalesce("score", "old_score"))
-    )
+    compared = with_new_cell(profiles.read().withColumn("old_score", F.col("score")), holders, "score")
     profiles.upsert(compared.where(~F.col("score").eqNullSafe(F.col("old_score"))))
     was_low, is_low = (holds(F.col(name) < thresholds.min_score) for name in ("old_score", "score"))
     effect = F.when(is_low == was_low, "none").when(is_low, "blocked").otherwise("released")

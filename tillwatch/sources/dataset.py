@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.operators.joins import source_bytes
 from tillwatch.sources import gazetteer, members
 from tillwatch.sources.messages import MESSAGE_SCHEMA, TRANSACTION_SCHEMA, decode
-from tillwatch.sources.profiles import typed_cells
+from tillwatch.sources.profiles import cell_faults, typed_cells
 
 SCHEMAS = {
     "card_transactions": f"txn_id bigint, {TRANSACTION_SCHEMA}, status string",
@@ -59,7 +59,7 @@ class Dataset:
     @cached_property
     def profiles(self) -> DataFrame:
         """The profiles as they stood before the feed, typed."""
-        return self.table("card_profiles").select("card_id", *typed_cells())
+        return self.table("card_profiles").select("card_id", *typed_cells(), *cell_faults())
 
     @cached_property
     def places(self) -> DataFrame:

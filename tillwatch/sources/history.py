@@ -40,7 +40,7 @@ def split_history(lines: DataFrame) -> DataFrame:
     return split.withColumns({"kind": kind, **texts}).drop("_fields")
 
 
-def history_transactions(split: DataFrame) -> DataFrame:
-    """The data lines of ``split_history``, typed. A line with unreadable values stays, with nulls in their place."""
+def with_typed_history(split: DataFrame) -> DataFrame:
+    """The lines of ``split_history``, typed. A line with unreadable values stays, with nulls in their place."""
     texts = {name: F.nullif(F.col(name), F.lit("")) for name in ("card_id", "status")}
-    return with_typed_fields(split.where(F.col("kind") == DATA).drop("kind", "raw_line")).withColumns(texts)
+    return with_typed_fields(split.drop("kind", "raw_line")).withColumns(texts)

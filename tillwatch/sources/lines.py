@@ -15,15 +15,20 @@ def with_split(scanned: DataFrame) -> DataFrame:
     return scanned.select("*", F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"))
 
 
-def numbered(rows: DataFrame, column: str) -> DataFrame:
-    """Number the rows from 0 without gaps, by file name and then by place in the file.
+def numbered(rows: DataFrame, column: str, counted: Column | None = None, per_file: bool = False) -> DataFrame:
+    """Number the rows from 0 without gaps, by file name and then by place in the file, or else afresh ``per_file``.
 
-    Rows may have been filtered or parsed since ``with_split``, but not shuffled. They are not shuffled here either:
-    a row's number is its place within its split plus the sizes of the earlier splits. They are written out once so
-    that both terms refer to the same splits.
+    Rows that are not ``counted`` get null. Rows may have been filtered or parsed since ``with_split``, but not
+    shuffled. They are not shuffled here either: a row's number is its place within its split plus the sizes of the
+    earlier splits. They are written out once so that both terms refer to the same splits.
     """
-    stored = materialize(rows.withColumn("_read_order", F.monotonically_increasing_id()), "lines")
-    splits = stored.groupBy("_split").agg(F.max("_read_order").alias("_last"), F.count("*").alias("_through"))
-    splits = materialize(Slices.plan(splits, [], ["_split"]).running(splits, {"_through": F.sum}), "splits")
+    # The counter advances only where it is evaluated.
+    read_order = F.when(F.lit(True) if counted is None else counted, F.monotonically_increasing_id())
+    stored = materialize(rows.withColumn("_read_order", read_order), "lines")
+    splits = stored.groupBy("_split", F.col("_split.file_path").alias("_file")).agg(
+        F.max("_read_order").alias("_last"), F.count("_read_order").alias("_through")
+    )
+    slices = Slices.plan(splits, ["_file"] if per_file else [], ["_split"])
+    splits = materialize(slices.running(splits, {"_through": F.sum}), "splits")
     number = F.col("_through") - 1 - (F.col("_last") - F.col("_read_order"))
     return lookup_join(stored, splits, "_split").select(number.alias(column), *rows.drop("_split").columns)

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.functions.clock import utc_text
 from tillwatch.functions.parsing import csv_fields, decimal_number, is_blank, profile_time, unquote, whole_number
@@ -18,10 +19,13 @@ from tillwatch.workspace import materialize
 FILE_COLUMNS = ("card_id", "transaction_dt", "score", "postcode", "UCL")
 
 CELLS = ("ucl", "score", "bad_profile", "last_postcode", "last_ts")
-# ``loaded_at`` and ``line_id`` name the file line that a profile came from, and order a card's versions.
+# Which cell made a profile bad, so that replacing that cell can make it good again.
+FAULTS = {"ucl": "bad_ucl", "score": "bad_score"}
+# The file line that a profile came from. Lines that were landed with ids of their own need no ``source_file``.
+LOAD_ORDER = ("loaded_at", "source_file", "line_id")
 VERSION_SCHEMA = (
     "card_id string, ucl double, score double, bad_profile boolean, last_postcode int, last_ts timestamp, "
-    "loaded_at timestamp, line_id bigint"
+    "loaded_at timestamp, line_id bigint, source_file string, bad_ucl boolean, bad_score boolean"
 )
 # ``last_msg_id`` is the live message that last moved the place and time.
 PROFILE_SCHEMA = f"{VERSION_SCHEMA}, last_msg_id bigint"
@@ -39,8 +43,18 @@ def load_table(spark: SparkSession, location: str) -> Table:
 
 def without_origin(profiles: DataFrame) -> DataFrame:
     """Complete profiles that no file line or message produced, so that they fit ``PROFILE_SCHEMA``."""
-    origin = {"loaded_at": "timestamp", "line_id": "bigint", "last_msg_id": "bigint"}
-    return profiles.withColumns({name: F.lit(None).cast(sql_type) for name, sql_type in origin.items()})
+    missing = (field for field in StructType.fromDDL(PROFILE_SCHEMA) if field.name not in profiles.columns)
+    return profiles.withColumns({field.name: F.lit(None).cast(field.dataType) for field in missing})
+
+
+def with_new_cell(profiles: DataFrame, values: DataFrame, cell: str) -> DataFrame:
+    """Replace ``ucl`` or ``score`` where ``values`` has one. The profile then stays bad only by the other cell."""
+    joined = profiles.join(values.select("card_id", F.col(cell).alias("_new")), "card_id", "left")
+    # Where the cause was not recorded, every empty cell of a bad profile is under suspicion.
+    faults = {flag: F.coalesce(flag, F.col("bad_profile") & F.col(name).isNull()) for name, flag in FAULTS.items()}
+    faults[FAULTS[cell]] &= F.col("_new").isNull()
+    replaced = {cell: F.coalesce("_new", cell), "bad_profile": F.greatest(*faults.values()), **faults}
+    return joined.withColumns(replaced).drop("_new")
 
 
 def typed_cells() -> list[Column]:
@@ -49,22 +63,32 @@ def typed_cells() -> list[Column]:
     A blank limit or score only turns its rule off. An unreadable one marks the profile as bad, because a verdict
     based on it could not be trusted.
     """
-    ucl, score = F.col("ucl"), F.col("score")
-    ucl_value, score_value = decimal_number(ucl), decimal_number(score)
     return [
-        ucl_value.alias("ucl"),
-        score_value.alias("score"),
-        ((ucl_value.isNull() & ~is_blank(ucl)) | (score_value.isNull() & ~is_blank(score))).alias("bad_profile"),
+        decimal_number(F.col("ucl")).alias("ucl"),
+        decimal_number(F.col("score")).alias("score"),
+        (_is_unreadable("ucl") | _is_unreadable("score")).alias("bad_profile"),
         whole_number(F.col("postcode"), "int").alias("last_postcode"),
         profile_time(F.col("transaction_dt")).alias("last_ts"),
     ]
 
 
+def cell_faults() -> list[Column]:
+    """The ``FAULTS``, read from the text columns ``ucl`` and ``score``."""
+    return [_is_unreadable(cell).alias(flag) for cell, flag in FAULTS.items()]
+
+
+def _is_unreadable(cell: str) -> Column:
+    return decimal_number(F.col(cell)).isNull() & ~is_blank(F.col(cell))
+
+
 def read_profile_lines(spark: SparkSession, path: str, loaded_at: datetime) -> DataFrame:
-    """The lines of the profile files at ``path``, numbered across files, for a load that takes effect at one time."""
+    """The lines of the profile files at ``path``, for a load that takes effect at one time.
+
+    Lines are ranked by file name and then place in the file, so it does not matter which files are loaded together.
+    """
     scanned = with_split(spark.read.text(path)).withColumn("file_name", F.col("_split.file_path"))
-    lines = numbered(scanned, "line_id")
-    return lines.select("line_id", "file_name", F.lit(loaded_at).alias("loaded_at"), F.col("value").alias("raw_line"))
+    lines = numbered(scanned, "line_id", per_file=True).withColumnRenamed("value", "raw_line")
+    return lines.withColumns({"loaded_at": F.lit(loaded_at), "source_file": F.col("file_name")})
 
 
 def check_profile_lines(lines: DataFrame) -> DataFrame:
@@ -72,6 +96,8 @@ def check_profile_lines(lines: DataFrame) -> DataFrame:
 
     Spark's CSV reader applies one column order to all files, so the headers are joined in instead.
     """
+    if "source_file" not in lines.columns:
+        lines = lines.withColumn("source_file", F.lit(None).cast("string"))
     names = F.transform(csv_fields(F.col("header")), unquote)
     headers = lines.groupBy("file_name").agg(
         F.min("line_id").alias("header_id"), F.min_by("raw_line", "line_id").alias("header")
@@ -99,14 +125,14 @@ def check_profile_lines(lines: DataFrame) -> DataFrame:
         .withColumn("card_id", card_id)
         .withColumn("problem", problem)
         .withColumn("raw_line", F.when(F.col("problem").isNotNull(), F.col("raw_line")))
-        .select(*lines.columns, "problem", "card_id", *typed_cells())
+        .select(*lines.columns, "problem", "card_id", *typed_cells(), *cell_faults())
     )
     return materialize(checked, "profile-lines")
 
 
 def accepted_profiles(checked: DataFrame) -> DataFrame:
     """The typed profile rows among the lines of ``check_profile_lines``, repeated cards included."""
-    return checked.where(F.col("problem").isNull()).select("line_id", "loaded_at", "card_id", *CELLS)
+    return checked.where(F.col("problem").isNull()).select("card_id", *LOAD_ORDER, *CELLS, *FAULTS.values())
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

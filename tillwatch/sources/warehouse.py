@@ -11,7 +11,8 @@ from tillwatch.sources.folders import Folder
 from tillwatch.sources.gazetteer import place_table
 from tillwatch.sources.ledger import ledger_table
 from tillwatch.sources.messages import TRANSACTION_SCHEMA
-from tillwatch.sources.profiles import PROFILE_SCHEMA, load_table, profile_table
+from tillwatch.sources.profile_store import ProfileStore
+from tillwatch.sources.profiles import PROFILE_SCHEMA
 from tillwatch.sources.tables import Table
 
 # A verdict records the message, the card's whole profile just before it, and the outcome.
@@ -34,8 +35,8 @@ class Warehouse:
         self.location = location
         self.ledger = ledger_table(spark, f"{location}/ledger")
         self.places = place_table(spark, f"{location}/places")
-        self.profiles = profile_table(spark, f"{location}/profiles")
-        self.profile_loads = load_table(spark, f"{location}/profile-loads")
+        self.profile_store = ProfileStore(spark, f"{location}/profiles")
+        self.profiles = self.profile_store.current
         self.verdicts = verdict_table(spark, f"{location}/verdicts")
         self.members = f"{location}/members"
         self._models = Folder(spark, f"{location}/models")
