@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import is_fraud, is_genuine, is_judged, present, total_amount
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.lookback import LAST_GENUINE, TIME_ORDER, Memory, with_card_history
+from tillwatch.operators.scan import RowByRow, scan
 from tillwatch.operators.slices import Slices
+from tillwatch.plans.ledger.upkeep import last_writes
+from tillwatch.plans.profiles.members import current_holders
 from tillwatch.sources.dataset import Dataset
+from tillwatch.workspace import materialize
 
 EXPOSURE = timedelta(days=14)
 MIN_VICTIMS = 2
@@ -69,14 +74,50 @@ def suspect_terminals(ledger: DataFrame, exposure: timedelta = EXPOSURE, min_vic
     )
 
 
-def refunds_beyond_purchases(ledger: DataFrame) -> DataFrame:
-    """The refunds that exceed ``net_paid``, what the card had paid at that terminal less its earlier refunds."""
-    rows = ledger.where(present("card_id", "pos_id", "amount", "transaction_dt")).select(
-        "txn_id", "card_id", "pos_id", "amount", "transaction_dt", "status", F.col("amount").alias("balance")
+def exposed_cards(ledger: DataFrame, terminals: DataFrame, holders: DataFrame) -> DataFrame:
+    """The cards without fraud so far that used one of the ``suspect_terminals`` while it was claiming its victims."""
+    dated = ledger.where(present("card_id", "transaction_dt"))
+    visits = lookup_join(dated.where(is_genuine()), materialize(terminals, "suspect-terminals"), "pos_id", "inner")
+    worst = F.min(F.struct(-F.col("victim_share"), "pos_id", "victim_share")).alias("worst")
+    return (
+        visits.where(F.col("transaction_dt").between(F.col("first_exposure"), F.col("last_exposure")))
+        .groupBy("card_id", "pos_id", "victim_share")
+        .agg(F.max("transaction_dt").alias("latest"))
+        .groupBy("card_id")
+        .agg(F.count("*").alias("terminals"), F.max("latest").alias("last_exposed_at"), worst)
+        .join(dated.where(is_fraud()).select("card_id").distinct(), "card_id", "left_anti")
+        .join(holders.select("card_id", F.col("member_id").alias("holder_id")), "card_id", "left")
+        .select("card_id", "holder_id", "terminals", "last_exposed_at", "worst.pos_id", "worst.victim_share")
+        .withColumnRenamed("pos_id", "worst_pos_id")
     )
-    balances = Slices.plan(rows, ["card_id", "pos_id"], TIME_ORDER).running(rows, {"balance": F.sum})
-    overdrawn = balances.where((F.col("amount") < 0) & (F.col("balance") < 0))
-    return overdrawn.withColumn("net_paid", F.col("balance") - F.col("amount")).drop("balance")
+
+
+class _RefundedSoFar(RowByRow):
+    """State: the sum of the refunds that were paid out and covered. Whether one is covered depends on those before."""
+
+    inputs = ("paid", "amount", "paid_out")
+    outputs = "net_paid bigint"
+
+    def step(self, state: int | None, row: tuple) -> tuple[int, tuple]:
+        refunded, (paid, amount, paid_out) = state or 0, row
+        counts = paid_out and -amount <= paid - refunded
+        return refunded - amount if counts else refunded, (paid - refunded,)
+
+
+def refunds_beyond_purchases(ledger: DataFrame) -> DataFrame:
+    """The refunds, of any status, that exceed ``net_paid``.
+
+    That is the sum of the card's genuine purchases at the terminal, less its genuine refunds that they covered. A
+    transaction that was written several times counts once.
+    """
+    is_refund = F.col("amount") < 0
+    once = last_writes(ledger.where(present("card_id", "pos_id", "amount", "transaction_dt")))
+    fold_inputs = {"paid": F.greatest("amount", F.lit(0)), "paid_out": is_genuine()}
+    rows = materialize(once.where(is_refund | is_genuine()).withColumns(fold_inputs), "payments")
+    slices = Slices.plan(rows, ["card_id", "pos_id"], TIME_ORDER)
+    refunds = scan(slices.assign(slices.running(rows, {"paid": F.sum}).where(is_refund)), slices, _RefundedSoFar())
+    uncovered = refunds.where(F.col("net_paid") + F.col("amount") < 0)
+    return uncovered.select("txn_id", "card_id", "pos_id", "amount", "transaction_dt", "status", "net_paid")
 
 
 def fraud_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +130,12 @@ def points_of_compromise(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspect_terminals(Dataset(spark, data_dir).ledger)
 
 
+def cards_to_reissue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards that were exposed at a point of compromise but have not been defrauded yet, with their holders."""
+    data = Dataset(spark, data_dir)
+    return exposed_cards(data.ledger, suspect_terminals(data.ledger), current_holders(data.table("card_members")))
+
+
 def unmatched_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds that no earlier purchases cover. Being negative, they can never fire the limit rule."""
     return refunds_beyond_purchases(Dataset(spark, data_dir).ledger)

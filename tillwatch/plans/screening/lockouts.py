@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 from tillwatch.functions.rules import total_amount
 from tillwatch.operators.screening import screen_in_order
 from tillwatch.sources.dataset import Dataset
+from tillwatch.sources.messages import FIELDS
 
 MIN_REFUSALS = 2
 
 
 def lockouts(verdicts: DataFrame, min_refusals: int = MIN_REFUSALS) -> DataFrame:
-    """Per card and state, the messages refused for speed alone, where there are at least ``min_refusals``."""
+    """Per card and state, the transactions refused for speed alone, where there are at least ``min_refusals``.
+
+    A resent message is not a further refusal: a transaction counts once, at its first arrival.
+    """
     return (
         verdicts.where(F.col("too_fast") & ~F.col("over_limit") & ~F.col("low_score"))
+        .groupBy(*FIELDS, "last_postcode", "last_ts")
+        .agg(F.min("received_at").alias("received_at"))
         .groupBy("card_id", F.col("last_postcode").alias("state_postcode"), F.col("last_ts").alias("state_ts"))
         .agg(
             F.count("*").alias("refusals"),
