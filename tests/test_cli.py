@@ -1,5 +1,8 @@
 """The command line, from made-up raw files to verdicts."""
 
+import statistics
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,8 +10,11 @@ from tests.support import arrow_table, at, payload, tuples, write_dataset
 from tillwatch.cli import main
 from tillwatch.sources.messages import MESSAGE_SCHEMA
 from tillwatch.sources.warehouse import Warehouse
+from tillwatch.streaming import dead_letters
+from tillwatch.streaming.feed import RECORD_SCHEMA
 from tillwatch.streaming.latency import DecisionLog, with_delay
 from tillwatch.streaming.screening import HourlyTotals
+from tillwatch.streaming.upkeep import change_log
 from tillwatch.streaming.watchers import WATCHERS
 
 MESSAGES = [
@@ -110,6 +116,58 @@ def test_a_scheduled_load_and_other_thresholds(run, warehouse, tmp_path):
     assert tuples(warehouse.verdicts.read(), "msg_id", "status") == [*VERDICTS, (4, "GENUINE")]
 
 
+def test_upkeep_restores_lost_writes_counts_nothing_twice_and_lets_screening_resume(run, warehouse, tmp_path, capsys):
+    resent = [(number, at(days=1), payload("1", 40, 8, at(days=1))) for number in (4, 5)]
+    pq.write_table(arrow_table(resent, MESSAGE_SCHEMA), tmp_path / "inbox" / "1.parquet")
+    run("end-to-end ~/warehouse ~/inbox ~/history.csv ~/places.csv ~/members --quiet")
+    warehouse.ledger.replace(warehouse.ledger.read().where("origin = 'history' OR source_id > 0"))
+    run("backfill-ledger ~/warehouse")
+    assert "Inserted 1 rows" in capsys.readouterr().out
+    run("refresh-limits ~/warehouse")
+    limit = pytest.approx(80 + 3 * statistics.pstdev([100, 100, 40]))
+    for _ in range(2):
+        assert tuples(warehouse.profiles.read(), "ucl", "last_msg_id") == [(limit, 5)]
+        assert tuples(change_log(warehouse).read(), "change_no", "ucl") == [(1, 100), (2, limit)]
+        run("upkeep ~/warehouse")
+    above_the_old_limit = [(6, at(days=2), payload("1", 150, 8, at(days=2)))]
+    pq.write_table(arrow_table(above_the_old_limit, MESSAGE_SCHEMA), tmp_path / "inbox" / "2.parquet")
+    run("screen ~/warehouse ~/inbox --quiet")
+    live = tuples(warehouse.ledger.read().where("origin = 'stream'"), "source_id", "status", "copies")
+    assert live == [(0, "GENUINE", 1), (1, "FRAUD", 1), (2, "FRAUD", 1), (5, "GENUINE", 2), (6, "GENUINE", 1)]
+
+
+def test_a_live_load_shows_at_once_and_frees_the_dead_letters(run, warehouse, tmp_path, capsys, monkeypatch):
+    for name, limit in (("broken", "oops"), ("repaired", 100)):
+        (tmp_path / f"{name}.csv").write_text(f"card_id,transaction_dt,score,postcode,UCL\n1,,640,,{limit}\n")
+    run("load-gazetteer ~/warehouse ~/places.csv")
+    run("load-profiles ~/warehouse ~/broken.csv")
+    run("watch dead-letters ~/warehouse ~/inbox")
+    run("schedule-profiles ~/warehouse ~/repaired.csv")
+    run("show-card ~/warehouse 1")
+    assert "|1|1|load|1|100.0|640.0|false|" in capsys.readouterr().out.replace(" ", "")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="power cut"):
+        broken.setattr(dead_letters, "moved_profiles", Mock(side_effect=OSError("power cut")))
+        run("replay-dead-letters ~/warehouse")
+    run("replay-dead-letters ~/warehouse")
+    assert tuples(warehouse.ledger.read(), "source_id", "status") == VERDICTS[:3]
+    assert tuples(warehouse.profiles.read(), "ucl", "last_postcode") == [(100, 8)]
+    letters = dead_letters.DeadLetters(warehouse.spark, f"{warehouse.location}/dead-letters")
+    assert tuples(letters.table.read(), "msg_id", "reason", "payload") == [(3, "no_fields", "junk")]
+    files = set(tmp_path.rglob("*"))
+    run("replay-dead-letters ~/warehouse")
+    assert set(tmp_path.rglob("*")) == files
+
+
+def test_a_merged_topic_can_be_screened(run, warehouse, tmp_path):
+    (tmp_path / "records").mkdir()
+    rows = [(number % 2, number // 2, at(hours=number), text.encode()) for number, text in enumerate(MESSAGES)]
+    pq.write_table(arrow_table(rows, RECORD_SCHEMA), tmp_path / "records" / "0.parquet")
+    run("ingest-topic ~/records ~/feed --partitions 2 --finish")
+    run("end-to-end ~/warehouse ~/feed ~/history.csv ~/places.csv ~/members --quiet")
+    assert tuples(warehouse.verdicts.read(), "msg_id", "status") == VERDICTS
+
+
 def test_queries_by_name(spark, run, tmp_path, capsys):
     run("list-queries")
     assert "screen_snapshot: " in capsys.readouterr().out

@@ -68,7 +68,7 @@ def test_the_saved_model_gives_the_same_scores(trained):
     assert dict(tuples(rescored, "txn_id", "fraud_probability")) == scores
 
 
-def test_reasons_are_the_largest_terms_of_every_high_score(trained):
+def test_reasons_are_the_largest_terms_of_every_high_score(spark, data_dir, trained):
     features, scores, location = trained
     model = PipelineModel.load(f"{location}/model")
     weights, expected = classifier.weights(model), []
@@ -80,6 +80,8 @@ def test_reasons_are_the_largest_terms_of_every_high_score(trained):
     assert len(expected) > 100
     reasons = fraud_model.main_reasons(model, features)
     assert tuples(reasons, "txn_id", "reason_rank", "feature", "log_odds") == sorted(expected)
+    explained = tuples(fraud_model.explain_model_scores(spark, data_dir), "txn_id", "reason_rank", "feature")
+    assert explained == sorted(reason[:3] for reason in expected)
 
 
 @pytest.mark.parametrize("query", [fraud_model.learn_fraud_model, stream_model_scores, learn_spending_limits])
@@ -99,6 +101,12 @@ def test_live_scores_rank_the_messages_that_the_ledger_labels(spark, data_dir):
             WHERE status IN ('FRAUD', 'GENUINE') GROUP BY msg_id""",
     )
     assert area_under_roc(*labelled(scores, {row["msg_id"]: row["fraud"] for row in labels})) >= 0.7
+    profiled = [row for row in run_sql(data_dir, definition("profiled_messages")) if row["known_card"] and row["ucl"]]
+    over, within = (
+        [scores[row["msg_id"]] for row in profiled if row["is_complete"] and (row["amount"] > row["ucl"]) == is_over]
+        for is_over in (True, False)
+    )
+    assert len(over) > 100 and statistics.mean(over) > 5 * statistics.mean(within)
 
 
 def test_anomaly_scores_single_out_fraud_without_reading_any_status(

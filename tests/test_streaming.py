@@ -26,15 +26,15 @@ from tillwatch.sources import tables
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.ledger import ledger_table
 from tillwatch.sources.messages import MESSAGE_SCHEMA
-from tillwatch.sources.profiles import VERSION_SCHEMA, load_table, profile_table
-from tillwatch.streaming import health
+from tillwatch.sources.profiles import VERSION_SCHEMA, profile_table
+from tillwatch.streaming import health, replay
 from tillwatch.streaming.feed import open_feed
 from tillwatch.streaming.latency import stream_decision_latency
-from tillwatch.streaming.patterns import Sessions
+from tillwatch.streaming.patterns import BurstDetector, Sessions, burst_table
 from tillwatch.streaming.reloads import ReloadingJob
-from tillwatch.streaming.replay import SEGMENTS_SETTING
+from tillwatch.streaming.replay import SEGMENTS_SETTING, Replay
 from tillwatch.streaming.schedule import Schedule
-from tillwatch.streaming.screening import HourlyTotals, ScreeningJob
+from tillwatch.streaming.screening import HourlyTotals, LostCheckpointError, ScreeningJob, print_verdicts
 
 
 class Inbox:
@@ -112,10 +112,12 @@ def test_a_missing_profile_table_yields_no_verdict(spark, tmp_path, inbox, one_c
 
 
 def test_a_running_stream_takes_up_a_load_at_its_time(spark, tmp_path, inbox, one_card):
-    job = ReloadingJob.from_dataset(one_card, loads=load_table(spark, str(tmp_path / "loads")))
+    job = ReloadingJob.from_dataset(one_card)
     query = job.start(inbox.stream, Schedule(inbox.schedule.checkpoint, "0 seconds"))
     try:
-        job.loads.append(frame(spark, [("2", 50.0, 500.0, False, 0, at(), at(hours=2), 77)], VERSION_SCHEMA))
+        loaded = [(card, 50.0, 500.0, False, 0, at(), at(hours=2), 77, None, False, False) for card in ("2", "idle")]
+        job.store.loads.append(frame(spark, loaded, VERSION_SCHEMA))
+        assert tuples(job.store.read(), "card_id", "ucl") == [("1", 1000), ("2", 50), ("idle", 50)]
         inbox.send(payload("1", 10, 8, at(hours=1)), payload("2", 10, 0, at(hours=1)), received=at(hours=1))
         query.processAllAvailable()
         inbox.send(payload("1", 10, 0, at(minutes=61)), payload("2", 10, 0, at(hours=2)), received=at(hours=2))
@@ -125,6 +127,75 @@ def test_a_running_stream_takes_up_a_load_at_its_time(spark, tmp_path, inbox, on
     expected = [(0, "GENUINE", None), (1, "FRAUD", None), (2, "FRAUD", None), (3, "GENUINE", 77)]
     assert tuples(job.verdicts.read(), "msg_id", "status", "line_id") == expected
 
+    versions = [("1", 1, "stream", 0), ("1", 2, "initial", None), ("2", 1, "stream", 3), ("2", 2, "load", 77)]
+    described = ("card_id", "version_no", "origin", "source_id")
+    assert tuples(job.store.history(), *described) == [*versions, ("idle", 1, "load", 77)]
+    history, profiles = tuples(job.store.history()), tuples(job.store.read())
+    job.store.settle(at(hours=2))
+    assert job.store.loads.read().isEmpty()
+    assert (tuples(job.store.history()), tuples(job.profiles.read())) == (history, profiles)
+
+
+def test_a_lost_checkpoint_is_refused_unless_judged_messages_are_skipped(spark, tmp_path, inbox, one_card):
+    job = ScreeningJob.from_dataset(one_card, ledger=ledger_table(spark, str(tmp_path / "ledger")))
+    inbox.send(payload("1", 10, 9, at(hours=1)), payload("1", 10, 8, at(hours=1)))
+    inbox.drain(job.start)
+    inbox.schedule = Schedule(str(tmp_path / "new-checkpoint"))
+    inbox.send(payload("1", 10, 8, at(hours=2)))
+    with pytest.raises(LostCheckpointError):
+        inbox.drain(job.start)
+    job.skip_judged = True
+    inbox.drain(job.start)
+    assert tuples(job.ledger.read(), "source_id", "status") == [(0, "FRAUD"), (1, "GENUINE"), (2, "GENUINE")]
+
+
+def test_a_message_that_lands_out_of_order_fails_the_batch_unless_allowed(inbox, one_card):
+    job = ScreeningJob.from_dataset(one_card)
+    inbox.sent = 1
+    inbox.send(payload("1", 10, 8, at(hours=1)))
+    inbox.drain(job.start)
+    inbox.sent = 0
+    inbox.send(payload("1", 10, 0, at(minutes=59)))
+    with pytest.raises(StreamingQueryException, match="Message 0 arrived out of order, after message 1"):
+        inbox.drain(job.start)
+    assert tuples(job.verdicts.read(), "msg_id") == [(1,)]
+    job.allow_disorder = True
+    inbox.drain(job.start)
+    assert tuples(job.verdicts.read(), "msg_id", "status") == [(0, "FRAUD"), (1, "GENUINE")]
+
+
+def test_the_console_gets_every_verdict_in_order(inbox, one_card, capsys):
+    inbox.send(*(payload("1", amount, 0, at(hours=1)) for amount in range(50)))
+    inbox.drain(ScreeningJob.from_dataset(one_card, outputs=[print_verdicts]).start)
+    lines = capsys.readouterr().out.splitlines()[2:]
+    assert lines == [f"1,1,{amount},0,7,2024-03-01T01:00:00.000Z,GENUINE" for amount in range(50)]
+
+
+def test_a_burst_from_a_lagging_partition_still_counts_and_a_resend_does_not(spark, tmp_path, inbox):
+    detector = BurstDetector(burst_table(spark, str(tmp_path / "bursts")), str(tmp_path / "state"))
+    uses = [payload("1", amount, 0, at()) for amount in (1, 2, 3)]
+    for texts, received in (
+        ([payload("2", 9, 0, at(hours=5))], at(hours=5)), (uses, at(minutes=1)), (uses, at(minutes=2))
+    ):
+        inbox.send(*texts, received=received)
+        inbox.drain(detector.start)
+    assert tuples(detector.bursts.read()) == [("1", at(minutes=-5), 3, 6), ("1", at(), 3, 6)]
+
+
+def test_the_transactions_seen_are_kept_off_the_heap(spark, tmp_path, inbox):
+    inbox.send(payload("1", 10, 0, at()))
+    firsts = health.first_message_table(spark, str(tmp_path / "firsts"))
+    query = health.start_dropping_resends(inbox.stream, inbox.schedule, firsts)
+    query.awaitTermination()
+    assert any("rocksdb" in name for name in query.lastProgress.stateOperators[0].customMetrics)
+
+
+def test_a_large_archive_is_replayed_in_more_segments(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(replay, "SEGMENT_BYTES_PER_CORE", 10_000)
+    feed = Dataset(spark, data_dir).feed
+    sizes = [delivered.count() for delivered in Replay(feed).deliveries()]
+    assert sum(sizes) == feed.count() > 4 * max(sizes)
+
 
 def test_a_late_message_joins_two_stored_sessions(spark, tmp_path, inbox):
     sessions = Sessions(spark, str(tmp_path / "sessions"))
@@ -167,7 +238,7 @@ def test_the_item_summary_stays_bounded_and_keeps_its_guarantees(spark, tmp_path
 )
 def test_more_restarts_and_narrowed_lookups_change_nothing(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    monkeypatch.setattr(tables, "MAX_UPSERT_PARTS", 3)
+    monkeypatch.setattr(tables, "MAX_PARTS", 3)
     with settings(spark, {SEGMENTS_SETTING: "5"}):
         result = ready_made_queries()[name](spark, awkward_dir)
     assert_same_rows(records(result), run_sql(awkward_dir, definition(name)))

@@ -15,7 +15,7 @@ from tillwatch.catalog import ready_made_queries
 from tillwatch.functions.rules import STANDARD, Thresholds
 from tillwatch.learning.live_scores import train_live_model
 from tillwatch.plans.ledger.quality import history_report
-from tillwatch.plans.ledger.upkeep import compact, load_history_file
+from tillwatch.plans.ledger.upkeep import backfill, compact, load_history_file
 from tillwatch.plans.profiles.loads import accept_lines, load_profile_files
 from tillwatch.plans.profiles.members import holder_table, ingest
 from tillwatch.plans.profiles.upkeep import export_profiles, merge_new_scores
@@ -23,15 +23,18 @@ from tillwatch.session import build_session
 from tillwatch.sources.gazetteer import load_gazetteer_file
 from tillwatch.sources.history import read_history_lines
 from tillwatch.sources.ledger import as_transactions
-from tillwatch.sources.profiles import read_profile_lines
+from tillwatch.sources.profiles import CELLS, read_profile_lines
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.adaptive import AdaptiveLimitJob, recent_amount_table
+from tillwatch.streaming.dead_letters import DeadLetters
 from tillwatch.streaming.end_to_end import RawInputs, start_end_to_end
-from tillwatch.streaming.feed import open_feed
+from tillwatch.streaming.feed import open_feed, open_records
 from tillwatch.streaming.latency import DecisionLog
 from tillwatch.streaming.reloads import ReloadingJob
 from tillwatch.streaming.schedule import Schedule
 from tillwatch.streaming.screening import HourlyTotals, ScreeningJob, print_verdicts
+from tillwatch.streaming.topic import TopicMerger
+from tillwatch.streaming.upkeep import refresh_live_limits, run_upkeep
 from tillwatch.streaming.watchers import WATCHERS, start_watcher
 from tillwatch.workspace import materialize
 
@@ -64,10 +67,10 @@ def load_profiles(args: Arguments) -> None:
 
 
 def schedule_profiles(args: Arguments) -> None:
-    """Hand profile CSV files to a running "screen --reloads", to apply from an ISO time on (UTC unless stated)."""
+    """Load profile CSV files beside a running "screen --reloads", at once or from an ISO time (UTC unless stated)."""
     warehouse = _warehouse(args)
-    lines = read_profile_lines(warehouse.spark, args.files, _time(args.time))
-    warehouse.profile_loads.append(accept_lines(lines, warehouse.quarantine("profiles")))
+    lines = read_profile_lines(warehouse.spark, args.files, _time(args.time) if args.time else datetime.now(UTC))
+    warehouse.profile_store.loads.append(accept_lines(lines, warehouse.quarantine("profiles")))
 
 
 def ingest_members(args: Arguments) -> None:
@@ -93,12 +96,47 @@ def compact_ledger(args: Arguments) -> None:
     compact(_warehouse(args).ledger)
 
 
+def backfill_ledger(args: Arguments) -> None:
+    """Insert the judged transactions that the ledger lacks, while screening is stopped."""
+    warehouse = _warehouse(args)
+    print(f"Inserted {backfill(warehouse.ledger, warehouse.verdicts.require()).count()} rows")
+
+
+def refresh_limits(args: Arguments) -> None:
+    """Recompute the limits from the ledger and merge them into the profile table, while screening is stopped."""
+    refresh_live_limits(_warehouse(args))
+
+
+def upkeep(args: Arguments) -> None:
+    """Backfill and compact the ledger, then refresh limits and scores, while screening is stopped."""
+    warehouse = _warehouse(args)
+    run_upkeep(warehouse, _holders(warehouse))
+
+
+def replay_dead_letters(args: Arguments) -> None:
+    """Judge what "watch dead-letters" collected again, and move what can be judged into the ledger."""
+    warehouse = _warehouse(args)
+    warehouse.profile_store.settle(datetime.now(UTC))
+    letters = DeadLetters(warehouse.spark, f"{warehouse.location}/dead-letters")
+    letters.replay(warehouse.profiles, warehouse.ledger, warehouse.places.require(), _thresholds(args))
+
+
+def ingest_topic(args: Arguments) -> None:
+    """Merge the partitions of kafka://host:port/topic, or of a folder of its records, into an ordered feed folder."""
+    spark = build_session()
+    records = open_records(spark, args.source, dict(args.source_option))
+    merger = TopicMerger(spark, args.feed, args.partitions)
+    merger.start(records, Schedule(f"{args.feed}/_checkpoint", args.interval)).awaitTermination()
+    if args.finish:
+        merger.finish()
+
+
 def screen(args: Arguments) -> None:
     """Screen the messages from a folder or from kafka://host:port/topic."""
     warehouse = _warehouse(args)
     options = _job_options(warehouse, args)
     if args.reloads:
-        job = ReloadingJob.in_warehouse(warehouse, loads=warehouse.profile_loads, **options)
+        job = ReloadingJob.in_warehouse(warehouse, **options)
     elif args.adaptive_limits:
         history = as_transactions(warehouse.ledger.read())
         amounts = recent_amount_table(f"{warehouse.location}/recent-amounts", history)
@@ -130,9 +168,11 @@ def watch(args: Arguments) -> None:
 
 
 def show_card(args: Arguments) -> None:
-    """Print one card's stored profile."""
-    profiles = _warehouse(args).profiles.require()
-    profiles.where(profiles.card_id == args.card).show(truncate=False)
+    """Print one card's profile as it is now, numbered 1, and the versions before it."""
+    store = _warehouse(args).profile_store
+    store.current.check_exists()
+    versions = store.history(due_by=datetime.now(UTC)).where(F.col("card_id") == args.card)
+    versions.select("card_id", "version_no", "origin", "source_id", *CELLS).orderBy("version_no").show(truncate=False)
 
 
 def query(args: Arguments) -> None:
@@ -176,11 +216,16 @@ def _parser() -> argparse.ArgumentParser:
     command(load_history, "warehouse", "file")
     command(load_gazetteer, "warehouse", "file")
     command(load_profiles, "warehouse", "files")
-    command(schedule_profiles, "warehouse", "files", "time")
+    command(schedule_profiles, "warehouse", "files").add_argument("time", nargs="?")
     ingesting = command(ingest_members, "warehouse", "members")
     command(build_profiles, "warehouse", "output")
     command(refresh_scores, "warehouse")
     command(compact_ledger, "warehouse")
+    command(backfill_ledger, "warehouse")
+    command(refresh_limits, "warehouse")
+    command(upkeep, "warehouse")
+    replaying = command(replay_dead_letters, "warehouse")
+    merging = command(ingest_topic, "source", "feed")
     screening = command(screen, "warehouse", "source")
     whole_run = command(end_to_end, "warehouse", "source", "history", "gazetteer", "members")
     command(train_model, "warehouse", "time")
@@ -196,15 +241,20 @@ def _parser() -> argparse.ArgumentParser:
     screening.add_argument("--hourly-totals", action="store_true", help="keep verdict totals per hour and area")
     screening.add_argument("--log-decisions", action="store_true", help="note when each verdict was stored")
     whole_run.set_defaults(hourly_totals=False, log_decisions=False)
+    merging.add_argument("--partitions", type=int, required=True, help="how many partitions the topic has")
+    merging.add_argument("--finish", action="store_true", help="the topic has ended: release what is held back")
     for reads_members in (ingesting, whole_run):
         reads_members.add_argument("--jdbc-option", **pairs, help="option for the JDBC reader")
-    for streams in (screening, whole_run, watching):
+    for streams in (screening, whole_run, watching, merging):
         streams.add_argument("--source-option", **pairs, help="option for the stream reader")
         streams.add_argument("--interval", help='keep running, with a batch every "5 seconds" or so')
-    for judges in (screening, whole_run):
+    for judges in (screening, whole_run, replaying):
         judges.add_argument("--min-score", type=float, default=STANDARD.min_score)
         judges.add_argument("--max-speed-kmh", type=float, default=STANDARD.max_speed_kmh)
-        judges.add_argument("--quiet", action="store_true", help="do not print the verdicts")
+    for live in (screening, whole_run):
+        live.add_argument("--quiet", action="store_true", help="do not print the verdicts")
+        live.add_argument("--skip-judged", action="store_true", help="recover from a lost checkpoint")
+        live.add_argument("--allow-disorder", action="store_true", help="judge messages that come out of order")
     return parser
 
 
@@ -217,6 +267,10 @@ def _time(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
+def _thresholds(args: Arguments) -> Thresholds:
+    return Thresholds(args.min_score, args.max_speed_kmh)
+
+
 def _holders(warehouse: Warehouse) -> DataFrame:
     return holder_table(warehouse.spark, warehouse.members).require()
 
@@ -234,4 +288,5 @@ def _job_options(warehouse: Warehouse, args: Arguments) -> dict[str, object]:
         outputs.append(HourlyTotals(f"{warehouse.location}/hourly-totals", warehouse.places.require()))
     if not args.quiet:
         outputs.append(print_verdicts)
-    return {"thresholds": Thresholds(args.min_score, args.max_speed_kmh), "outputs": outputs}
+    guards = {"skip_judged": args.skip_judged, "allow_disorder": args.allow_disorder}
+    return {"thresholds": _thresholds(args), "outputs": outputs, **guards}

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.learning import classifier
 from tillwatch.learning.features import (
@@ -17,11 +18,13 @@ from tillwatch.learning.features import (
     profile_features,
     terminal_risks,
 )
-from tillwatch.operators.joins import lookup_join
+from tillwatch.operators.joins import lookup_join, narrowed
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.gazetteer import positions
 from tillwatch.sources.messages import decode, is_complete
+from tillwatch.sources.tables import Table
 from tillwatch.streaming.replay import Replay
+from tillwatch.streaming.schedule import Schedule
 from tillwatch.workspace import new_folder
 
 # The tables saved beside the model, and the column on which each is joined.
@@ -40,20 +43,37 @@ def train_live_model(
     }
     for name, table in context.items():
         table.write.parquet(f"{location}/{name}")
-    examples = _feature_table(ledger.where(before(cutoff) & is_complete()), location, "status")
+    saved = _saved_context(ledger.sparkSession, location)
+    examples = _feature_table(ledger.where(before(cutoff) & is_complete()), saved, "status")
     classifier.fit(examples, _features()).save(f"{location}/model")
 
 
-def score_messages(feed: DataFrame, location: str) -> DataFrame:
-    """Load the model saved at ``location`` and score each complete message of a stream or table."""
-    table = _feature_table(decode(feed).where(is_complete()), location, "msg_id", "card_id")
-    scored = classifier.with_probability(PipelineModel.load(f"{location}/model"), table)
-    return scored.select("msg_id", "card_id", "fraud_probability")
+class LiveScores:
+    """The fraud probability of each complete message, by the model saved at ``model_location``."""
 
+    def __init__(self, spark: SparkSession, location: str, model_location: str) -> None:
+        self.table = Table(spark, location, "msg_id bigint, card_id string, fraud_probability double")
+        self.model = PipelineModel.load(f"{model_location}/model")
+        self.context = _saved_context(spark, model_location)
 
-def _feature_table(transactions: DataFrame, location: str, *keep: str) -> DataFrame:
-    for name, key in CONTEXT_KEYS.items():
-        transactions = lookup_join(transactions, transactions.sparkSession.read.parquet(f"{location}/{name}"), key)
+    def start(self, feed: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Start following a stream of raw messages."""
+        return schedule.append_each(decode(feed).drop("payload").where(is_complete()), self.scores, self.table)
+
+    def scores(self, messages: DataFrame) -> DataFrame:
+        """Score a table or micro-batch of decoded, complete messages."""
+        context = {key: narrowed(table, messages.select(key)) for key, table in self.context.items()}
+        table = _feature_table(messages, context, "msg_id", "card_id")
+        return classifier.with_probability(self.model, table).select(*self.table.schema.names)
+
+
+def _saved_context(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    return {key: spark.read.parquet(f"{location}/{name}") for name, key in CONTEXT_KEYS.items()}
+
+
+def _feature_table(transactions: DataFrame, context: dict[str, DataFrame], *keep: str) -> DataFrame:
+    for key, table in context.items():
+        transactions = lookup_join(transactions, table, key)
     return classifier.feature_table(transactions, _features(), *keep)
 
 
@@ -66,4 +86,6 @@ def stream_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     location = new_folder(spark, "live-model")
     train_live_model(data.ledger, data.profiles, data.places, location)
-    return Replay(data.feed).appended(lambda feed: score_messages(feed, location))
+    scores = LiveScores(spark, new_folder(spark, "model-scores"), location)
+    Replay(data.feed).run(scores.start)
+    return scores.table.read()

@@ -1,63 +1,65 @@
-"""Stateless streams that pick out the messages someone has to act on."""
+"""The stream that picks out the refusals, and says whom to tell."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.rules import STANDARD, Thresholds, is_fraud
-from tillwatch.operators.joins import lookup_join
-from tillwatch.operators.screening import (
-    FLAGS,
-    cannot_be_judged,
-    with_defaults,
-    with_profile,
-    with_travel,
-    with_verdict,
-)
+from tillwatch.operators.joins import lookup_join, narrowed
+from tillwatch.operators.screening import FLAGS, with_defaults, with_travel, with_verdict
 from tillwatch.plans.profiles.members import current_holders
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.messages import FIELDS, decode
+from tillwatch.sources.messages import decode
+from tillwatch.sources.tables import Table
 from tillwatch.streaming.replay import Replay
-from tillwatch.workspace import materialize
+from tillwatch.streaming.schedule import Schedule
+from tillwatch.workspace import materialize, new_folder
+
+ALERT_SCHEMA = (
+    "msg_id bigint, card_id string, holder_id bigint, amount bigint, transaction_dt timestamp, town string, "
+    "reasons array<string>"
+)
 
 
-def refusal_alerts(
-    feed: DataFrame, profiles: DataFrame, places: DataFrame, holders: DataFrame, thresholds: Thresholds = STANDARD
-) -> DataFrame:
+class RefusalAlerts:
     """An alert for each message refused against fixed profiles: why, where, and which member to notify."""
-    fired = F.array_compact(F.array(*(F.when(F.col(flag), flag) for flag in FLAGS)))
-    reasons = F.when(F.col("known_card"), fired).otherwise(F.lit(["unknown_card"]))
-    # Profiles and holders are joined first: two joins of the feed on one key could not be split for a hot card.
-    cards = profiles.withColumn("known_card", F.lit(True)).join(
-        holders.select("card_id", F.col("member_id").alias("holder_id")), "card_id", "full"
-    )
-    profiled = with_defaults(lookup_join(decode(feed), materialize(cards, "cards"), "card_id"))
-    refused = with_verdict(with_travel(profiled, places), thresholds).where(is_fraud())
-    alerts = lookup_join(refused, places.select("postcode", "town"), "postcode")
-    return alerts.select("msg_id", "card_id", "holder_id", "amount", "transaction_dt", "town", reasons.alias("reasons"))
-
-
-def dead_letters(feed: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The messages that cannot be judged, with the first reason that applies and their untouched payload."""
-    reason = (
-        F.when(F.coalesce(*(F.col(name).cast("string") for name in FIELDS)).isNull(), "no_fields")
-        .when(F.col("amount").isNull(), "bad_amount")
-        .when(F.col("transaction_dt").isNull(), "bad_time")
-        .otherwise("bad_profile")
-    )
-    unjudged = with_profile(decode(feed), profiles.where("bad_profile")).where(cannot_be_judged())
-    return unjudged.select("msg_id", "received_at", "card_id", reason.alias("reason"), "payload")
+
+    def __init__(
+        self,
+        location: str,
+        profiles: DataFrame,
+        places: DataFrame,
+        holders: DataFrame,
+        thresholds: Thresholds = STANDARD,
+    ) -> None:
+        self.table = Table(profiles.sparkSession, location, ALERT_SCHEMA)
+        self.places = places
+        self.thresholds = thresholds
+        # Profiles and holders are joined first: two joins of the feed on one key could not be split for a hot card.
+        holder_ids = holders.select("card_id", F.col("member_id").alias("holder_id"))
+        cards = profiles.withColumn("known_card", F.lit(True)).join(holder_ids, "card_id", "full")
+        self.cards = materialize(cards, "cards")
+
+    def start(self, feed: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Start following a stream of raw messages."""
+        return schedule.append_each(decode(feed).drop("payload"), self.alerts, self.table)
+
+    def alerts(self, messages: DataFrame) -> DataFrame:
+        """The alerts for a table or micro-batch of decoded messages."""
+        fired = F.array_compact(F.array(*(F.when(F.col(flag), flag) for flag in FLAGS)))
+        reasons = F.when(F.col("known_card"), fired).otherwise(F.lit(["unknown_card"]))
+        profiled = with_defaults(lookup_join(messages, narrowed(self.cards, messages.select("card_id")), "card_id"))
+        refused = with_verdict(with_travel(profiled, self.places), self.thresholds).where(is_fraud())
+        located = lookup_join(refused, self.places.select("postcode", "town"), "postcode")
+        return located.withColumn("reasons", reasons).select(*self.table.schema.names)
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored alerts for the feed's refused transactions."""
     data = Dataset(spark, data_dir)
     holders, places = current_holders(data.table("card_members")), materialize(data.places, "places")
-    return Replay(data.feed).appended(lambda feed: refusal_alerts(feed, data.profiles, places, holders))
-
-
-def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dead-letter table of the feed."""
-    data = Dataset(spark, data_dir)
-    return Replay(data.feed).appended(lambda feed: dead_letters(feed, data.profiles))
+    alerts = RefusalAlerts(new_folder(spark, "alerts"), data.profiles, places, holders)
+    Replay(data.feed).run(alerts.start)
+    return alerts.table.read()

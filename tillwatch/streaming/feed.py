@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
-from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,20 +12,32 @@ from tillwatch.sources.messages import MESSAGE_SCHEMA
 
 # A message id is its offset followed by this many bits of partition number.
 PARTITION_BITS = 16
+# The columns of a Kafka record that are used.
+RECORD_SCHEMA = "partition int, offset bigint, timestamp timestamp, value binary"
+_SERVER = r"(?:[\w.-]+|\[[0-9A-Fa-f:]+\]):[0-9]+"
+_BROKER_ADDRESS = re.compile(rf"kafka://({_SERVER}(?:,{_SERVER})*)/([\w.-]{{1,249}})", re.ASCII)
 
 
 def open_feed(spark: SparkSession, source: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Stream from ``kafka://host:port,host:port/topic``, or from a folder in which Parquet message files appear.
 
     ``options`` go to the stream reader, for example ``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``. A card's
-    messages are judged in order of arrival only if they share a topic partition, or their files appear in order.
+    messages come in order only if they share a topic partition, or their files appear in order; else see ``topic``.
     """
-    reader = spark.readStream.options(**(options or {}))
-    address = urlsplit(source)
-    if address.scheme != "kafka":
-        return reader.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(source)
-    topic = reader.format("kafka").option("kafka.bootstrap.servers", address.netloc)
-    return from_broker_records(topic.option("subscribe", address.path.lstrip("/")).load())
+    if _is_broker(source):
+        return from_broker_records(open_records(spark, source, options))
+    return _open_folder(spark, source, MESSAGE_SCHEMA, options)
+
+
+def open_records(spark: SparkSession, source: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    """Stream a topic's records from its brokers or from a folder of them. A malformed address is refused at once."""
+    if not _is_broker(source):
+        return _open_folder(spark, source, RECORD_SCHEMA, options)
+    address = _BROKER_ADDRESS.fullmatch(source)
+    if not address or any(int(server.rpartition(":")[2]) not in range(1, 2**16) for server in address[1].split(",")):
+        raise ValueError(f"Expected kafka://host:port[,host:port]/topic, not {source!r}")
+    settings = {**(options or {}), "kafka.bootstrap.servers": address[1], "subscribe": address[2]}
+    return spark.readStream.format("kafka").options(**settings).load()
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:
@@ -35,3 +47,11 @@ def from_broker_records(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("received_at"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
     )
+
+
+def _is_broker(source: str) -> bool:
+    return source.startswith("kafka:")
+
+
+def _open_folder(spark: SparkSession, folder: str, schema: str, options: Mapping[str, str] | None) -> DataFrame:
+    return spark.readStream.options(**(options or {})).schema(schema).parquet(folder, recursiveFileLookup=True)

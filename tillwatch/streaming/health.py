@@ -15,7 +15,7 @@ from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.messages import FIELDS, TRANSACTION_SCHEMA, decode, is_complete
 from tillwatch.sources.tables import KeyedTable, Table
 from tillwatch.streaming.replay import Replay
-from tillwatch.streaming.schedule import Schedule, cached
+from tillwatch.streaming.schedule import Schedule, cached, state_on_disk
 from tillwatch.workspace import new_folder
 
 LATE_SECONDS = HOUR
@@ -57,7 +57,7 @@ def start_dropping_resends(feed: DataFrame, schedule: Schedule, first_messages:
     """Append the first message of each transaction to ``first_messages``, however late its copies come.
 
     This is an aggregation rather than ``dropDuplicates``, which would keep an arbitrary copy within a batch and
-    shuffle a storm of resends unreduced. The state holds every transaction, so use the RocksDB state store at scale.
+    shuffle a storm of resends unreduced. The state holds every transaction, so it is kept on disk.
     """
     transactions = (
         decode(feed)
@@ -70,7 +70,8 @@ def start_dropping_resends(feed: DataFrame, schedule: Schedule, first_messages:
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
     )
-    return schedule.each_update(transactions.where("is_new"), first_messages.append)
+    with state_on_disk(feed.sparkSession):
+        return schedule.each_update(transactions.where("is_new"), first_messages.append)
 
 
 def counter_table(spark: SparkSession, location: str) -> KeyedTable:

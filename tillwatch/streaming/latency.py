@@ -17,7 +17,7 @@ from tillwatch.workspace import new_folder
 
 # The next micro-batch starts as soon as the last one has ended.
 BACK_TO_BACK = "0 seconds"
-DELIVERIES = 4
+DELIVERIES = 8
 
 
 class DecisionLog:
@@ -50,7 +50,7 @@ def stream_decision_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     query = job.start(replay.stream, Schedule(replay.checkpoint, BACK_TO_BACK))
     try:
         for delivered in replay.deliveries():
-            arrivals.append(delivered.select("msg_id", F.lit(datetime.now(UTC))))
+            arrivals.append(delivered.select("msg_id", "arrived_at"))
             query.processAllAvailable()
     finally:
         query.stop()

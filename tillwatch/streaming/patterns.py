@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,7 @@ from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.screening import with_profile
 from tillwatch.operators.slices import Slices
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.messages import FIELDS, decode, is_complete
+from tillwatch.sources.messages import FIELDS, TRANSACTION_SCHEMA, decode, is_complete
 from tillwatch.sources.tables import KeyedTable, Table
 from tillwatch.streaming.replay import Replay
 from tillwatch.streaming.schedule import Schedule, cached
@@ -25,8 +23,6 @@ BURST_SLIDE = "5 minutes"
 BURST_TXNS = 3
 # A message whose two times differ by more than this is too late or misdated to count towards a burst.
 MAX_CLOCK_GAP_SECONDS = HOUR
-# Copies of one message are thinned out in this many tasks before they meet in one.
-COPY_SALTS = 64
 BURST_SCHEMA = "card_id string, window_start timestamp, txns bigint, total_amount bigint"
 
 SESSION_GAP_SECONDS = 30 * MINUTE
@@ -49,26 +45,37 @@ def burst_table(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, BURST_SCHEMA, ["card_id", "window_start"])
 
 
-def start_burst_alerts(feed: DataFrame, schedule: Schedule, bursts: KeyedTable) -> StreamingQuery:
-    """Upsert a window into ``bursts`` as soon as it holds enough distinct transactions, and again as it grows.
+class BurstDetector:
+    """Upserts a window into ``bursts`` as soon as it holds enough distinct transactions, and again as it grows.
 
-    A counted message may be an hour ahead of its arrival and a later one an hour behind, so a watermark of just over
-    two hours frees the state without dropping any, provided that the feed is read in order of ``received_at``.
+    A watermark would drop the messages of a lagging partition. So the transactions seen and the windows' totals are
+    stored tables under ``state_location``, and a message counts whenever it comes.
     """
-    clock_gap = F.abs(F.unix_micros("received_at") - F.unix_micros("transaction_dt"))
-    windows = (
-        decode(feed)
-        .where(is_complete() & (clock_gap <= MAX_CLOCK_GAP_SECONDS * MICROS_PER_SECOND))
-        .select(*FIELDS, F.pmod(F.xxhash64("msg_id"), F.lit(COPY_SALTS)).alias("salt"))
-        .withWatermark("transaction_dt", f"{2 * MAX_CLOCK_GAP_SECONDS + MINUTE} seconds")
-        .dropDuplicates([*FIELDS, "salt"])
-        .dropDuplicates(list(FIELDS))
-        .groupBy("card_id", F.window("transaction_dt", BURST_WINDOW, BURST_SLIDE))
-        .agg(F.count("*").alias("txns"), F.sum("amount").alias("total_amount"))
-        .where(F.col("txns") >= BURST_TXNS)
-        .withColumn("window_start", F.col("window.start"))
-    )
-    return schedule.each_update(windows, bursts.upsert)
+
+    def __init__(self, bursts: KeyedTable, state_location: str) -> None:
+        self.bursts = bursts
+        self.seen = Table(bursts.spark, f"{state_location}/transactions", TRANSACTION_SCHEMA)
+        self.windows = burst_table(bursts.spark, f"{state_location}/windows")
+
+    def start(self, feed: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Start following a stream of raw messages."""
+        clock_gap = F.abs(F.unix_micros("received_at") - F.unix_micros("transaction_dt"))
+        timely = decode(feed).where(is_complete() & (clock_gap <= MAX_CLOCK_GAP_SECONDS * MICROS_PER_SECOND))
+        return schedule.each_batch(timely.select(*FIELDS), self.add)
+
+    def add(self, batch: DataFrame, label: str) -> None:
+        """Add the transactions of a micro-batch that were not seen before to the totals of their windows."""
+        with cached(batch):
+            known = self.seen.lookup(batch.select("card_id", "transaction_dt"))
+            new = self.seen.append(batch.distinct().subtract(known), label)
+        window_start = F.window("transaction_dt", BURST_WINDOW, BURST_SLIDE)["start"]
+        added = new.select("card_id", window_start, F.lit(1), "amount").toDF(*self.windows.schema.names)
+        both = added.union(self.windows.lookup(added.select(*self.windows.key)))
+        totals = both.groupBy(*self.windows.key).agg(
+            F.sum("txns").alias("txns"), F.sum("total_amount").alias("total_amount")
+        )
+        changed = self.windows.upsert(totals.join(added.select(*self.windows.key).distinct(), self.windows.key), label)
+        self.bursts.upsert(changed.where(F.col("txns") >= BURST_TXNS), label)
 
 
 class Sessions:
@@ -174,7 +181,7 @@ def _is_probe() -> Column:
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding ten-minute windows in which a card was used three or more times."""
     bursts = burst_table(spark, new_folder(spark, "bursts"))
-    Replay(Dataset(spark, data_dir).feed, order="received_at").run(partial(start_burst_alerts, bursts=bursts))
+    Replay(Dataset(spark, data_dir).feed).run(BurstDetector(bursts, new_folder(spark, "burst-state")).start)
     return bursts.read()
 
 

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.rules import is_genuine
 from tillwatch.operators.asof import as_of_join
 from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.screening import judge_in_order, with_defaults
 from tillwatch.operators.slices import Slices
-from tillwatch.plans.profiles.loads import LOAD_ORDER, accept_lines, newer_than_profile
+from tillwatch.plans.profiles.loads import accept_lines
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.profiles import load_table
-from tillwatch.sources.tables import Table
+from tillwatch.sources.profile_store import ProfileStore, newer_than_profile
+from tillwatch.sources.profiles import CELLS, LOAD_ORDER
 from tillwatch.streaming.replay import Replay
 from tillwatch.streaming.schedule import Schedule
 from tillwatch.streaming.screening import ScreeningJob, profile_after
@@ -23,30 +25,34 @@ from tillwatch.workspace import new_folder
 
 @dataclass(kw_only=True)
 class ReloadingJob(ScreeningJob):
-    """Screening in which a row of ``loads`` replaces its card's profile for the messages received from then on.
+    """Screening in which a loaded row replaces its card's profile for the messages received from then on.
 
-    The loader only appends to ``loads``, and must do so before the row's ``loaded_at``. The stream stays the only
-    writer of the profile table, and a verdict does not depend on which micro-batch happened to see a load first.
+    The loader only appends to the store's ``loads``, and must do so before the row's ``loaded_at``; then a verdict does
+    not depend on which micro-batch happened to see a load first. Every genuine message is kept as a version.
     """
 
-    loads: Table
+    @cached_property
+    def store(self) -> ProfileStore:
+        """The store whose current table the job writes."""
+        return ProfileStore(self.profiles.spark, self.profiles.location)
 
     def judge(self, messages: DataFrame) -> DataFrame:
         """A load resets the state, so the messages under each version of a profile form a timeline of their own."""
         by_card = Slices.plan(messages, ["card_id"], ["msg_id"])
-        by_version = replace(by_card, keys=["card_id", "load_micros", "line_id"])
+        by_version = replace(by_card, keys=["card_id", "load_micros", "source_file", "line_id"])
         profiled = self._with_profile_in_force(messages, by_card).withColumn("load_micros", F.unix_micros("loaded_at"))
         return judge_in_order(by_version.assign(profiled), by_version, self.places, self.thresholds)
 
     def move_state(self, verdicts: DataFrame, label: str) -> None:
         """Write back the profile that each card's last message left, since even a refused one may apply a load."""
         last = top_rows(verdicts.where("known_card"), ["card_id"], [F.desc("msg_id")], 1)
+        self.store.add_versions(profile_after(verdicts.where(is_genuine()).union(last)), label)
         self.profiles.upsert(profile_after(last), label)
 
     def _with_profile_in_force(self, messages: DataFrame, by_card: Slices) -> DataFrame:
         cards = messages.select("card_id")
         stored = self.profiles.lookup(cards)
-        pending = newer_than_profile(self.loads.lookup(cards), stored).withColumn("since", F.col("loaded_at"))
+        pending = newer_than_profile(self.store.loads.lookup(cards), stored).withColumn("since", F.col("loaded_at"))
         # A load stays applied even if the broker's clock steps back, so loads are matched to the latest time so far.
         clocked = by_card.running(messages.withColumn("clock", F.col("received_at")), {"clock": F.max})
         joined = as_of_join(
@@ -62,15 +68,27 @@ class ReloadingJob(ScreeningJob):
         return with_defaults(joined.select(*messages.columns, "version.*", known_card))
 
 
-def screen_stream_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every message when the landed profile files are loaded as the feed reaches their times."""
-    data = Dataset(spark, data_dir)
-    job = ReloadingJob.from_dataset(data, loads=load_table(spark, new_folder(spark, "profile-loads")))
-    waiting = accept_lines(data.table("profile_lines"), new_folder(spark, "profile-quarantine"))
+def _screened_with_loads(data: Dataset) -> ReloadingJob:
+    """Replay the feed, handing each landed profile row to the job only when the feed is about to reach its time."""
+    job = ReloadingJob.from_dataset(data)
+    waiting = accept_lines(data.table("profile_lines"), new_folder(data.spark, "profile-quarantine"))
     replay = Replay(data.feed)
     for delivered in replay.deliveries():
         is_due = F.unix_micros("loaded_at") <= delivered.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        job.loads.append(waiting.where(is_due))
+        job.store.loads.append(waiting.where(is_due))
         waiting = waiting.where(~is_due)
         job.start(replay.stream, Schedule(replay.checkpoint)).awaitTermination()
-    return job.verdicts.read().select("msg_id", "card_id", "status", F.col("line_id").alias("profile_line_id"))
+    job.store.loads.append(waiting)
+    return job
+
+
+def screen_stream_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The verdict on every message when the landed profile files are loaded as the feed reaches their times."""
+    verdicts = _screened_with_loads(Dataset(spark, data_dir)).verdicts.read()
+    return verdicts.select("msg_id", "card_id", "status", F.col("line_id").alias("profile_line_id"))
+
+
+def live_profile_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five newest versions of each card's profile, when loads and screening write to one store side by side."""
+    versions = _screened_with_loads(Dataset(spark, data_dir)).store.history()
+    return versions.select("card_id", "version_no", "origin", "source_id", *CELLS)

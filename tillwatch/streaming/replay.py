@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,31 +12,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.joins import source_bytes
 from tillwatch.sources.folders import Folder
-from tillwatch.sources.messages import MESSAGE_SCHEMA
 from tillwatch.streaming.feed import open_feed
 from tillwatch.streaming.schedule import Schedule
 from tillwatch.workspace import new_folder
 
 SEGMENTS_SETTING = "spark.tillwatch.replaySegments"
-SEGMENTS = 2
+MIN_SEGMENTS = 2
+# A micro-batch is kept in memory while it is handled, so each core is given no more of the archive than this.
+SEGMENT_BYTES_PER_CORE = 32 * 2**20
 ARCHIVE_BYTES_PER_PARTITION = 16 * 2**20
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 class Replay:
-    """The archive cut into consecutive segments of ``order``, which are handed to a folder stream one by one.
+    """The archive cut into consecutive segments of ``msg_id``, which are handed to a folder stream one by one.
 
     A segment is written by all tasks at once and needs no sorting: the jobs order the rows within a micro-batch.
     """
 
-    def __init__(self, archive: DataFrame, order: str = "msg_id", segments: int | None = None) -> None:
+    def __init__(self, archive: DataFrame, segments: int | None = None) -> None:
         self._spark = archive.sparkSession
         self._folder = Folder(self._spark, new_folder(self._spark, "replay"))
-        segments = segments or int(self._spark.conf.get(SEGMENTS_SETTING, str(SEGMENTS)))
-        place = F.col(order).cast("double")
+        needed = math.ceil(source_bytes(archive) / SEGMENT_BYTES_PER_CORE / self._spark.sparkContext.defaultParallelism)
+        segments = max(needed, segments or int(self._spark.conf.get(SEGMENTS_SETTING, str(MIN_SEGMENTS))))
+        place = F.col("msg_id").cast("double")
         shares = [number / segments for number in range(1, segments)]
-        cuts = archive.select(place.alias("place")).approxQuantile("place", shares, 0.01) if shares else []
-        segment = sum(((place > cut).cast("int") for cut in cuts), F.lit(0))
+        cuts = archive.select(place.alias("place")).approxQuantile("place", shares, 0.02 / segments) if shares else []
+        segment = F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: place > cut))
         numbered = archive.withColumn("segment", F.lpad(segment.cast("string"), 6, "0"))
         numbered.write.partitionBy("segment").parquet(self._folder / "waiting")
         Folder(self._spark, self._folder / "arrived").create()
@@ -42,24 +46,19 @@ class Replay:
         self.checkpoint = self._folder / "checkpoint"
 
     def deliveries(self) -> Iterator[DataFrame]:
-        """Make one segment after another visible to ``stream``, yielding the messages of each."""
+        """Make one segment after another visible to ``stream``. Yields its messages, with the time just before that."""
         for name in Folder(self._spark, self._folder / "waiting").names():
             if name.startswith("segment="):
+                arrived_at = F.lit(datetime.now(UTC))
                 self._folder.rename(f"waiting/{name}", f"arrived/{name}")
-                yield self._spark.read.schema(MESSAGE_SCHEMA).parquet(self._folder / f"arrived/{name}")
+                messages = self._spark.read.schema(self.stream.schema).parquet(self._folder / f"arrived/{name}")
+                yield messages.withColumn("arrived_at", arrived_at)
 
     def run(self, start: Callable[[DataFrame, Schedule], StreamingQuery]) -> None:
         """Let the job catch up after each delivery. It stops every time, and restarts from its checkpoint."""
         for _ in self.deliveries():
             start(self.stream, Schedule(self.checkpoint)).awaitTermination()
 
-    def appended(self, transform: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Run a stateless transformation of the stream into a Parquet table, and return the table."""
-        rows, path = transform(self.stream), self._folder / "output"
-        self.run(lambda _, schedule: schedule.append_files(rows, path))
-        Folder(self._spark, path).create()
-        return self._spark.read.schema(rows.schema).parquet(path)
-
 
 def _session_sized_for(archive: DataFrame) -> SparkSession:
     """The archive's session, or a copy of it with fewer shuffle partitions if the archive is too small to fill them.

@@ -6,13 +6,19 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tillwatch.sources.folders import Folder
+from tillwatch.sources.tables import Table
 
 # Called with a micro-batch and its label. The label is the same if the batch is run again after a failure, so
 # passing it on to ``Table.append`` or ``KeyedTable.upsert`` applies the batch exactly once.
 BatchHandler = Callable[[DataFrame, str], object]
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -29,7 +35,9 @@ class Schedule:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch, f"{query_id}-{batch_id}")
 
-        return self._writer(stream).outputMode(output_mode).foreachBatch(labelled).start()
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        return writer.outputMode(output_mode).foreachBatch(labelled).start()
 
     def each_update(self, aggregated: DataFrame, handle: BatchHandler) -> StreamingQuery:
         """Start a stateful stream, giving the rows that each micro-batch changed to ``handle``."""
@@ -42,13 +50,34 @@ class Schedule:
 
         return self.each_batch(aggregated, computed_first, output_mode="update")
 
-    def append_files(self, stream: DataFrame, path: str) -> StreamingQuery:
-        """Start the stream, appending its rows to the Parquet folder ``path``."""
-        return self._writer(stream).format("parquet").start(path)
+    def append_each(
+        self, stream: DataFrame, transform: Callable[[DataFrame], DataFrame], table: Table
+    ) -> StreamingQuery:
+        """Start the stream, appending to ``table`` what ``transform`` makes of each micro-batch.
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return stream.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        Unlike a join of the stream itself, ``transform`` can narrow a large table to the keys of the batch.
+        """
+
+        def append(batch: DataFrame, label: str) -> None:
+            with cached(batch):
+                table.append(transform(batch), label)
+
+        return self.each_batch(stream, append)
+
+    def has_progress(self, spark: SparkSession) -> bool:
+        """Whether a stream has begun a batch under this checkpoint."""
+        return bool(Folder(spark, f"{self.checkpoint}/offsets").names())
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that first start in this block keep their state in RocksDB, where it may outgrow the executors' heap."""
+    earlier = spark.conf.get(STATE_STORE_SETTING)
+    spark.conf.set(STATE_STORE_SETTING, STATE_ON_DISK)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE_SETTING, earlier)
 
 
 @contextmanager

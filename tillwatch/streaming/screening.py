@@ -1,8 +1,7 @@
 """Screening the live feed, with the profile table as the cards' state.
 
 Each micro-batch goes through the same ordered screening as a table does, so even within a batch a hot card is spread
-over many tasks; a state store would pin it to one. The state never expires, survives the loss of the checkpoint, and
-can be read by any other job.
+over many tasks; a state store would pin it to one. The state never expires, and can be read by any other job.
 """
 
 from __future__ import annotations
@@ -32,9 +31,18 @@ from tillwatch.streaming.schedule import BatchHandler, Schedule, cached
 from tillwatch.workspace import materialize, new_folder
 
 
+class LostCheckpointError(RuntimeError):
+    """Screening was started afresh over tables that an earlier stream has written."""
+
+
 @dataclass(kw_only=True)
 class ScreeningJob:
-    """Judges messages, stores the verdicts, and from those updates the ledger, the profiles and the ``outputs``."""
+    """Judges messages, stores the verdicts, and from those updates the ledger, the profiles and the ``outputs``.
+
+    A stream without its checkpoint would judge old messages again, so it is refused once there are verdicts, unless
+    told to ``skip_judged`` messages. A message older in the feed than the one that last moved its card would make
+    verdicts depend on batch boundaries, so it fails the batch, unless told to ``allow_disorder``.
+    """
 
     profiles: KeyedTable
     places: DataFrame
@@ -42,6 +50,8 @@ class ScreeningJob:
     ledger: Table | None = None
     outputs: Sequence[BatchHandler] = ()
     thresholds: Thresholds = STANDARD
+    skip_judged: bool = False
+    allow_disorder: bool = False
 
     @classmethod
     def in_warehouse(cls, warehouse: Warehouse, **options: object) -> Self:
@@ -59,6 +69,11 @@ class ScreeningJob:
 
     def start(self, feed: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Start screening a stream of raw messages."""
+        if self.verdicts.exists() and not self.skip_judged and not schedule.has_progress(feed.sparkSession):
+            raise LostCheckpointError(
+                f"{self.verdicts.location} holds verdicts, but {schedule.checkpoint} knows nothing of them. "
+                "Restore the checkpoint, or start with the option to skip judged messages."
+            )
         return schedule.each_batch(decode(feed).drop("payload"), self.process)
 
     def process(self, batch: DataFrame, label: str) -> None:
@@ -69,8 +84,11 @@ class ScreeningJob:
         """
         # A profile table that has gone missing must stop the stream, not make every card look unknown.
         self.profiles.check_exists()
+        if self.skip_judged:
+            batch = batch.join(self.verdicts.lookup(batch.select("msg_id")), "msg_id", "left_anti")
         with cached(batch) as messages:
-            verdicts = self.verdicts.append(self.judge(messages), label)
+            judged = self.judge(messages)
+            verdicts = self.verdicts.append(judged if self.allow_disorder else _in_feed_order(judged), label)
         if self.ledger:
             self.ledger.append(stream_entries(verdicts), label)
         self.move_state(verdicts, label)
@@ -84,8 +102,20 @@ class ScreeningJob:
 
     def move_state(self, verdicts: DataFrame, label: str) -> None:
         """Write back the place and time of each card's last genuine message."""
-        last_genuine = top_rows(verdicts.where(is_genuine()), ["card_id"], [F.desc("msg_id")], 1)
-        self.profiles.upsert(profile_after(last_genuine), label)
+        self.profiles.upsert(moved_profiles(verdicts), label)
+
+
+def _in_feed_order(verdicts: DataFrame) -> DataFrame:
+    complaint = F.format_string(
+        "Message %d arrived out of order, after message %d of its card", "msg_id", "last_msg_id"
+    )
+    checked = F.when(F.col("msg_id") <= F.col("last_msg_id"), F.raise_error(complaint)).otherwise(F.col("status"))
+    return verdicts.withColumn("status", checked)
+
+
+def moved_profiles(verdicts: DataFrame) -> DataFrame:
+    """The profile that each card's last genuine verdict leaves behind."""
+    return profile_after(top_rows(verdicts.where(is_genuine()), ["card_id"], [F.desc("msg_id")], 1))
 
 
 def profile_after(verdicts: DataFrame) -> DataFrame:
@@ -96,9 +126,12 @@ def profile_after(verdicts: DataFrame) -> DataFrame:
 
 
 def print_verdicts(verdicts: DataFrame, label: str) -> None:
-    """An output that shows the first verdicts of each micro-batch on the console."""
+    """An output that prints every verdict of a micro-batch as CSV, in order, fetching one partition at a time."""
     print(f"Batch {label}")
-    verdicts.orderBy("msg_id").select(*FIELDS, "status").show(truncate=False)
+    print(*FIELDS, "status", sep=",")
+    lines = verdicts.orderBy("msg_id").select(F.to_csv(F.struct(*FIELDS, "status"), {"timeZone": "UTC"}))
+    for (line,) in lines.toLocalIterator():
+        print(line)
 
 
 class HourlyTotals:

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.learning.live_scores import score_messages
+from tillwatch.learning.live_scores import LiveScores
 from tillwatch.plans.profiles.members import holder_table
 from tillwatch.sources.warehouse import Warehouse
-from tillwatch.streaming import alerts, health, patterns
+from tillwatch.streaming import health, patterns
+from tillwatch.streaming.alerts import RefusalAlerts
+from tillwatch.streaming.dead_letters import DeadLetters
 from tillwatch.streaming.schedule import Schedule
 
 WATCHERS = (
@@ -30,12 +32,12 @@ def start_watcher(name: str, feed: DataFrame, schedule: Schedule, warehouse: War
     match name:
         case "alerts":
             holders = holder_table(spark, warehouse.members).require()
-            refusals = alerts.refusal_alerts(feed, warehouse.profiles.require(), warehouse.places.require(), holders)
-            return schedule.append_files(refusals, output)
+            alerts = RefusalAlerts(output, warehouse.profile_store.read(), warehouse.places.require(), holders)
+            return alerts.start(feed, schedule)
         case "dead-letters":
-            return schedule.append_files(alerts.dead_letters(feed, warehouse.profiles.require()), output)
+            return DeadLetters(spark, output).start(feed, schedule, warehouse.profile_store.read())
         case "model-scores":
-            return schedule.append_files(score_messages(feed, warehouse.newest_model()), output)
+            return LiveScores(spark, output, warehouse.newest_model()).start(feed, schedule)
         case "feed-health":
             return health.start_feed_health(feed, schedule, health.health_table(spark, output))
         case "first-messages":
@@ -43,9 +45,9 @@ def start_watcher(name: str, feed: DataFrame, schedule: Schedule, warehouse: War
         case "frequent-items":
             return health.start_counting_items(feed, schedule, health.counter_table(spark, output))
         case "bursts":
-            return patterns.start_burst_alerts(feed, schedule, patterns.burst_table(spark, output))
+            return patterns.BurstDetector(patterns.burst_table(spark, output), f"{output}-state").start(feed, schedule)
         case "sessions":
             return patterns.Sessions(spark, output).start(feed, schedule)
         case "probes":
-            return patterns.ProbeDetector(output, warehouse.profiles.require()).start(feed, schedule)
+            return patterns.ProbeDetector(output, warehouse.profile_store.read()).start(feed, schedule)
     raise ValueError(f"There is no watcher {name!r}; choose from {', '.join(WATCHERS)}.")
