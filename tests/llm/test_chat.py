@@ -20,7 +20,13 @@ def trained(example):
 
 
 def test_each_of_three_speakers_takes_the_assistant_role(spark):
-    turns = [(1, 3, "Cy Ö", "Me too 🙂"), (1, 0, "system", "Be brief."), (1, 1, "ann", "Lunch?"), (1, 2, "ben", "Yes."), (1, 4, "ann", "Go.")]
+    turns = [
+        (1, 3, "Cy Ö", "Me too 🙂"),
+        (1, 0, "system", "Be brief."),
+        (1, 1, "ann", "Lunch?"),
+        (1, 2, "ben", "Yes."),
+        (1, 4, "ann", "Go."),
+    ]
     examples = {row["perspective"]: row for row in records(PLAIN.render(frame(spark, turns, TURNS)))}
     assert examples["ann"]["text"] == (
         "<s>system\nBe brief.</s>\n"

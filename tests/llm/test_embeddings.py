@@ -27,7 +27,9 @@ def test_a_crowd_exact_copies_and_a_chain(spark):
     crowd = generator.standard_normal(64) + 0.2 * generator.standard_normal((150, 64))
     chain = np.zeros((8, 64))
     chain[:, 0], chain[:, 1] = np.cos(np.arange(8) / 4), np.sin(np.arange(8) / 4)
-    vectors = np.vstack([generator.standard_normal((100, 64)), crowd, chain, np.repeat(crowd[:2], 40, axis=0), 3 * chain[:1]])
+    vectors = np.vstack(
+        [generator.standard_normal((100, 64)), crowd, chain, np.repeat(crowd[:2], 40, axis=0), 3 * chain[:1]]
+    )
     vectors = generator.permutation(vectors).astype(np.float32).astype(np.float64)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.95

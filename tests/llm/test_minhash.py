@@ -22,10 +22,14 @@ from tillwatch.llm.minhash import MinHash
 
 def test_likeness_estimates_the_jaccard_similarity_of_whole_texts(spark):
     long = prose("long", 40_000)
-    pairs = [(None, ""), ("One Two", "one\ttwo"), ("one two", "two one"), ("", "x"), (long, long + " " + prose(0, 40_000))]
+    pairs = [
+        (None, ""), ("One Two", "one\ttwo"), ("one two", "two one"), ("", "x"), (long, long + " " + prose(0, 40_000))
+    ]
     pairs += [(prose(step, 600), edited(prose(step, 600), *range(0, 600, step))) for step in (4, 10, 30, 100)]
     minhash = MinHash()
-    signed = frame(spark, pairs, "a string, b string").withColumns({f"of_{side}": minhash.signature(side) for side in "ab"})
+    signed = frame(spark, pairs, "a string, b string").withColumns(
+        {f"of_{side}": minhash.signature(side) for side in "ab"}
+    )
     for a, b, likeness in tuples(signed.select("a", "b", minhash.likeness("of_a", "of_b"))):
         exact = jaccard(shingles_of(a, 5), shingles_of(b, 5))
         assert likeness == pytest.approx(exact, abs=3 * (exact * (1 - exact) / 128) ** 0.5)

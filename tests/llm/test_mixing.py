@@ -20,7 +20,11 @@ def water_filled(sizes, weights, budget, max_epochs=3):
     while len(targets) < len(sizes):
         rest = [source for source in sizes if source not in targets]
         level = (budget - sum(targets.values())) / sum(weights[source] for source in rest)
-        above = {source: max_epochs * sizes[source] for source in rest if level * weights[source] > max_epochs * sizes[source]}
+        above = {
+            source: max_epochs * sizes[source]
+            for source in rest
+            if level * weights[source] > max_epochs * sizes[source]
+        }
         targets |= above or {source: level * weights[source] for source in rest}
     return targets
 
@@ -44,9 +48,18 @@ def check_standard_mix(rows):
 
 @pytest.fixture(scope="module")
 def skewed(spark):
-    sources = ["hot"] * 400 + [f"s{number:02d}" for number in range(30) for _ in range(number + 1)] + ["Z", "é", "", None]
+    sources = ["hot"] * 400 + [
+        f"s{number:02d}" for number in range(30) for _ in range(number + 1)
+    ] + ["Z", "é", "", None]
     rows = [(number, source, prose(number, 1 + number % 40)) for number, source in enumerate(sources)]
-    odd = [rows[0], rows[0], (None, "hot", "no id"), (-1, "wordless", None), (-2, "wordless", " "), (-3, "hot", prose(0, 9000))]
+    odd = [
+        rows[0],
+        rows[0],
+        (None, "hot", "no id"),
+        (-1, "wordless", None),
+        (-2, "wordless", " "),
+        (-3, "hot", prose(0, 9000)),
+    ]
     return with_clashing_columns(frame(spark, rows + odd, DOCS), "weight", "target")
 
 
@@ -64,7 +77,9 @@ def test_caps_cascade_among_odd_sources_and_the_mix_repeats_rows_as_allotted(ske
     assert epochs[None] == epochs["s02"] == 3 and epochs["hot"] < 1
     assert any(1 < value < 3 for value in epochs.values())
     mixed = records(standard_mixture(skewed).mix(skewed.repartition(5)))
-    assert Counter(row["doc_id"] for row in mixed) == Counter(row["doc_id"] for row in allotted for _ in range(row["repeats"]))
+    assert Counter(row["doc_id"] for row in mixed) == Counter(
+        row["doc_id"] for row in allotted for _ in range(row["repeats"])
+    )
     assert all(map(kept_own_columns, mixed))
 
 

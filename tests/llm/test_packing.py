@@ -18,7 +18,9 @@ COUNTS = "doc_id bigint, tokens bigint"
 
 
 def padding(histogram, widths):
-    return sum(count * (min(width for width in widths if width >= length) - length) for length, count in histogram.items())
+    return sum(
+        count * (min(width for width in widths if width >= length) - length) for length, count in histogram.items()
+    )
 
 
 def check_plan(rows, packer):
@@ -37,7 +39,9 @@ def check_plan(rows, packer):
     for members in batches.values():
         [width] = {row["bucket_length"] for row in members}
         assert sorted(row["slot"] for row in members) == list(range(len(members)))
-        assert all(row["length"] + row["padding"] == width == min(w for w in widths if w >= row["length"]) for row in members)
+        assert all(
+            row["length"] + row["padding"] == width == min(w for w in widths if w >= row["length"]) for row in members
+        )
         assert len(members) * width <= packer.batch_tokens
         short += [width] * (len(members) < packer.batch_tokens // width)
     assert len(short) == len(set(short))

@@ -62,7 +62,19 @@ def test_the_sample_documents_in_one_native_pass(spark, data_dir):
 
 def test_fragments_that_run_into_one_another(spark, tmp_path):
     generator = random.Random(0)
-    fragments = [*"@.-+ (_%1\n🙂é", "a@b.c", "ab", CARD, "4111 1111", "1.2.3", "255", "256", "0000000000007", "+49 30 1234", " order "]
+    fragments = [
+        *"@.-+ (_%1\n🙂é",
+        "a@b.c",
+        "ab",
+        CARD,
+        "4111 1111",
+        "1.2.3",
+        "255",
+        "256",
+        "0000000000007",
+        "+49 30 1234",
+        " order ",
+    ]
     texts = [None, "", *("".join(generator.choices(fragments, k=25)) for _ in range(1500))]
     numbered(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     check_report(records(personal_data(spark, str(tmp_path))), texts)

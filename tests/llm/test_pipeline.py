@@ -30,7 +30,9 @@ def test_every_stage_takes_effect_on_the_sample(spark, data_dir):
     good, bad = ({row["doc_id"] for row in stored(data_dir, "labels") if row["quality"] == label} for label in (1, 0))
     assert len(good.intersection(ids(accepted))) > 0.97 * len(good)
     assert len(bad.intersection(ids(accepted))) < 0.15 * len(bad)
-    assert len({row["text"] for row in distinct}) == len(distinct) < len({row["text"] for row in accepted}) < len(accepted)
+    assert len(
+        {row["text"] for row in distinct}
+    ) == len(distinct) < len({row["text"] for row in accepted}) < len(accepted)
 
     assert ids(redacted) == ids(distinct)
     personal = re.compile(r"\w@\w|\+1 \(")

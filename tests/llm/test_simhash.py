@@ -25,7 +25,9 @@ from tillwatch.llm.simhash import SimHash
 
 
 def fingerprint(text):
-    hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles_of(text, 4)] if words_of(text) else []
+    hashes = [
+        xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles_of(text, 4)
+    ] if words_of(text) else []
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
 
 
@@ -46,7 +48,9 @@ def test_the_sample_documents(spark, data_dir):
 
 def test_null_empty_short_tied_and_very_long_texts(spark):
     long = prose("long", 60_000)
-    texts = [None, "", " \t\n", "Two WORDS", "two\nwords", "É é", "é é", "five words tie some bits", long, edited(long, 7)]
+    texts = [
+        None, "", " \t\n", "Two WORDS", "two\nwords", "É é", "é é", "five words tie some bits", long, edited(long, 7)
+    ]
     groups = tuples(SimHash().groups(with_clashing_columns(numbered(spark, texts), "fingerprint", "kept")))
     assert groups == expected_groups(dict(enumerate(texts)))
     assert [group[2] for group in groups] == [0, 0, 0, 3, 3, 5, 6, 7, 8, 8]
@@ -68,7 +72,9 @@ def test_no_grid_layout_loses_a_link(spark, monkeypatch, segment_bits, distance,
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     first, second, third = (prose(seed, 900) for seed in range(3))
-    rows = [(5, edited(first, 3)), (2, first), (2, first), (None, first), (7, second), (None, third), (9, None), (8, "")]
+    rows = [
+        (5, edited(first, 3)), (2, first), (2, first), (None, first), (7, second), (None, third), (9, None), (8, "")
+    ]
     kept = SimHash().deduplicate(with_clashing_columns(frame(spark, rows, DOCS)))
     assert tuples(kept, "doc_id", "text") == [(None, third), (2, first), (7, second), (8, "")]
     assert all(map(kept_own_columns, records(kept)))

@@ -71,7 +71,12 @@ def test_a_pattern_with_a_long_history(spark):
     generator = random.Random(0)
     patterns = ["hot.test", "hot.test/a", "www.hot.test"]
     entries = [
-        (generator.choice("xy"), generator.choice(patterns), generator.choice(ACTIONS), at(hours=generator.randrange(300)))
+        (
+            generator.choice("xy"),
+            generator.choice(patterns),
+            generator.choice(ACTIONS),
+            at(hours=generator.randrange(300)),
+        )
         for _ in range(500)
     ]
     captures = [("https://www.hot.test/a/b", at(hours=hour)) for hour in range(-5, 305)]
@@ -79,7 +84,11 @@ def test_a_pattern_with_a_long_history(spark):
     in_order = sorted(entries, key=lambda entry: (entry[3], ACTIONS.index(entry[2])))
     for row in rows:
         latest = {(name, pattern): action for name, pattern, action, time in in_order if time <= row["fetched_at"]}
-        active = [(patterns.index(pattern), action == "block") for (_, pattern), action in latest.items() if action != "remove"]
+        active = [
+            (patterns.index(pattern), action == "block")
+            for (_, pattern), action in latest.items()
+            if action != "remove"
+        ]
         assert (row["active_entries"], row["blocked"]) == (len(active), max(active, default=(0, False))[1])
     assert len(rows) == len(captures)
 

@@ -58,9 +58,8 @@ class PerspectiveRotation:
 
     def _parts(self, turns: DataFrame, speaker: str) -> DataFrame:
         """The ordered ``messages`` of each part. Unless a conversation is hot, this takes a single shuffle."""
-        rows = turns.select(
-            "conv_id", "turn", F.col(speaker).cast("string").alias("speaker"), F.coalesce("text", F.lit("")).alias("text")
-        )
+        name, text = F.col(speaker).cast("string"), F.coalesce("text", F.lit(""))
+        rows = turns.select("conv_id", "turn", name.alias("speaker"), text.alias("text"))
         rows = rows.withColumn("tie", F.xxhash64(*rows.columns))
         slices = Slices.plan(rows, ["conv_id"], ["turn", "tie"])
         is_repeat = F.lag("tie").over(slices.window).eqNullSafe(F.col("tie"))

@@ -63,7 +63,8 @@ class MinHash:
         """
         classes = connected_components(self.links(docs))
         found = lookup_join(rows.select(F.col("doc_id").alias("node"), F.struct("*").alias("row")), classes, "node")
-        return found.select(F.col("row").withField("class_id", F.coalesce("component", "node")).alias("row")).select("row.*")
+        classed = F.col("row").withField("class_id", F.coalesce("component", "node"))
+        return found.select(classed.alias("row")).select("row.*")
 
     def links(self, docs: DataFrame) -> DataFrame:
         """Verified edges ``(a, b)`` between ids, enough to connect whatever all verified candidates would connect."""
@@ -77,7 +78,9 @@ class MinHash:
 
         everyone = originals.where(~is_copy).select(F.explode("bands").alias("bucket"), "node")
         members = materialize(lookup_join(everyone, _shared(everyone, "bucket"), "bucket", "inner"), "candidates")
-        stars = members.select(F.col("first").alias("bucket"), "node", (F.col("first") < F.col("node")).alias("settled"))
+        stars = members.select(
+            F.col("first").alias("bucket"), "node", (F.col("first") < F.col("node")).alias("settled")
+        )
         to_firsts = self._verified(stars, texts)
         remaining = self._verified(_unresolved(members, connected_components(to_firsts)), texts)
         return copies.union(to_firsts).union(remaining)
@@ -144,11 +147,12 @@ def _unresolved(members: DataFrame, classes: DataFrame) -> DataFrame:
     A bucket is renamed after its members, so that bands which bring the same documents together are compared once.
     """
     labelled = lookup_join(members, classes, "node").withColumn("component", F.coalesce("component", "node"))
+    largest = F.max(F.struct("size", "component")).alias("largest")
     mixed = (
         labelled.groupBy("bucket", "component")
         .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("roll"))
         .groupBy("bucket")
-        .agg(F.count("*").alias("classes"), F.max(F.struct("size", "component")).alias("largest"), F.bit_xor("roll").alias("roll"))
+        .agg(F.count("*").alias("classes"), largest, F.bit_xor("roll").alias("roll"))
         .where(F.col("classes") > 1)
     )
     return lookup_join(labelled, materialize(mixed, "mixed-buckets"), "bucket", "inner").select(

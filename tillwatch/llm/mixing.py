@@ -96,7 +96,8 @@ class Mixture:
         queue = sources.where(weight > 0).withColumns(
             {"full_at": cap / weight, "tie": F.xxhash64("key"), "caps_so_far": cap, "weight_so_far": weight}
         )
-        queue = Slices.plan(queue, [], ["full_at", "tie"]).running(queue, {"caps_so_far": F.sum, "weight_so_far": F.sum})
+        slices = Slices.plan(queue, [], ["full_at", "tie"])
+        queue = slices.running(queue, {"caps_so_far": F.sum, "weight_so_far": F.sum})
         words_left = F.lit(all_words if self.budget is None else self.budget) - F.col("caps_so_far") + cap
         weight_left = F.greatest(F.lit(all_weight) - F.col("weight_so_far"), F.lit(0.0)) + weight
         level = queue.agg(F.max(words_left / weight_left)).first()[0] or 0.0

@@ -57,10 +57,10 @@ class BucketPacker:
         """One row per sequence: which tokens of which ``doc_id`` it holds, and its bucket, batch, slot and padding.
 
         A long document is cut into consecutive sequences, and no token is lost. One whose count is null or not positive
-        keeps a row of ``length`` 0 outside any batch. Rows equal in id and count, such as further epochs, are numbered by
-        ``copy``; a null id is an id like any other. Sequences are dealt to a bucket's batches in a seeded random order,
-        which also settles ties, and only a bucket's last batch may be short. Other columns are ignored, and no rows give
-        no rows.
+        keeps a row of ``length`` 0 outside any batch. Rows equal in id and count, such as further epochs, are numbered
+        by ``copy``; a null id is an id like any other. Sequences are dealt to a bucket's batches in a seeded random
+        order, which also settles ties, and only a bucket's last batch may be short. Other columns are ignored, and no
+        rows give no rows.
         """
         sequences = materialize(self._sequences(docs.select("doc_id", n_tokens.alias("n_tokens"))), "sequences")
         filled = sequences.where(F.col("length") > 0)
@@ -78,7 +78,9 @@ class BucketPacker:
             F.size(F.filter(F.lit(widths), lambda width: width < F.col("length"))).alias("bucket"),
             seeded_draw(self.seed, "doc_id", "n_tokens", "copy", "start").alias("draw"),
         )
-        width, capacity, first_batch = (F.lit(values)[F.col("bucket")] for values in (widths, capacities, first_batches))
+        width, capacity, first_batch = (
+            F.lit(values)[F.col("bucket")] for values in (widths, capacities, first_batches)
+        )
         placed = with_total_before(bucketed, "bucket", F.lit(1)).select(
             *sequences.columns,
             width.alias("bucket_length"),

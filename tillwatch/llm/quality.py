@@ -91,8 +91,9 @@ class QualityClassifier:
     ) -> QualityClassifier:
         """Learn from the ``text`` of ``docs`` and the ``quality``, 1 or 0, that ``labels`` gives their ``doc_id``.
 
-        Each class is represented by a repeatable sample of at most ``max_examples`` whole texts and ``max_bytes``, which
-        is all that is collected. Null, unknown and contradictory labels are ignored. Without any, every score is 0.5.
+        Each class is represented by a repeatable sample of at most ``max_examples`` whole texts and ``max_bytes``,
+        which is all that is collected. Null, unknown and contradictory labels are ignored. Without any, every score is
+        0.5.
         """
         examples = _sample(docs, labels, max_examples, max_bytes)
         # Folds go by text, so that a copy of a held-out example cannot be in the dictionary.
@@ -128,7 +129,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int, max_bytes: in
     fitting = chosen.where(size <= max_bytes).distinct().withColumn("bytes", so_far).where(F.col("bytes") <= max_bytes)
     table = fitting.toArrow().sort_by([("quality", "ascending"), ("bytes", "ascending")])
     classes = table["quality"].to_pylist()
-    weights = {label: total / max(classes.count(label), 1) for label, total in known.groupBy("quality").count().collect()}
+    totals = dict(known.groupBy("quality").count().collect())
+    weights = {label: totals[label] / classes.count(label) for label in set(classes)}
     return [Example(text, label == 1, weights[label]) for text, label in zip(utf8_texts(table["text"]), classes)]
 
 

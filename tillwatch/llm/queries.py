@@ -90,4 +90,5 @@ def _spans_of(recognizer: Recognizer) -> Column:
 def _listing(recognizers: tuple[Recognizer, ...]) -> Column:
     """``kind:start:end`` for each span, by kind and then start, joined by commas."""
     spans = F.concat(*map(_spans_of, recognizers))
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(texts, ",")

@@ -5,8 +5,8 @@ at most one, so the Manhattan distance of two points is a lower bound of the bit
 
 Bit counts crowd around their mean, so a single grid with cells as wide as the radius would hold nearly everything in a
 few cells. The range join therefore uses several grids of unit cells, each over some of the axes. The axes are dealt
-into groups; points within radius r differ in at most r groups, so they share a cell in the grid that omits those. Within
-a cell the Manhattan bound sifts the pairs and the exact bit distance decides. No link is missed.
+into groups; points within radius r differ in at most r groups, so they share a cell in the grid that omits those.
+Within a cell the Manhattan bound sifts the pairs and the exact bit distance decides. No link is missed.
 """
 
 from __future__ import annotations

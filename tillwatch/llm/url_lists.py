@@ -55,7 +55,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``blocked`` to rows with ``url`` and ``fetched_at``, with the count of ``active_entries`` and the deciding one.
+    """Add ``blocked`` to rows of ``url`` and ``fetched_at``, with their ``active_entries`` and the deciding one.
 
     Of the entries in force, the one with the longest domain and then the longest path decides; in a tie, a block, and
     then the last list by name. A capture without a time is judged by the entries that were never ended. A null or
@@ -87,10 +87,9 @@ def _in_force(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """The as-of join: each probe with every interval of its pattern that holds its time."""
     start, end = _micros("valid_from"), _micros("valid_to")
     periods = F.ceil(F.count("*") / INTERVALS_PER_PERIOD)
-    calendars = intervals.groupBy("pattern").agg(
-        periods.alias("periods"), F.min(start).alias("origin"), ((F.max(start) - F.min(start) + 1) / periods).alias("step")
-    )
-    calendars = materialize(calendars, "list-calendars")
+    step = (F.max(start) - F.min(start) + 1) / periods
+    layout = periods.alias("periods"), F.min(start).alias("origin"), step.alias("step")
+    calendars = materialize(intervals.groupBy("pattern").agg(*layout), "list-calendars")
 
     def period(time: Column) -> Column:
         number = (time.cast("double") - F.col("origin")) / F.col("step")
