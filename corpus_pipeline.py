@@ -6,6 +6,8 @@ last return the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from tillwatch.llm.queries import standard_mixture, trained_classifier
 from tillwatch.llm.simhash import SimHash
 from tillwatch.llm.tables import read_documents
 from tillwatch.llm.tokens import Tokenizer
-from tillwatch.workspace import materialize
+from tillwatch.session import build_session
+from tillwatch.workspace import materialize, release
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,7 +30,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each SimHash group, once and unchanged. Null and empty texts are one group."""
+    """Keep the first row, by id, of each SimHash group, once and unchanged. Null and empty texts are one group."""
     return SimHash().deduplicate(docs)
 
 
@@ -42,7 +45,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every token of every row, repeats included, a place in a batch. Null and empty texts get a row but no place."""
+    """Give every token of every row, repeats included, a place in a batch. Null and empty texts get a bare row."""
     return BucketPacker().plan(docs, Tokenizer().count("text"))
 
 
@@ -62,5 +65,20 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name)
+        kept = materialize(stage(spark, docs, data_dir), name)
+        release(docs)
+        docs = kept
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the batches")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
