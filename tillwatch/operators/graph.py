@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,8 @@ from tillwatch.workspace import materialize, release
 PEELS_PER_CHAIN_SEARCH = 12
 # A task looks for components in at most this many Arrow batches of edges at a time.
 BATCHES_PER_SEARCH = 100
+# As the graph shrinks it is given fewer tasks, so that each still sees enough edges to connect some.
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,9 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges = _as_stars(edges, seed=0)
     merges = []
-    while not edges.isEmpty():
+    while remaining := edges.count():
         merges.append(materialize(_merge_step(edges, seed=len(merges)), "merges"))
-        contracted = _as_stars(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1]), seed=len(merges))
+        renamed = _renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])
+        contracted = _as_stars(renamed, seed=len(merges), tasks=math.ceil(remaining / EDGES_PER_TASK))
         release(edges)
         edges = contracted
     labels = merges[-1] if merges else edges.toDF("node", "label")
@@ -85,13 +89,14 @@ def _without_loose_chains(counted: DataFrame, left: str, right: str) -> DataFram
     return counted.join(chained.join(free_ends, "component", "left_semi"), [left, right], "left_anti")
 
 
-def _as_stars(edges: DataFrame, seed: int) -> DataFrame:
+def _as_stars(edges: DataFrame, seed: int, tasks: int | None = None) -> DataFrame:
     """An equivalent graph in which whatever one task finds connected hangs directly from its first node.
 
     Like a combiner, this is only a shortcut: it saves the last passes, once the graph has shrunk to a few partitions.
     """
     ends = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     ranked = ends.distinct().select("a", "b", *(_priority(end, seed).alias(f"{end}_priority") for end in "ab"))
+    ranked = ranked.coalesce(tasks) if tasks else ranked
     return materialize(ranked.mapInArrow(_local_stars, ends.schema), "edges")
 
 
