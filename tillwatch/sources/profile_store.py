@@ -43,11 +43,13 @@ class ProfileStore:
         return _newest_versions(self.current.read(), others, KEPT_VERSIONS).withColumns(described)
 
     def add_versions(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Store ``rows`` as versions, with the profiles that they follow, and return what is kept for their cards."""
-        cards = rows.select("card_id")
-        held = self.current.lookup(cards).join(cards.distinct(), "card_id", "left_semi")
-        earlier = self.versions.lookup(cards).join(cards.distinct(), "card_id", "left_semi")
-        return self.versions.upsert(_newest_versions(held, [earlier, without_origin(rows)], KEPT_VERSIONS), label)
+        """Store ``rows`` as versions, and return what was written. The first write also takes in every other card."""
+        held, others = self.current.read(), [without_origin(rows)]
+        if self.versions.exists():
+            cards = rows.select("card_id")
+            held = self.current.lookup(cards).join(cards.distinct(), "card_id", "left_semi")
+            others.append(self.versions.lookup(cards).join(cards.distinct(), "card_id", "left_semi"))
+        return self.versions.upsert(_newest_versions(held, others, KEPT_VERSIONS), label)
 
     def upsert(self, rows: DataFrame) -> None:
         """While screening is stopped, let each card's last row in ``LOAD_ORDER`` replace its whole profile.
