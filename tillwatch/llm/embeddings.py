@@ -1,22 +1,25 @@
 """Near-duplicate vectors by random-hyperplane hashing (Charikar, 2002), exact cosines and connected components.
 
-The signs of a vector against a table's hyperplanes name its bucket in that table. Cosines are computed within buckets
-only, and a pair counts in the first table that brings it together, so links are counted without ever being listed.
-Equal vectors are searched once and weigh as many as they are.
+The signs of a vector against a table's hyperplanes name its bucket in that table. Only a short sketch of further signs
+goes to every table; the vector itself follows to those buckets where the sketches say that it may have a partner.
+Cosines are computed within buckets, and a pair counts in the first table that brings it together, so links are counted
+without ever being listed. Equal vectors are searched once and weigh as many as they are.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.llm.tiles import Tile, assign_tiles, compare_tiles
 from tillwatch.operators.graph import connected_components
@@ -24,6 +27,10 @@ from tillwatch.operators.joins import lookup_join
 from tillwatch.workspace import materialize
 
 MIN_PLANES, MAX_PLANES = 4, 31
+SKETCH = ("sketch_low", "sketch_high")
+SKETCH_BITS = 64 * len(SKETCH)
+# The share of the tolerated misses that the sketches may cause; the tables get the rest.
+SKETCH_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -47,8 +54,8 @@ class HyperplaneSearch:
     def layout(self, vectors: int) -> tuple[int, int]:
         """The number of tables, and of hyperplanes in each, for so many distinct vectors."""
         planes = min(max(MIN_PLANES, (vectors // self.bucket_rows).bit_length()), MAX_PLANES)
-        same_bucket = (1 - math.acos(self.min_cosine) / math.pi) ** planes
-        return math.ceil(math.log1p(-self.recall) / math.log1p(-same_bucket)), planes
+        same_bucket = (1 - self._flip_chance) ** planes
+        return math.ceil(math.log((1 - self.recall) * (1 - SKETCH_SHARE)) / math.log1p(-same_bucket)), planes
 
     def groups(self, vectors: DataFrame) -> DataFrame:
         """For each row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
@@ -82,39 +89,59 @@ class HyperplaneSearch:
             first.eqNullSafe(F.col("vec_id")).alias("kept"),
         )
 
+    @property
+    def _flip_chance(self) -> float:
+        """How likely one hyperplane is to part a pair at the threshold."""
+        return math.acos(self.min_cosine) / math.pi
+
+    @cached_property
+    def _max_sketch_distance(self) -> int:
+        """The binomial quantile of the differing signs that such a pair exceeds no more often than is tolerated."""
+        flip, bits = self._flip_chance, SKETCH_BITS
+        chances = (math.comb(bits, count) * flip**count * (1 - flip) ** (bits - count) for count in range(bits))
+        return sum(1 - within > (1 - self.recall) * SKETCH_SHARE for within in itertools.accumulate(chances))
+
     def _search(self, distinct: DataFrame) -> DataFrame:
         """Per tile and linked node: how many links it gained there, and a node that it is connected to."""
         tables, planes = self.layout(distinct.count())
         plain = distinct.drop("digest")
-        schema = plain.withColumn("codes", F.lit(None).cast("array<int>")).schema
-        coded = materialize(plain.mapInArrow(partial(self._with_codes, tables, planes), schema), "hashed-vectors")
-        space = F.size("embedding").cast("bigint") * tables + F.col("table")
-        members = coded.select("*", F.posexplode("codes").alias("table", "code")).select(
-            (F.shiftleft(space, MAX_PLANES) + F.col("code")).alias("bucket"),
-            *plain.columns,
-            F.slice("codes", 1, F.col("table")).alias("earlier_codes"),
-        )
-        tiled = assign_tiles(members, self.block_rows)
-        return compare_tiles(tiled, self._compare, "node bigint, root bigint, links bigint")
-
-    def _with_codes(self, tables: int, planes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signs = StructType.fromDDL(", ".join(["codes array<int>", *(f"{name} bigint" for name in SKETCH)]))
+        hashed = plain.mapInArrow(partial(self._with_signs, tables, planes), StructType([*plain.schema, *signs]))
+        hashed = materialize(hashed.withColumn("length", F.size("embedding")), "hashed-vectors")
+
+        sketches = hashed.select("*", F.posexplode("codes").alias("table", "code"))
+        sketches = assign_tiles(sketches.select(_bucket(tables), "table", "node", *SKETCH), self.block_rows)
+        likely = compare_tiles(sketches, self._likely_members, "bucket bigint, `table` int, node bigint").distinct()
+        tiles = materialize(assign_tiles(materialize(likely, "likely-vectors"), self.block_rows), "tiles")
+        earlier_codes = F.slice("codes", 1, F.col("table"))
+        vectors = lookup_join(hashed, tiles, "node", "inner").withColumn("codes", earlier_codes).drop(*SKETCH, "length")
+        return compare_tiles(vectors, self._compare, "node bigint, root bigint, links bigint")
+
+    def _with_signs(self, tables: int, planes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = pc.list_value_length(batch["embedding"]).to_numpy()
             for length in np.unique(lengths):
                 rows = batch.filter(lengths == length)
-                vectors = _scaled(rows["embedding"])
-                normals = np.random.default_rng(self.seed).standard_normal((tables, length, planes))
-                codes = np.column_stack([(vectors @ table > 0) @ (1 << np.arange(planes)) for table in normals])
-                lists = pa.FixedSizeListArray.from_arrays(codes.ravel(), tables)
-                yield rows.append_column("codes", lists.cast(pa.list_(pa.int32())))
+                vectors, normals = _scaled(rows["embedding"]), np.random.default_rng(self.seed).standard_normal
+                codes = [(vectors @ normals((length, planes)) > 0) @ (1 << np.arange(planes)) for _ in range(tables)]
+                lists = pa.FixedSizeListArray.from_arrays(np.column_stack(codes).ravel(), tables)
+                sketch = np.packbits(vectors @ normals((length, SKETCH_BITS)) > 0, axis=1).view(np.int64)
+                columns = [*rows.columns, lists.cast(pa.list_(pa.int32())), *sketch.T]
+                yield pa.record_batch(columns, names=[*rows.column_names, "codes", *SKETCH])
+
+    def _likely_members(self, tile: Tile) -> pa.RecordBatch:
+        words = (tile.column(name).view(np.uint64) for name in SKETCH)
+        distances = sum(np.bitwise_count(word[tile.left, None] ^ word[tile.right]) for word in words)
+        partners = np.bincount(np.concatenate(tile.pairs(distances <= self._max_sketch_distance)))
+        return tile.rows.select(["bucket", "table", "node"]).take(np.flatnonzero(partners))
 
     def _compare(self, tile: Tile) -> pa.RecordBatch:
         vectors = _scaled(tile.rows["embedding"])
         norms = np.linalg.norm(vectors, axis=1)
         cosines = vectors[tile.left] @ vectors[tile.right].T / np.outer(norms[tile.left], norms[tile.right])
         new_links = cosines >= self.min_cosine
-        for codes in _matrix(tile.rows["earlier_codes"]).T:
-            new_links &= codes[tile.left, None] != codes[tile.right]
+        for earlier in _matrix(tile.rows["codes"]).T:
+            new_links &= earlier[tile.left, None] != earlier[tile.right]
         a, b = tile.pairs(new_links)
         copies, size = tile.column("copies"), len(vectors)
         links = (np.bincount(a, copies[b], size) + np.bincount(b, copies[a], size)).astype(np.int64)
@@ -122,6 +149,12 @@ class HyperplaneSearch:
         return found.filter(links > 0)
 
 
+def _bucket(tables: int) -> Column:
+    """One number for the vector's length, the table and the code, so that no two of them share a bucket."""
+    space = F.col("length").cast("bigint") * tables + F.col("table")
+    return (F.shiftleft(space, MAX_PLANES) + F.col("code")).alias("bucket")
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     values = lists.flatten().to_numpy()
     return values.reshape(len(lists), len(values) // len(lists))
