@@ -1,6 +1,7 @@
 """The passage search against sliding minima, and against a dictionary of all stretches."""
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -36,7 +37,9 @@ def test_every_stretch_lies_in_one_window_whose_pivot_is_its_minimum(texts, widt
     hashes = np.array([value << 32 for text in texts for value in text], np.uint64)
     windows = compact_windows(hashes, np.array([len(text) for text in texts]), width)
     found = [(text, start, pivot) for text, pivot, first, last in zip(*windows) for start in range(first, last + 1)]
-    assert [row[:2] for row in found] == [(n, start) for n, text in enumerate(texts) for start in range(len(text) - width + 1)]
+    assert [row[:2] for row in found] == [
+        (n, start) for n, text in enumerate(texts) for start in range(len(text) - width + 1)
+    ]
     for text, start, pivot in found:
         assert start <= pivot < start + width and texts[text][pivot] == min(texts[text][start : start + width])
 
@@ -61,6 +64,7 @@ def test_in_the_sample_every_exact_repeat_is_cut_and_nothing_new(spark, data_dir
     assert repeats > 1000 and not cleaned
 
 
+@pytest.mark.usefixtures("tiny_slices")
 def test_near_copies_short_passages_hidden_sources_and_a_popular_one(spark, monkeypatch):
     monkeypatch.setattr(passages, "EXCERPTS_PER_VISIT", 4)
     near, short, hidden, popular = prose("near", 240), prose("short", 49), prose("hidden", 50), prose("popular", 70)

@@ -33,12 +33,14 @@ from pyspark.sql.types import BinaryType, StructType
 from tillwatch.llm.compact_windows import compact_windows, similar_ranges
 from tillwatch.llm.words import WORD, per_text, run_hashes, split_words, utf8_texts, word_hashes
 from tillwatch.operators.joins import lookup_join
-from tillwatch.workspace import materialize
+from tillwatch.operators.slices import Slices
+from tillwatch.workspace import materialize, release
 
 PASSAGE_COLUMNS = ("doc_id", "start", "end", "source_id", "source_start", "source_end")
-WINDOW_COLUMNS = ("doc_id", "function", "key", "pivot", "first", "last")
+WINDOW_COLUMNS = ("doc_id", "key", "place", "first", "last")
 TEXTS_PER_STEP = 256
 EXCERPTS_PER_VISIT = 256
+_PAIR = ("doc_id", "source_id")
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,8 @@ class PassageSearch:
     """Passages of ``min_words`` or more, proposed by ``min_votes`` of so many ``hash_functions``.
 
     Earlier means a smaller ``doc_id``; a text that only repeats itself is left alone. Whole texts are searched, and a
-    null, empty or short one has no passages. Rows that share an id are taken for one text, so repeated rows get the same
-    result and do not cut each other. Rows with a null id take no part. No rows give no rows.
+    null, empty or short one has no passages. Rows that share an id are taken for one text, so repeated rows get the
+    same result and do not cut each other. Rows with a null id take no part. No rows give no rows.
     """
 
     min_words: int = 50
@@ -62,12 +64,13 @@ class PassageSearch:
             raise ValueError("A passage must hold a shingle, and there must be enough hash functions to vote")
 
     def passages(self, docs: DataFrame) -> DataFrame:
-        """The repeats, as ``PASSAGE_COLUMNS``. Positions count words from 0, ends are exclusive, and rows may overlap."""
+        """The repeats, as ``PASSAGE_COLUMNS``. Places count words from 0, ends are exclusive, and rows may overlap."""
         texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-        windows = materialize(texts.mapInArrow(self._windows, f"{_ddl(WINDOW_COLUMNS)}, opens boolean"), "windows")
-        links = _to_first_holders(windows)
-        verified = materialize(self._verified(self._candidates(links), texts), "verified-passages")
-        exact = self._exact_repeats(windows, self._disputed_keys(links, verified), texts)
+        windows = materialize(texts.mapInArrow(self._windows, _ddl(WINDOW_COLUMNS)), "windows")
+        shared = materialize(_with_first_holder(windows).distinct(), "shared-windows")
+        release(windows)
+        verified = materialize(self._verified(self._candidates(shared), texts), "verified-passages")
+        exact = self._exact_repeats(self._disputed(shared, verified), texts)
         return verified.unionByName(materialize(exact, "exact-passages"))
 
     def remove(self, docs: DataFrame) -> DataFrame:
@@ -104,27 +107,26 @@ class PassageSearch:
         return run_hashes(word_hashes(text), self.shingle_words)
 
     def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``key`` is a window's min-hash, and ``opens`` marks the first window of a text that has it."""
+        """``key`` is a window's min-hash, and ``place`` that of the shingle which has it."""
         multipliers = np.random.PCG64(self.seed).random_raw(self.hash_functions) | np.uint64(1)
-        for texts in (batch[at : at + TEXTS_PER_STEP] for batch in batches for at in range(0, len(batch), TEXTS_PER_STEP)):
+        steps = (batch[at : at + TEXTS_PER_STEP] for batch in batches for at in range(0, len(batch), TEXTS_PER_STEP))
+        for texts in steps:
             each = [self._shingles(text) for text in utf8_texts(texts["text"])]
             shingles, lengths = np.concatenate(each), np.array([len(hashes) for hashes in each])
             ids, origins = texts["doc_id"].to_numpy(), np.cumsum(lengths) - lengths
-            for function, multiplier in enumerate(multipliers):
+            for multiplier in multipliers:
                 hashes = shingles * multiplier
                 text, pivot, first, last = compact_windows(hashes, lengths, self._width)
                 keys = hashes[origins[text] + pivot].view(np.int64)
-                opens = np.zeros(len(keys), bool)
-                opens[np.unique(keys + text, return_index=True)[1]] = True
-                columns = [ids[text], np.full(len(keys), function), keys, pivot, first, last, opens]
-                yield pa.record_batch(columns, names=[*WINDOW_COLUMNS, "opens"])
+                yield pa.record_batch([ids[text], keys, pivot, first, last], names=WINDOW_COLUMNS)
 
-    def _candidates(self, links: DataFrame) -> DataFrame:
+    def _candidates(self, shared: DataFrame) -> DataFrame:
         """The ranges of words whose stretches have enough votes for one source, and where to look in that source."""
-        pair = ["doc_id", "source_id"]
-        voted = _overlaps(links.withColumn("weight", F.lit(1)), pair).where(F.col("depth") >= self.min_votes)
-        stretches = voted.withColumns({"start": F.col("at"), "end": F.col("until") - 1 + self.min_words})
-        ranges = _merged(stretches, pair, F.min("shift").alias("least"), F.max("shift").alias("most"))
+        shift = F.col("source_place") - F.col("place")
+        votes = shared.where(_is_later()).withColumns({"shift": shift, "weight": F.lit(1)})
+        voted = _overlaps(votes, _PAIR).where(F.col("depth") >= self.min_votes)
+        stretches = voted.withColumns(self._word_range())
+        ranges = _merged(stretches, _PAIR, F.min("shift").alias("least"), F.max("shift").alias("most"))
         drift = round(self.min_words * (1 - self.min_jaccard))
         source_range = {
             "source_start": F.greatest(F.col("start") + F.col("least") - drift, F.lit(0)),
@@ -153,67 +155,77 @@ class PassageSearch:
 
     def _compare(self, tag: dict, excerpts: dict[int, dict]) -> Iterator[tuple[int, ...]]:
         own, source = excerpts[tag["doc_id"]], excerpts[tag["source_id"]]
-        ranges = similar_ranges(self._shingles(own["words"]), self._shingles(source["words"]), self._width, self.min_jaccard)
-        for first, last, source_first, source_last in ranges:
+        shingles = (self._shingles(excerpt["words"]) for excerpt in (own, source))
+        for first, last, source_first, source_last in similar_ranges(*shingles, self._width, self.min_jaccard):
             if last - first + 1 >= self._width:
                 yield (*self._in_words(own, first, last), *self._in_words(source, source_first, source_last))
 
     def _in_words(self, excerpt: dict, first: int, last: int) -> tuple[int, int, int]:
         return excerpt["doc_id"], excerpt["start"] + first, excerpt["start"] + last + self.shingle_words
 
-    def _disputed_keys(self, links: DataFrame, verified: DataFrame) -> DataFrame:
-        """The first min-hash of the stretches that lie in no verified passage, though all their min-hashes are old."""
+    def _disputed(self, shared: DataFrame, verified: DataFrame) -> DataFrame:
+        """The unverified stretches whose min-hashes are all old, and all others with the same min-hashes."""
         covered = verified.select(
             "doc_id",
             F.col("start").alias("first"),
             (F.col("end") - self.min_words).alias("last"),
             F.lit(-self.hash_functions).alias("weight"),
         )
-        first_key = F.when(F.col("function") == 0, F.col("key"))
-        votes = links.select("doc_id", "first", "last", F.lit(1).alias("weight"), first_key.alias("key"))
-        opened = F.last(F.when(F.col("step") > 0, F.col("key")), ignorenulls=True)
-        sweep = _overlaps(votes.unionByName(covered, allowMissingColumns=True), ["doc_id"])
-        sweep = sweep.withColumn("key", opened.over(Window.partitionBy("doc_id").orderBy("at")))
-        return materialize(sweep.where(F.col("depth") >= self.hash_functions).select("key").distinct(), "disputed-keys")
-
-    def _exact_repeats(self, windows: DataFrame, keys: DataFrame, texts: DataFrame) -> DataFrame:
-        """Among all stretches with one of these min-hashes, those that an earlier document has word for word."""
-        requests = lookup_join(windows.where(F.col("function") == 0), keys, "key", "left_semi").select(
-            F.col("key").alias("tag"), "doc_id", F.col("first").alias("start"), (F.col("last") + self.min_words).alias("end")
+        votes = shared.select("doc_id", "first", "last", _is_later().cast("int").alias("weight"), "key")
+        # A window's key is toggled in where it opens and out where it closes.
+        so_far = Window.partitionBy("doc_id").orderBy("at")
+        opening = F.when(F.col("key").isNull(), 0).when(F.col("at") == F.col("first"), 1).otherwise(-1)
+        runs = materialize(
+            _overlaps(votes.unionByName(covered, allowMissingColumns=True), ["doc_id"])
+            .withColumns({"tag": F.bit_xor("key").over(so_far), "windows": F.sum(opening).over(so_far)})
+            .where((F.col("windows") >= self.hash_functions) & (F.col("until") > F.col("at")))
+            .select("tag", "doc_id", "at", "until", (F.col("depth") >= self.hash_functions).alias("disputed")),
+            "shared-stretches",
         )
+        involved = runs.join(runs.where("disputed").select("tag").distinct().hint("rebalance"), "tag", "left_semi")
+        return involved.withColumns(self._word_range()).select("tag", "doc_id", "start", "end")
+
+    def _exact_repeats(self, requests: DataFrame, texts: DataFrame) -> DataFrame:
+        """Among the stretches in the requested ranges, those that an earlier document has word for word."""
         offsets = F.sequence(F.lit(1), F.size("words") - self.min_words + 1)
         digests = F.transform(offsets, lambda offset: F.xxhash64(F.slice("words", offset, self.min_words)))
         stretches = materialize(
             _excerpts(requests, texts)
             .withColumn("words", F.split(F.col("words").cast("string"), " "))
             .select("*", F.posexplode(F.when(F.size("words") >= self.min_words, digests)).alias("offset", "digest"))
-            .select("tag", "digest", "doc_id", (F.col("start") + F.col("offset")).alias("start")),
+            .select(F.struct("tag", "digest"), "doc_id", F.col("start") + F.col("offset"))
+            .toDF("key", "doc_id", "place"),
             "stretches",
         )
-        holders = stretches.groupBy("tag", "digest").agg(
-            F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("latest")
-        )
-        sources = materialize(holders.where(F.col("source.doc_id") < F.col("latest")), "repeated-stretches")
-        repeats = (
-            lookup_join(stretches, sources, ["tag", "digest"], "inner")
-            .withColumns({"source_id": F.col("source.doc_id"), "end": F.col("start") + self.min_words})
-            .where(F.col("source_id") < F.col("doc_id"))
-        )
-        bounds = F.min("source.start").alias("source_start"), (F.max("source.start") + self.min_words).alias("source_end")
-        return _merged(repeats, ["doc_id", "source_id"], *bounds)
+        own = {"start": F.col("place"), "end": F.col("place") + self.min_words}
+        repeats = _with_first_holder(stretches).where(_is_later()).withColumns(own)
+        source_start, source_end = F.min("source_place"), F.max("source_place") + self.min_words
+        return _merged(repeats, _PAIR, source_start.alias("source_start"), source_end.alias("source_end"))
 
+    def _word_range(self) -> dict[str, Column]:
+        """The words of the stretches that start from ``at`` up to ``until``."""
+        return {"start": F.col("at"), "end": F.col("until") - 1 + self.min_words}
 
-def _to_first_holders(windows: DataFrame) -> DataFrame:
-    """The windows whose min-hash an earlier document has, with that ``source_id`` and the ``shift`` to its place there."""
-    holders = (
-        windows.where("opens")
-        .groupBy("key")
-        .agg(F.min("doc_id").alias("source_id"), F.min_by("pivot", "doc_id").alias("place"), F.count("*").alias("texts"))
-    )
-    shared = materialize(holders.where(F.col("texts") > 1).drop("texts"), "first-holders")
-    later = lookup_join(windows, shared, "key", "inner").where(F.col("source_id") < F.col("doc_id"))
-    links = later.withColumn("shift", F.col("place") - F.col("pivot")).drop("place", "pivot", "opens")
-    return materialize(links.distinct(), "window-links")
+
+def _with_first_holder(rows: DataFrame) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, with the ``source_id`` and ``source_place`` where it does first.
+
+    Ordinary keys take a single shuffle. Hot ones are reduced by partial aggregation and joined back instead.
+    """
+    first, same_key = F.min(F.struct("doc_id", "place")), Window.partitionBy("key")
+    slices = Slices.plan(rows, ["key"], ["doc_id"])
+    ordinary = rows.where(slices.cuts.isNull()) if slices.any_hot else rows
+    counted = ordinary.withColumns({"source": first.over(same_key), "holders": F.count("*").over(same_key)})
+    shared = counted.where(F.col("holders") > 1).drop("holders")
+    if slices.any_hot:
+        hot = slices.hot_rows(rows)
+        firsts = materialize(hot.groupBy("key").agg(first.alias("source")), "first-holders")
+        shared = shared.unionByName(lookup_join(hot, firsts, "key"))
+    return shared.select(*rows.columns, "source.*").toDF(*rows.columns, "source_id", "source_place")
+
+
+def _is_later() -> Column:
+    return F.col("source_id") < F.col("doc_id")
 
 
 def _overlaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
