@@ -44,8 +44,9 @@ class ReloadingJob(ScreeningJob):
         return judge_in_order(by_version.assign(profiled), by_version, self.places, self.thresholds)
 
     def move_state(self, verdicts: DataFrame, label: str) -> None:
-        """Write back the profile that each card's last message left, since even a refused one may apply a load."""
-        last = top_rows(verdicts.where("known_card"), ["card_id"], [F.desc("msg_id")], 1)
+        """Write back each card's newest load, which even a refused message applies, as its genuine ones moved it."""
+        newest_first = [*map(F.desc, LOAD_ORDER), is_genuine().desc(), F.desc("msg_id")]
+        last = top_rows(verdicts.where("known_card"), ["card_id"], newest_first, 1)
         self.store.add_versions(profile_after(verdicts.where(is_genuine()).union(last)), label)
         self.profiles.upsert(profile_after(last), label)
 
