@@ -65,7 +65,7 @@ class ProfileStore:
         due = self._loads_due(due_by)
         if not due.isEmpty():
             self.upsert(due)
-            self.loads.replace(self.loads.read().where(F.col("loaded_at") > F.lit(due_by)))
+            self.loads.replace(self._loads_due(None).subtract(due))
 
     def _loads_due(self, time: datetime | None) -> DataFrame:
         loads = without_origin(self.loads.read())
