@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import os
 import shutil
 import statistics
 
@@ -91,7 +92,9 @@ def test_outcomes_from_the_cutoff_on_have_no_effect(spark, awkward_dir, later_ou
     assert_same_rows(records(query(spark, later_outcomes_changed)), original)
 
 
-def test_live_scores_rank_the_messages_that_the_ledger_labels(spark, data_dir):
+def test_live_scores_rank_the_messages_that_the_ledger_labels(spark):
+    # The smaller samples have too few labelled frauds in the feed.
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scores = dict(tuples(stream_model_scores(spark, data_dir), "msg_id", "fraud_probability"))
     assert set(scores) == {row["msg_id"] for row in run_sql(data_dir, definition("messages")) if row["is_complete"]}
     labels = run_sql(
@@ -100,6 +103,7 @@ def test_live_scores_rank_the_messages_that_the_ledger_labels(spark, data_dir):
             JOIN card_transactions USING (card_id, amount, transaction_dt)
             WHERE status IN ('FRAUD', 'GENUINE') GROUP BY msg_id""",
     )
+    assert sum(row["fraud"] for row in labels) >= 20
     assert area_under_roc(*labelled(scores, {row["msg_id"]: row["fraud"] for row in labels})) >= 0.7
     profiled = [row for row in run_sql(data_dir, definition("profiled_messages")) if row["known_card"] and row["ucl"]]
     over, within = (
