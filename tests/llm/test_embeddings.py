@@ -22,13 +22,13 @@ def pairs_at(cosine, count, seed):
     return np.stack([axes[..., 0], axes @ [cosine, math.sqrt(1 - cosine**2)]], axis=1).reshape(-1, 64)
 
 
-def test_a_crowd_exact_copies_and_a_chain(spark):
+def test_a_crowd_with_a_tight_core_exact_copies_and_a_chain(spark):
     generator = np.random.default_rng(0)
-    crowd = generator.standard_normal(64) + 0.2 * generator.standard_normal((150, 64))
+    crowd = generator.standard_normal(64) + np.linspace(0.02, 0.3, 200)[:, None] * generator.standard_normal((200, 64))
     chain = np.zeros((8, 64))
     chain[:, 0], chain[:, 1] = np.cos(np.arange(8) / 4), np.sin(np.arange(8) / 4)
     vectors = np.vstack(
-        [generator.standard_normal((100, 64)), crowd, chain, np.repeat(crowd[:2], 40, axis=0), 3 * chain[:1]]
+        [generator.standard_normal((100, 64)), crowd, chain, np.repeat(crowd[[0, -1]], 40, axis=0), 3 * chain[:1]]
     )
     vectors = generator.permutation(vectors).astype(np.float32).astype(np.float64)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -39,6 +39,18 @@ def test_a_crowd_exact_copies_and_a_chain(spark):
     assert tuples(search.groups(table(spark, vectors))) == expected
 
 
+def test_a_flood_of_near_copies_is_linked_without_tiling_it_against_itself(spark, monkeypatch):
+    tiled, sort = [], type(spark.range(0)).sortWithinPartitions
+    monkeypatch.setattr(type(spark.range(0)), sort.__name__, lambda rows, *by: tiled.append(rows) or sort(rows, *by))
+    generator = np.random.default_rng(0)
+    flood = generator.standard_normal(64) + 0.05 * generator.standard_normal((3000, 64))
+    search = HyperplaneSearch(block_rows=100)
+    groups = tuples(search.groups(table(spark, np.vstack([flood, generator.standard_normal((500, 64))]))))
+    assert [group[1:3] for group in groups] == [(2999, 0)] * 3000 + [(0, vec_id) for vec_id in range(3000, 3500)]
+    tables, _ = search.layout(len(groups))
+    assert 0 < sum(rows.count() for rows in tiled) < 2 * tables * len(groups)
+
+
 def test_pairs_just_above_the_threshold_are_found_and_none_just_below(spark):
     vectors = np.vstack([pairs_at(0.9501, 1000, seed=1), pairs_at(0.9499, 200, seed=2)])
     links = [count for _, count in tuples(HyperplaneSearch().groups(table(spark, vectors)), "vec_id", "n_links")]

@@ -3,7 +3,8 @@
 The signs of a vector against a table's hyperplanes name its bucket in that table. Only a short sketch of further signs
 goes to every table; the vector itself follows to those buckets where the sketches say that it may have a partner.
 Cosines are computed within buckets, and a pair counts in the first table that brings it together, so links are counted
-without ever being listed. Equal vectors are searched once and weigh as many as they are.
+without ever being listed. Equal vectors are searched once and weigh as many as they are, and a flood of near copies is
+linked through its ``cores`` rather than pair by pair.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.llm.cores import tight_cores
 from tillwatch.llm.tiles import Tile, assign_tiles, compare_tiles
 from tillwatch.operators.graph import connected_components
 from tillwatch.operators.joins import lookup_join
@@ -31,6 +33,7 @@ SKETCH = ("sketch_low", "sketch_high")
 SKETCH_BITS = 64 * len(SKETCH)
 # The share of the tolerated misses that the sketches may cause; the tables get the rest.
 SKETCH_SHARE = 0.1
+_MEMBER = ("bucket", "table", "node", "core", "settled")
 
 
 @dataclass(frozen=True)
@@ -102,20 +105,44 @@ class HyperplaneSearch:
         return sum(1 - within > (1 - self.recall) * SKETCH_SHARE for within in itertools.accumulate(chances))
 
     def _search(self, distinct: DataFrame) -> DataFrame:
-        """Per tile and linked node: how many links it gained there, and a node that it is connected to."""
+        """Per tile or core, and linked ``node``: how many ``links`` it gained there, and a ``root`` that it reaches."""
         tables, planes = self.layout(distinct.count())
-        plain = distinct.drop("digest")
-        signs = StructType.fromDDL(", ".join(["codes array<int>", *(f"{name} bigint" for name in SKETCH)]))
-        hashed = plain.mapInArrow(partial(self._with_signs, tables, planes), StructType([*plain.schema, *signs]))
-        hashed = materialize(hashed.withColumn("length", F.size("embedding")), "hashed-vectors")
+        hashed = self._hashed(distinct.drop("digest"), tables, planes)
+        in_tables = hashed.select("*", F.posexplode("codes").alias("table", "code"))
+        members = in_tables.select(_bucket(tables), "table", "node", *SKETCH)
+
+        leaders = self._leaders(members)
+        cores = tight_cores(lookup_join(hashed, self._crowds(members, leaders), "node", "inner"), self.min_cosine)
 
-        sketches = hashed.select("*", F.posexplode("codes").alias("table", "code"))
-        sketches = assign_tiles(sketches.select(_bucket(tables), "table", "node", *SKETCH), self.block_rows)
-        likely = compare_tiles(sketches, self._likely_members, "bucket bigint, `table` int, node bigint").distinct()
-        tiles = materialize(assign_tiles(materialize(likely, "likely-vectors"), self.block_rows), "tiles")
+        tiles = self._likely_tiles(_with_cores(members, leaders, cores))
         earlier_codes = F.slice("codes", 1, F.col("table"))
         vectors = lookup_join(hashed, tiles, "node", "inner").withColumn("codes", earlier_codes).drop(*SKETCH, "length")
-        return compare_tiles(vectors, self._compare, "node bigint, root bigint, links bigint")
+        return compare_tiles(vectors, self._compare, "node bigint, root bigint, links bigint").union(cores)
+
+    def _hashed(self, vectors: DataFrame, tables: int, planes: int) -> DataFrame:
+        """Add each vector's ``codes``, one per table, its ``SKETCH`` and its ``length``."""
+        signs = StructType.fromDDL(", ".join(["codes array<int>", *(f"{name} bigint" for name in SKETCH)]))
+        hashed = vectors.mapInArrow(partial(self._with_signs, tables, planes), StructType([*vectors.schema, *signs]))
+        return materialize(hashed.withColumn("length", F.size("embedding")), "hashed-vectors")
+
+    def _likely_tiles(self, members: DataFrame) -> DataFrame:
+        """The tiles of just those members whose sketch is close to another in their bucket."""
+        sketches = assign_tiles(members, self.block_rows, F.col("settled"))
+        likely = compare_tiles(sketches, self._likely_members, members.select(*_MEMBER).schema).distinct()
+        return materialize(assign_tiles(materialize(likely, "likely"), self.block_rows, F.col("settled")), "tiles")
+
+    def _leaders(self, members: DataFrame) -> DataFrame:
+        """A random member, with its sketch, of each bucket that is too large for one tile."""
+        draw = F.xxhash64("node")
+        drawn = (F.min_by(name, draw).alias(f"leader_{name}") for name in ("node", *SKETCH))
+        buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), *drawn)
+        return materialize(buckets.where(F.col("size") > self.block_rows), "leaders")
+
+    def _crowds(self, members: DataFrame, leaders: DataFrame) -> DataFrame:
+        """Rough groups of the vectors whose sketches resemble a leader's. They only say where to look for cores."""
+        distance = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"leader_{name}"))) for name in SKETCH)
+        followers = lookup_join(members, leaders, "bucket", "inner").where(distance <= self._max_sketch_distance)
+        return connected_components(followers.select(F.col("leader_node").alias("a"), F.col("node").alias("b")))
 
     def _with_signs(self, tables: int, planes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,14 +159,14 @@ class HyperplaneSearch:
     def _likely_members(self, tile: Tile) -> pa.RecordBatch:
         words = (tile.column(name).view(np.uint64) for name in SKETCH)
         distances = sum(np.bitwise_count(word[tile.left, None] ^ word[tile.right]) for word in words)
-        partners = np.bincount(np.concatenate(tile.pairs(distances <= self._max_sketch_distance)))
-        return tile.rows.select(["bucket", "table", "node"]).take(np.flatnonzero(partners))
+        partners = np.bincount(np.concatenate(tile.pairs((distances <= self._max_sketch_distance) & _unproven(tile))))
+        return tile.rows.select(_MEMBER).take(np.flatnonzero(partners))
 
     def _compare(self, tile: Tile) -> pa.RecordBatch:
         vectors = _scaled(tile.rows["embedding"])
         norms = np.linalg.norm(vectors, axis=1)
         cosines = vectors[tile.left] @ vectors[tile.right].T / np.outer(norms[tile.left], norms[tile.right])
-        new_links = cosines >= self.min_cosine
+        new_links = (cosines >= self.min_cosine) & _unproven(tile)
         for earlier in _matrix(tile.rows["codes"]).T:
             new_links &= earlier[tile.left, None] != earlier[tile.right]
         a, b = tile.pairs(new_links)
@@ -155,6 +182,20 @@ def _bucket(tables: int) -> Column:
     return (F.shiftleft(space, MAX_PLANES) + F.col("code")).alias("bucket")
 
 
+def _with_cores(members: DataFrame, leaders: DataFrame, cores: DataFrame) -> DataFrame:
+    """Add each member's ``core``, which is itself if it has none. Those in the leader's core are ``settled``."""
+    leading = leaders.join(cores, F.col("leader_node") == F.col("node")).select("bucket", F.col("core").alias("main"))
+    joined = lookup_join(lookup_join(members, cores, "node"), materialize(leading, "main-cores"), "bucket")
+    own = F.coalesce("core", "node")
+    return joined.select(*members.columns, own.alias("core"), own.eqNullSafe(F.col("main")).alias("settled"))
+
+
+def _unproven(tile: Tile) -> np.ndarray:
+    """The pairs that no core has counted already."""
+    cores = tile.column("core")
+    return cores[tile.left, None] != cores[tile.right]
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     values = lists.flatten().to_numpy()
     return values.reshape(len(lists), len(values) // len(lists))

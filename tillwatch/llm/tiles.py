@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.operators.graph import local_roots
 from tillwatch.operators.joins import lookup_join
@@ -79,7 +80,7 @@ def assign_tiles(members: DataFrame, block_rows: int, settled: Column | None = N
     )
 
 
-def compare_tiles(tiled: DataFrame, compare: Callable[[Tile], pa.RecordBatch], schema: str) -> DataFrame:
+def compare_tiles(tiled: DataFrame, compare: Callable[[Tile], pa.RecordBatch], schema: StructType | str) -> DataFrame:
     """Run ``compare`` on every tile that holds a pair. A task keeps one tile in memory at a time."""
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
