@@ -107,7 +107,10 @@ class PassageSearch:
         return run_hashes(word_hashes(text), self.shingle_words)
 
     def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """``key`` is a window's min-hash, and ``place`` that of the shingle which has it."""
+        """``key`` is a window's min-hash, and ``place`` that of the shingle which has it.
+
+        A repetitive text has one window after another with the same key. They are joined before they are shuffled.
+        """
         multipliers = np.random.PCG64(self.seed).random_raw(self.hash_functions) | np.uint64(1)
         steps = (batch[at : at + TEXTS_PER_STEP] for batch in batches for at in range(0, len(batch), TEXTS_PER_STEP))
         for texts in steps:
@@ -118,7 +121,9 @@ class PassageSearch:
                 hashes = shingles * multiplier
                 text, pivot, first, last = compact_windows(hashes, lengths, self._width)
                 keys = hashes[origins[text] + pivot].view(np.int64)
-                yield pa.record_batch([ids[text], keys, pivot, first, last], names=WINDOW_COLUMNS)
+                opens = (first == 0) | (keys != np.roll(keys, 1))
+                columns = [ids[text[opens]], keys[opens], pivot[opens], first[opens], last[np.roll(opens, -1)]]
+                yield pa.record_batch(columns, names=WINDOW_COLUMNS)
 
     def _candidates(self, shared: DataFrame) -> DataFrame:
         """The ranges of words whose stretches have enough votes for one source, and where to look in that source."""
