@@ -170,6 +170,18 @@ class Slices:
         return own.unionByName(lead_in.withColumn(_LEAD_IN, F.lit(True)), allowMissingColumns=True)
 
 
+def hot_key_condition(rows: DataFrame, key: str, row_id: str) -> Column | None:
+    """Whether a row's key is hot, for work that needs no cuts, or ``None`` if no key is.
+
+    A hot key outweighs an average partition, so they are fewer than the partitions.
+    """
+    spark, key_hash = rows.sparkSession, f"xxhash64({key})"
+    sample, weight = _sample(rows, row_id, _hot_rows(spark, total_rows=0))
+    hot = sample.groupBy(F.expr(key_hash)).count().where(F.col("count") * weight > _hot_rows(spark, rows.count()))
+    hashes = [value for value, _ in hot.collect()]
+    return is_among(key_hash, hashes) if hashes else None
+
+
 def _hot_rows(spark: SparkSession, total_rows: int) -> int:
     average_partition = total_rows // int(spark.conf.get("spark.sql.shuffle.partitions"))
     return int(spark.conf.get(HOT_ROWS_SETTING, None) or max(MIN_HOT_ROWS, average_partition))
