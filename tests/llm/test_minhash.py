@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import (
     DOCS,
@@ -30,6 +31,7 @@ def test_likeness_estimates_the_jaccard_similarity_of_whole_texts(spark):
     signed = frame(spark, pairs, "a string, b string").withColumns(
         {f"of_{side}": minhash.signature(side) for side in "ab"}
     )
+    assert signed.where(minhash.signatures("a", "b") != F.array("of_a", "of_b")).isEmpty()
     for a, b, likeness in tuples(signed.select("a", "b", minhash.likeness("of_a", "of_b"))):
         exact = jaccard(shingles_of(a, 5), shingles_of(b, 5))
         assert likeness == pytest.approx(exact, abs=3 * (exact * (1 - exact) / 128) ** 0.5)

@@ -49,6 +49,17 @@ class MinHash:
         """The fingerprint of a text: four bytes for each permutation."""
         return per_text(self._signature, BinaryType())(text)
 
+    def signatures(self, *texts: Column | str) -> Column:
+        """An array of the fingerprints of several texts. A text that the row before had too is not hashed again."""
+        recent: dict[bytes, bytes] = {}
+
+        def sign(*row: bytes) -> list[bytes]:
+            nonlocal recent
+            recent = {text: recent.get(text) or self._signature(text) for text in row}
+            return [recent[text] for text in row]
+
+        return per_text(sign, ArrayType(BinaryType()))(*texts)
+
     def likeness(self, a: Column | str, b: Column | str) -> Column:
         """The share of places in which two signatures agree."""
         starts = F.sequence(F.lit(1), F.lit(self.permutations * PLACE_BYTES), F.lit(PLACE_BYTES))
