@@ -33,7 +33,7 @@ from pyspark.sql.types import BinaryType, StructType
 from tillwatch.llm.compact_windows import compact_windows, similar_ranges
 from tillwatch.llm.words import WORD, per_text, run_hashes, split_words, utf8_texts, word_hashes
 from tillwatch.operators.joins import lookup_join
-from tillwatch.operators.slices import Slices
+from tillwatch.operators.slices import hot_key_condition
 from tillwatch.workspace import materialize, release
 
 PASSAGE_COLUMNS = ("doc_id", "start", "end", "source_id", "source_start", "source_end")
@@ -130,7 +130,7 @@ class PassageSearch:
         shift = F.col("source_place") - F.col("place")
         votes = shared.where(_is_later()).withColumns({"shift": shift, "weight": F.lit(1)})
         voted = _overlaps(votes, _PAIR).where(F.col("depth") >= self.min_votes)
-        stretches = voted.withColumns(self._word_range())
+        stretches = voted.withColumns({"start": F.col("at"), "end": self._end_of_last(F.col("until"))})
         ranges = _merged(stretches, _PAIR, F.min("shift").alias("least"), F.max("shift").alias("most"))
         drift = round(self.min_words * (1 - self.min_jaccard))
         source_range = {
@@ -182,24 +182,25 @@ class PassageSearch:
         opening = F.when(F.col("key").isNull(), 0).when(F.col("at") == F.col("first"), 1).otherwise(-1)
         runs = materialize(
             _overlaps(votes.unionByName(covered, allowMissingColumns=True), ["doc_id"])
-            .withColumns({"tag": F.bit_xor("key").over(so_far), "windows": F.sum(opening).over(so_far)})
+            .withColumns({"signature": F.bit_xor("key").over(so_far), "windows": F.sum(opening).over(so_far)})
             .where((F.col("windows") >= self.hash_functions) & (F.col("until") > F.col("at")))
-            .select("tag", "doc_id", "at", "until", (F.col("depth") >= self.hash_functions).alias("disputed")),
+            .select("signature", "doc_id", "at", "until", (F.col("depth") >= self.hash_functions).alias("disputed")),
             "shared-stretches",
         )
-        involved = runs.join(runs.where("disputed").select("tag").distinct().hint("rebalance"), "tag", "left_semi")
-        return involved.withColumns(self._word_range()).select("tag", "doc_id", "start", "end")
+        signatures = runs.where("disputed").select("signature").distinct()
+        involved = runs.join(signatures.hint("rebalance"), "signature", "left_semi")
+        joined = _merged(involved.withColumnsRenamed({"at": "start", "until": "end"}), ["doc_id"])
+        return joined.withColumns({"end": self._end_of_last(F.col("end")), "tag": F.col("start")})
 
     def _exact_repeats(self, requests: DataFrame, texts: DataFrame) -> DataFrame:
         """Among the stretches in the requested ranges, those that an earlier document has word for word."""
         offsets = F.sequence(F.lit(1), F.size("words") - self.min_words + 1)
-        digests = F.transform(offsets, lambda offset: F.xxhash64(F.slice("words", offset, self.min_words)))
+        digests = F.transform(offsets, self._digest)
         stretches = materialize(
             _excerpts(requests, texts)
             .withColumn("words", F.split(F.col("words").cast("string"), " "))
-            .select("*", F.posexplode(F.when(F.size("words") >= self.min_words, digests)).alias("offset", "digest"))
-            .select(F.struct("tag", "digest"), "doc_id", F.col("start") + F.col("offset"))
-            .toDF("key", "doc_id", "place"),
+            .select("*", F.posexplode(F.when(F.size("words") >= self.min_words, digests)).alias("offset", "key"))
+            .select("key", "doc_id", (F.col("start") + F.col("offset")).alias("place")),
             "stretches",
         )
         own = {"start": F.col("place"), "end": F.col("place") + self.min_words}
@@ -207,9 +208,15 @@ class PassageSearch:
         source_start, source_end = F.min("source_place"), F.max("source_place") + self.min_words
         return _merged(repeats, _PAIR, source_start.alias("source_start"), source_end.alias("source_end"))
 
-    def _word_range(self) -> dict[str, Column]:
-        """The words of the stretches that start from ``at`` up to ``until``."""
-        return {"start": F.col("at"), "end": F.col("until") - 1 + self.min_words}
+    def _digest(self, offset: Column) -> Column:
+        """A hash of each half of a stretch; among trillions of stretches, a single one would collide."""
+        half = self.min_words // 2
+        head, tail = F.slice("words", offset, half), F.slice("words", offset + half, self.min_words - half)
+        return F.struct(F.xxhash64(head).alias("head"), F.xxhash64(tail).alias("tail"))
+
+    def _end_of_last(self, until: Column) -> Column:
+        """Where the last of the stretches that start before ``until`` ends."""
+        return until - 1 + self.min_words
 
 
 def _with_first_holder(rows: DataFrame) -> DataFrame:
@@ -218,12 +225,12 @@ def _with_first_holder(rows: DataFrame) -> DataFrame:
     Ordinary keys take a single shuffle. Hot ones are reduced by partial aggregation and joined back instead.
     """
     first, same_key = F.min(F.struct("doc_id", "place")), Window.partitionBy("key")
-    slices = Slices.plan(rows, ["key"], ["doc_id"])
-    ordinary = rows.where(slices.cuts.isNull()) if slices.any_hot else rows
+    is_hot = hot_key_condition(rows, "key", "doc_id")
+    ordinary = rows if is_hot is None else rows.where(~is_hot)
     counted = ordinary.withColumns({"source": first.over(same_key), "holders": F.count("*").over(same_key)})
     shared = counted.where(F.col("holders") > 1).drop("holders")
-    if slices.any_hot:
-        hot = slices.hot_rows(rows)
+    if is_hot is not None:
+        hot = rows.where(is_hot)
         firsts = materialize(hot.groupBy("key").agg(first.alias("source")), "first-holders")
         shared = shared.unionByName(lookup_join(hot, firsts, "key"))
     return shared.select(*rows.columns, "source.*").toDF(*rows.columns, "source_id", "source_place")
