@@ -18,7 +18,7 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -108,13 +108,12 @@ class HyperplaneSearch:
         """Per tile or core, and linked ``node``: how many ``links`` it gained there, and a ``root`` that it reaches."""
         tables, planes = self.layout(distinct.count())
         hashed = self._hashed(distinct.drop("digest"), tables, planes)
-        in_tables = hashed.select("*", F.posexplode("codes").alias("table", "code"))
-        members = in_tables.select(_bucket(tables), "table", "node", *SKETCH)
 
+        members = _in_tables(hashed, tables)
         leaders = self._leaders(members)
         cores = tight_cores(lookup_join(hashed, self._crowds(members, leaders), "node", "inner"), self.min_cosine)
 
-        tiles = self._likely_tiles(_with_cores(members, leaders, cores))
+        tiles = self._likely_tiles(_with_cores(hashed, tables, leaders, cores))
         earlier_codes = F.slice("codes", 1, F.col("table"))
         vectors = lookup_join(hashed, tiles, "node", "inner").withColumn("codes", earlier_codes).drop(*SKETCH, "length")
         return compare_tiles(vectors, self._compare, "node bigint, root bigint, links bigint").union(cores)
@@ -176,18 +175,20 @@ class HyperplaneSearch:
         return found.filter(links > 0)
 
 
-def _bucket(tables: int) -> Column:
-    """One number for the vector's length, the table and the code, so that no two of them share a bucket."""
+def _in_tables(hashed: DataFrame, tables: int, *carried: str) -> DataFrame:
+    """A narrow row per vector and table. Its ``bucket`` is one number for the length, the table and the code."""
     space = F.col("length").cast("bigint") * tables + F.col("table")
-    return (F.shiftleft(space, MAX_PLANES) + F.col("code")).alias("bucket")
+    bucket = (F.shiftleft(space, MAX_PLANES) + F.col("code")).alias("bucket")
+    in_tables = hashed.select("*", F.posexplode("codes").alias("table", "code"))
+    return in_tables.select(bucket, "table", "node", *SKETCH, *carried)
 
 
-def _with_cores(members: DataFrame, leaders: DataFrame, cores: DataFrame) -> DataFrame:
-    """Add each member's ``core``, which is itself if it has none. Those in the leader's core are ``settled``."""
+def _with_cores(hashed: DataFrame, tables: int, leaders: DataFrame, cores: DataFrame) -> DataFrame:
+    """The same rows with their ``core``, a vector in none being its own. Those in the leader's core are ``settled``."""
     leading = leaders.join(cores, F.col("leader_node") == F.col("node")).select("bucket", F.col("core").alias("main"))
-    joined = lookup_join(lookup_join(members, cores, "node"), materialize(leading, "main-cores"), "bucket")
-    own = F.coalesce("core", "node")
-    return joined.select(*members.columns, own.alias("core"), own.eqNullSafe(F.col("main")).alias("settled"))
+    cored = lookup_join(hashed, cores, "node").withColumn("core", F.coalesce("core", "node"))
+    members = lookup_join(_in_tables(cored, tables, "core"), materialize(leading, "main-cores"), "bucket")
+    return members.withColumn("settled", F.col("core").eqNullSafe(F.col("main"))).drop("main")
 
 
 def _unproven(tile: Tile) -> np.ndarray:
