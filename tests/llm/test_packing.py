@@ -88,6 +88,14 @@ def test_padded_sequences_give_back_the_tokens(spark):
     assert restored == {(0, 0): ids[0], (0, 1): ids[0], (1, 0): ids[1], (None, 0): ids[None]}
 
 
+def test_megabytes_of_white_space_or_of_one_letter_lose_no_token(spark):
+    tokenizer = Tokenizer()
+    runs = [" " * 2_000_000 + "x", "\n" * 2_000_000, "a" * 2_000_000]
+    counts = frame(spark, enumerate(runs), DOCS).select("doc_id", tokenizer.count("text"))
+    # A token holds one space, two line breaks or four of these letters, and one more ends the text.
+    assert tuples(counts) == [(0, 2_000_001), (1, 1_000_001), (2, 500_001)]
+
+
 def test_no_rows(spark):
     assert BucketPacker().plan(frame(spark, [], COUNTS), F.col("tokens")).isEmpty()
 

@@ -15,8 +15,9 @@ from tillwatch.llm.words import per_text
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How byte-level BPE vocabularies expect a text to be split before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies expect a text to be split before merging. White space is taken 65,536 characters at a
+# time, because looking ahead past a run of a million overflows the matcher's stack.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
 
 
 class Tokenizer:
