@@ -18,7 +18,7 @@ from tests.llm.support import (
 )
 from tests.support import frame, records, tuples
 from tillwatch.llm import passages
-from tillwatch.llm.compact_windows import compact_windows
+from tillwatch.llm.compact_windows import compact_windows, similar_ranges
 from tillwatch.llm.passages import PassageSearch
 from tillwatch.llm.queries import repeated_passages
 
@@ -44,6 +44,12 @@ def test_every_stretch_lies_in_one_window_whose_pivot_is_its_minimum(texts, widt
         assert start <= pivot < start + width and texts[text][pivot] == min(texts[text][start : start + width])
 
 
+def test_a_source_that_opens_the_passage_twice_is_still_laid_right():
+    passage = np.arange(100, 146)
+    source = np.concatenate([passage[:2], np.arange(20), passage, np.arange(20, 30)])
+    assert similar_ranges(passage, source, width=46, min_jaccard=0.8) == [[0, 45, 22, 67]]
+
+
 def test_in_the_sample_every_exact_repeat_is_cut_and_nothing_new(spark, data_dir):
     cleaned = {row["doc_id"]: row for row in records(repeated_passages(spark, data_dir))}
     seen_stretches, seen_shingles, repeats = set(), set(), 0

@@ -48,8 +48,9 @@ def compact_windows(hashes: np.ndarray, lengths: np.ndarray, width: int) -> Wind
 def similar_ranges(own: np.ndarray, source: np.ndarray, width: int, min_jaccard: float) -> list[list[int]]:
     """The first and last position of each range of ``own`` that repeats ``source``, and the same two in ``source``.
 
-    Each stretch of ``width`` hashes is laid against the source by the first hash that they share, and passes if the
-    two have the Jaccard similarity asked for. Passing stretches are trimmed to their shared hashes and joined.
+    Each stretch of ``width`` hashes is laid against the source by a hash that they share, and passes if the two have
+    the Jaccard similarity asked for. That hash may also occur elsewhere in the source, so a stretch that fails is tried
+    again by its last and its middle one. Passing stretches are trimmed to their shared hashes and joined.
     """
     if min(len(own), len(source)) < width:
         return []
@@ -61,12 +62,17 @@ def similar_ranges(own: np.ndarray, source: np.ndarray, width: int, min_jaccard:
     likely = high - low >= min_jaccard * width
     if not likely.any():
         return []
-    starts, first, last = starts[likely], shared[low[likely]], shared[high[likely] - 1]
-    source_starts = (places[nearest[first]] - (first - starts)).clip(0, len(source) - width)
+    starts, low, high = starts[likely], low[likely], high[likely]
+    first, last, middle = shared[low], shared[high - 1], shared[(low + high) // 2]
     stretches, source_stretches = sliding_window_view(own, width), sliding_window_view(source, width)
-    steps = (slice(at, at + STRETCHES_PER_STEP) for at in range(0, len(starts), STRETCHES_PER_STEP))
-    similarity = [_jaccard(stretches[starts[step]], source_stretches[source_starts[step]]) for step in steps]
-    passed = np.concatenate(similarity) >= min_jaccard
+    passed, source_starts = np.zeros(len(starts), bool), np.full(len(starts), -1)
+    for anchor in (first, last, middle):
+        proposed = (places[nearest[anchor]] - (anchor - starts)).clip(0, len(source) - width)
+        untried = np.flatnonzero(~passed & (proposed != source_starts))
+        source_starts[untried] = proposed[untried]
+        for at in range(0, len(untried), STRETCHES_PER_STEP):
+            step = untried[at : at + STRETCHES_PER_STEP]
+            passed[step] = _jaccard(stretches[starts[step]], source_stretches[source_starts[step]]) >= min_jaccard
     first, last, shift = first[passed], last[passed], (source_starts - starts)[passed]
     opens = np.flatnonzero(first > np.append(-2, last)[:-1] + 1)
     ends = [(np.minimum, first), (np.maximum, last), (np.minimum, first + shift), (np.maximum, last + shift)]
