@@ -86,6 +86,18 @@ def test_near_copies_short_passages_hidden_sources_and_a_popular_one(spark, monk
     assert all(row["text"] == texts[row["doc_id"]] for row in rows if not row["removed_words"])
 
 
+def test_near_repeats_are_found_although_every_phrase_of_theirs_is_older(spark):
+    originals = [prose(("original", number), 120) for number in range(20)]
+    # Each earlier text holds seven words of an original, and between them they hold all its shingles.
+    phrases = [" ".join(text.split()[at : at + 7]) for text in originals for at in range(116)]
+    repeats = [edited(text, 40, 85) for text in originals]
+    texts = [framed(seed, text) for seed, text in enumerate(phrases + originals + repeats)]
+    rows = records(PassageSearch().remove(numbered(spark, texts)))
+    sources = range(len(phrases), len(phrases) + len(originals))
+    expected = {source + len(originals): [(30, 150, source)] for source in sources}
+    assert {row["doc_id"]: spans_of(row) for row in rows if row["removed_words"]} == expected
+
+
 def test_nulls_repeated_rows_and_very_long_and_repetitive_texts(spark):
     passage, long, drone = prose("passage", 60), prose("long", 60_000), "la " * 30_000
     cases = [

@@ -8,11 +8,13 @@ evaluation" (2023), with word shingles as its tokens. A stretch is any run of ``
 2. Each window is linked to the first document with its min-hash, so a million copies make a million links, not pairs.
 3. An interval join finds where the windows of enough hash functions overlap and name the same source.
 4. Those candidates are verified against the source's words by exact Jaccard similarity.
-5. The first holder of a min-hash may hold a mere fragment, and so hide the true source. Where all of a stretch's
-   min-hashes occurred before and nothing was verified, it is compared exactly with every stretch that could equal it.
+5. The first holder of a min-hash may hold a mere phrase, as is usual in a large corpus, and so hide the true source.
+   Where overlapping windows are still unexplained, the first document that has their min-hashes *together* is verified.
+6. An unverified stretch that has all its min-hashes in common with an earlier one is compared exactly with all such.
 
-So every exact repeat is found. A near one is proposed if enough of its min-hashes are shared and not hidden: with the
-defaults, 97% of single stretches right at the threshold share enough, and longer or closer passages nearly always do.
+So every exact repeat is found. A near one is proposed if it shares enough min-hashes with its source, unless an earlier
+stretch has all of those too. With the defaults, 97% of single stretches right at the threshold share enough, and longer
+or closer passages nearly always do.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ PASSAGE_COLUMNS = ("doc_id", "start", "end", "source_id", "source_start", "sourc
 WINDOW_COLUMNS = ("doc_id", "key", "place", "first", "last")
 TEXTS_PER_STEP = 256
 EXCERPTS_PER_VISIT = 256
+# Min-hashes are looked up together in sets of ``min_votes`` and of up to so many more.
+EXTRA_VOTES = 2
 _PAIR = ("doc_id", "source_id")
 
 
@@ -69,9 +73,16 @@ class PassageSearch:
         windows = materialize(texts.mapInArrow(self._windows, _ddl(WINDOW_COLUMNS)), "windows")
         shared = materialize(_with_first_holder(windows).distinct(), "shared-windows")
         release(windows)
-        verified = materialize(self._verified(self._candidates(shared), texts), "verified-passages")
-        exact = self._exact_repeats(self._disputed(shared, verified), texts)
-        return verified.unionByName(materialize(exact, "exact-passages"))
+        proposed = _both_sides(self._candidates(shared, self.min_votes))
+        verified = materialize(self._verified(_excerpts(proposed, texts)), "verified-passages")
+
+        hidden = _both_sides(self._candidates(self._hidden_sources(shared, verified), min_votes=1))
+        excerpts = materialize(_excerpts(hidden.unionByName(self._disputed(shared, verified)), texts), "excerpts")
+        has_source = F.col("tag.source_id").isNotNull()
+        near, exact = self._verified(excerpts.where(has_source)), self._exact_repeats(excerpts.where(~has_source))
+        recovered = materialize(near.unionByName(exact), "recovered-passages")
+        release(shared, excerpts)
+        return verified.unionByName(recovered)
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """Cut the repeats out of ``text``, each with the white space after it. The first occurrence stays.
@@ -109,7 +120,8 @@ class PassageSearch:
     def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``key`` is a window's min-hash, and ``place`` that of the shingle which has it.
 
-        A repetitive text has one window after another with the same key. They are joined before they are shuffled.
+        Modulo ``hash_functions``, a key gives the number of its function. A repetitive text has one window after
+        another with the same key. They are joined before they are shuffled.
         """
         multipliers = np.random.PCG64(self.seed).random_raw(self.hash_functions) | np.uint64(1)
         steps = (batch[at : at + TEXTS_PER_STEP] for batch in batches for at in range(0, len(batch), TEXTS_PER_STEP))
@@ -117,20 +129,25 @@ class PassageSearch:
             each = [self._shingles(text) for text in utf8_texts(texts["text"])]
             shingles, lengths = np.concatenate(each), np.array([len(hashes) for hashes in each])
             ids, origins = texts["doc_id"].to_numpy(), np.cumsum(lengths) - lengths
-            for multiplier in multipliers:
+            for function, multiplier in enumerate(multipliers):
                 hashes = shingles * multiplier
                 text, pivot, first, last = compact_windows(hashes, lengths, self._width)
                 keys = hashes[origins[text] + pivot].view(np.int64)
+                keys += function - keys % self.hash_functions
                 opens = (first == 0) | (keys != np.roll(keys, 1))
                 columns = [ids[text[opens]], keys[opens], pivot[opens], first[opens], last[np.roll(opens, -1)]]
                 yield pa.record_batch(columns, names=WINDOW_COLUMNS)
 
-    def _candidates(self, shared: DataFrame) -> DataFrame:
-        """The ranges of words whose stretches have enough votes for one source, and where to look in that source."""
+    def _candidates(self, shared: DataFrame, min_votes: int) -> DataFrame:
+        """The ranges of words whose stretches have enough votes for one source, and where to look in that source.
+
+        A range reaches one stretch further on either side, because the ends of a near repeat may lack votes by chance.
+        """
         shift = F.col("source_place") - F.col("place")
         votes = shared.where(_is_later()).withColumns({"shift": shift, "weight": F.lit(1)})
-        voted = _overlaps(votes, _PAIR).where(F.col("depth") >= self.min_votes)
-        stretches = voted.withColumns({"start": F.col("at"), "end": self._end_of_last(F.col("until"))})
+        voted = _overlaps(votes, _PAIR).where(F.col("depth") >= min_votes)
+        start, end = F.col("at") - self.min_words, self._end_of_last(F.col("until")) + self.min_words
+        stretches = voted.withColumns({"start": F.greatest(start, F.lit(0)), "end": end})
         ranges = _merged(stretches, _PAIR, F.min("shift").alias("least"), F.max("shift").alias("most"))
         drift = round(self.min_words * (1 - self.min_jaccard))
         source_range = {
@@ -139,13 +156,51 @@ class PassageSearch:
         }
         return ranges.withColumns(source_range).select(*PASSAGE_COLUMNS)
 
-    def _verified(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
-        names = ("doc_id", "start", "end")
-        in_source = F.struct(*(F.col(column).alias(name) for column, name in zip(PASSAGE_COLUMNS[3:], names)))
-        requests = candidates.select(
-            F.struct("doc_id", "source_id", "start").alias("tag"), F.inline(F.array(F.struct(*names), in_source))
+    def _hidden_sources(self, shared: DataFrame, verified: DataFrame) -> DataFrame:
+        """The joint windows of old min-hashes that lie in no verified passage, each with its first holder."""
+        passages = verified.select("doc_id", F.col("start").alias("place"), "end")
+        unexplained = (
+            shared.where(_is_later())
+            .select(*WINDOW_COLUMNS)
+            .unionByName(passages, allowMissingColumns=True)
+            .withColumn("reach", F.max("end").over(Window.partitionBy("doc_id").orderBy("place")))
+            .where(F.col("place") + self.shingle_words > F.coalesce("reach", F.lit(0)))
+        )
+        wanted = materialize(self._joint_windows(unexplained), "unexplained-windows")
+        keys = wanted.select(F.explode("keys").alias("key")).distinct()
+        held = self._joint_windows(lookup_join(shared, keys, "key", "left_semi"))
+        firsts = held.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("source"))
+        sources = firsts.select("key", "source.*").toDF("key", "source_id", "source_place")
+        return lookup_join(wanted.drop("keys"), sources, "key")
+
+    def _joint_windows(self, windows: DataFrame) -> DataFrame:
+        """Where enough windows of a text overlap: their common stretches, and one ``key`` for all their ``keys``.
+
+        A sweep keeps each function's latest window, and reports a set once, when the last of its members opens.
+        """
+        numbers, sizes = range(self.hash_functions), range(self.min_votes, self.min_votes + EXTRA_VOTES + 1)
+        sets = [F.lit(list(chosen)) for size in sizes for chosen in itertools.combinations(numbers, size)]
+        function, window = F.pmod("key", F.lit(self.hash_functions)).cast("int"), F.struct("key", "place", "last")
+        so_far = Window.partitionBy("doc_id").orderBy("first", "key").rowsBetween(Window.unboundedPreceding, 0)
+        latest = F.array(*(F.last(F.when(function == number, window), True).over(so_far) for number in numbers))
+        return (
+            windows.withColumn("latest", latest)
+            .withColumn("functions", F.explode(F.array(*sets)))
+            .where(F.array_contains("functions", function))
+            .withColumn("members", F.transform("functions", lambda number: F.col("latest")[number]))
+            .where(F.forall("members", lambda member: member["last"] >= F.col("first")))
+            .select(
+                "doc_id",
+                F.xxhash64("members.key").alias("key"),
+                F.col("members.place")[0].alias("place"),
+                "first",
+                F.array_min("members.last").alias("last"),
+                F.col("members.key").alias("keys"),
+            )
         )
-        side_by_side = _excerpts(requests, texts).repartition("tag").sortWithinPartitions("tag")
+
+    def _verified(self, excerpts: DataFrame) -> DataFrame:
+        side_by_side = excerpts.repartition("tag").sortWithinPartitions("tag")
         return side_by_side.mapInArrow(self._verify, _ddl(PASSAGE_COLUMNS))
 
     def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,7 +224,7 @@ class PassageSearch:
         return excerpt["doc_id"], excerpt["start"] + first, excerpt["start"] + last + self.shingle_words
 
     def _disputed(self, shared: DataFrame, verified: DataFrame) -> DataFrame:
-        """The unverified stretches whose min-hashes are all old, and all others with the same min-hashes."""
+        """Requests for the unverified stretches whose min-hashes an earlier one has, and for all others with them."""
         covered = verified.select(
             "doc_id",
             F.col("start").alias("first"),
@@ -188,17 +243,20 @@ class PassageSearch:
             "shared-stretches",
         )
         signatures = runs.where("disputed").select("signature").distinct()
-        involved = runs.join(signatures.hint("rebalance"), "signature", "left_semi")
+        alike = runs.join(signatures.hint("rebalance"), "signature", "left_semi")
+        has_earlier = F.min("doc_id") < F.max(F.when(F.col("disputed"), F.col("doc_id")))
+        repeated = alike.groupBy("signature").agg(has_earlier.alias("has_earlier")).where("has_earlier")
+        involved = lookup_join(runs, materialize(repeated, "repeated-signatures"), "signature", "left_semi")
         joined = _merged(involved.withColumnsRenamed({"at": "start", "until": "end"}), ["doc_id"])
-        return joined.withColumns({"end": self._end_of_last(F.col("end")), "tag": F.col("start")})
+        no_source = F.lit(None).cast("bigint")
+        return joined.select(_tag(no_source), "doc_id", "start", self._end_of_last(F.col("end")).alias("end"))
 
-    def _exact_repeats(self, requests: DataFrame, texts: DataFrame) -> DataFrame:
-        """Among the stretches in the requested ranges, those that an earlier document has word for word."""
+    def _exact_repeats(self, excerpts: DataFrame) -> DataFrame:
+        """Among the stretches in the excerpts, those that an earlier document has word for word."""
         offsets = F.sequence(F.lit(1), F.size("words") - self.min_words + 1)
         digests = F.transform(offsets, self._digest)
         stretches = materialize(
-            _excerpts(requests, texts)
-            .withColumn("words", F.split(F.col("words").cast("string"), " "))
+            excerpts.withColumn("words", F.split(F.col("words").cast("string"), " "))
             .select("*", F.posexplode(F.when(F.size("words") >= self.min_words, digests)).alias("offset", "key"))
             .select("key", "doc_id", (F.col("start") + F.col("offset")).alias("place")),
             "stretches",
@@ -258,6 +316,18 @@ def _merged(spans: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataF
     return chained.groupBy(*keys, "chain").agg(*bounds, *aggregates).drop("chain")
 
 
+def _tag(source_id: Column) -> Column:
+    """What the excerpts that are to be compared have in common."""
+    return F.struct("doc_id", source_id.alias("source_id"), "start").alias("tag")
+
+
+def _both_sides(candidates: DataFrame) -> DataFrame:
+    """Two requests for each candidate: for its own words and for those of its source."""
+    names = PASSAGE_COLUMNS[:3]
+    in_source = F.struct(*(F.col(column).alias(name) for column, name in zip(PASSAGE_COLUMNS[3:], names)))
+    return candidates.select(_tag(F.col("source_id")), F.inline(F.array(F.struct(*names), in_source)))
+
+
 def _excerpts(requests: DataFrame, texts: DataFrame) -> DataFrame:
     """Add to rows of ``tag``, ``doc_id``, ``start`` and ``end`` those ``words`` of the text.
 
