@@ -171,7 +171,7 @@ class PassageSearch:
         held = self._joint_windows(lookup_join(shared, keys, "key", "left_semi"))
         firsts = held.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("source"))
         sources = firsts.select("key", "source.*").toDF("key", "source_id", "source_place")
-        return lookup_join(wanted.drop("keys"), sources, "key")
+        return lookup_join(wanted.drop("keys"), materialize(sources, "joint-holders"), "key")
 
     def _joint_windows(self, windows: DataFrame) -> DataFrame:
         """Where enough windows of a text overlap: their common stretches, and one ``key`` for all their ``keys``.
