@@ -1,6 +1,7 @@
 """The passage search against sliding minima, and against a dictionary of all stretches."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -32,6 +33,17 @@ def spans_of(row):
     return [(span["start"], span["end"], span["source_id"]) for span in row["removed_spans"]]
 
 
+def most_votes(text, source):
+    """The most min-hashes that a stretch of the text shares with the stretch at the same place in the source."""
+    votes = np.zeros(len(text.split()), int)
+    for windows in PassageSearch()._windows([pa.record_batch({"doc_id": [0, 1], "text": [text, source]})]):
+        keys = [{}, {}]
+        for window in windows.to_pylist():
+            keys[window["doc_id"]].update(dict.fromkeys(range(window["first"], window["last"] + 1), window["key"]))
+        votes[[start for start, _ in keys[0].items() & keys[1].items()]] += 1
+    return votes.max()
+
+
 @given(st.lists(st.lists(st.integers(0, 9), max_size=40), min_size=1, max_size=4), st.integers(1, 12))
 def test_every_stretch_lies_in_one_window_whose_pivot_is_its_minimum(texts, width):
     hashes = np.array([value << 32 for text in texts for value in text], np.uint64)
@@ -98,6 +110,23 @@ def test_near_repeats_are_found_although_every_phrase_of_theirs_is_older(spark):
     assert {row["doc_id"]: spans_of(row) for row in rows if row["removed_words"]} == expected
 
 
+@pytest.mark.parametrize("block", [2048, 2], ids=["one tile", "crowded buckets"])
+def test_near_repeats_are_found_behind_looser_variants_of_their_template(spark, monkeypatch, block):
+    monkeypatch.setattr(passages, "EXCERPTS_PER_BLOCK", block, raising=False)
+    texts, expected = [], {}
+    for template in range(12):
+        head, tail = prose((template, "head"), 30), prose((template, "tail"), 30)
+        # All variants hold every shingle that the last two share, but only those two are close enough.
+        for variant, slot_words in enumerate([6, 6, 6, 3, 1, 1]):
+            texts.append(f"{head} {prose((template, variant), slot_words)} {tail}")
+        if most_votes(*texts[-2:]) >= PassageSearch().min_votes:
+            expected[len(texts) - 1] = [(0, 61, len(texts) - 2)]
+    # Right at the threshold, about 3% of pairs share too few min-hashes to be proposed. One of these does.
+    assert len(expected) == 11
+    rows = records(PassageSearch().remove(numbered(spark, texts)))
+    assert {row["doc_id"]: spans_of(row) for row in rows if row["removed_words"]} == expected
+
+
 def test_nulls_repeated_rows_and_very_long_and_repetitive_texts(spark):
     passage, long, drone = prose("passage", 60), prose("long", 60_000), "la " * 30_000
     cases = [

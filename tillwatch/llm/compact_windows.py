@@ -1,7 +1,8 @@
-"""The array work of the passage search: compact windows of many texts at once, and verifying one candidate."""
+"""The array work of the passage search: compact windows of many texts at once, and verifying candidates."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -12,6 +13,7 @@ _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 _LOW_HALF = np.uint64(2**32 - 1)
 STRETCHES_PER_STEP = 8192
+SOURCES_PER_STEP = 256
 
 
 class Windows(NamedTuple):
@@ -79,6 +81,57 @@ def similar_ranges(own: np.ndarray, source: np.ndarray, width: int, min_jaccard:
     return np.column_stack([extreme.reduceat(positions, opens) for extreme, positions in ends]).tolist()
 
 
+class Sources:
+    """Many runs of hashes, indexed so that those which ``similar_ranges`` would refuse can be skipped."""
+
+    def __init__(self, runs: Sequence[np.ndarray], width: int, min_jaccard: float) -> None:
+        self._runs, self._width, self._min_jaccard = runs, width, min_jaccard
+        lengths = np.array([len(run) for run in runs])
+        hashes, owners = np.concatenate(runs), np.repeat(np.arange(len(runs)), lengths)
+        order = np.argsort(hashes, kind="stable")
+        hashes, owners = hashes[order], owners[order]
+        distinct = np.append(True, (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1]))
+        self._hashes, self._owners = hashes[distinct], owners[distinct]
+        self._repeats = lengths - np.bincount(self._owners, minlength=len(runs))
+
+    def explain(self, own: np.ndarray, wanted: np.ndarray, count: int) -> Iterator[tuple[int, ...]]:
+        """Try the first ``count`` runs in turn, until no ``wanted`` position of ``own`` is left that they could hold.
+
+        Gives the number of the run before each of its ``similar_ranges`` that holds such a position. A range shorter
+        than a stretch may go on outside ``own``, so it is given too, but it settles nothing.
+        """
+        values, columns = np.unique(own, return_inverse=True)
+        low, high = (np.searchsorted(self._hashes, values, side) for side in ("left", "right"))
+        known = (low < high) & (self._owners.take(low, mode="clip") < count)
+        wanted = wanted & known[columns]
+        if not wanted.any() or known[columns].sum() < self._min_jaccard * self._width:
+            return
+        has = np.zeros((count, len(values)), bool)
+        for column in np.flatnonzero(known):
+            owners = self._owners[low[column] : high[column]]
+            has[owners[owners < count], column] = True
+        for at in range(0, count, SOURCES_PER_STEP):
+            shared = has[at : at + SOURCES_PER_STEP, columns]
+            # Two stretches have at least so many distinct hashes between them, counting the common ones twice.
+            sizes = 2 * self._width - (len(own) - len(values)) - self._repeats[at : at + len(shared), None]
+            common = self._per_stretch(shared)
+            likely = common / np.maximum(sizes - common, 1) >= self._min_jaccard
+            for row in np.flatnonzero((likely & (self._per_stretch(shared & wanted) > 0)).any(axis=1)).tolist():
+                if not shared[row, wanted].any():
+                    continue
+                for first, last, *source in similar_ranges(own, self._runs[at + row], self._width, self._min_jaccard):
+                    if wanted[first : last + 1].any():
+                        yield at + row, first, last, *source
+                    if last - first + 1 >= self._width:
+                        wanted[first : last + 1] = False
+                if not wanted.any():
+                    return
+
+    def _per_stretch(self, marks: np.ndarray) -> np.ndarray:
+        totals = np.pad(marks, [(0, 0), (1, 0)]).cumsum(axis=1, dtype=np.int32)
+        return totals[:, self._width :] - totals[:, : -self._width]
+
+
 def _jaccard(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Row by row, the Jaccard similarity of the sets of values. Only rows that differ need sorting."""
     similarity = np.ones(len(a))

@@ -11,17 +11,21 @@ evaluation" (2023), with word shingles as its tokens. A stretch is any run of ``
 5. The first holder of a min-hash may hold a mere phrase, as is usual in a large corpus, and so hide the true source.
    Where overlapping windows are still unexplained, the first document that has their min-hashes *together* is verified.
 6. An unverified stretch that has all its min-hashes in common with an earlier one is compared exactly with all such.
+7. A first holder may also be a looser variant, as of a template. Stretches that still have uncut words are tried
+   against all other earlier holders of their min-hashes, in tiles of bounded size, until one passes or none is left.
 
-So every exact repeat is found. A near one is proposed if it shares enough min-hashes with its source, unless an earlier
-stretch has all of those too. With the defaults, 97% of single stretches right at the threshold share enough, and longer
-or closer passages nearly always do.
+So every exact repeat is found, and a near one is verified if it shares enough min-hashes with its source, whoever else
+has them. With the defaults, 97% of single stretches right at the threshold share enough, and longer or closer passages
+nearly always do.
 """
 
 from __future__ import annotations
 
 import itertools
 import json
+import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
@@ -30,9 +34,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from tillwatch.llm.compact_windows import compact_windows, similar_ranges
+from tillwatch.llm.compact_windows import Sources, compact_windows, similar_ranges
 from tillwatch.llm.words import WORD, per_text, run_hashes, split_words, utf8_texts, word_hashes
 from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.slices import hot_key_condition
@@ -42,9 +46,12 @@ PASSAGE_COLUMNS = ("doc_id", "start", "end", "source_id", "source_start", "sourc
 WINDOW_COLUMNS = ("doc_id", "key", "place", "first", "last")
 TEXTS_PER_STEP = 256
 EXCERPTS_PER_VISIT = 256
+# A tile compares about so many excerpts with about as many others.
+EXCERPTS_PER_BLOCK = 2048
 # Min-hashes are looked up together in sets of ``min_votes`` and of up to so many more.
 EXTRA_VOTES = 2
 _PAIR = ("doc_id", "source_id")
+_TILE = ("bucket", "block", "source_block")
 
 
 @dataclass(frozen=True)
@@ -81,8 +88,12 @@ class PassageSearch:
         has_source = F.col("tag.source_id").isNotNull()
         near, exact = self._verified(excerpts.where(has_source)), self._exact_repeats(excerpts.where(~has_source))
         recovered = materialize(near.unionByName(exact), "recovered-passages")
-        release(shared, excerpts)
-        return verified.unionByName(recovered)
+        release(excerpts)
+
+        found = verified.unionByName(recovered)
+        remaining = self._from_other_holders(shared, found, texts)
+        release(shared)
+        return found.unionByName(remaining)
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """Cut the repeats out of ``text``, each with the white space after it. The first occurrence stays.
@@ -145,7 +156,10 @@ class PassageSearch:
         """
         shift = F.col("source_place") - F.col("place")
         votes = shared.where(_is_later()).withColumns({"shift": shift, "weight": F.lit(1)})
-        voted = _overlaps(votes, _PAIR).where(F.col("depth") >= min_votes)
+        return self._widened(_overlaps(votes, _PAIR).where(F.col("depth") >= min_votes))
+
+    def _widened(self, voted: DataFrame) -> DataFrame:
+        """The candidates around the stretches that start from ``at`` to before ``until``, ``shift`` from a source."""
         start, end = F.col("at") - self.min_words, self._end_of_last(F.col("until")) + self.min_words
         stretches = voted.withColumns({"start": F.greatest(start, F.lit(0)), "end": end})
         ranges = _merged(stretches, _PAIR, F.min("shift").alias("least"), F.max("shift").alias("most"))
@@ -173,12 +187,12 @@ class PassageSearch:
         sources = firsts.select("key", "source.*").toDF("key", "source_id", "source_place")
         return lookup_join(wanted.drop("keys"), materialize(sources, "joint-holders"), "key")
 
-    def _joint_windows(self, windows: DataFrame) -> DataFrame:
+    def _joint_windows(self, windows: DataFrame, extra_votes: int = EXTRA_VOTES) -> DataFrame:
         """Where enough windows of a text overlap: their common stretches, and one ``key`` for all their ``keys``.
 
         A sweep keeps each function's latest window, and reports a set once, when the last of its members opens.
         """
-        numbers, sizes = range(self.hash_functions), range(self.min_votes, self.min_votes + EXTRA_VOTES + 1)
+        numbers, sizes = range(self.hash_functions), range(self.min_votes, self.min_votes + extra_votes + 1)
         sets = [F.lit(list(chosen)) for size in sizes for chosen in itertools.combinations(numbers, size)]
         function, window = F.pmod("key", F.lit(self.hash_functions)).cast("int"), F.struct("key", "place", "last")
         so_far = Window.partitionBy("doc_id").orderBy("first", "key").rowsBetween(Window.unboundedPreceding, 0)
@@ -199,6 +213,106 @@ class PassageSearch:
             )
         )
 
+    def _from_other_holders(self, shared: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+        """The passages that go beyond those ``found``, from any earlier holder of enough of their min-hashes."""
+        excerpts = materialize(_excerpts(self._unsettled(shared, found), texts), "unsettled-excerpts")
+        members = excerpts.select("tag.*", "doc_id", "start", "words")
+        wanted = materialize(self._plausible(members), "plausible-excerpts")
+        firsts = members.groupBy("bucket", "words").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        tiles = _tiles(wanted, firsts.select("bucket", "words", "first.*"), members)
+        matches = materialize(tiles.mapInArrow(self._search_tiles, _ddl(PASSAGE_COLUMNS)), "other-matches")
+        release(excerpts, wanted)
+        if matches.isEmpty():
+            return matches
+        stretches = {
+            "at": F.col("start"),
+            "until": F.col("end") - self.min_words + 1,
+            "shift": F.explode(F.array(F.col("source_start") - F.col("start"), F.col("source_end") - F.col("end"))),
+        }
+        around = _both_sides(self._widened(matches.withColumns(stretches)))
+        widened = materialize(self._verified(_excerpts(around, texts)), "other-passages")
+        return widened.unionByName(matches.where(F.col("end") - F.col("start") >= self.min_words))
+
+    def _unsettled(self, shared: DataFrame, found: DataFrame) -> DataFrame:
+        """Requests for the joint windows with uncut words, which are ``wanted``, and for all their earlier holders.
+
+        Joint windows that begin with the same min-hash, their ``bucket``, share one excerpt.
+        """
+        spans = _merged(found, ["doc_id"]).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cut"))
+        cuts, start, end = materialize(spans, "cuts-so-far"), F.col("first"), F.col("last") + self.min_words
+
+        def uncut(windows: DataFrame) -> DataFrame:
+            return lookup_join(windows, cuts, "doc_id").where(~_is_cut(start, end)).drop("cut")
+
+        wanted = materialize(uncut(self._joint_windows(uncut(shared.where(_is_later())), 0)), "uncut-windows")
+        latest = materialize(wanted.groupBy("key", "keys").agg(F.max("doc_id").alias("latest")), "uncut-keys")
+        keys = latest.select(F.explode("keys").alias("key")).distinct()
+        joint = self._joint_windows(lookup_join(shared, keys, "key", "left_semi"), 0)
+        earlier = lookup_join(joint, latest.drop("keys"), "key", "inner").where(F.col("doc_id") < F.col("latest"))
+        held = materialize(earlier.drop("latest"), "earlier-holders")
+        firsts = materialize(held.groupBy("key").agg(F.min("doc_id").alias("source_id")), "earliest-holders")
+        later = lookup_join(wanted, firsts, "key", "inner").where(_is_later())
+        members = (
+            later.unionByName(held, allowMissingColumns=True)
+            .groupBy(F.col("keys")[0].alias("bucket"), "doc_id", "place")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), (F.count("source_id") > 0).alias("wanted"))
+        )
+        nearby = F.filter("cut", lambda span: (span["start"] < end) & (span["end"] > start)).alias("cut")
+        tag = F.struct("bucket", "wanted", nearby).alias("tag")
+        return lookup_join(members, cuts, "doc_id").select(tag, "doc_id", start.alias("start"), end.alias("end"))
+
+    def _plausible(self, members: DataFrame) -> DataFrame:
+        """The wanted members, less those of crowded buckets that not even all earlier members together could explain.
+
+        Many texts with one line in common crowd a bucket. This clears them in linear time, before any tile is made.
+        """
+        wanted, names = members.where("wanted"), ["bucket", "doc_id", "start"]
+        sizes = wanted.groupBy("bucket").count()
+        crowded = materialize(sizes.where(F.col("count") > EXCERPTS_PER_BLOCK), "crowded-buckets")
+        if crowded.isEmpty():
+            return wanted
+        hashes = per_text(lambda words: self._shingles(words).view(np.int64), ArrayType(LongType()))("words")
+        place = F.col("start") + F.col("place")
+        shingles = materialize(
+            lookup_join(members, crowded, "bucket", "left_semi")
+            .select(*names, "cut", F.posexplode(hashes).alias("place", "key"))
+            .select(*names, "place", "key", _is_cut(place, place + self.shingle_words).alias("is_cut")),
+            "crowded-shingles",
+        )
+        needed, old = max(math.ceil(self.min_jaccard * self._width), 1), F.col("old")
+        reaches = F.transform(old, lambda first, index: F.get(old, index + needed - 1) - first)
+        plausible = materialize(
+            _with_first_holder(shingles)
+            .where(_is_later())
+            .groupBy(*names)
+            .agg(F.sort_array(F.collect_set("place")).alias("old"), F.every("is_cut").alias("all_cut"))
+            .where(~F.col("all_cut") & (F.array_min(reaches) < self._width))
+            .select(*names),
+            "plausible-members",
+        )
+        release(shingles)
+        ordinary = lookup_join(wanted, crowded, "bucket", "left_anti")
+        return ordinary.unionByName(lookup_join(wanted, plausible, names, "left_semi"))
+
+    def _search_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        excerpts = (row for batch in batches for row in batch.to_pylist())
+        tiles = itertools.groupby(excerpts, itemgetter(*_TILE))
+        return _in_batches(passage for _, tile in tiles for passage in self._search_tile(list(tile)))
+
+    def _search_tile(self, tile: list[dict]) -> Iterator[tuple[int, ...]]:
+        holders = [excerpt for excerpt in tile if not excerpt["wanted"]]
+        if not holders:
+            return
+        sources = Sources([self._shingles(holder["words"]) for holder in holders], self._width, self.min_jaccard)
+        for own in filter(itemgetter("wanted"), tile):
+            shingles = self._shingles(own["words"])
+            places, uncut = own["start"] + np.arange(len(shingles)), np.ones(len(shingles), bool)
+            for span in own["cut"] or ():
+                uncut &= (places < span["start"]) | (places + self.shingle_words > span["end"])
+            earlier = bisect_left(holders, own["doc_id"], key=itemgetter("doc_id"))
+            for number, first, last, *in_source in sources.explain(shingles, uncut, earlier):
+                yield (*self._in_words(own, first, last), *self._in_words(holders[number], *in_source))
+
     def _verified(self, excerpts: DataFrame) -> DataFrame:
         side_by_side = excerpts.repartition("tag").sortWithinPartitions("tag")
         return side_by_side.mapInArrow(self._verify, _ddl(PASSAGE_COLUMNS))
@@ -210,8 +324,7 @@ class PassageSearch:
             for tag, sides in itertools.groupby(excerpts, itemgetter("tag"))
             for passage in self._compare(tag, {side["doc_id"]: side for side in sides})
         )
-        for rows in itertools.batched(found, 10_000):
-            yield pa.record_batch(list(np.array(rows, np.int64).T), names=PASSAGE_COLUMNS)
+        return _in_batches(found)
 
     def _compare(self, tag: dict, excerpts: dict[int, dict]) -> Iterator[tuple[int, ...]]:
         own, source = excerpts[tag["doc_id"]], excerpts[tag["source_id"]]
@@ -298,6 +411,36 @@ def _is_later() -> Column:
     return F.col("source_id") < F.col("doc_id")
 
 
+def _is_cut(start: Column, end: Column) -> Column:
+    """Whether these words lie within one of the spans in ``cut``."""
+    return F.coalesce(F.exists("cut", lambda span: (span["start"] <= start) & (span["end"] >= end)), F.lit(False))
+
+
+def _tiles(wanted: DataFrame, holders: DataFrame, members: DataFrame) -> DataFrame:
+    """Bring each block of a bucket's ``wanted`` members together with each block of its ``holders``, earliest first."""
+    counted = wanted.select("bucket", "wanted").unionByName(members.select("bucket"), allowMissingColumns=True)
+    sides = {"blocks": F.col("wanted").isNotNull(), "source_blocks": F.col("wanted").isNull()}
+    counts = (F.ceil(F.count_if(side) / EXCERPTS_PER_BLOCK).alias(name) for name, side in sides.items())
+    sizes = materialize(counted.groupBy("bucket").agg(*counts).where(F.col("blocks") > 0), "bucket-sizes")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup_join(rows, sizes, "bucket", "inner")
+            .withColumn(own, F.pmod(F.xxhash64("doc_id", "start"), F.col(f"{own}s")))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
+            .drop(*sides)
+        )
+
+    sources = dealt(holders, "source_block", "block")
+    both = dealt(wanted, "block", "source_block").unionByName(sources, allowMissingColumns=True)
+    return both.repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id", "start")
+
+
+def _in_batches(passages: Iterator[tuple[int, ...]]) -> Iterator[pa.RecordBatch]:
+    for rows in itertools.batched(passages, 10_000):
+        yield pa.record_batch(list(np.array(rows, np.int64).T), names=PASSAGE_COLUMNS)
+
+
 def _overlaps(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An interval join as a sweep: from each ``at`` to the next, ``until``, the ``weight`` in force is ``depth``."""
     opening = F.struct(F.col("first").alias("at"), F.col("weight").alias("step"))
