@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from tests.llm.support import physical_plan, runs_python, stored, with_clashing_columns
-from tests.support import frame, records
+from tests.support import TINY_SLICES, frame, records, settings
 from tillwatch.llm.chat import PerspectiveRotation
 from tillwatch.llm.queries import chat_perspectives
 
@@ -78,5 +78,20 @@ def test_an_endless_conversation_goes_on_in_parts(spark):
     assert [piece for row in own for piece in trained(row)] == [f"{number}$" for number in range(1, 205, 3)]
 
 
+@pytest.mark.parametrize("slicing", [{}, TINY_SLICES], ids=["ordinary", "hot"])
+def test_later_parts_keep_the_instructions_and_an_untrained_lead_in(spark, slicing):
+    speakers = ["system", "ann", "system", *["ann"] * 37, *[None] * 40, "ben", *["ann"] * 40]
+    turns = frame(spark, [(None, number, name, str(number)) for number, name in enumerate(speakers)], TURNS)
+    with settings(spark, slicing):
+        rows = records(PerspectiveRotation("<s>", "</s>", max_turns=40).render(turns))
+    examples = {(row["part"], row["perspective"]): row for row in rows}
+    own = "".join(f"<s>assistant\n{number}</s>\n" for number in range(112, 121))
+    assert examples[3, "ann"]["text"] == f"<s>system\n0</s>\n<s>system\n2</s>\n{own}"
+    assert trained(examples[3, "ann"]) == ["120</s>"]
+    assert len(rows) == 5 and set(examples) == {(0, "ann"), (1, None), (2, "ann"), (2, "ben"), (3, "ann")}
+    unnamed = "".join(f"<s>user name=unknown\n{number}</s>\n" for number in range(40, 80))
+    assert examples[1, None]["text"].endswith(unnamed) and trained(examples[1, None]) == []
+
+
 def test_no_rows(spark):
     assert PLAIN.render(frame(spark, [], TURNS)).isEmpty()

@@ -14,45 +14,53 @@ from __future__ import annotations
 import operator
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import accumulate, bind
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.slices import Slices
+from tillwatch.workspace import materialize
 
 UNKNOWN_SPEAKER = "unknown"
 
 
 @dataclass(frozen=True)
 class PerspectiveRotation:
-    """The markers around a turn, the speaker whose turns are instructions, and the most turns in one example."""
+    """The markers around a turn, the speaker whose turns are instructions, and how a long dialogue is split."""
 
     turn_start: str = "<|im_start|>"
     turn_end: str = "<|im_end|>"
     system_speaker: str = "system"
     max_turns: int = 512
+    lead_in_turns: int = 8
 
     def render(self, turns: DataFrame, speaker: str = "speaker") -> DataFrame:
         """From ``conv_id``, ``turn``, ``text`` and the ``speaker`` column: an example for each ``perspective``.
 
         ``loss_spans`` are the trained stretches of the example's ``text``, in code points from 0 with exclusive ends.
         A conversation of more than ``max_turns`` goes on in further parts, so that no turn is lost and no task holds an
-        endless one; each ``part`` is rendered for those who speak in it. Long texts stay whole.
+        endless one; each ``part`` is rendered for those who speak in it, or once with a null perspective if no named
+        speaker does. A later part opens with all earlier system turns and the ``lead_in_turns`` before it, which are
+        neither trained again nor counted in ``n_turns``. Long texts stay whole.
 
         System turns stay system turns, and a null speaker is a user named ``unknown``; neither gets a perspective, so
-        a part with no other speaker gives no example. A null text is empty, null ids form one conversation, and a null
-        turn number comes first. Turns numbered alike are ordered by a hash of their content, and repeated rows count
-        once. A marker inside a text is broken by a space, so that it cannot open a turn. Other columns are ignored, and
-        no rows give no rows.
+        an unsplit conversation with no other speaker gives no example. A null text is empty, null ids form one
+        conversation, and a null turn number comes first. Turns numbered alike are ordered by a hash of their content,
+        and repeated rows count once. A marker inside a text is broken by a space, so that it cannot open a turn. Other
+        columns are ignored, and no rows give no rows.
         """
-        speakers = F.array_distinct(F.array_compact("messages.speaker"))
-        views = self._parts(turns, speaker).withColumn(
-            "perspective", F.explode(F.array_remove(speakers, self.system_speaker))
+        new = F.filter("messages", lambda message: ~message["carried"])
+        speakers = F.array_distinct(F.array_compact(new["speaker"]))
+        views = (
+            self._parts(turns, speaker)
+            .withColumn("perspective", F.explode_outer(F.array_remove(speakers, self.system_speaker)))
+            .where(F.col("perspective").isNotNull() | (F.col("last_part") > 0))
         )
         example = bind(F.transform("messages", self._rendered), _assembled)
         trained = F.aggregate("loss_spans", F.lit(0), lambda total, span: total + span["end"] - span["start"])
         examples = views.select(
-            "conv_id", "part", "perspective", F.size("messages").alias("n_turns"), F.inline(F.array(example))
+            "conv_id", "part", "perspective", F.size(new).alias("n_turns"), F.inline(F.array(example))
         )
         return examples.withColumn("trained_chars", trained)
 
@@ -65,12 +73,31 @@ class PerspectiveRotation:
         is_repeat = F.lag("tie").over(slices.window).eqNullSafe(F.col("tie"))
         marked = slices.look_back(rows, [(F.lit(True), 1)], lambda led_in: led_in.withColumn("is_repeat", is_repeat))
         numbered = slices.running(marked.where(~F.col("is_repeat")).withColumn("number", F.lit(1)), {"number": F.sum})
-        return numbered.groupBy("conv_id", F.floor((F.col("number") - 1) / self.max_turns).alias("part")).agg(
-            F.sort_array(F.collect_list(F.struct("number", "speaker", "text"))).alias("messages")
+        own_part, led_part = self._part(F.col("number")), self._part(F.col("number") + self.lead_in_turns)
+        is_system = F.col("speaker") == self.system_speaker
+        carried_to = F.when(is_system, F.col("last_part")).otherwise(F.least(led_part, F.col("last_part")))
+        message = F.struct("number", "speaker", "text", (F.col("part") > own_part).alias("carried"))
+        return (
+            self._with_last_part(numbered, rows, slices)
+            .withColumn("part", F.explode(F.sequence(own_part, carried_to)))
+            .groupBy("conv_id", "part", "last_part")
+            .agg(F.sort_array(F.collect_list(message)).alias("messages"))
         )
 
+    def _part(self, number: Column) -> Column:
+        return F.floor((number - 1) / self.max_turns)
+
+    def _with_last_part(self, numbered: DataFrame, rows: DataFrame, slices: Slices) -> DataFrame:
+        """A window would put a hot conversation in one task, so then the turns are counted apart and joined back."""
+        if not slices.any_hot:
+            return numbered.withColumn("last_part", self._part(F.max("number").over(Window.partitionBy("conv_id"))))
+        conversation, last_part = F.struct("conv_id").alias("conversation"), self._part(F.count("*")).alias("last_part")
+        lengths = rows.select("conv_id", "turn", "tie").distinct().groupBy(conversation).agg(last_part)
+        split = materialize(lengths.where(F.col("last_part") > 0), "split-conversations")
+        return lookup_join(numbered.select("*", conversation), split, "conversation").fillna({"last_part": 0})
+
     def _rendered(self, message: Column) -> Column:
-        own = message["speaker"].eqNullSafe(F.col("perspective"))
+        own = message["speaker"] == F.col("perspective")
         name = F.regexp_replace(F.coalesce(message["speaker"], F.lit(UNKNOWN_SPEAKER)), r"[^\p{L}\p{M}\p{N}_.-]", "_")
         role = (
             F.when(own, "assistant")
@@ -83,18 +110,18 @@ class PerspectiveRotation:
         return F.struct(
             F.concat(F.lit(self.turn_start), role, F.lit("\n")).alias("header"),
             F.concat(content, F.lit(self.turn_end)).alias("body"),
-            own.alias("own"),
+            (own & ~message["carried"]).alias("trained"),
         )
 
 
 def _assembled(rendered: Column) -> Column:
-    """The turns as one text, each followed by a line break, and the spans of the own turns' bodies."""
+    """The turns as one text, each followed by a line break, and the spans of the trained turns' bodies."""
     lines = F.transform(rendered, lambda turn: F.concat(turn["header"], turn["body"], F.lit("\n")))
     ends = accumulate(F.transform(lines, lambda line: F.length(line)), operator.add)
 
     def span(turn: Column, line_end: Column) -> Column:
         end = line_end - 1
-        return F.when(turn["own"], F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end")))
+        return F.when(turn["trained"], F.struct((end - F.length(turn["body"])).alias("start"), end.alias("end")))
 
     spans = F.array_compact(F.zip_with(rendered, ends, span))
     return F.struct(F.array_join(lines, "").alias("text"), spans.alias("loss_spans"))
