@@ -45,8 +45,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give every token of every row, repeats included, a place in a batch. Null and empty texts get a bare row."""
-    return BucketPacker().plan(docs, Tokenizer().count("text"))
+    """Put every token of every row, repeats included, in a batch's ``input_ids``. Null or empty texts get bare rows."""
+    return BucketPacker().pack(docs, Tokenizer())
 
 
 STAGES = [

@@ -3,9 +3,10 @@
 import re
 
 import corpus_pipeline
-from tests.llm.support import kept_own_columns, prose, stored, with_clashing_columns, words_of
+from tests.llm.support import DOCS, kept_own_columns, prose, stored, with_clashing_columns, words_of
 from tests.support import frame, records
 from tillwatch.llm.tables import read_documents
+from tillwatch.llm.tokens import Tokenizer
 from tillwatch.workspace import materialize
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -57,6 +58,19 @@ def test_odd_rows_and_unknown_columns_pass_through_all_stages(spark, tmp_path):
     assert ids(row for row in packed if row["start"] == 0) == ids(mixed)
 
 
+def test_the_batches_hold_the_tokens_of_the_redacted_texts(spark):
+    # The address is made up for the test.
+    texts = [(1, "write to ann@mail.test")] * 2 + [(2, prose("long", 2000)), (None, "one"), (None, "two"), (3, None)]
+    redacted, tokenizer = corpus_pipeline.redact_personal_data(spark, frame(spark, texts, DOCS), ""), Tokenizer()
+    redacted, rebuilt = materialize(redacted, "redacted"), {}
+    for row in sorted(records(corpus_pipeline.pack_batches(spark, redacted, "")), key=lambda row: row["start"]):
+        padded = row["input_ids"] or []
+        assert padded[row["length"] :] == [tokenizer.end_of_text] * (row["padding"] or 0)
+        rebuilt.setdefault((row["doc_id"], row["copy"]), []).extend(padded[: row["length"]])
+    expected = [tuple(row) for row in redacted.select("doc_id", tokenizer.ids("text")).collect()]
+    assert sorted(((doc_id, tokens) for (doc_id, _), tokens in rebuilt.items()), key=str) == sorted(expected, key=str)
+
+
 def test_no_documents(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("labels", LABELS)):
         frame(spark, [], schema).write.parquet(f"{tmp_path}/{name}.parquet")

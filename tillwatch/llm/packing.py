@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.shuffling import seeded_draw, with_total_before
@@ -90,6 +90,21 @@ class BucketPacker:
         )
         return placed.unionByName(sequences.where(F.col("length") == 0), allowMissingColumns=True)
 
+    def pack(self, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+        """The ``plan`` with each sequence's padded ``input_ids``, null outside a batch, so it needs no texts beside it.
+
+        Every row is tokenized once and keeps its own tokens, even if another text has the same id and count.
+        """
+        tokenized = docs.select("doc_id", tokenizer.ids("text").alias("ids"))
+        about = {"n_tokens": F.size("ids").cast("bigint"), "digest": F.xxhash64("ids")}
+        encoded = materialize(tokenized.withColumns({**about, "row": F.monotonically_increasing_id()}), "token-ids")
+        plan, key = self.plan(encoded, F.col("n_tokens")), F.struct("doc_id", "n_tokens", "copy").alias("key")
+        copy = F.row_number().over(Window.partitionBy("doc_id", "n_tokens").orderBy("digest", "row")) - 1
+        rows = encoded.withColumn("copy", copy.cast("bigint")).select(key, "row")
+        placed = materialize(plan.select("*", key).join(rows, "key").drop("key"), "placed-sequences")
+        filled = lookup_join(encoded.select("row", "ids"), placed, "row", "inner")
+        return filled.select(*plan.columns, _input_ids(tokenizer))
+
     def _sequences(self, counts: DataFrame) -> DataFrame:
         total = F.col("n_tokens")
         starts = F.sequence(F.lit(0), F.greatest(total - 1, F.lit(0)), F.lit(self.max_length))
@@ -110,7 +125,11 @@ def padded_sequences(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer) ->
     encoded = docs.select("doc_id", "text").distinct().select("doc_id", tokenizer.ids("text").alias("ids"))
     key = F.struct("doc_id", F.size("ids").cast("bigint").alias("n_tokens")).alias("key")
     batched = plan.where(F.col("length") > 0).withColumn("key", F.struct("doc_id", "n_tokens"))
-    own = F.slice("ids", (F.col("start") + 1).cast("int"), F.col("length"))
     return lookup_join(batched, encoded.groupBy(key).agg(F.min("ids").alias("ids")), "key").select(
-        *plan.columns, F.concat(own, F.array_repeat(F.lit(tokenizer.end_of_text), F.col("padding"))).alias("input_ids")
+        *plan.columns, _input_ids(tokenizer)
     )
+
+
+def _input_ids(tokenizer: Tokenizer) -> Column:
+    own = F.slice("ids", (F.col("start") + 1).cast("int"), F.col("length"))
+    return F.concat(own, F.array_repeat(F.lit(tokenizer.end_of_text), F.col("padding"))).alias("input_ids")
