@@ -1,8 +1,11 @@
 """Refunds, lockouts and cards to reissue, on rows worked out by hand. All cards are made up."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from tests.support import at, equator, payload, tuples, write_dataset
+from tillwatch.operators import scan
 from tillwatch.plans.investigation.cases import cards_to_reissue, unmatched_refunds
 from tillwatch.plans.screening.lockouts import speed_lockouts
 
@@ -41,6 +44,21 @@ def test_refunds_are_held_against_genuine_purchases_and_covered_refunds(spark, t
     ]
 
 
+@pytest.mark.usefixtures("tiny_slices")
+def test_many_covered_refunds_do_not_go_through_one_task(spark, tmp_path, monkeypatch):
+    one_task = Mock(wraps=scan._fold_forward)
+    monkeypatch.setattr(scan, "_fold_forward", one_task)
+    amounts = {"covered": [199, *[-2] * 100], "overdrawn once": [199, -5000, *[-2] * 100]}
+    uses = [(card, 7, amount, day, "GENUINE") for card in amounts for day, amount in enumerate(amounts[card])]
+    refunds = unmatched_refunds(spark, write_dataset(tmp_path, card_transactions=ledger(uses)))
+    assert tuples(refunds, "card_id", "transaction_dt", "net_paid") == [
+        ("covered", at(days=100), 1),
+        ("overdrawn once", at(days=1), 199),
+        ("overdrawn once", at(days=101), 1),
+    ]
+    assert not one_task.called
+
+
 def test_a_resend_does_not_make_a_lockout(spark, tmp_path):
     far_uses = [("resent", 10), ("resent", 10), ("locked", 10), ("locked", 20), ("locked", 20)]
     folder = write_dataset(

@@ -126,6 +126,19 @@ def test_a_card_cloned_to_ten_places_takes_the_same_few_passes_at_any_length(jud
     assert each_pass.call_count <= scan.MAX_SPECULATIONS + 1
 
 
+@pytest.mark.usefixtures("tiny_slices")
+@pytest.mark.parametrize("guesses", [True, False])
+def test_a_cloned_card_goes_through_one_task_only_if_all_guesses_fail(judge, monkeypatch, guesses):
+    one_task = Mock(wraps=scan._fold_forward)
+    monkeypatch.setattr(scan, "_fold_forward", one_task)
+    if not guesses:
+        monkeypatch.delattr(card_state.LastGenuineSighting, "likely_states", raising=False)
+    # So late, every place is in reach of the stored one, and a slice folded afresh sticks to the place it opens with.
+    uses = [(10 * (second % 7), 1000 + second / 60) for second in range(280)]
+    assert judge(screen_in_order, uses) == ("G" + "F" * 6) * 40
+    assert one_task.called != guesses
+
+
 @pytest.mark.parametrize("longitudes, walked", [([0, 1, 2, 3, 4, 5], 0), ([0, 1, 90, 91, 2, 3], 2)])
 def test_rows_are_walked_only_from_a_refusal_to_the_next_acceptance(monkeypatch, longitudes, walked):
     single_speed = Mock(wraps=card_state._speed_kmh)

@@ -100,6 +100,11 @@ class LastGenuineSighting:
         final = own[-1] if accepted[-1] else sightings[sources[-1]]
         return (speeds, sightings[sources, 0], sightings[sources, 1]), _with_nulls(final)
 
+    def likely_states(self, rows: pa.RecordBatch, count: int) -> list[tuple]:
+        """See ``scan.Fold``. Whichever rows are accepted, the state that they leave is the sighting of a candidate."""
+        last = np.flatnonzero(rows["_candidate"].to_numpy(zero_copy_only=False))[-count:]
+        return [_with_nulls(sighting) for sighting in _sightings(rows, OWN_SIGHTING)[last]]
+
 
 @dataclass(frozen=True)
 class SightingAndRecentAmounts(RowByRow):

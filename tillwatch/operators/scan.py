@@ -7,8 +7,9 @@ A hot key is folded in parallel by speculation (compare Mytkowicz, Musuvathi and
 machines", 2014). Every slice is first folded as if it opened the timeline. Each is then handed its predecessor's final
 state, and folded again unless it has been tried from that state before. When none is left to try, the chain of states
 is the sequential one. Folds that forget their past, as the card state does at each genuine transaction, settle in two
-passes. One that never forgets would settle a slice per pass, so after ``MAX_SPECULATIONS`` the rest of such a key is
-streamed through once, from its last settled slice.
+passes. The last pass also tries each unsettled slice from several likely states at once, if the fold can name them. A
+key that defies all guesses would settle a slice per pass, so after ``MAX_SPECULATIONS`` the rest of it is streamed
+through once, from its last settled slice.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pyspark.sql.types import StructType
 from tillwatch.operators.slices import SLICE, Slices, is_among
 
 MAX_SPECULATIONS = 3
+LIKELY_STATES = 16
 _OPENS = "_opens"
 _UNSTARTED = json.dumps(None)
 # The key as JSON, and the slice number.
@@ -39,7 +41,11 @@ Trials = dict[SliceName, dict[str, str]]
 
 
 class Fold(Protocol):
-    """A fold over the columns ``inputs``. Its state is ``None`` before a key's first row, and expressible as JSON."""
+    """A fold over the columns ``inputs``. Its state is ``None`` before a key's first row, and expressible as JSON.
+
+    Two optional members improve the guesses for a hot key, and never change a result. ``only_grows`` says that the
+    state is a number that never falls. ``likely_states(rows, count)`` lists the last states that ``rows`` could set.
+    """
 
     inputs: Sequence[str]
     outputs: str
@@ -112,64 +118,95 @@ def _settle(hot: DataFrame, slices: Slices, fold: Fold) -> dict[SliceName, str]:
     ordered = _in_order(hot, slices, slices.window).select(_OPENS, SLICE, *fold.inputs).persist()
     entries: dict[SliceName, str] = {}
     tried: Trials = defaultdict(dict)
+    likely: dict[SliceName, list[str]] = {}
     try:
-        pending = ordered
-        for _ in range(MAX_SPECULATIONS):
-            for key, number, entry, reached in _try_slices(pending, fold, entries):
-                tried[key, number][entry] = reached
-            entries = _hand_on(tried)
+        pending, others = ordered, {}
+        for passes_left in reversed(range(MAX_SPECULATIONS)):
+            for key, number, entered, reached, states in _try_slices(pending, fold, entries, others):
+                tried[key, number].update(zip(entered, reached))
+                likely[key, number] = states
+            entries = _hand_on(tried, only_grows=getattr(fold, "only_grows", False))
             untried = [name for name, exits in tried.items() if entries[name] not in exits]
             if not untried:
                 return entries
-            pending = ordered.where(is_among(SLICE, {number for _, number in untried}))
+            others = _other_entries(likely, untried) if passes_left == 1 else {}
+            pending = ordered.where(is_among(SLICE, {number for _, number in [*untried, *others]}))
     finally:
         ordered.unpersist()
     return entries | _fold_forward(hot, slices, fold, {name: entries[name] for name in untried})
 
 
+def _other_entries(likely: dict[SliceName, list[str]], untried: list[SliceName]) -> dict[SliceName, list[str]]:
+    """From each key's first untried slice on, the last states that the slices before could have set."""
+    firsts, others, recent = dict(sorted(untried, reverse=True)), {}, defaultdict(list)
+    for (key, number), states in sorted(likely.items()):
+        if key in firsts and number >= firsts[key] and recent[key]:
+            others[key, number] = recent[key]
+        recent[key] = [*recent[key], *states][-LIKELY_STATES:]
+    return others
+
+
 def _fold_forward(hot: DataFrame, slices: Slices, fold: Fold, untried: dict[SliceName, str]) -> dict[SliceName, str]:
     """The entry states from each key's first untried slice on. That one's is true, as all before it have settled."""
     firsts = dict(sorted(untried, reverse=True))
     first_slice = F.map_from_arrays(F.lit(list(firsts)), F.lit(list(firsts.values())))[_key(slices)]
     whole_key = Window.partitionBy(*slices.keys).orderBy(SLICE, *slices.order)
     rest = _in_order(hot.where(F.col(SLICE) >= first_slice), slices, whole_key).select(_OPENS, SLICE, *fold.inputs)
-    trials = _try_slices(rest, fold, {name: untried[name] for name in firsts.items()}, chained=True)
-    return {(key, number): entry for key, number, entry, _ in trials}
+    trials = _try_slices(rest, fold, {name: untried[name] for name in firsts.items()}, {}, chained=True)
+    return {(key, number): entry for key, number, [entry], *_ in trials}
 
 
-def _try_slices(ordered: DataFrame, fold: Fold, entries: dict[SliceName, str], chained: bool = False) -> list[tuple]:
-    """Fold the slices in ``ordered``, and fetch the name, entry state and exit state of each.
+def _try_slices(
+    ordered: DataFrame,
+    fold: Fold,
+    entries: dict[SliceName, str],
+    others: dict[SliceName, list[str]],
+    chained: bool = False,
+) -> list[tuple]:
+    """Fold the slices in ``ordered``, and fetch the name, entry states, exit states and likely states of each.
 
-    A slice that is not in ``entries`` starts afresh, or, if ``chained``, where the one before it ended.
+    A slice that is not in ``entries`` starts afresh, or, if ``chained``, where the one before it ended. It is also
+    folded from each state that ``others`` has for it.
     """
+    likely_states = getattr(fold, "likely_states", lambda rows, count: [])
+
+    def exit_state(rows: pa.RecordBatch, entry: str) -> str:
+        return json.dumps(fold.run(rows, np.zeros(1, int), {0: json.loads(entry)})[1])
 
     def fold_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trials, reached = [], _UNSTARTED
+        trials, reached, likely = [], [_UNSTARTED], []
         for batch in filter(len, batches):
             for start, end in itertools.pairwise([*_starts(batch).tolist(), len(batch)]):
-                key, number = _name(batch, start)
+                (key, number), rows = _name(batch, start), batch[start:end]
                 if key is not None:
-                    reached = entries.get((key, number), reached if chained else _UNSTARTED)
-                    trials.append({"key": key, "number": number, "entry": reached})
-                _, state = fold.run(batch[start:end], np.zeros(1, int), {0: json.loads(reached)})
-                trials[-1]["reached"] = reached = json.dumps(state)
+                    entry = entries.get((key, number), reached[-1] if chained else _UNSTARTED)
+                    reached, likely = [*sorted(set(others.get((key, number), ())) - {entry}), entry], []
+                    trials.append({"key": key, "number": number, "entered": reached})
+                reached = [exit_state(rows, state) for state in reached]
+                likely = [*likely, *map(json.dumps, likely_states(rows, LIKELY_STATES))][-LIKELY_STATES:]
+                trials[-1].update(reached=reached, likely=likely)
         if trials:
-            yield pa.RecordBatch.from_pylist(trials)
+            yield pa.RecordBatch.from_pylist(trials, arrow_schema)
 
-    return ordered.mapInArrow(fold_slices, "key string, number bigint, entry string, reached string").collect()
+    lists = ", ".join(f"{name} array<string>" for name in ("entered", "reached", "likely"))
+    schema = StructType.fromDDL(f"key string, number bigint, {lists}")
+    arrow_schema = to_arrow_schema(schema)
+    return ordered.mapInArrow(fold_slices, schema).collect()
 
 
-def _hand_on(tried: Trials) -> dict[SliceName, str]:
+def _hand_on(tried: Trials, only_grows: bool = False) -> dict[SliceName, str]:
     """Pass the state along each key's slices.
 
     A slice not yet tried from its entry state is guessed to do as it did last time: to end in the same state again,
-    or, if it changed nothing, as in a flood of refused messages, to change nothing again.
+    or, if it changed nothing, as in a flood of refused messages, to change nothing again. A state that ``only_grows``
+    is never guessed to fall.
     """
     entries, carried = {}, {}
     for (key, number), exits in sorted(tried.items()):
         entry = entries[key, number] = carried.get(key, _UNSTARTED)
         last_entry, last_exit = next(reversed(exits.items()))
-        carried[key] = exits.get(entry, entry if last_exit == last_entry else last_exit)
+        would_fall = only_grows and (json.loads(last_exit) or 0) < (json.loads(entry) or 0)
+        carried[key] = exits.get(entry, entry if last_exit == last_entry or would_fall else last_exit)
     return entries
 
 

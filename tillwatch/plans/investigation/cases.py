@@ -92,16 +92,20 @@ def exposed_cards(ledger: DataFrame, terminals: DataFrame, holders: DataFrame) -
     )
 
 
-class _RefundedSoFar(RowByRow):
-    """State: the sum of the refunds that were paid out and covered. Whether one is covered depends on those before."""
+class _UncoveredSoFar(RowByRow):
+    """State: the sum of the refunds that were paid out but not covered, which ``balance`` wrongly deducts.
 
-    inputs = ("paid", "amount", "paid_out")
+    ``balance`` is a running sum of all earlier genuine amounts, so covered refunds leave the state as it is.
+    """
+
+    inputs = ("balance", "amount", "paid_out")
     outputs = "net_paid bigint"
+    only_grows = True
 
-    def step(self, state: int | None, row: tuple) -> tuple[int, tuple]:
-        refunded, (paid, amount, paid_out) = state or 0, row
-        counts = paid_out and -amount <= paid - refunded
-        return refunded - amount if counts else refunded, (paid - refunded,)
+    def step(self, state: int | None, row: tuple) -> tuple[int | None, tuple]:
+        uncovered, (balance, amount, paid_out) = state or 0, row
+        net_paid = balance + uncovered
+        return uncovered - amount if paid_out and -amount > net_paid else state, (net_paid,)
 
 
 def refunds_beyond_purchases(ledger: DataFrame) -> DataFrame:
@@ -110,12 +114,13 @@ def refunds_beyond_purchases(ledger: DataFrame) -> DataFrame:
     That is the sum of the card's genuine purchases at the terminal, less its genuine refunds that they covered. A
     transaction that was written several times counts once.
     """
-    is_refund = F.col("amount") < 0
+    is_refund, genuine_amount = F.col("amount") < 0, F.when(is_genuine(), F.col("amount")).otherwise(0)
     once = last_writes(ledger.where(present("card_id", "pos_id", "amount", "transaction_dt")))
-    fold_inputs = {"paid": F.greatest("amount", F.lit(0)), "paid_out": is_genuine()}
+    fold_inputs = {"balance": genuine_amount, "paid_out": is_genuine()}
     rows = materialize(once.where(is_refund | is_genuine()).withColumns(fold_inputs), "payments")
     slices = Slices.plan(rows, ["card_id", "pos_id"], TIME_ORDER)
-    refunds = scan(slices.assign(slices.running(rows, {"paid": F.sum}).where(is_refund)), slices, _RefundedSoFar())
+    balances = slices.running(rows, {"balance": F.sum}).withColumn("balance", F.col("balance") - genuine_amount)
+    refunds = scan(slices.assign(balances.where(is_refund)), slices, _UncoveredSoFar())
     uncovered = refunds.where(F.col("net_paid") + F.col("amount") < 0)
     return uncovered.select("txn_id", "card_id", "pos_id", "amount", "transaction_dt", "status", "net_paid")
 
