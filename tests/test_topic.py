@@ -4,7 +4,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from tests.support import at, frame, tuples
+from tests.support import at, frame, settings, tuples
+from tests.test_plans import plan_of
+from tillwatch.operators import joins
+from tillwatch.streaming import topic
 from tillwatch.streaming.feed import RECORD_SCHEMA, open_feed, open_records
 from tillwatch.streaming.topic import TopicMerger
 
@@ -50,3 +53,16 @@ def test_records_are_released_only_once_no_partition_can_precede_them(spark, tmp
     merger.finish()
     merger.finish()
     assert tuples(merger.feed.read(), "msg_id", "payload") == list(enumerate("abcdef"))
+
+
+def test_a_large_backlog_does_not_send_a_whole_partition_to_one_task(spark, tmp_path, monkeypatch):
+    merger, stores = TopicMerger(spark, str(tmp_path), partitions=2), Mock(wraps=topic.materialize)
+    merger.add(frame(spark, [(1, 0, at(), "b")], BATCH), "first")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(topic, "materialize", stores)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merger.add(frame(spark, [(0, 0, at(), "a"), (1, 0, at(), "b"), (1, 1, at(), "c")], BATCH), "second")
+        plan = plan_of(stores.call_args_list[0].args[0])
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    merger.finish()
+    assert tuples(merger.feed.read(), "msg_id", "payload") == list(enumerate("abc"))

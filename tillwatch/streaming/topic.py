@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.ranking import top_rows
 from tillwatch.operators.slices import Slices
 from tillwatch.sources.messages import MESSAGE_SCHEMA
@@ -51,8 +50,9 @@ class TopicMerger:
         ends = state.groupBy("partition_no").agg(
             F.max("record_offset").alias("end"), F.max("merge_time").alias("clock")
         )
+        # There is one end per partition, however much is held back. A shuffle would put a whole partition in one task.
         fresh = materialize(
-            lookup_join(batch, ends, "partition_no")
+            batch.join(F.broadcast(ends), "partition_no", "left")
             .where(F.col("end").isNull() | (F.col("record_offset") > F.col("end")))
             .dropDuplicates(["partition_no", "record_offset"])
             .select(*batch.columns, F.greatest("received_at", "clock").alias("merge_time")),
