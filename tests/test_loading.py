@@ -1,10 +1,14 @@
 """The jobs that read real files and databases and maintain stored tables. All file contents are made up."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, payload, records, run_sql, settings, tuples, write_dataset
+from tests.test_plans import plan_of
 from tillwatch.definitions import definition
+from tillwatch.operators import joins
 from tillwatch.operators.screening import screen_against_profiles, screen_in_order
 from tillwatch.plans.ledger.quality import history_report
 from tillwatch.plans.ledger.upkeep import backfill, compact, load_history_file, stored_ledger
@@ -14,7 +18,8 @@ from tillwatch.plans.profiles.upkeep import export_profiles, merge_new_limits, m
 from tillwatch.sources import members
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.gazetteer import load_gazetteer_file
-from tillwatch.sources.ledger import ledger_table
+from tillwatch.sources.ledger import history_entries, ledger_table, stream_entries
+from tillwatch.sources.messages import TRANSACTION_SCHEMA
 from tillwatch.sources.profile_store import ProfileStore
 from tillwatch.sources.profiles import CELLS, FAULTS, profile_table, without_origin
 from tillwatch.sources.tables import Table
@@ -194,3 +199,34 @@ def test_compacting_again_changes_nothing(awkward):
     assert all("/txn_date=" in file for file in compacted.inputFiles())
     assert compacted.agg(F.sum("copies")).first()[0] == awkward.ledger.count() > compacted.count()
     assert tuples(compact(ledger)) == tuples(compacted)
+
+
+def uses(spark, id_column, *rows):
+    filled = [(number, "1", None, amount, 0, 7, time, status) for number, amount, time, status in rows]
+    return frame(spark, filled, f"{id_column} bigint, {TRANSACTION_SCHEMA}, status string")
+
+
+def test_compaction_shuffles_the_ledger_once_and_keeps_every_row_key(spark, tmp_path):
+    ledger = ledger_table(spark, str(tmp_path))
+    history = history_entries(uses(spark, "txn_id", *((n, n, at() if n < 3 else None, "FRAUD") for n in range(4))))
+    ledger.replace(history.replace({"2": "imported", "3": None}, subset="row_key"))
+    ledger.append(stream_entries(uses(spark, "msg_id", (9, 0, at(), "GENUINE"))))
+    ledger.replace = Mock(wraps=ledger.replace)
+    kept = [(0, "1.None.2024-03-01 00:00:00.9", 2), (1, "1", 1), (2, "imported", 1), (3, None, 1)]
+    assert tuples(compact(ledger), "amount", "row_key", "copies") == kept
+    assert plan_of(ledger.replace.call_args.args[0]).count(") Exchange") == 1
+
+
+def test_a_backfill_with_a_stale_clock_needs_one_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    ledger, stale = ledger_table(spark, str(tmp_path)), at(days=-900)
+    ledger.replace(history_entries(uses(spark, "txn_id", (0, 1, stale, None), (1, 2, at(days=-5), "GENUINE"))))
+    repeats = [(2, 3, at(), "GENUINE"), (3, 3, at(), "FRAUD"), (4, 3, at(), "GENUINE"), (5, 4, at(), "error")]
+    ledger.append = Mock(wraps=ledger.append)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        inserted = backfill(ledger, uses(spark, "msg_id", (0, 1, stale, "FRAUD"), (1, 2, stale, "FRAUD"), *repeats))
+        plan = plan_of(ledger.append.call_args.args[0])
+    assert tuples(inserted, "source_id", "status", "copies") == [(1, "FRAUD", 1), (2, "GENUINE", 2), (3, "FRAUD", 1)]
+    matching, first_day = plan.split("===== Subqueries =====")
+    assert matching.count(") Exchange") == 1 and "BroadcastHashJoin LeftSemi" in matching
+    assert "hashpartitioning" not in first_day

@@ -30,7 +30,7 @@ def ledger_table(spark: SparkSession, location: str) -> Table:
 
 def history_entries(transactions: DataFrame) -> DataFrame:
     """Ledger rows for past transactions, keyed by their ``txn_id``."""
-    keys = {"origin": F.lit(HISTORY), "source_id": F.col("txn_id"), "row_key": F.col("txn_id").cast("string")}
+    keys = {"origin": F.lit(HISTORY), "source_id": F.col("txn_id")}
     return _entries(transactions.withColumns(keys), copies=1)
 
 
@@ -39,12 +39,18 @@ def stream_entries(verdicts: DataFrame, copies: Column | int = 1) -> DataFrame:
 
     The key ends in the message id, not the time of writing, so a message always gets the same key.
     """
-    card, member = (F.coalesce(F.col(name).cast("string"), F.lit(MISSING_IN_KEY)) for name in ("card_id", "member_id"))
-    row_key = F.concat_ws(".", card, member, utc_text("transaction_dt"), F.col("msg_id").cast("string"))
-    keys = {"origin": F.lit(STREAM), "source_id": F.col("msg_id"), "row_key": row_key}
+    keys = {"origin": F.lit(STREAM), "source_id": F.col("msg_id")}
     return _entries(verdicts.where(is_judged()).withColumns(keys), copies)
 
 
+def usual_row_key() -> Column:
+    """The key that a ledger row is given when it is written, from its ``origin``, ``source_id`` and fields."""
+    card, member = (F.coalesce(F.col(name).cast("string"), F.lit(MISSING_IN_KEY)) for name in ("card_id", "member_id"))
+    source_id = F.col("source_id").cast("string")
+    of_message = F.concat_ws(".", card, member, utc_text("transaction_dt"), source_id)
+    return F.when(F.col("origin") == STREAM, of_message).otherwise(source_id)
+
+
 def as_transactions(entries: DataFrame) -> DataFrame:
     """Give stored ledger rows the single unique ``txn_id`` that the analyses order and report by."""
     offset = F.when(F.col("origin") == STREAM, STREAM_ID_OFFSET).otherwise(0)
@@ -53,4 +59,4 @@ def as_transactions(entries: DataFrame) -> DataFrame:
 
 def _entries(keyed: DataFrame, copies: Column | int) -> DataFrame:
     derived = [F.lit(copies).cast("bigint").alias("copies"), utc_date("transaction_dt").alias("txn_date")]
-    return keyed.select("origin", "source_id", "row_key", *FIELDS, "status", *derived)
+    return keyed.select("origin", "source_id", usual_row_key().alias("row_key"), *FIELDS, "status", *derived)
