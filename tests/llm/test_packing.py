@@ -1,8 +1,10 @@
 """Length buckets against trying all boundaries, and batches by the round trip back to the tokens."""
 
 import itertools
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -96,6 +98,21 @@ def test_megabytes_of_white_space_or_of_one_letter_lose_no_token(spark):
     assert tuples(counts) == [(0, 2_000_001), (1, 1_000_001), (2, 500_001)]
 
 
+def test_a_batch_of_texts_is_tokenized_in_less_memory_than_its_ids_take(monkeypatch):
+    texts, tokenizer = pa.array(["Hello world" + " again" * 997] * 2000 + [None, ""]), Tokenizer()
+    expected = tokenizer._encode(texts[0].as_py().encode())
+    monkeypatch.setattr(F, "arrow_udf", lambda function, result: function)
+    tracemalloc.start()
+    try:
+        pieces = list(tokenizer.ids([texts]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    ids = pa.concat_arrays(pieces)
+    assert ids.equals(pa.array([expected] * 2000 + [[], []], pa.list_(pa.int32())))
+    assert max(peak, *(piece.nbytes for piece in pieces)) < ids.nbytes / 4
+
+
 def test_no_rows(spark):
     assert BucketPacker().plan(frame(spark, [], COUNTS), F.col("tokens")).isEmpty()
 

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
-from tillwatch.llm.words import per_text
+from tillwatch.llm.words import per_text, utf8_texts
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How byte-level BPE vocabularies expect a text to be split before merging. White space is taken 65,536 characters at a
 # time, because looking ahead past a run of a million overflows the matcher's stack.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,65536}(?!\S)|\s+"""
+# Token ids go back to Spark once so many have piled up, so a task never holds those of a whole batch of texts.
+TOKENS_PER_PIECE = 2**18
 
 
 class Tokenizer:
@@ -33,12 +39,26 @@ class Tokenizer:
 
     def ids(self, text: Column | str) -> Column:
         """The tokens of the whole text."""
-        return per_text(self._encode, ArrayType(IntegerType()))(text)
+
+        def in_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                yield from self._pieces(texts)
+
+        return F.arrow_udf(in_pieces, ArrayType(IntegerType()))(text)
 
     def count(self, text: Column | str) -> Column:
         """How many they are."""
         return per_text(lambda utf8: len(self._encode(utf8)), LongType())(text)
 
+    def _pieces(self, texts: pa.Array) -> Iterator[pa.Array]:
+        piece, tokens = [], 0
+        for number, text in enumerate(utf8_texts(texts), 1):
+            piece.append(np.array(self._encode(text), np.int32))
+            tokens += len(piece[-1])
+            if tokens >= TOKENS_PER_PIECE or number == len(texts):
+                yield pa.array(piece, pa.list_(pa.int32()))
+                piece, tokens = [], 0
+
     def _encode(self, text: bytes) -> list[int]:
         return [*self._encoding.encode_ordinary(text.decode(errors="replace")), self.end_of_text] if text else []
 
