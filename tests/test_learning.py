@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from tests.support import area_under_roc, assert_same_rows, frame, records, run_sql, tuples
+from tests.support import area_under_roc, assert_same_rows, at, frame, records, run_sql, settings, tuples, write_dataset
 from tillwatch.definitions import definition
 from tillwatch.learning import classifier, fraud_model
 from tillwatch.learning.anomalies import learn_anomaly_scores
@@ -19,6 +19,7 @@ from tillwatch.learning.features import CUTOFF, before
 from tillwatch.learning.live_scores import stream_model_scores
 from tillwatch.learning.segments import TRAITS, learn_card_segments, with_segment
 from tillwatch.learning.tuning import learn_rule_thresholds, learn_spending_limits
+from tillwatch.operators import joins, slices
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.tables import Table
 
@@ -170,3 +171,27 @@ def test_spending_limits_cover_later_amounts_and_differ_by_card(spark, data_dir)
     assert 0.92 <= statistics.mean(amount <= limit for amount, limit in tested) <= 0.97
     one_for_all = np.percentile([row["amount"] for row in rows if row["transaction_dt"] < CUTOFF], 95)
     assert statistics.median(limit for _, limit in tested) <= 0.7 * one_for_all
+
+
+@pytest.fixture(scope="module")
+def busy_terminal(spark, tmp_path_factory):
+    """The features of made-up cards that all use one terminal: with its risks broadcast, and with them shuffled."""
+    status = ["FRAUD", *["GENUINE"] * 6]
+    rows = [(n, str(n % 90), n % 90, 900 if n % 7 else 5, 0, 7, at(hours=-n), status[n % 7]) for n in range(1000)]
+    data = Dataset(spark, write_dataset(tmp_path_factory.mktemp("busy"), card_transactions=rows))
+    tables = data.ledger, data.table("member_scores"), data.places
+    broadcast = fraud_model.ledger_features(*tables)
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        slices.HOT_ROWS_SETTING: "100",
+    }
+    with settings(spark, as_if_large), pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        return broadcast, fraud_model.ledger_features(*tables)
+
+
+def test_the_features_of_a_busy_terminal_are_computed_by_many_tasks(busy_terminal):
+    broadcast, shuffled = busy_terminal
+    assert max(rows for _, rows in tuples(shuffled.groupBy("_metadata.file_path").count())) < 500
+    assert tuples(shuffled) == tuples(broadcast)

@@ -20,8 +20,8 @@ from tillwatch.learning.features import (
     terminal_risks,
     timeline_features,
 )
-from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.lookback import with_card_history
+from tillwatch.operators.slices import Slices
 from tillwatch.plans.profiles.members import with_score_at_the_time
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.gazetteer import with_position
@@ -32,6 +32,8 @@ _log = logging.getLogger(__name__)
 
 HIGH_PROBABILITY = 0.25
 REASONS_PER_SCORE = 3
+# Rows that carry their card's history are wide, so a terminal is spread out from this share of an average partition.
+BUSY_TERMINAL_SHARE = 0.25
 
 
 def ledger_features(
@@ -41,7 +43,8 @@ def ledger_features(
     usable = ledger.where(present("card_id", "amount", "transaction_dt"))
     placed = with_position(with_score_at_the_time(usable, member_scores).drop("member_id", "scored_at"), places)
     rows = with_card_history(placed, RECENT_ACTIVITY, derived_from=usable)
-    rows = lookup_join(rows, terminal_risks(ledger, cutoff), "pos_id")
+    risks = materialize(terminal_risks(ledger, cutoff), "terminal-risks")
+    rows = Slices.plan(usable, ["pos_id"], ["txn_id"], BUSY_TERMINAL_SHARE).lookup(rows, risks)
     table = classifier.feature_table(rows, _features(), "txn_id", "card_id", "transaction_dt", "status")
     return materialize(table, "features")
 

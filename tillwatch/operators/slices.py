@@ -51,17 +51,21 @@ class Slices:
     most_cuts: int = 0
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices:
-        """Find the hot keys of ``rows`` and choose their cuts. With no ``keys``, all rows form one timeline."""
+    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], share: float = 1) -> Slices:
+        """Find the hot keys of ``rows`` and choose their cuts. With no ``keys``, all rows form one timeline.
+
+        Where cutting is cheap, as for a ``lookup``, keys may count as hot from a ``share`` of an average partition.
+        """
         spark = rows.sparkSession
         if not spark.conf.get(HOT_ROWS_SETTING, None) and source_bytes(rows.select(*keys, *order)) < MIN_SAMPLED_BYTES:
             return cls(keys, order)
         sample, weight = _sample(rows.select(*keys, *order), order[-1], _hot_rows(spark, total_rows=0))
         sizes = sample.groupBy(*keys).agg((F.count("*") * weight).alias("rows"))
         total, largest = sizes.agg(F.sum("rows"), F.max("rows")).first()
-        if not total or largest <= _hot_rows(spark, total):
+        hot_rows = _hot_rows(spark, int((total or 0) * share))
+        if not total or largest <= hot_rows:
             return cls(keys, order)
-        slice_rows = max(_hot_rows(spark, total) // SLICES_PER_HOT_KEY, total // MAX_SLICES, 1)
+        slice_rows = max(hot_rows // SLICES_PER_HOT_KEY, total // MAX_SLICES, 1)
         return cls(keys, order, *_choose_cuts(rows, keys, order, slice_rows))
 
     @property
