@@ -195,3 +195,12 @@ def test_the_features_of_a_busy_terminal_are_computed_by_many_tasks(busy_termina
     broadcast, shuffled = busy_terminal
     assert max(rows for _, rows in tuples(shuffled.groupBy("_metadata.file_path").count())) < 500
     assert tuples(shuffled) == tuples(broadcast)
+
+
+def test_a_busy_terminal_is_scored_from_many_files_with_the_same_probabilities(busy_terminal, tmp_path):
+    broadcast, shuffled = (
+        fraud_model.train_and_score(features, f"{tmp_path}/{number}") for number, features in enumerate(busy_terminal)
+    )
+    assert sum(duckdb.read_parquet(file).shape[0] > 0 for file in shuffled.inputFiles()) > 1
+    assert not broadcast.isEmpty()
+    assert_same_rows(records(shuffled), records(broadcast))
