@@ -20,6 +20,7 @@ from tillwatch.learning.live_scores import stream_model_scores
 from tillwatch.learning.segments import TRAITS, learn_card_segments, with_segment
 from tillwatch.learning.tuning import learn_rule_thresholds, learn_spending_limits
 from tillwatch.operators import joins, slices
+from tillwatch.plans.profiles.members import with_score_at_the_time
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.tables import Table
 
@@ -204,3 +205,24 @@ def test_a_busy_terminal_is_scored_from_many_files_with_the_same_probabilities(b
     assert sum(duckdb.read_parquet(file).shape[0] > 0 for file in shuffled.inputFiles()) > 1
     assert not broadcast.isEmpty()
     assert_same_rows(records(shuffled), records(broadcast))
+
+
+@pytest.mark.parametrize("busy_rows", [0, 400], ids=["even keys", "one busy key"])
+def test_no_task_sorts_more_rows_because_the_ledger_is_large(spark, tmp_path, monkeypatch, busy_rows):
+    # Made-up cards, members and terminals. The busy one has fewer rows than an average shuffle partition.
+    keys, status = [0 if n < busy_rows else n % 500 for n in range(2000)], ["FRAUD", *["GENUINE"] * 6]
+    rows = [(n, str(key), key, 5 + n % 900, 0, key, at(hours=-n), status[n % 7]) for n, key in enumerate(keys)]
+    scores = [(key, float(key), at(hours=-1000)) for key in range(500)]
+    data = Dataset(spark, write_dataset(tmp_path, card_transactions=rows, member_scores=scores))
+    tables = data.ledger, data.table("member_scores"), data.places
+    expected = tuples(fraud_model.ledger_features(*tables))
+    monkeypatch.setattr(slices, "MIN_SAMPLED_BYTES", 0)
+    monkeypatch.setattr(slices, "MIN_HOT_ROWS", 100)
+    monkeypatch.setattr(slices, "ROWS_PER_TASK", 100, raising=False)
+    by_member, by_card = with_score_at_the_time(*tables[:2]), fraud_model.ledger_features(*tables)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    by_terminal = fraud_model.ledger_features(*tables)
+    assert max(by_member.rdd.glom().map(len).collect()) < 300
+    for features in (by_card, by_terminal):
+        assert max(rows for _, rows in tuples(features.groupBy("_metadata.file_path").count())) < 300
+        assert tuples(features) == expected

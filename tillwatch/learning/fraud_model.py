@@ -44,7 +44,7 @@ def ledger_features(
     placed = with_position(with_score_at_the_time(usable, member_scores).drop("member_id", "scored_at"), places)
     rows = with_card_history(placed, RECENT_ACTIVITY, derived_from=usable)
     risks = materialize(terminal_risks(ledger, cutoff), "terminal-risks")
-    rows = Slices.plan(usable, ["pos_id"], ["txn_id"], BUSY_TERMINAL_SHARE).lookup(rows, risks)
+    rows = Slices.plan(usable, ["pos_id"], ["txn_id"], BUSY_TERMINAL_SHARE, bounded=True).lookup(rows, risks)
     table = classifier.feature_table(rows, _features(), "txn_id", "card_id", "transaction_dt", "status")
     return materialize(table, "features")
 

@@ -35,7 +35,7 @@ def as_of_join(
         F.struct(*fields).alias("version"),
     )
     timeline = facts.withColumn("_is_fact", F.lit(True)).unionByName(changes, allowMissingColumns=True)
-    slices = Slices.plan(timeline, [key], [fact_time, "_is_fact", fact_id])
+    slices = Slices.plan(timeline, [key], [fact_time, "_is_fact", fact_id], bounded=True)
     in_force = F.last("version", ignorenulls=True).over(slices.earlier_rows)
     filled = slices.look_back(timeline, [(~F.col("_is_fact"), 1)], lambda rows: rows.withColumn("version", in_force))
     return filled.where("_is_fact").drop("_is_fact")

@@ -32,7 +32,7 @@ def with_card_history(rows: DataFrame, *memories: Memory, derived_from: DataFram
     If ``rows`` are costly to compute, name the plain ledger rows that they are ``derived_from``. Hot cards are then
     looked for there, and ``rows`` are computed only once.
     """
-    slices = Slices.plan(rows if derived_from is None else derived_from, ["card_id"], TIME_ORDER)
+    slices = Slices.plan(rows if derived_from is None else derived_from, ["card_id"], TIME_ORDER, bounded=True)
     if slices.any_hot and derived_from is not None:
         rows = materialize(rows, "timelines")
 

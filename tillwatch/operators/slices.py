@@ -10,6 +10,7 @@ Ordinary keys form one slice, and when no key is hot the plan is that of a plain
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -34,6 +35,8 @@ MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 100
 # An input below this size is light work for a single task, so it is not even sampled.
 MIN_SAMPLED_BYTES = 3 * 2**20
+# A bounded plan gives a task about so many rows to sort, however large the input is.
+ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -42,19 +45,26 @@ class Slices:
 
     ``order`` sorts the rows of a key, ascending with nulls first. Its last column must tell them apart, so that
     even a flood of rows with one timestamp can be cut. ``cuts`` evaluates to the sorted cut points of a row's key,
-    null for an ordinary key, and is ``None`` when no key is hot.
+    null for an ordinary key, and is ``None`` when no key is hot. ``tasks`` is how many tasks share a ``lookup`` or a
+    ``look_back``; ``None`` leaves that to Spark.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Column | None = None
     most_cuts: int = 0
+    tasks: int | None = None
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], share: float = 1) -> Slices:
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], share: float = 1, *, bounded: bool = False
+    ) -> Slices:
         """Find the hot keys of ``rows`` and choose their cuts. With no ``keys``, all rows form one timeline.
 
         Where cutting is cheap, as for a ``lookup``, keys may count as hot from a ``share`` of an average partition.
+
+        Spark's own partitions are limited in number and sized by compressed bytes, so their sorts grow with the input.
+        A ``bounded`` plan adds tasks instead, and also cuts every key that would overfill one.
         """
         spark = rows.sparkSession
         if not spark.conf.get(HOT_ROWS_SETTING, None) and source_bytes(rows.select(*keys, *order)) < MIN_SAMPLED_BYTES:
@@ -62,11 +72,16 @@ class Slices:
         sample, weight = _sample(rows.select(*keys, *order), order[-1], _hot_rows(spark, total_rows=0))
         sizes = sample.groupBy(*keys).agg((F.count("*") * weight).alias("rows"))
         total, largest = sizes.agg(F.sum("rows"), F.max("rows")).first()
-        hot_rows = _hot_rows(spark, int((total or 0) * share))
-        if not total or largest <= hot_rows:
+        if not total:
             return cls(keys, order)
+        hot_rows, tasks = _hot_rows(spark, int(total * share)), None
+        if bounded and total > ROWS_PER_TASK:
+            hot_rows = min(hot_rows, ROWS_PER_TASK)
+            tasks = max(math.ceil(total / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+        if largest <= hot_rows:
+            return cls(keys, order, tasks=tasks)
         slice_rows = max(hot_rows // SLICES_PER_HOT_KEY, total // MAX_SLICES, 1)
-        return cls(keys, order, *_choose_cuts(rows, keys, order, slice_rows))
+        return cls(keys, order, *_choose_cuts(rows, keys, order, slice_rows), tasks)
 
     @property
     def any_hot(self) -> bool:
@@ -113,9 +128,9 @@ class Slices:
         if is_small(table):
             return self.assign(rows.join(F.broadcast(table), list(self.keys), "left"))
         if not self.any_hot:
-            return self.assign(rows.join(table, list(self.keys), "left"))
+            return self.assign(self._spread(rows).join(self._spread(table), list(self.keys), "left"))
         per_slice = table.withColumn(SLICE, F.explode(F.sequence(F.lit(0), self._last_slice())))
-        return self.assign(rows).join(per_slice, self.partition, "left")
+        return self._spread(self.assign(rows)).join(self._spread(per_slice), self.partition, "left")
 
     def look_back(
         self, rows: DataFrame, needs: Sequence[tuple[Column, int]], compute: Callable[[DataFrame], DataFrame]
@@ -127,10 +142,10 @@ class Slices:
         """
         sliced = self.assign(rows)
         if not self.any_hot:
-            return compute(sliced).drop(SLICE)
+            return compute(self._spread(sliced)).drop(SLICE)
         copies = reduce(DataFrame.union, (self._lead_in(sliced.where(wanted), count) for wanted, count in needs))
         led_in = self._with_lead_in(sliced, copies.distinct() if len(needs) > 1 else copies)
-        return compute(led_in).where(~F.col(_LEAD_IN)).drop(SLICE, _LEAD_IN)
+        return compute(self._spread(led_in)).where(~F.col(_LEAD_IN)).drop(SLICE, _LEAD_IN)
 
     def running(self, rows: DataFrame, aggregates: Mapping[str, Callable[[str], Column]]) -> DataFrame:
         """Replace each named column by its running sum, minimum or maximum within the key, the row included."""
@@ -149,6 +164,11 @@ class Slices:
         )
         return self._with_lead_in(sliced, carried).withColumns(running).where(~F.col(_LEAD_IN)).drop(SLICE, _LEAD_IN)
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Deal whole slices over ``tasks``. The window or join that follows needs no shuffle of its own."""
+        columns = self.partition if self.any_hot else self.keys
+        return rows.repartition(self.tasks, *columns) if self.tasks and columns else rows
+
     def _has_passed(self, cut: Column) -> Column:
         """Comparing whole structs is slow, so that is left for ties and nulls in the first column of the order."""
         first_of_cut, first = cut[self.order[0]], F.col(self.order[0])
