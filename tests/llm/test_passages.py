@@ -1,5 +1,7 @@
 """The passage search against sliding minima, and against a dictionary of all stretches."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -22,6 +24,8 @@ from tillwatch.llm import passages
 from tillwatch.llm.compact_windows import compact_windows, similar_ranges
 from tillwatch.llm.passages import PassageSearch
 from tillwatch.llm.queries import repeated_passages
+from tillwatch.operators import joins
+from tillwatch.workspace import shared_folder
 
 
 def framed(seed, passage):
@@ -150,3 +154,14 @@ def test_nulls_repeated_rows_and_very_long_and_repetitive_texts(spark):
 
 def test_no_rows(spark):
     assert PassageSearch().remove(numbered(spark, [])).isEmpty()
+
+
+def test_only_passages_stay_on_disk_and_shuffled_texts_give_the_same_cuts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    folder = shared_folder(spark)
+    os.makedirs(folder, exist_ok=True)
+    earlier, passage = set(os.listdir(folder)), prose("passage", 60)
+    rows = records(PassageSearch().remove(numbered(spark, [framed(0, passage), prose(1, 80), framed(2, passage)])))
+    assert {row["doc_id"]: spans_of(row) for row in rows} == {0: [], 1: [], 2: [(30, 90, 0)]}
+    left = {name.rpartition("-")[0] for name in set(os.listdir(folder)) - earlier}
+    assert left == {"verified-passages", "recovered-passages", "other-matches", "cuts"}

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
+from tillwatch.llm.words import run_starts
+
 # Multiplying by this odd number scrambles 32-bit positions, and its inverse brings them back.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 _LOW_HALF = np.uint64(2**32 - 1)
+_GROUP_STRIDE = np.uint64(0xD6E8FEB86659FD93)
 STRETCHES_PER_STEP = 8192
 SOURCES_PER_STEP = 256
 
@@ -54,38 +58,64 @@ def similar_ranges(own: np.ndarray, source: np.ndarray, width: int, min_jaccard:
     the Jaccard similarity asked for. That hash may also occur elsewhere in the source, so a stretch that fails is tried
     again by its last and its middle one. Passing stretches are trimmed to their shared hashes and joined.
     """
-    if min(len(own), len(source)) < width:
-        return []
-    values, places = np.unique(source, return_index=True)
-    nearest = np.searchsorted(values, own).clip(max=len(values) - 1)
-    shared = np.flatnonzero(values[nearest] == own)
-    starts = np.arange(len(own) - width + 1)
-    low, high = np.searchsorted(shared, starts), np.searchsorted(shared, starts + width)
-    likely = high - low >= min_jaccard * width
+    lengths, source_lengths = np.array([len(own)]), np.array([len(source)])
+    return paired_ranges(own, lengths, source, source_lengths, width, min_jaccard)[:, 1:].tolist()
+
+
+def paired_ranges(
+    own: np.ndarray, lengths: np.ndarray, source: np.ndarray, source_lengths: np.ndarray, width: int, min_jaccard: float
+) -> np.ndarray:
+    """The ``similar_ranges`` of many pairs, each after the number of its pair. Both sides are laid end to end."""
+    numbers = np.arange(len(lengths))
+    pairs, source_pairs = np.repeat(numbers, lengths), np.repeat(numbers, source_lengths)
+    origins, source_origins = np.cumsum(lengths) - lengths, np.cumsum(source_lengths) - source_lengths
+    codes, count = _codes(np.append(own, source), np.append(pairs, source_pairs))
+    codes, source_codes = codes[: len(own)], codes[len(own) :]
+    places = _first_places(source_codes, count)[codes]
+    shared, totals = np.flatnonzero(places >= 0), np.append(0, np.cumsum(places >= 0))
+    starts, _ = run_starts(lengths, width)
+    low, high = totals[starts], totals[starts + width]
+    likely = (high - low >= min_jaccard * width) & (high > low) & (source_lengths >= width)[pairs[starts]]
     if not likely.any():
-        return []
+        return np.empty((0, 5), np.int64)
     starts, low, high = starts[likely], low[likely], high[likely]
-    first, last, middle = shared[low], shared[high - 1], shared[(low + high) // 2]
-    stretches, source_stretches = sliding_window_view(own, width), sliding_window_view(source, width)
+    pair, first, last, middle = pairs[starts], shared[low], shared[high - 1], shared[(low + high) // 2]
+    earliest, latest = source_origins[pair], (source_origins + source_lengths - width)[pair]
+    similarity = _stretch_similarity(codes, source_codes, count, width)
     passed, source_starts = np.zeros(len(starts), bool), np.full(len(starts), -1)
     for anchor in (first, last, middle):
-        proposed = (places[nearest[anchor]] - (anchor - starts)).clip(0, len(source) - width)
+        proposed = (places[anchor] - (anchor - starts)).clip(earliest, latest)
         untried = np.flatnonzero(~passed & (proposed != source_starts))
         source_starts[untried] = proposed[untried]
-        for at in range(0, len(untried), STRETCHES_PER_STEP):
-            step = untried[at : at + STRETCHES_PER_STEP]
-            passed[step] = _jaccard(stretches[starts[step]], source_stretches[source_starts[step]]) >= min_jaccard
-    first, last, shift = first[passed], last[passed], (source_starts - starts)[passed]
-    opens = np.flatnonzero(first > np.append(-2, last)[:-1] + 1)
+        passed[untried] = similarity(starts[untried], source_starts[untried]) >= min_jaccard
+    pair = pair[passed]
+    first, last = first[passed] - origins[pair], last[passed] - origins[pair]
+    shift = (source_starts - starts)[passed] - (source_origins - origins)[pair]
+    opens = np.flatnonzero((first > np.append(-2, last)[:-1] + 1) | (pair != np.append(-1, pair)[:-1]))
     ends = [(np.minimum, first), (np.maximum, last), (np.minimum, first + shift), (np.maximum, last + shift)]
-    return np.column_stack([extreme.reduceat(positions, opens) for extreme, positions in ends]).tolist()
+    return np.column_stack([pair[opens], *(extreme.reduceat(positions, opens) for extreme, positions in ends)])
+
+
+def held_earlier(hashes: np.ndarray, groups: np.ndarray, ids: np.ndarray, holds: np.ndarray) -> np.ndarray:
+    """Whether a position of the same group and a smaller id ``holds`` each hash."""
+    codes, count = _codes(hashes, groups)
+    earliest = np.full(count, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, codes[holds], ids[holds])
+    return earliest[codes] < ids
+
+
+def explicable(known: np.ndarray, wanted: np.ndarray, lengths: np.ndarray, width: int, share: float) -> np.ndarray:
+    """The texts that have a stretch with that ``share`` of ``known`` positions, and with a ``wanted`` one."""
+    starts, stretches = run_starts(lengths, width)
+    likely = (_per_stretch(known, width) >= share * width) & (_per_stretch(wanted, width) > 0)
+    return np.unique(np.repeat(np.arange(len(lengths)), stretches)[likely[starts]])
 
 
 class Sources:
     """Many runs of hashes, indexed so that those which ``similar_ranges`` would refuse can be skipped."""
 
     def __init__(self, runs: Sequence[np.ndarray], width: int, min_jaccard: float) -> None:
-        self._runs, self._width, self._min_jaccard = runs, width, min_jaccard
+        self._width, self._min_jaccard = width, min_jaccard
         lengths = np.array([len(run) for run in runs])
         hashes, owners = np.concatenate(runs), np.repeat(np.arange(len(runs)), lengths)
         order = np.argsort(hashes, kind="stable")
@@ -94,42 +124,73 @@ class Sources:
         self._hashes, self._owners = hashes[distinct], owners[distinct]
         self._repeats = lengths - np.bincount(self._owners, minlength=len(runs))
 
-    def explain(self, own: np.ndarray, wanted: np.ndarray, count: int) -> Iterator[tuple[int, ...]]:
-        """Try the first ``count`` runs in turn, until no ``wanted`` position of ``own`` is left that they could hold.
-
-        Gives the number of the run before each of its ``similar_ranges`` that holds such a position. A range shorter
-        than a stretch may go on outside ``own``, so it is given too, but it settles nothing.
-        """
+    def likely(self, own: np.ndarray, wanted: np.ndarray, count: int) -> np.ndarray:
+        """Which of the first ``count`` runs might match a stretch of ``own`` where they hold a ``wanted`` position."""
         values, columns = np.unique(own, return_inverse=True)
         low, high = (np.searchsorted(self._hashes, values, side) for side in ("left", "right"))
-        known = (low < high) & (self._owners.take(low, mode="clip") < count)
-        wanted = wanted & known[columns]
-        if not wanted.any() or known[columns].sum() < self._min_jaccard * self._width:
-            return
-        has = np.zeros((count, len(values)), bool)
-        for column in np.flatnonzero(known):
-            owners = self._owners[low[column] : high[column]]
-            has[owners[owners < count], column] = True
-        for at in range(0, count, SOURCES_PER_STEP):
-            shared = has[at : at + SOURCES_PER_STEP, columns]
+        holders = high - low
+        entries = np.arange(holders.sum()) + np.repeat(high - np.cumsum(holders), holders)
+        has = np.zeros((len(self._repeats), len(values)), bool)
+        has[self._owners[entries], np.repeat(np.arange(len(values)), holders)] = True
+        numbers = np.flatnonzero(has[:count, np.bincount(columns[wanted], minlength=len(values)) > 0].any(axis=1))
+        passes = np.zeros(len(numbers), bool)
+        for at in range(0, len(numbers), SOURCES_PER_STEP):
+            step = slice(at, at + SOURCES_PER_STEP)
+            shared = has[numbers[step]][:, columns]
             # Two stretches have at least so many distinct hashes between them, counting the common ones twice.
-            sizes = 2 * self._width - (len(own) - len(values)) - self._repeats[at : at + len(shared), None]
-            common = self._per_stretch(shared)
+            sizes = 2 * self._width - (len(own) - len(values)) - self._repeats[numbers[step], None]
+            common = _per_stretch(shared, self._width)
             likely = common / np.maximum(sizes - common, 1) >= self._min_jaccard
-            for row in np.flatnonzero((likely & (self._per_stretch(shared & wanted) > 0)).any(axis=1)).tolist():
-                if not shared[row, wanted].any():
-                    continue
-                for first, last, *source in similar_ranges(own, self._runs[at + row], self._width, self._min_jaccard):
-                    if wanted[first : last + 1].any():
-                        yield at + row, first, last, *source
-                    if last - first + 1 >= self._width:
-                        wanted[first : last + 1] = False
-                if not wanted.any():
-                    return
-
-    def _per_stretch(self, marks: np.ndarray) -> np.ndarray:
-        totals = np.pad(marks, [(0, 0), (1, 0)]).cumsum(axis=1, dtype=np.int32)
-        return totals[:, self._width :] - totals[:, : -self._width]
+            if likely.any():
+                passes[step] = (likely & (_per_stretch(shared & wanted, self._width) > 0)).any(axis=1)
+        return numbers[passes]
+
+
+def _per_stretch(marks: np.ndarray, width: int) -> np.ndarray:
+    """How many ``marks`` each stretch along the last axis has."""
+    totals = np.zeros((*marks.shape[:-1], marks.shape[-1] + 1), np.int32)
+    marks.cumsum(axis=-1, dtype=np.int32, out=totals[..., 1:])
+    return totals[..., width:] - totals[..., :-width]
+
+
+def _codes(hashes: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, int]:
+    """Numbers from 0 that are equal for equal hashes of one group, and how many there are."""
+    coded = pa.array(hashes.astype(np.uint64) + groups.astype(np.uint64) * _GROUP_STRIDE).dictionary_encode()
+    return coded.indices.to_numpy(), len(coded.dictionary)
+
+
+def _first_places(codes: np.ndarray, count: int) -> np.ndarray:
+    """Where each code below ``count`` first occurs, or -1."""
+    firsts = np.full(count, len(codes), np.int32)
+    np.minimum.at(firsts, codes, np.arange(len(codes), dtype=np.int32))
+    return np.where(firsts < len(codes), firsts, -1)
+
+
+def _stretch_similarity(
+    own: np.ndarray, source: np.ndarray, count: int, width: int
+) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the Jaccard similarity of the stretches of codes that start at the given positions.
+
+    Where both stretches have only first occurrences, a code is common if its place lies in the source's stretch.
+    """
+    places = _first_places(source, count)[own]
+    repeats, source_repeats = (
+        _per_stretch(_first_places(codes, count)[codes] != np.arange(len(codes)), width) > 0 for codes in (own, source)
+    )
+    stretches, source_stretches, stretch_places = (sliding_window_view(row, width) for row in (own, source, places))
+
+    def similarity(starts: np.ndarray, source_starts: np.ndarray) -> np.ndarray:
+        result = np.empty(len(starts))
+        for at in range(0, len(starts), STRETCHES_PER_STEP):
+            here, there, part = (row[at : at + STRETCHES_PER_STEP] for row in (starts, source_starts, result))
+            offsets = stretch_places[here] - there[:, None].astype(np.int32)
+            common = np.count_nonzero((offsets >= 0) & (offsets < width), axis=1)
+            part[:] = common / (2 * width - common)
+            if (repetitive := repeats[here] | source_repeats[there]).any():
+                part[repetitive] = _jaccard(stretches[here[repetitive]], source_stretches[there[repetitive]])
+        return result
+
+    return similarity
 
 
 def _jaccard(a: np.ndarray, b: np.ndarray) -> np.ndarray:

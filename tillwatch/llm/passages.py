@@ -24,33 +24,48 @@ from __future__ import annotations
 import itertools
 import json
 import math
-import re
-from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from operator import itemgetter
+from functools import reduce
+from operator import and_, itemgetter
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from tillwatch.llm.compact_windows import Sources, compact_windows, similar_ranges
-from tillwatch.llm.words import WORD, per_text, run_hashes, split_words, utf8_texts, word_hashes
-from tillwatch.operators.joins import lookup_join
+from tillwatch.llm.compact_windows import Sources, compact_windows, explicable, held_earlier, paired_ranges
+from tillwatch.llm.words import (
+    batch_word_hashes,
+    per_text,
+    run_hashes,
+    run_starts,
+    split_words,
+    utf8_texts,
+    word_hashes,
+    word_offsets,
+)
+from tillwatch.operators.joins import is_small, lookup_join, narrowed
 from tillwatch.operators.slices import hot_key_condition
-from tillwatch.workspace import materialize, release
+from tillwatch.workspace import Store, materialize, release, scratch_tables
 
 PASSAGE_COLUMNS = ("doc_id", "start", "end", "source_id", "source_start", "source_end")
 WINDOW_COLUMNS = ("doc_id", "key", "place", "first", "last")
+STRETCH_COLUMNS = ("head", "tail", "doc_id", "place")
 TEXTS_PER_STEP = 256
+EXCERPTS_PER_STEP = 1024
+BYTES_PER_STEP = 2**19
 EXCERPTS_PER_VISIT = 256
+# An excerpt is compared with so many holders at a time, until it is explained or none is left.
+HOLDERS_PER_TRY = 4
 # A tile compares about so many excerpts with about as many others.
 EXCERPTS_PER_BLOCK = 2048
 # Min-hashes are looked up together in sets of ``min_votes`` and of up to so many more.
 EXTRA_VOTES = 2
 _PAIR = ("doc_id", "source_id")
+_CANDIDATE = (*_PAIR, "start")
 _TILE = ("bucket", "block", "source_block")
 
 
@@ -77,23 +92,25 @@ class PassageSearch:
     def passages(self, docs: DataFrame) -> DataFrame:
         """The repeats, as ``PASSAGE_COLUMNS``. Places count words from 0, ends are exclusive, and rows may overlap."""
         texts = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull())
-        windows = materialize(texts.mapInArrow(self._windows, _ddl(WINDOW_COLUMNS)), "windows")
-        shared = materialize(_with_first_holder(windows).distinct(), "shared-windows")
-        release(windows)
-        proposed = _both_sides(self._candidates(shared, self.min_votes))
-        verified = materialize(self._verified(_excerpts(proposed, texts)), "verified-passages")
-
-        hidden = _both_sides(self._candidates(self._hidden_sources(shared, verified), min_votes=1))
-        excerpts = materialize(_excerpts(hidden.unionByName(self._disputed(shared, verified)), texts), "excerpts")
-        has_source = F.col("tag.source_id").isNotNull()
-        near, exact = self._verified(excerpts.where(has_source)), self._exact_repeats(excerpts.where(~has_source))
-        recovered = materialize(near.unionByName(exact), "recovered-passages")
-        release(excerpts)
-
-        found = verified.unionByName(recovered)
-        remaining = self._from_other_holders(shared, found, texts)
+        with scratch_tables() as store:
+            windows = store(texts.mapInArrow(self._windows, _ddl(WINDOW_COLUMNS)), "windows")
+            shared = materialize(_with_first_holder(windows, store).distinct(), "shared-windows")
+        with scratch_tables() as store:
+            proposed = _both_sides(self._candidates(shared, self.min_votes))
+            verified = materialize(self._verified(_excerpts(proposed, texts, store)), "verified-passages")
+
+        with scratch_tables() as store:
+            hidden = _both_sides(self._candidates(self._hidden_sources(shared, verified, store), min_votes=1))
+            requests = hidden.unionByName(self._disputed(shared, verified, store))
+            excerpts, has_source = store(_excerpts(requests, texts, store), "excerpts"), F.isnotnull("tag.source_id")
+            near = self._verified(excerpts.where(has_source))
+            exact = self._exact_repeats(excerpts.where(~has_source), store)
+            found = verified.unionByName(materialize(near.unionByName(exact), "recovered-passages"))
+
+        with scratch_tables() as store:
+            excerpts = materialize(_excerpts(self._unsettled(shared, found, store), texts, store), "unsettled-excerpts")
         release(shared)
-        return found.unionByName(remaining)
+        return found.unionByName(self._from_other_holders(excerpts, texts))
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """Cut the repeats out of ``text``, each with the white space after it. The first occurrence stays.
@@ -128,6 +145,12 @@ class PassageSearch:
     def _shingles(self, text: bytes) -> np.ndarray:
         return run_hashes(word_hashes(text), self.shingle_words)
 
+    def _batch_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The shingles of many excerpts laid end to end, and how many each has."""
+        hashes, counts = batch_word_hashes(texts)
+        starts, lengths = run_starts(counts, self.shingle_words)
+        return run_hashes(hashes, self.shingle_words)[starts], lengths
+
     def _windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """``key`` is a window's min-hash, and ``place`` that of the shingle which has it.
 
@@ -135,8 +158,7 @@ class PassageSearch:
         another with the same key. They are joined before they are shuffled.
         """
         multipliers = np.random.PCG64(self.seed).random_raw(self.hash_functions) | np.uint64(1)
-        steps = (batch[at : at + TEXTS_PER_STEP] for batch in batches for at in range(0, len(batch), TEXTS_PER_STEP))
-        for texts in steps:
+        for texts in _steps(batches, TEXTS_PER_STEP):
             each = [self._shingles(text) for text in utf8_texts(texts["text"])]
             shingles, lengths = np.concatenate(each), np.array([len(hashes) for hashes in each])
             ids, origins = texts["doc_id"].to_numpy(), np.cumsum(lengths) - lengths
@@ -170,7 +192,7 @@ class PassageSearch:
         }
         return ranges.withColumns(source_range).select(*PASSAGE_COLUMNS)
 
-    def _hidden_sources(self, shared: DataFrame, verified: DataFrame) -> DataFrame:
+    def _hidden_sources(self, shared: DataFrame, verified: DataFrame, store: Store) -> DataFrame:
         """The joint windows of old min-hashes that lie in no verified passage, each with its first holder."""
         passages = verified.select("doc_id", F.col("start").alias("place"), "end")
         unexplained = (
@@ -180,12 +202,12 @@ class PassageSearch:
             .withColumn("reach", F.max("end").over(Window.partitionBy("doc_id").orderBy("place")))
             .where(F.col("place") + self.shingle_words > F.coalesce("reach", F.lit(0)))
         )
-        wanted = materialize(self._joint_windows(unexplained), "unexplained-windows")
+        wanted = store(self._joint_windows(unexplained), "unexplained-windows")
         keys = wanted.select(F.explode("keys").alias("key")).distinct()
         held = self._joint_windows(lookup_join(shared, keys, "key", "left_semi"))
         firsts = held.groupBy("key").agg(F.min(F.struct("doc_id", "place")).alias("source"))
         sources = firsts.select("key", "source.*").toDF("key", "source_id", "source_place")
-        return lookup_join(wanted.drop("keys"), materialize(sources, "joint-holders"), "key")
+        return lookup_join(wanted.drop("keys"), store(sources, "joint-holders"), "key")
 
     def _joint_windows(self, windows: DataFrame, extra_votes: int = EXTRA_VOTES) -> DataFrame:
         """Where enough windows of a text overlap: their common stretches, and one ``key`` for all their ``keys``.
@@ -197,31 +219,32 @@ class PassageSearch:
         function, window = F.pmod("key", F.lit(self.hash_functions)).cast("int"), F.struct("key", "place", "last")
         so_far = Window.partitionBy("doc_id").orderBy("first", "key").rowsBetween(Window.unboundedPreceding, 0)
         latest = F.array(*(F.last(F.when(function == number, window), True).over(so_far) for number in numbers))
+        # The members are spelled out, because Spark compiles no code for functions that loop over an array.
+        members = [F.get("latest", F.get("functions", index)) for index in range(sizes[-1])]
+        size, keys = F.size("functions"), [member["key"] for member in members]
+        still_open = ((size <= index) | (member["last"] >= F.col("first")) for index, member in enumerate(members))
         return (
             windows.withColumn("latest", latest)
             .withColumn("functions", F.explode(F.array(*sets)))
             .where(F.array_contains("functions", function))
-            .withColumn("members", F.transform("functions", lambda number: F.col("latest")[number]))
-            .where(F.forall("members", lambda member: member["last"] >= F.col("first")))
+            .where(reduce(and_, still_open))
             .select(
                 "doc_id",
-                F.xxhash64("members.key").alias("key"),
-                F.col("members.place")[0].alias("place"),
+                F.xxhash64(*keys).alias("key"),
+                members[0]["place"].alias("place"),
                 "first",
-                F.array_min("members.last").alias("last"),
-                F.col("members.key").alias("keys"),
+                F.least("last", *(member["last"] for member in members)).alias("last"),
+                F.slice(F.array(*keys), 1, size).alias("keys"),
             )
         )
 
-    def _from_other_holders(self, shared: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
-        """The passages that go beyond those ``found``, from any earlier holder of enough of their min-hashes."""
-        excerpts = materialize(_excerpts(self._unsettled(shared, found), texts), "unsettled-excerpts")
-        members = excerpts.select("tag.*", "doc_id", "start", "words")
-        wanted = materialize(self._plausible(members), "plausible-excerpts")
-        firsts = members.groupBy("bucket", "words").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-        tiles = _tiles(wanted, firsts.select("bucket", "words", "first.*"), members)
-        matches = materialize(tiles.mapInArrow(self._search_tiles, _ddl(PASSAGE_COLUMNS)), "other-matches")
-        release(excerpts, wanted)
+    def _from_other_holders(self, excerpts: DataFrame, texts: DataFrame) -> DataFrame:
+        """The passages in the unsettled ``excerpts``, from any earlier holder of enough of their min-hashes."""
+        with scratch_tables() as store:
+            tiles = self._tiled(excerpts.select("tag.*", "doc_id", "start", "words"), store)
+            in_order = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id", "start")
+            matches = materialize(in_order.mapInArrow(self._search_tiles, _ddl(PASSAGE_COLUMNS)), "other-matches")
+        release(excerpts)
         if matches.isEmpty():
             return matches
         stretches = {
@@ -230,27 +253,28 @@ class PassageSearch:
             "shift": F.explode(F.array(F.col("source_start") - F.col("start"), F.col("source_end") - F.col("end"))),
         }
         around = _both_sides(self._widened(matches.withColumns(stretches)))
-        widened = materialize(self._verified(_excerpts(around, texts)), "other-passages")
+        with scratch_tables() as store:
+            widened = materialize(self._verified(_excerpts(around, texts, store)), "other-passages")
         return widened.unionByName(matches.where(F.col("end") - F.col("start") >= self.min_words))
 
-    def _unsettled(self, shared: DataFrame, found: DataFrame) -> DataFrame:
+    def _unsettled(self, shared: DataFrame, found: DataFrame, store: Store) -> DataFrame:
         """Requests for the joint windows with uncut words, which are ``wanted``, and for all their earlier holders.
 
         Joint windows that begin with the same min-hash, their ``bucket``, share one excerpt.
         """
         spans = _merged(found, ["doc_id"]).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cut"))
-        cuts, start, end = materialize(spans, "cuts-so-far"), F.col("first"), F.col("last") + self.min_words
+        cuts, start, end = store(spans, "cuts-so-far"), F.col("first"), F.col("last") + self.min_words
 
         def uncut(windows: DataFrame) -> DataFrame:
             return lookup_join(windows, cuts, "doc_id").where(~_is_cut(start, end)).drop("cut")
 
-        wanted = materialize(uncut(self._joint_windows(uncut(shared.where(_is_later())), 0)), "uncut-windows")
-        latest = materialize(wanted.groupBy("key", "keys").agg(F.max("doc_id").alias("latest")), "uncut-keys")
+        wanted = store(uncut(self._joint_windows(uncut(shared.where(_is_later())), 0)), "uncut-windows")
+        latest = store(wanted.groupBy("key", "keys").agg(F.max("doc_id").alias("latest")), "uncut-keys")
         keys = latest.select(F.explode("keys").alias("key")).distinct()
         joint = self._joint_windows(lookup_join(shared, keys, "key", "left_semi"), 0)
         earlier = lookup_join(joint, latest.drop("keys"), "key", "inner").where(F.col("doc_id") < F.col("latest"))
-        held = materialize(earlier.drop("latest"), "earlier-holders")
-        firsts = materialize(held.groupBy("key").agg(F.min("doc_id").alias("source_id")), "earliest-holders")
+        held = store(earlier.drop("latest"), "earlier-holders")
+        firsts = store(held.groupBy("key").agg(F.min("doc_id").alias("source_id")), "earliest-holders")
         later = lookup_join(wanted, firsts, "key", "inner").where(_is_later())
         members = (
             later.unionByName(held, allowMissingColumns=True)
@@ -261,19 +285,35 @@ class PassageSearch:
         tag = F.struct("bucket", "wanted", nearby).alias("tag")
         return lookup_join(members, cuts, "doc_id").select(tag, "doc_id", start.alias("start"), end.alias("end"))
 
-    def _plausible(self, members: DataFrame) -> DataFrame:
+    def _tiled(self, members: DataFrame, store: Store) -> DataFrame:
+        """The members with their tiles, in which each is ``wanted``, or ``holds`` words for the others, or both.
+
+        A bucket that fits one block is one tile, so its members travel once. Larger ones lose their copies first.
+        """
+        sizes = members.groupBy("bucket").count()
+        large = store(sizes.where(F.col("count") > EXCERPTS_PER_BLOCK), "large-buckets")
+        one_tile = {"block": F.lit(0), "source_block": F.lit(0), "holds": F.lit(True)}
+        if large.isEmpty():
+            return members.withColumns(one_tile)
+        few, many = (lookup_join(members, large, "bucket", how) for how in ("left_anti", "left_semi"))
+        wanted = store(self._plausible(many, store), "plausible-excerpts")
+        firsts = many.groupBy("bucket", "words").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+        tiles = _tiles(wanted, firsts.select("bucket", "words", "first.*"), many, store)
+        return few.withColumns(one_tile).unionByName(tiles)
+
+    def _plausible(self, members: DataFrame, store: Store) -> DataFrame:
         """The wanted members, less those of crowded buckets that not even all earlier members together could explain.
 
         Many texts with one line in common crowd a bucket. This clears them in linear time, before any tile is made.
         """
         wanted, names = members.where("wanted"), ["bucket", "doc_id", "start"]
         sizes = wanted.groupBy("bucket").count()
-        crowded = materialize(sizes.where(F.col("count") > EXCERPTS_PER_BLOCK), "crowded-buckets")
+        crowded = store(sizes.where(F.col("count") > EXCERPTS_PER_BLOCK), "crowded-buckets")
         if crowded.isEmpty():
             return wanted
         hashes = per_text(lambda words: self._shingles(words).view(np.int64), ArrayType(LongType()))("words")
         place = F.col("start") + F.col("place")
-        shingles = materialize(
+        shingles = store(
             lookup_join(members, crowded, "bucket", "left_semi")
             .select(*names, "cut", F.posexplode(hashes).alias("place", "key"))
             .select(*names, "place", "key", _is_cut(place, place + self.shingle_words).alias("is_cut")),
@@ -281,8 +321,8 @@ class PassageSearch:
         )
         needed, old = max(math.ceil(self.min_jaccard * self._width), 1), F.col("old")
         reaches = F.transform(old, lambda first, index: F.get(old, index + needed - 1) - first)
-        plausible = materialize(
-            _with_first_holder(shingles)
+        plausible = store(
+            _with_first_holder(shingles, store)
             .where(_is_later())
             .groupBy(*names)
             .agg(F.sort_array(F.collect_set("place")).alias("old"), F.every("is_cut").alias("all_cut"))
@@ -295,48 +335,90 @@ class PassageSearch:
         return ordinary.unionByName(lookup_join(wanted, plausible, names, "left_semi"))
 
     def _search_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        excerpts = (row for batch in batches for row in batch.to_pylist())
-        tiles = itertools.groupby(excerpts, itemgetter(*_TILE))
-        return _in_batches(passage for _, tile in tiles for passage in self._search_tile(list(tile)))
-
-    def _search_tile(self, tile: list[dict]) -> Iterator[tuple[int, ...]]:
-        holders = [excerpt for excerpt in tile if not excerpt["wanted"]]
-        if not holders:
-            return
-        sources = Sources([self._shingles(holder["words"]) for holder in holders], self._width, self.min_jaccard)
-        for own in filter(itemgetter("wanted"), tile):
-            shingles = self._shingles(own["words"])
-            places, uncut = own["start"] + np.arange(len(shingles)), np.ones(len(shingles), bool)
-            for span in own["cut"] or ():
-                uncut &= (places < span["start"]) | (places + self.shingle_words > span["end"])
-            earlier = bisect_left(holders, own["doc_id"], key=itemgetter("doc_id"))
-            for number, first, last, *in_source in sources.explain(shingles, uncut, earlier):
-                yield (*self._in_words(own, first, last), *self._in_words(holders[number], *in_source))
+        return _in_batches(passage for step in _whole_groups(batches, _TILE) for passage in self._search_step(*step))
+
+    def _search_step(self, excerpts: pa.RecordBatch, tiles: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Search whole tiles. Holders are tried one by one only on excerpts that all of them together could explain."""
+        shingles, lengths = self._batch_shingles(excerpts["words"])
+        ids, starts, wanted, holds = _arrays(excerpts, ["doc_id", "start", "wanted", "holds"])
+        rows, bounds = np.repeat(np.arange(len(excerpts)), lengths), [0, *np.cumsum(lengths).tolist()]
+        spans = list(itertools.starmap(slice, itertools.pairwise(bounds)))
+        known = wanted[rows] & held_earlier(shingles, tiles[rows], ids[rows], holds[rows])
+        unsettled = known & self._uncut(excerpts["cut"], starts, lengths)
+        promising = explicable(known, unsettled, lengths, self._width, self.min_jaccard)
+        untried = {}
+        for tile, owns in itertools.groupby(promising.tolist(), tiles.item):
+            distinct = {}
+            for row in filter(holds.item, range(*np.searchsorted(tiles, [tile, tile + 1]))):
+                distinct.setdefault(shingles[spans[row]].tobytes(), row)
+            holders = np.array(list(distinct.values()), np.int32)
+            sources = Sources([shingles[spans[row]] for row in holders], self._width, self.min_jaccard)
+            for own in owns:
+                earlier = np.searchsorted(ids[holders], ids[own])
+                untried[own] = holders[sources.likely(shingles[spans[own]], unsettled[spans[own]], earlier)]
+        for own, row, first, last, *source in self._try_in_turn(untried, shingles, unsettled, spans):
+            yield (*self._in_words(ids[own], starts[own], first, last), *self._in_words(ids[row], starts[row], *source))
+
+    def _try_in_turn(
+        self, untried: dict[int, np.ndarray], shingles: np.ndarray, unsettled: np.ndarray, spans: Sequence[slice]
+    ) -> Iterator[tuple[int, ...]]:
+        """Try each excerpt's holders in turn, until it has no ``unsettled`` shingle or no holder is left.
+
+        Gives both rows before each similar range that has such a shingle. A range shorter than a stretch may go on
+        outside the excerpt, so it is given too, but it settles nothing.
+        """
+        while pairs := [(own, row) for own, rows in untried.items() for row in rows[:HOLDERS_PER_TRY].tolist()]:
+            sides = ([shingles[spans[row]] for row in side] for side in zip(*pairs))
+            owns, sources = ((np.concatenate(runs), np.array(list(map(len, runs)))) for runs in sides)
+            ranges = paired_ranges(*owns, *sources, self._width, self.min_jaccard)
+            for pair, similar in itertools.groupby(ranges.tolist(), itemgetter(0)):
+                own, row = pairs[pair]
+                left = unsettled[spans[own]]
+                if set(shingles[spans[own]][left].tolist()).isdisjoint(shingles[spans[row]].tolist()):
+                    continue
+                for _, first, last, *source in similar:
+                    if left[first : last + 1].any():
+                        yield own, row, first, last, *source
+                    if last - first + 1 >= self._width:
+                        left[first : last + 1] = False
+            rests = ((own, rows[HOLDERS_PER_TRY:]) for own, rows in untried.items())
+            untried = {own: rows for own, rows in rests if len(rows) and unsettled[spans[own]].any()}
+
+    def _uncut(self, cuts: pa.Array, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Whether each shingle of excerpts laid end to end lies within none of its excerpt's ``cuts``."""
+        rows = np.repeat(np.arange(len(cuts)), cuts.value_lengths().fill_null(0).to_numpy())
+        start, end = _arrays(pa.RecordBatch.from_struct_array(cuts.flatten()), ["start", "end"])
+        low = (start - starts[rows]).clip(0, lengths[rows])
+        high = (end - self.shingle_words + 1 - starts[rows]).clip(low, lengths[rows])
+        origins, steps = (np.cumsum(lengths) - lengths)[rows], np.zeros(lengths.sum() + 1, np.int64)
+        np.add.at(steps, origins + low, 1)
+        np.add.at(steps, origins + high, -1)
+        return np.cumsum(steps[:-1]) == 0
 
     def _verified(self, excerpts: DataFrame) -> DataFrame:
-        side_by_side = excerpts.repartition("tag").sortWithinPartitions("tag")
+        is_source = (F.col("doc_id") == F.col("tag.source_id")).alias("is_source")
+        sides = excerpts.select("tag.*", is_source, F.col("start").alias("origin"), "words")
+        side_by_side = sides.repartition(*_CANDIDATE).sortWithinPartitions(*_CANDIDATE)
         return side_by_side.mapInArrow(self._verify, _ddl(PASSAGE_COLUMNS))
 
     def _verify(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        excerpts = (row for batch in batches for row in batch.to_pylist())
-        found = (
-            passage
-            for tag, sides in itertools.groupby(excerpts, itemgetter("tag"))
-            for passage in self._compare(tag, {side["doc_id"]: side for side in sides})
-        )
-        return _in_batches(found)
-
-    def _compare(self, tag: dict, excerpts: dict[int, dict]) -> Iterator[tuple[int, ...]]:
-        own, source = excerpts[tag["doc_id"]], excerpts[tag["source_id"]]
-        shingles = (self._shingles(excerpt["words"]) for excerpt in (own, source))
-        for first, last, source_first, source_last in similar_ranges(*shingles, self._width, self.min_jaccard):
-            if last - first + 1 >= self._width:
-                yield (*self._in_words(own, first, last), *self._in_words(source, source_first, source_last))
-
-    def _in_words(self, excerpt: dict, first: int, last: int) -> tuple[int, int, int]:
-        return excerpt["doc_id"], excerpt["start"] + first, excerpt["start"] + last + self.shingle_words
-
-    def _disputed(self, shared: DataFrame, verified: DataFrame) -> DataFrame:
+        for sides, candidates in _whole_groups(batches, _CANDIDATE):
+            ids, source_ids, is_source, origins = _arrays(sides, [*_PAIR, "is_source", "origin"])
+            # A repeated row gives its side more than once.
+            chosen = np.zeros((2, candidates[-1] + 1), np.int64)
+            np.maximum.at(chosen, (is_source.astype(int), candidates), np.arange(len(sides)))
+            own, source = (self._batch_shingles(sides["words"].take(rows)) for rows in chosen)
+            ranges = paired_ranges(*own, *source, self._width, self.min_jaccard)
+            pair, first, last, *in_source = ranges[ranges[:, 2] - ranges[:, 1] + 1 >= self._width].T
+            rows, source_rows = chosen[:, pair]
+            repeats = self._in_words(ids[rows], origins[rows], first, last)
+            originals = self._in_words(source_ids[rows], origins[source_rows], *in_source)
+            yield pa.record_batch([*repeats, *originals], names=PASSAGE_COLUMNS)
+
+    def _in_words(self, doc_id: ArrayLike, start: ArrayLike, first: ArrayLike, last: ArrayLike) -> tuple:
+        return doc_id, start + first, start + last + self.shingle_words
+
+    def _disputed(self, shared: DataFrame, verified: DataFrame, store: Store) -> DataFrame:
         """Requests for the unverified stretches whose min-hashes an earlier one has, and for all others with them."""
         covered = verified.select(
             "doc_id",
@@ -348,7 +430,7 @@ class PassageSearch:
         # A window's key is toggled in where it opens and out where it closes.
         so_far = Window.partitionBy("doc_id").orderBy("at")
         opening = F.when(F.col("key").isNull(), 0).when(F.col("at") == F.col("first"), 1).otherwise(-1)
-        runs = materialize(
+        runs = store(
             _overlaps(votes.unionByName(covered, allowMissingColumns=True), ["doc_id"])
             .withColumns({"signature": F.bit_xor("key").over(so_far), "windows": F.sum(opening).over(so_far)})
             .where((F.col("windows") >= self.hash_functions) & (F.col("until") > F.col("at")))
@@ -359,51 +441,51 @@ class PassageSearch:
         alike = runs.join(signatures.hint("rebalance"), "signature", "left_semi")
         has_earlier = F.min("doc_id") < F.max(F.when(F.col("disputed"), F.col("doc_id")))
         repeated = alike.groupBy("signature").agg(has_earlier.alias("has_earlier")).where("has_earlier")
-        involved = lookup_join(runs, materialize(repeated, "repeated-signatures"), "signature", "left_semi")
+        involved = lookup_join(runs, store(repeated, "repeated-signatures"), "signature", "left_semi")
         joined = _merged(involved.withColumnsRenamed({"at": "start", "until": "end"}), ["doc_id"])
         no_source = F.lit(None).cast("bigint")
         return joined.select(_tag(no_source), "doc_id", "start", self._end_of_last(F.col("end")).alias("end"))
 
-    def _exact_repeats(self, excerpts: DataFrame) -> DataFrame:
+    def _exact_repeats(self, excerpts: DataFrame, store: Store) -> DataFrame:
         """Among the stretches in the excerpts, those that an earlier document has word for word."""
-        offsets = F.sequence(F.lit(1), F.size("words") - self.min_words + 1)
-        digests = F.transform(offsets, self._digest)
-        stretches = materialize(
-            excerpts.withColumn("words", F.split(F.col("words").cast("string"), " "))
-            .select("*", F.posexplode(F.when(F.size("words") >= self.min_words, digests)).alias("offset", "key"))
-            .select("key", "doc_id", (F.col("start") + F.col("offset")).alias("place")),
-            "stretches",
-        )
+        digests = excerpts.select("doc_id", "start", "words").mapInArrow(self._digests, _ddl(STRETCH_COLUMNS))
+        stretches = store(digests, "stretches")
         own = {"start": F.col("place"), "end": F.col("place") + self.min_words}
-        repeats = _with_first_holder(stretches).where(_is_later()).withColumns(own)
+        repeats = _with_first_holder(stretches, store, ["head", "tail"]).where(_is_later()).withColumns(own)
         source_start, source_end = F.min("source_place"), F.max("source_place") + self.min_words
         return _merged(repeats, _PAIR, source_start.alias("source_start"), source_end.alias("source_end"))
 
-    def _digest(self, offset: Column) -> Column:
-        """A hash of each half of a stretch; among trillions of stretches, a single one would collide."""
+    def _digests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A hash of each half of every stretch; among trillions of stretches, a single one would collide."""
         half = self.min_words // 2
-        head, tail = F.slice("words", offset, half), F.slice("words", offset + half, self.min_words - half)
-        return F.struct(F.xxhash64(head).alias("head"), F.xxhash64(tail).alias("tail"))
+        for excerpts in _steps(batches, TEXTS_PER_STEP):
+            hashes, counts = batch_word_hashes(excerpts["words"])
+            at, stretches = run_starts(counts, self.min_words)
+            ids, starts = _arrays(excerpts, ["doc_id", "start"])
+            head, tail = run_hashes(hashes, half)[at], run_hashes(hashes, self.min_words - half)[at + half]
+            places = at + np.repeat(starts - (np.cumsum(counts) - counts), stretches)
+            columns = [head.view(np.int64), tail.view(np.int64), np.repeat(ids, stretches), places]
+            yield pa.record_batch(columns, names=STRETCH_COLUMNS)
 
     def _end_of_last(self, until: Column) -> Column:
         """Where the last of the stretches that start before ``until`` ends."""
         return until - 1 + self.min_words
 
 
-def _with_first_holder(rows: DataFrame) -> DataFrame:
-    """The rows whose ``key`` occurs more than once, with the ``source_id`` and ``source_place`` where it does first.
+def _with_first_holder(rows: DataFrame, store: Store, keys: Sequence[str] = ("key",)) -> DataFrame:
+    """The rows whose ``keys`` occur more than once, with the ``source_id`` and ``source_place`` where they do first.
 
     Ordinary keys take a single shuffle. Hot ones are reduced by partial aggregation and joined back instead.
     """
-    first, same_key = F.min(F.struct("doc_id", "place")), Window.partitionBy("key")
-    is_hot = hot_key_condition(rows, "key", "doc_id")
+    first, same_key = F.min(F.struct("doc_id", "place")), Window.partitionBy(*keys)
+    is_hot = hot_key_condition(rows, keys[0], "doc_id")
     ordinary = rows if is_hot is None else rows.where(~is_hot)
     counted = ordinary.withColumns({"source": first.over(same_key), "holders": F.count("*").over(same_key)})
     shared = counted.where(F.col("holders") > 1).drop("holders")
     if is_hot is not None:
         hot = rows.where(is_hot)
-        firsts = materialize(hot.groupBy("key").agg(first.alias("source")), "first-holders")
-        shared = shared.unionByName(lookup_join(hot, firsts, "key"))
+        firsts = store(hot.groupBy(*keys).agg(first.alias("source")), "first-holders")
+        shared = shared.unionByName(lookup_join(hot, firsts, list(keys)))
     return shared.select(*rows.columns, "source.*").toDF(*rows.columns, "source_id", "source_place")
 
 
@@ -416,12 +498,12 @@ def _is_cut(start: Column, end: Column) -> Column:
     return F.coalesce(F.exists("cut", lambda span: (span["start"] <= start) & (span["end"] >= end)), F.lit(False))
 
 
-def _tiles(wanted: DataFrame, holders: DataFrame, members: DataFrame) -> DataFrame:
-    """Bring each block of a bucket's ``wanted`` members together with each block of its ``holders``, earliest first."""
+def _tiles(wanted: DataFrame, holders: DataFrame, members: DataFrame, store: Store) -> DataFrame:
+    """Bring each block of a bucket's ``wanted`` members together with each block of its ``holders``."""
     counted = wanted.select("bucket", "wanted").unionByName(members.select("bucket"), allowMissingColumns=True)
     sides = {"blocks": F.col("wanted").isNotNull(), "source_blocks": F.col("wanted").isNull()}
     counts = (F.ceil(F.count_if(side) / EXCERPTS_PER_BLOCK).alias(name) for name, side in sides.items())
-    sizes = materialize(counted.groupBy("bucket").agg(*counts).where(F.col("blocks") > 0), "bucket-sizes")
+    sizes = store(counted.groupBy("bucket").agg(*counts).where(F.col("blocks") > 0), "bucket-sizes")
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -431,9 +513,35 @@ def _tiles(wanted: DataFrame, holders: DataFrame, members: DataFrame) -> DataFra
             .drop(*sides)
         )
 
-    sources = dealt(holders, "source_block", "block")
-    both = dealt(wanted, "block", "source_block").unionByName(sources, allowMissingColumns=True)
-    return both.repartition(*_TILE).sortWithinPartitions(*_TILE, "doc_id", "start")
+    sources = dealt(holders, "source_block", "block").withColumns({"wanted": F.lit(False), "holds": F.lit(True)})
+    seekers = dealt(wanted, "block", "source_block").withColumn("holds", F.lit(False))
+    return seekers.unionByName(sources, allowMissingColumns=True)
+
+
+def _steps(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch[at : at + size] for batch in batches for at in range(0, len(batch), size))
+
+
+def _arrays(batch: pa.RecordBatch, names: Sequence[str]) -> list[np.ndarray]:
+    return [batch[name].to_numpy(zero_copy_only=False) for name in names]
+
+
+def _whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Excerpts that are sorted by ``keys``, in small steps that split no group, with each row's group from 0."""
+    rest = None
+    for batch in _steps(batches, EXCERPTS_PER_STEP):
+        for step in _steps([batch], max(len(batch) * BYTES_PER_STEP // batch.nbytes, 1)):
+            rows = step if rest is None else pa.concat_batches([rest, step])
+            values = np.stack(_arrays(rows, keys))
+            groups = np.append(0, np.cumsum((values[:, 1:] != values[:, :-1]).any(axis=0)))
+            closed = int(np.searchsorted(groups, groups[-1]))
+            if closed:
+                yield rows[:closed], groups[:closed]
+            rest = rows[closed:]
+    if rest is not None:
+        yield rest, np.zeros(len(rest), np.int64)
 
 
 def _in_batches(passages: Iterator[tuple[int, ...]]) -> Iterator[pa.RecordBatch]:
@@ -471,20 +579,23 @@ def _both_sides(candidates: DataFrame) -> DataFrame:
     return candidates.select(_tag(F.col("source_id")), F.inline(F.array(F.struct(*names), in_source)))
 
 
-def _excerpts(requests: DataFrame, texts: DataFrame) -> DataFrame:
+def _excerpts(requests: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """Add to rows of ``tag``, ``doc_id``, ``start`` and ``end`` those ``words`` of the text.
 
     A text is split once for a bounded number of requests, so a source that everyone copies is visited by many tasks.
+    If the requests are too large to broadcast, the texts are narrowed to the requested ones before they are shuffled.
     """
-    requests = materialize(requests, "excerpt-requests")
+    requests = store(requests, "excerpt-requests")
     visits = requests.groupBy("doc_id").agg(F.ceil(F.count("*") / EXCERPTS_PER_VISIT).alias("visits"))
     visit = F.pmod(F.xxhash64("tag"), F.col("visits")).alias("visit")
-    lists = (
-        lookup_join(requests, materialize(visits.where(F.col("visits") > 1), "popular-texts"), "doc_id")
+    lists = store(
+        lookup_join(requests, store(visits.where(F.col("visits") > 1), "popular-texts"), "doc_id")
         .groupBy("doc_id", visit)
-        .agg(F.collect_set(F.struct(*requests.columns)).alias("requests"))
+        .agg(F.collect_set(F.struct(*requests.columns)).alias("requests")),
+        "excerpt-lists",
     )
-    wanted = lookup_join(texts, materialize(lists, "excerpt-lists"), "doc_id", "inner")
+    requested = texts if is_small(lists) else narrowed(texts, lists.select("doc_id"))
+    wanted = lookup_join(requested, lists, "doc_id", "inner")
     schema = StructType(list(requests.schema)).add("words", BinaryType())
     return wanted.select("text", "requests").mapInArrow(_cut_excerpts, schema)
 
@@ -505,7 +616,7 @@ def _without_spans(text: bytes, spans_json: bytes) -> bytes:
     spans = json.loads(spans_json)
     if not spans:
         return text
-    offsets = [*(word.start() for word in re.finditer(WORD.encode(), text)), len(text)]
+    offsets = np.append(word_offsets(text), len(text))
     edges = [0, *(offsets[min(span[side], len(offsets) - 1)] for span in spans for side in ("start", "end")), len(text)]
     return b"".join(text[start:end] for start, end in itertools.batched(edges, 2))
 

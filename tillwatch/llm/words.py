@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ def split_words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def word_offsets(text: bytes) -> np.ndarray:
+    """The byte at which each word starts."""
+    codes = np.frombuffer(b" " + text, np.uint8)
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    return np.flatnonzero(is_space[:-1] & ~is_space[1:])
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash of each word."""
     words = split_words(text)
@@ -42,6 +50,27 @@ def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     return runs
 
 
+def batch_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ``word_hashes`` of many texts laid end to end, and how many each has. A distinct word is hashed once."""
+    # Arrow's ascii_lower reads the wrong bytes unless the first text starts at byte 0, which the copy ensures.
+    unchecked = pa.concat_arrays([texts]).cast(pa.large_binary()).fill_null(b"").view(pa.large_string())
+    split = pc.ascii_split_whitespace(pc.ascii_lower(unchecked))
+    pieces = split.flatten()
+    coded = pieces.dictionary_encode()
+    distinct = coded.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    # White space at either end of a text leaves an empty piece.
+    empty, offsets = np.flatnonzero(pc.binary_length(pieces).to_numpy() == 0), split.offsets.to_numpy()
+    return hashes[np.delete(coded.indices.to_numpy(), empty)], np.diff(offsets - np.searchsorted(empty, offsets))
+
+
+def run_starts(lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """In texts of these ``lengths`` laid end to end: where the runs of ``width`` start, and how many each text has."""
+    runs = np.maximum(lengths - width + 1, 0)
+    skipped = lengths - runs
+    return np.arange(runs.sum()) + np.repeat(np.cumsum(skipped) - skipped, runs), runs
+
+
 def utf8_texts(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """The bytes of one text after another, a null text being empty."""
     return (text.as_py() or b"" for text in texts.cast(pa.large_binary()))

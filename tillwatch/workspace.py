@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ from tillwatch.sources.folders import Folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _OWN_FOLDER = "_materialized_at"
 
+Store = Callable[[DataFrame, str], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -50,3 +54,18 @@ def release(*finished: DataFrame) -> None:
         if location := vars(rows).pop(_OWN_FOLDER, None):
             parent, _, name = location.rpartition("/")
             Folder(rows.sparkSession, parent).remove(name)
+
+
+@contextmanager
+def scratch_tables() -> Iterator[Store]:
+    """A ``materialize`` whose results are released at the end of the block."""
+    tables = []
+
+    def store(rows: DataFrame, purpose: str) -> DataFrame:
+        tables.append(materialize(rows, purpose))
+        return tables[-1]
+
+    try:
+        yield store
+    finally:
+        release(*tables)
